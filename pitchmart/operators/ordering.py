@@ -1,0 +1,163 @@
+"""Row numbers and ordered windows that never put a whole table or a whole key into one task.
+
+An ordinary window sends all rows of a key to one task, and a window without keys sends every
+row there. Here the rows are range-partitioned on the keys and the order together, numbered, and
+cut into blocks of equal size, so a key with a third of the rows simply spans a third of the
+blocks. Windows run inside the blocks, and what they need from across a cut is added to them: a
+few neighbouring rows, or one carried total per block.
+"""
+
+import itertools
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pitchmart.storage.scratch import checkpoint
+
+POSITION = "_position"
+BLOCK = "_block"
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of whole numbers over a key's rows up to the current one. Nulls are skipped."""
+
+    within_block: Column
+    merge_values: Callable[[list[int]], int]
+    merge_columns: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    return Running(F.sum(value), sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def running_min(value: Column | str) -> Running:
+    return Running(F.min(value), min, F.least)
+
+
+def running_max(value: Column | str) -> Running:
+    return Running(F.max(value), max, F.greatest)
+
+
+@dataclass(frozen=True)
+class SortedRows:
+    """Rows with their `POSITION` in a total order, from 1, and the `BLOCK` that it falls into.
+
+    The `keys` given to a method must be leading columns of that order.
+    """
+
+    rows: DataFrame
+    block_size: int
+    blocks: int
+    in_blocks: bool = False
+
+    def with_running(self, keys: Sequence[str], **aggregates: Running) -> "SortedRows":
+        """Add running aggregates that start afresh with each key. The rows come back in order."""
+        so_far = self._window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self._rows_in_blocks().withColumns(
+            {name: aggregate.within_block.over(so_far) for name, aggregate in aggregates.items()}
+        )
+        if self.blocks > 1:
+            carried = self._carried(keys, aggregates)
+            rows = rows.withColumns(
+                {name: aggregate.merge_columns(F.col(name), carried[name]) for name, aggregate in aggregates.items()}
+            )
+        return replace(self, rows=rows, in_blocks=True)
+
+    def with_neighbours(
+        self,
+        keys: Sequence[str],
+        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        before: int = 0,
+        after: int = 0,
+    ) -> "SortedRows":
+        """Add window columns that look at most `before` rows back and `after` rows ahead within a key."""
+        own_block = _block_of(F.col(POSITION), self.block_size)
+        first = F.greatest(_block_of(F.col(POSITION) - after, self.block_size), F.lit(0))
+        last = F.least(_block_of(F.col(POSITION) + before, self.block_size), F.lit(self.blocks - 1))
+        lent = self.rows.withColumn(BLOCK, F.explode(F.sequence(first, last))).repartitionById(self.blocks, BLOCK)
+        rows = lent.withColumns(dict(columns(self._window(keys)))).where(F.col(BLOCK) == own_block)
+        return replace(self, rows=rows, in_blocks=True)
+
+    def keys_at_cuts(self, keys: Sequence[str]) -> DataFrame:
+        """The keys that may go on from one block into the next: at most one per block."""
+        return self.rows.where(F.col(POSITION) % self.block_size == 0).select(*keys).distinct()
+
+    def result(self) -> DataFrame:
+        return self.rows.drop(POSITION, BLOCK)
+
+    def _window(self, keys: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(BLOCK, *keys).orderBy(POSITION)
+
+    def _rows_in_blocks(self) -> DataFrame:
+        return self.rows if self.in_blocks else self.rows.repartitionById(self.blocks, BLOCK)
+
+    def _carried(self, keys: Sequence[str], aggregates: Mapping[str, Running]) -> dict[str, Column]:
+        """Each aggregate over the earlier blocks of a row's key.
+
+        Only a block's first and last key can cross a cut, so two summary rows per block suffice.
+        """
+        pieces = self.rows.groupBy(BLOCK, *keys).agg(
+            F.min(POSITION).alias("_first"),
+            F.max(POSITION).alias("_last"),
+            *(aggregate.within_block.alias(name) for name, aggregate in aggregates.items()),
+        )
+        at_a_cut = ((F.col("_first") - 1) % self.block_size == 0) | (F.col("_last") % self.block_size == 0)
+        key_text = F.to_json(F.struct(*keys)).alias("_key")
+        edges = pieces.where(at_a_cut).select(BLOCK, "_last", key_text, *aggregates).collect()
+
+        reach = [0] * self.blocks
+        carried = {name: [None] * self.blocks for name in aggregates}
+        for _, run in itertools.groupby(sorted(edges, key=lambda edge: edge["_last"]), lambda edge: edge["_key"]):
+            totals = dict.fromkeys(aggregates)
+            for earlier, piece in itertools.pairwise(run):
+                reach[piece[BLOCK]] = piece["_last"]
+                for name, aggregate in aggregates.items():
+                    known = [value for value in (totals[name], earlier[name]) if value is not None]
+                    carried[name][piece[BLOCK]] = totals[name] = aggregate.merge_values(known) if known else None
+
+        continues = F.col(POSITION) <= _pick(reach, BLOCK)
+        return {name: F.when(continues, _pick(values, BLOCK)) for name, values in carried.items()}
+
+
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> SortedRows:
+    """Number rows in an order. Equal rows take consecutive positions.
+
+    Range bounds come from a sample, so the partitioned rows are checkpointed before they are
+    counted. The input partition breaks ties, which keeps a mass of equal rows spread out.
+    """
+    ranged = checkpoint(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
+    )
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+
+    shifts, total = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for number, first_id, size in ranges:
+        shifts[number] = total + 1 - first_id
+        total += size
+
+    block_size = math.ceil(total / len(ranges)) if ranges else 1
+    numbered = ranged.select(*rows.columns, (F.col("_id") + _pick(shifts, "_range")).alias(POSITION))
+    blocked = numbered.withColumn(BLOCK, _block_of(F.col(POSITION), block_size))
+    return SortedRows(blocked, block_size, blocks=max(1, math.ceil(total / block_size)))
+
+
+def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int = 1, name: str = "id") -> DataFrame:
+    """Add serial ids without gaps, counting from `start` in the given order."""
+    return sort_rows(rows, order).rows.select((F.col(POSITION) + (start - 1)).alias(name), *rows.columns)
+
+
+def _block_of(position: Column, block_size: int) -> Column:
+    return F.floor((position - 1) / block_size).cast("int")
+
+
+def _pick(values: list[int | None], index: str) -> Column:
+    """`values[index]`. The list travels as one literal, however many partitions it describes."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), index)
