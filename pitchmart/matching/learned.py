@@ -9,8 +9,8 @@ to the smallest id, so the best of the whole register is found by joining one ro
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ class NameMatcher:
             F.array(*[F.lit(0.0)] * len(CLUE_KINDS), "id", "id", 1 - F.col("id")), F.col("id").cast("double"), F.lit(1)
         )
         training = checkpoint(cases.union(prior).withColumn("features", array_to_vector(F.col("traits"))))
-        model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25).fit(training)
+        model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=0.05).fit(training)
         return cls(model.coefficients.toArray().tolist(), model.intercept, register, measured["size"])
 
     def predict(self, sources: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pitchmart.session import shuffle_partitions
 from pitchmart.storage.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-BUCKETS_PER_TASK = 16
+BUCKETS_PER_TASK = 64
+# Pieces land on tasks at random, so they have to be much smaller than a task for the load to even out.
+PIECES_PER_TASK = 16
 
 Roles = Mapping[str, Sequence[Column]]
 
@@ -108,8 +110,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles:
 
     probed = rows.select(F.explode(F.array(*map(bucket, roles.values()))).alias("bucket"))
     sizes = dict(probed.groupBy("bucket").count().collect())
-    half_a_task = sum(sizes.values()) / tasks / 2
-    hot = {number: math.ceil(2 * size / half_a_task) for number, size in sizes.items() if size > half_a_task}
+    piece = sum(sizes.values()) / tasks / PIECES_PER_TASK
+    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece * PIECES_PER_TASK / 2}
     if not hot:
         return _join_roles(rows, table.hint("merge"), keys, roles)
 

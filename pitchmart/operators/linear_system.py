@@ -1,49 +1,99 @@
-"""Large sparse systems of linear equations, solved by conjugate gradients over DataFrames."""
+"""Large sparse systems of linear equations, solved by conjugate gradients over DataFrames.
 
+Each step is a pass over the matrix, so steps must be few. Tightly linked nodes, such as the clubs
+of one league system, are gathered into small blocks whose equations are inverted exactly and in
+parallel. The iteration then only has to settle what passes between blocks. It uses the form of
+Chronopoulos and Gear (1989), which takes all of a step's sums in one pass.
+"""
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join
-from pitchmart.storage.scratch import checkpoint_and_measure
+from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
 
-VECTOR_ROW_BYTES = 24
+BLOCK_NODES = 64
+LABEL_SWEEPS = 3
 
 
-def solve(equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-8, max_steps: int = 1000) -> DataFrame:
+def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_steps: int = 1000) -> DataFrame:
     """The `value` of each `node` in a symmetric, positive definite system; no residual exceeds `tolerance`.
 
-    `equations` has each `node` with its `diagonal` and `target`; `couplings` has the other non-zero
-    entries as `node`, `other` and `weight`. Pass both checkpointed.
+    `matrix` has one row of `node`, `other` and `weight` for each non-zero entry, and `targets` one
+    row of `node` and `target` for each equation.
     """
-    col = F.col
-    zeros = [F.lit(0.0).alias(name) for name in ("value", "direction", "image")]
-    state = equations.select("node", "diagonal", col("target").alias("residual"), *zeros)
-    size = VECTOR_ROW_BYTES * equations.count()
-    guess = col("residual") / col("diagonal")
+    matrix = checkpoint(matrix)
+    entries = lookup_join(matrix, _blocks(matrix), ["node"], {"": [F.col("node")], "other_": [F.col("other")]})
+    # A node without a block is a block of its own.
+    inside = (F.col("node") == F.col("other")) | (F.col("block") == F.col("other_block")).eqNullSafe(True)
+    inverse = checkpoint(_invert(entries.where(inside).withColumn("block", F.coalesce("block", F.xxhash64("node")))))
+    between = checkpoint(entries.where(~inside).select(*matrix.columns))
+
+    residual, guess = F.col("residual"), F.col("guess")
+    product = residual + F.col("spillover")
+    targets, start = checkpoint_and_measure(targets, size=table_bytes(targets))
+    zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
+    state = targets.select("node", F.col("target").alias("residual"), *zeros)
     energy = step = None
-    for _ in range(max_steps):
-        vector = state.select("node", guess.alias("guess"))
-        terms = lookup_join(couplings, vector, ["node"], {"": [col("other")]}, size_bytes=size)
-        terms = terms.select("node", (col("weight") * col("guess")).alias("product"))
-        stacked = state.withColumn("product", col("residual")).unionByName(terms, allowMissingColumns=True)
-        state, measured = checkpoint_and_measure(
-            stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:])),
-            worst=F.max(F.abs("residual")),
-            energy=F.sum(col("residual") * guess),
-            curvature=F.sum(col("product") * guess),
+    for _ in range(max_steps + 1):
+        state, error = checkpoint_and_measure(
+            _with_product(state, inverse, "residual", "guess", start["size"]), worst=F.max(F.abs(residual))
         )
-        if (measured["worst"] or 0) <= tolerance:
+        if (error["worst"] or 0) <= tolerance:
             return state.select("node", "value")
-        turn = measured["energy"] / energy if energy else 0.0
-        energy = measured["energy"]
-        step = energy / (measured["curvature"] - (turn * energy / step if step else 0.0))
-        direction, image = guess + turn * col("direction"), col("product") + turn * col("image")
+        state, sums = checkpoint_and_measure(
+            _with_product(state, between, "guess", "spillover", start["size"]),
+            energy=F.sum(residual * guess),
+            curvature=F.sum(product * guess),
+        )
+        turn = sums["energy"] / energy if energy else 0.0
+        energy = sums["energy"]
+        step = energy / (sums["curvature"] - (turn * energy / step if step else 0.0))
+        direction, image = guess + turn * F.col("direction"), product + turn * F.col("image")
         state = state.select(
             "node",
-            "diagonal",
-            (col("residual") - step * image).alias("residual"),
-            (col("value") + step * direction).alias("value"),
+            (residual - step * image).alias("residual"),
+            (F.col("value") + step * direction).alias("value"),
             direction.alias("direction"),
             image.alias("image"),
         )
     raise ArithmeticError(f"no solution within {tolerance} after {max_steps} steps")
+
+
+def _with_product(state: DataFrame, matrix: DataFrame, vector: str, result: str, vector_bytes: int) -> DataFrame:
+    """Add the column `result`: `matrix` times the column `vector`. One aggregation sums the terms and attaches them."""
+    terms = lookup_join(matrix, state.select("node", vector), ["node"], {"": [F.col("other")]}, size_bytes=vector_bytes)
+    terms = terms.select("node", (F.col("weight") * F.col(vector)).alias(result))
+    stacked = state.withColumn(result, F.lit(0.0)).unionByName(terms, allowMissingColumns=True)
+    return stacked.groupBy("node").sum(*stacked.columns[1:]).toDF(*stacked.columns)
+
+
+def _blocks(matrix: DataFrame) -> DataFrame:
+    """A `block` of about `BLOCK_NODES` at most for each `node` but the hubs, which would tie everything together.
+
+    Nodes take the smallest label among their neighbours a few times. Any outcome is valid; a good
+    one saves steps.
+    """
+    is_hub = F.col("links") > BLOCK_NODES
+    offered = matrix.withColumn("label", F.col("node"))
+    for _ in range(1 + LABEL_SWEEPS):
+        smallest = offered.groupBy("node").agg(F.min("label").alias("label"), F.count("*").alias("links"))
+        labels = smallest.where(~is_hub).drop("links")
+        labels, measured = checkpoint_and_measure(labels, size=table_bytes(labels))
+        offered = lookup_join(matrix, labels, ["node"], {"": [F.col("other")]}, size_bytes=measured["size"])
+    sized = lookup_join(labels, labels.groupBy("label").count(), ["label"], size_bytes=measured["size"])
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / BLOCK_NODES))
+    return sized.select("node", F.xxhash64("label", piece).alias("block"))
+
+
+def _invert(entries: DataFrame) -> DataFrame:
+    def invert_block(block: pd.DataFrame) -> pd.DataFrame:
+        nodes = np.unique(block["node"])
+        dense = np.zeros((len(nodes), len(nodes)))
+        dense[nodes.searchsorted(block["node"]), nodes.searchsorted(block["other"])] = block["weight"]
+        weights = np.linalg.inv(dense).ravel()
+        return pd.DataFrame({"node": nodes.repeat(len(nodes)), "other": np.tile(nodes, len(nodes)), "weight": weights})
+
+    return entries.groupBy("block").applyInPandas(invert_block, entries.select("node", "other", "weight").schema)

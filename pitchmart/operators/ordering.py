@@ -66,7 +66,8 @@ class SortedRows:
             rows = rows.withColumns(
                 {name: aggregate.merge_columns(F.col(name), carried[name]) for name, aggregate in aggregates.items()}
             )
-        return replace(self, rows=rows, in_blocks=True)
+        # The window has sorted the rows already; saying so keeps them sorted if its columns are dropped.
+        return replace(self, rows=rows.sortWithinPartitions(BLOCK, *keys, POSITION), in_blocks=True)
 
     def with_neighbours(
         self,

@@ -73,15 +73,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str, stop_
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}")
     store = Store(spark, output_dir)
-    steps = [lambda target: write_sources(target, data_dir), write_star_schema, write_resolution, write_collections]
+    steps = {
+        "sources": lambda: write_sources(store, data_dir),
+        "star_schema": lambda: write_star_schema(store),
+        "resolution": lambda: write_resolution(store),
+        "collections": lambda: write_collections(store),
+    }
 
+    # The journal numbers the stages of all refreshes in one sequence, so its last entry says what comes next.
     journal = f"{store.path}/_finished_stages"
-    earlier_refreshes, finished = divmod(len(files.list_names(spark, journal)), len(STAGES))
-    last = STAGES.index(stop_after or STAGES[-1])
-    for index in range(finished, last + 1):
-        steps[index](store)
-        files.create(spark, f"{journal}/{earlier_refreshes + 1:08d}-{index + 1}-{STAGES[index]}")
-    return STAGES[finished : last + 1]
+    recorded = int(next(files.names_descending(spark, f"{journal}/*"), "0").partition("-")[0])
+    due = STAGES[recorded % len(STAGES) : STAGES.index(stop_after or STAGES[-1]) + 1]
+    for number, stage in enumerate(due, start=recorded + 1):
+        steps[stage]()
+        files.create(spark, f"{journal}/{number:08d}-{stage}")
+    return due
 
 
 def refresh_warehouse_resumable(

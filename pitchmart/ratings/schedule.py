@@ -11,7 +11,7 @@ from pitchmart.storage.scratch import checkpoint
 RECORD = ["played", "won", "lost"]
 
 
-def schedule_adjusted_ratings(archive_results: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+def schedule_adjusted_ratings(archive_results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each club's record and its `rating`, to within `tolerance`. Connected clubs average 1.
 
     For every club, (2 + played) * rating - the sum of its opponents' ratings = 2 + (won - lost) / 2.
@@ -28,11 +28,10 @@ def schedule_adjusted_ratings(archive_results: DataFrame, tolerance: float = 1e-
     )
     clubs = checkpoint(meetings.groupBy("node").agg(*(F.sum(name).alias(name) for name in RECORD)))
 
+    played = F.col("played").cast("double")
+    matrix = meetings.select("node", "other", (-played).alias("weight")).union(clubs.select("node", "node", played + 2))
     # Ratings of 1 account for the constant 2, so the system is solved for the distance from 1.
-    equations = clubs.select(
-        "node", (F.col("played") + 2.0).alias("diagonal"), ((F.col("won") - F.col("lost")) / 2).alias("target")
-    )
-    couplings = meetings.select("node", "other", (-F.col("played")).cast("double").alias("weight"))
-    return clubs.join(solve(equations, couplings, tolerance), "node").select(
+    targets = clubs.select("node", ((F.col("won") - F.col("lost")) / 2).alias("target"))
+    return clubs.join(solve(matrix, targets, tolerance), "node").select(
         F.col("node").alias("team_api_id"), *RECORD, (F.col("value") + 1).alias("rating")
     )

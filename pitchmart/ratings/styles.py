@@ -33,11 +33,10 @@ def cluster_styles(profiles: DataFrame, styles: int = STYLES, seed: int = 0) ->
     """Add a `cluster` from k-means over the features, each scaled to mean 0 and variance 1."""
     profiles, measured = checkpoint_and_measure(
         profiles,
-        clubs=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    if not measured["clubs"]:
+    if not any(measured[f"spread_{name}"] for name in FEATURES):
         return profiles.withColumn("cluster", F.lit(0))
     scaled = [
         (F.col(name) - measured[f"mean_{name}"]) / spread if (spread := measured[f"spread_{name}"]) else F.lit(0.0)

@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT *, if(height BETWEEN 120 AND 230, height, NULL) AS x, if(weight BETWEEN 40 AND 130, weight, NULL) AS y
+    SELECT *, if(height BETWEEN 120 AND 230 AND NOT isnan(height), height, NULL) AS x,
+           if(weight BETWEEN 40 AND 130 AND NOT isnan(weight), weight, NULL) AS y
     FROM players
 ),
 line AS (

@@ -57,6 +57,7 @@ MATCH_FEED = _struct(
     team2=TEXT,
     score=SCORE,
 )
+ADDRESSES = _struct(feed=TEXT, url=TEXT)
 FEED_DOCUMENTS = _struct(fetch_id=LONG, feed=TEXT, url=TEXT, fetched_at=TIMESTAMP, body=TEXT)
 TEAMS = _struct(id=LONG, **TEAM_VALUES)
 TEAM_ALIASES = _struct(source_name=TEXT, canonical_name=TEXT)

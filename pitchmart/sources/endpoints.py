@@ -5,12 +5,18 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchmart import schemas
+from pitchmart.operators.ordering import assign_ids
+from pitchmart.session import shuffle_partitions
+from pitchmart.sources.landing import landed_path, read_landed
+from pitchmart.storage import files
 from pitchmart.storage.tables import replace_table
 
 WEB_SCHEMES = ("http", "https")
@@ -27,7 +33,7 @@ def fetch_bodies(
     pause_seconds: float = 0.5,
     connections: int = 8,
 ) -> DataFrame:
-    """The `url` and whole `body` of each distinct address. Every action fetches again; see `land_documents`.
+    """Add the whole `body` to each distinct row with a `url`. Every action fetches again; see `land_documents`.
 
     `location` names the column to fetch from where that differs from `url`, as for a mirror. Only
     `schemes` are followed, so a list of addresses cannot read an executor's files unless that is
@@ -53,18 +59,31 @@ def fetch_bodies(
             for batch in batches:
                 # Bodies are handed on a few at a time, so a task never holds all that it fetched.
                 for part in pa.Table.from_batches([batch]).to_batches(4 * connections):
-                    bodies = pool.map(fetch, part["url"].to_pylist(), part["source"].to_pylist())
-                    yield pa.record_batch({"url": part["url"], "body": pa.array(bodies, pa.string())})
+                    bodies = pool.map(fetch, part["url"].to_pylist(), part[location].to_pylist())
+                    yield part.append_column("body", pa.array(bodies, pa.string()))
 
-    wanted = addresses.select("url", F.col(location).alias("source")).distinct()
     # The work follows the answers' size, not the addresses', so the partition count is explicit.
-    spread = wanted.repartition(addresses.sparkSession.sparkContext.defaultParallelism, "url")
-    return spread.mapInArrow(fetch_partition, "url string, body string")
+    spread = addresses.distinct().repartition(shuffle_partitions(addresses.sparkSession), "url")
+    return spread.mapInArrow(fetch_partition, addresses.withColumn("body", F.lit(None).cast("string")).schema)
 
 
 def land_documents(addresses: DataFrame, path: str, location: str = "url", **options) -> DataFrame:
     """Fetch every address once and store the answers, so that all later jobs see the same ones."""
-    return replace_table(fetch_bodies(addresses, location, **options), path)
+    return replace_table(fetch_bodies(addresses, location, **options).select("url", "body"), path)
+
+
+def append_fetches(addresses: DataFrame, data_dir: str, **options) -> DataFrame:
+    """Fetch each `feed` and `url` and add the answers to the landed `feed_documents`. Returns the added rows."""
+    spark = addresses.sparkSession
+    path = landed_path(data_dir, "feed_documents")
+    last_id = 0
+    if files.exists(spark, f"{path}/*"):
+        last_id = read_landed(spark, data_dir, "feed_documents").agg(F.max("fetch_id")).first()[0] or 0
+    numbered = assign_ids(addresses.select("feed", "url").distinct(), ["url", "feed"], last_id + 1, "fetch_id")
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    fetched = fetch_bodies(numbered, **options).withColumn("fetched_at", now)
+    fetched.select(*schemas.FEED_DOCUMENTS.names).write.mode("append").parquet(path)
+    return read_landed(spark, data_dir, "feed_documents").where(F.col("fetch_id") > last_id)
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:

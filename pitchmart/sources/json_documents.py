@@ -39,7 +39,8 @@ def parse_records(body: Column, record_type: DataType, strict: bool = False) ->
 
     def unwrap(parts: Column) -> Column:
         records = F.get(parts, 0)
-        return F.when((F.array_size(parts) == 2) & (~lone | (F.array_size(records) == 1)), records)
+        whole = F.when((F.array_size(parts) == 2) & (~lone | (F.array_size(records) == 1)), records)
+        return whole.otherwise(F.raise_error("malformed document: not exactly one JSON value")) if strict else whole
 
     return _evaluate_once(F.from_json(wrapped, ArrayType(ArrayType(record_type)), options), unwrap)
 

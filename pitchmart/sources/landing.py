@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart import schemas
 
 
+def landed_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(landed_path(data_dir, table))
 
 
 def stream_landed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A landed table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(schemas.LANDED_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only through a pattern, and this one matches a folder too.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return reader.parquet(landed_path(data_dir, "{" + table + "}"))
 
 
 def as_match_records(feed: DataFrame) -> DataFrame:

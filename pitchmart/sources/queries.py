@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart import schemas
 from pitchmart.functions.scores import score_text
 from pitchmart.sources.csv_files import scan_alias_texts
+from pitchmart.sources.endpoints import append_fetches
 from pitchmart.sources.feeds import read_feed
 from pitchmart.sources.landing import read_landed
 from pitchmart.sources.relational import read_relational
 from pitchmart.storage.tables import Store
 
 
+def fetch_endpoints(spark: SparkSession, data_dir: str, address_list: str) -> DataFrame:
+    """Fetch the endpoints in a CSV file with the columns `feed` and `url`, and land their answers."""
+    addresses = spark.read.csv(address_list, schemas.ADDRESSES, header=True, mode="FAILFAST")
+    return append_fetches(addresses, data_dir).drop("body")
+
+
 def read_matches_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match records of every fetch, with both score arrays shown as JSON text."""
     scores = {"ht_score": score_text("score.ht"), "ft_score": score_text("score.ft")}

@@ -1,5 +1,7 @@
 """Small marker files on whatever file system Spark writes to (HDFS, an object store, a local disk)."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files that match a glob pattern, last first. Each is fetched only when asked for."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return any(names_descending(spark, pattern))
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:

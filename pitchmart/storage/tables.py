@@ -10,11 +10,11 @@ A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,38 +46,54 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A folder of Parquet or JSON files that is replaced or appended to as a whole."""
+    """A folder of Parquet or JSON files that is replaced or appended to as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    Files are sorted by `cluster_by`, if given, so that `rows_for` can skip most of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", cluster_by: str | None = None):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self.cluster_by = cluster_by
 
-    def commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in files.list_names(self.spark, f"{self.path}/_commits")]
+    def commits(self) -> Iterator[Commit]:
+        """The completed writes, newest first."""
+        return map(Commit.parse, files.names_descending(self.spark, f"{self.path}/_commits/*"))
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return any(self.commits())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return any(commit.label == label for commit in self.commits())
+        names = files.names_descending(self.spark, f"{self.path}/_commits/*-{label}")
+        return any(Commit.parse(name).label == label for name in names)
 
     def folders(self) -> list[str]:
-        """The folders that make up the current content."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        start = max(index for index, commit in enumerate(commits) if commit.kind == FULL)
-        return [self._folder(commit) for commit in commits[start:]]
+        """The folders that make up the current content, oldest first."""
+        folders = []
+        for commit in self.commits():
+            folders.insert(0, self._folder(commit))
+            if commit.kind == FULL:
+                return folders
+        raise FileNotFoundError(f"no table has been written at {self.path}")
 
     def superseded(self) -> list[str]:
         """The folders of earlier contents, which no new reader will open."""
-        current = set(self.folders())
-        return [folder for folder in map(self._folder, self.commits()) if folder not in current]
+        oldest_needed = self.folders()[0]
+        return [folder for folder in map(self._folder, self.commits()) if folder < oldest_needed]
 
     def read(self) -> DataFrame:
-        return self._load(self.folders())
+        return self._current(F.lit(True))
+
+    def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the stored rows of the keys in a batch. The keys must determine `cluster_by`."""
+        nearby = F.lit(True)
+        if self.cluster_by:
+            column = F.col(self.cluster_by)
+            low, high, has_null = batch.agg(F.min(column), F.max(column), F.bool_or(column.isNull())).first()
+            nearby = column.between(F.lit(low), F.lit(high)) | (F.lit(bool(has_null)) & column.isNull())
+        return narrow_to_keys(self._current(nearby), batch, keys)
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
         self.commit(self.stage(rows, FULL, label, partition_by))
@@ -87,16 +103,18 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current content as one folder."""
-        self.replace(self.read())
+        rows = self.read()
+        self.replace(rows.repartitionByRange(self.cluster_by, F.xxhash64(*rows.columns)) if self.cluster_by else rows)
 
     def stage(self, rows: DataFrame, kind: str = FULL, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
         """Write rows without showing them to readers yet."""
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        earlier = self.commits()
-        number = earlier[-1].number + 1 if earlier else 1
-        commit = Commit(number, kind if earlier else FULL, uuid.uuid4().hex[:8], label)
+        number = self._next_number()
+        commit = Commit(number, kind if number > 1 else FULL, uuid.uuid4().hex[:8], label)
         folder = self._folder(commit)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*partition_by, self.cluster_by)
         rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[self.file_format])
         files.create(self.spark, f"{folder}/_schema.json", rows.schema.json())
         return commit
@@ -104,6 +122,12 @@ class Table:
     def commit(self, staged: Commit) -> None:
         files.create(self.spark, f"{self.path}/_commits/{staged.name}")
 
+    def _current(self, wanted: Column) -> DataFrame:
+        return self._load(self.folders()).where(wanted)
+
+    def _next_number(self) -> int:
+        return next((commit.number for commit in self.commits()), 0) + 1
+
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
 
@@ -119,14 +143,15 @@ class KeyedTable(Table):
     and null counts as a key value.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str | None = None):
+        super().__init__(spark, path, cluster_by=cluster_by)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in `rows` or in `clear` by `rows`."""
         if clear is not None:
-            cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
+            located_by = [name for name in clear.columns if name in (*self.keys, self.cluster_by)]
+            cleared = clear.select(*located_by, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self.append(rows, label)
 
@@ -136,19 +161,20 @@ class KeyedTable(Table):
             return
         if self.exists():
             rows = checkpoint(rows)
-            rows = rows.unionByName(narrow_to_keys(self.read(), rows, self.keys).select(*rows.columns))
+            rows = rows.unionByName(self.rows_for(rows, self.keys).select(*rows.columns))
         self.upsert(combine(rows), label)
 
     def stage(self, rows: DataFrame, kind: str = FULL, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
         cleared = F.col("_cleared").isNotNull() if "_cleared" in rows.columns else F.lit(False)
-        marked = rows.withColumns({"_cleared": cleared, "_write": F.lit(len(self.commits()))})
+        marked = rows.withColumns({"_cleared": cleared, "_write": F.lit(self._next_number())})
         return super().stage(marked, kind, label, partition_by)
 
-    def read(self) -> DataFrame:
+    def _current(self, wanted: Column) -> DataFrame:
         folders = self.folders()
-        rows = self._load(folders)
+        rows = self._load(folders).where(wanted)
         if len(folders) > 1:
-            rewritten = self._load(folders[1:]).groupBy(*self.keys).agg(F.max("_write").alias("_last_write"))
+            changes = self._load(folders[1:]).where(wanted)
+            rewritten = changes.groupBy(*self.keys).agg(F.max("_write").alias("_last_write"))
             rows = join_on_values(rows, rewritten, self.keys, "left_anti", F.col("_write") < F.col("_last_write"))
         return rows.where(~F.col("_cleared")).drop("_cleared", "_write")
 
@@ -161,11 +187,11 @@ class Store:
         self.path = path or new_folder(spark, "output")
         self.file_format = file_format
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", self.file_format)
+    def table(self, name: str, cluster_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", self.file_format, cluster_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+    def keyed_table(self, name: str, keys: Sequence[str], cluster_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, cluster_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

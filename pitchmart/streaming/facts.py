@@ -7,10 +7,9 @@ from pitchmart.model import star
 from pitchmart.model.fixtures import DELIVERY_COLUMNS
 from pitchmart.model.resolution import resolve_matches
 from pitchmart.model.warehouse import Model
-from pitchmart.operators.joins import narrow_to_keys
 from pitchmart.sources.feeds import FETCH_ORDER, documents_of, latest_fetches, read_feed
 from pitchmart.sources.landing import as_match_records, stream_landed
-from pitchmart.storage.scratch import checkpoint_and_measure
+from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store, Table
 from pitchmart.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -24,16 +23,15 @@ def unseen_records(batch: DataFrame, seen: Table) -> DataFrame:
     """
     if not seen.exists():
         return batch.distinct()
-    records, ids = checkpoint_and_measure(batch.distinct(), low=F.min("record_id"), high=F.max("record_id"))
-    nearby = seen.read().select("record_id").where(F.col("record_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
-    return records.join(narrow_to_keys(nearby, records, ["record_id"]), "record_id", "left_anti")
+    records = checkpoint(batch.distinct())
+    return records.join(seen.rows_for(records, ["record_id"]), "record_id", "left_anti")
 
 
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land the feed as a fact that holds each record once, however far apart its deliveries lie."""
-    table = Store(spark, output_dir).table("delivered_matches")
+    table = Store(spark, output_dir).table("delivered_matches", cluster_by="record_id")
 
     def apply(batch: DataFrame, label: str) -> None:
         if not table.has(label):
@@ -74,7 +72,7 @@ def stream_documents_to_facts(
     def apply(batch: DataFrame, label: str) -> None:
         fetches.merge(batch.select("url", *FETCH_ORDER), latest_fetches, label)
         if not facts.has(label):
-            newest = documents_of(batch, narrow_to_keys(fetches.read(), batch, ["fetch_id"]))
+            newest = documents_of(batch, fetches.rows_for(batch, ["url"]))
             origin = ["url", "fetch_id"]
             facts.upsert(star.fact_matches(read_feed(newest, "matches", origin), origin), label, clear=newest)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchmart.functions.dates import parse_day
 from pitchmart.model.fixtures import (
     ARRIVAL_ORDER,
     FIXTURE,
@@ -13,7 +14,6 @@ from pitchmart.model.fixtures import (
     usable_fixtures,
 )
 from pitchmart.model.star import goal_columns
-from pitchmart.operators.joins import narrow_to_keys
 from pitchmart.reports.seasons import league_tables
 from pitchmart.sources.landing import stream_landed
 from pitchmart.storage.scratch import checkpoint
@@ -28,6 +28,7 @@ def record_summaries(records: DataFrame) -> DataFrame:
     score = F.when(is_result, F.struct("ft_home", "ft_away"))
     return records.select("*", *goal_columns()).select(
         *FIXTURE,
+        parse_day("date_text").alias("match_date"),
         F.lit(1).cast("long").alias("records"),
         F.when(is_result, F.col("received_at")).alias("first_result_at"),
         F.struct(*ARRIVAL_ORDER, is_result.alias("is_result")).alias("latest"),
@@ -38,7 +39,7 @@ def record_summaries(records: DataFrame) -> DataFrame:
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per fixture, with its `state`. The order in which summaries are merged plays no role."""
-    merged = summaries.groupBy(*FIXTURE).agg(
+    merged = summaries.groupBy(*FIXTURE, "match_date").agg(
         F.sum("records").alias("records"),
         *(F.min(name).alias(name) for name in ("first_result_at", "lowest_score")),
         *(F.max(name).alias(name) for name in ("latest", "highest_score")),
@@ -57,7 +58,8 @@ def stream_fixture_state(
 ) -> DataFrame:
     """Follow each fixture from announcement to result, correction or annulment."""
     store = Store(spark, output_dir)
-    states, seen = store.keyed_table("fixture_states", FIXTURE), store.table("fixture_records")
+    states = store.keyed_table("fixture_states", FIXTURE, cluster_by="match_date")
+    seen = store.table("fixture_records", cluster_by="record_id")
 
     def apply(batch: DataFrame, label: str) -> None:
         # Ids are marked last, so a batch that was cut short finds the same records to be new again.
@@ -78,13 +80,14 @@ def stream_standings(
     Each batch updates its fixtures, then ranks again only the competitions and seasons it touched.
     """
     store = Store(spark, output_dir)
-    standings, fixtures = store.keyed_table("live_standings", SEASON), store.keyed_table("live_fixtures", FLAT_FIXTURE)
+    standings = store.keyed_table("live_standings", SEASON)
+    fixtures = store.keyed_table("live_fixtures", FLAT_FIXTURE, cluster_by="season")
 
     def apply(batch: DataFrame, label: str) -> None:
         fixtures.merge(batch, latest_versions, label)
         if not standings.has(label):
             touched = checkpoint(batch.select(*SEASON).distinct())
-            tables = league_tables(narrow_to_keys(fixtures.read().where(is_scored()), touched, SEASON))
+            tables = league_tables(fixtures.rows_for(touched, SEASON).where(is_scored()))
             rows = tables.select(*SEASON, "team_name", "played", "points", "goal_diff", "rank_pos")
             standings.upsert(rows, label, clear=touched)
 

@@ -1,17 +1,24 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitchmart import crosscheck, schemas
+from pitchmart.session import using_settings
+from pitchmart.storage.tables import Table
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -39,6 +46,34 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuples(rows))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark would start with."""
+    with using_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The part of all rows that the fullest partition of a result holds."""
+    sizes = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def failing_commit(table_name: str, label: str = "") -> Iterator[None]:
+    """Expect the block to die just before it would commit a write to a table."""
+    commit = Table.commit
+
+    def die_or_commit(table: Table, staged) -> None:
+        if table.path.endswith(f"/{table_name}") and staged.label.startswith(label):
+            raise RuntimeError("simulated stop")
+        commit(table, staged)
+
+    with mock.patch.object(Table, "commit", die_or_commit), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def run_sql(sql: str, data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in schemas.LANDED_TABLES:
