@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.names import normalize
-from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
+from pitchmart.operators.sizing import Measured, measure
 from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
+from pitchmart.storage.scratch import checkpoint
 
 CLUE_KINDS = ["all_words", "word", "abbreviation", "word_starts", "typo", "none"]
 LEGAL_FORMS = ["AFC", "CF", "FC", "SC"]
@@ -32,38 +33,35 @@ class NameMatcher:
 
     weights: list[float]
     intercept: float
-    register: DataFrame
-    register_bytes: int
+    register: Measured
 
     @classmethod
     def fit(cls, examples: DataFrame, teams: DataFrame) -> "NameMatcher":
         """Learn from `source_key` and `true_team_api_id` to choose among `teams`."""
         clubs = teams.select(F.col("teamApiId").alias("club"), F.upper("teamLongName").alias("name"))
-        register = (
-            _with_clues(clubs, "name").groupBy("kind", "clue").agg(F.count("*").alias("clubs"), F.min("club").alias("club"))
-        )
-        register, measured = checkpoint_and_measure(register, size=table_bytes(register))
+        by_clue = _with_clues(clubs, "name").groupBy("kind", "clue")
+        register = measure(by_clue.agg(F.count("*").alias("clubs"), F.min("club").alias("club")))
 
         right = (F.col("club") == F.col("true_team_api_id")).cast("double")
-        cases = _evidence(examples, register, measured["size"]).groupBy("traits", right.alias("label")).count()
+        cases = _evidence(examples, register).groupBy("traits", right.alias("label")).count()
         # One sure and one hopeless case act as a prior, so that even an empty alias list gives a usable model.
         prior = teams.sparkSession.range(0, 2, 1, 1).select(
             F.array(*[F.lit(0.0)] * len(CLUE_KINDS), "id", "id", 1 - F.col("id")), F.col("id").cast("double"), F.lit(1)
         )
         training = checkpoint(cases.union(prior).withColumn("features", array_to_vector(F.col("traits"))))
         model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=0.05).fit(training)
-        return cls(model.coefficients.toArray().tolist(), model.intercept, register, measured["size"])
+        return cls(model.coefficients.toArray().tolist(), model.intercept, register)
 
     def predict(self, sources: DataFrame) -> DataFrame:
         """Add `predicted_team_api_id` and its `confidence` to rows with distinct values of `source_key`."""
         log_odds = self.intercept + sum(weight * F.col("traits")[index] for index, weight in enumerate(self.weights))
-        scored = _evidence(sources, self.register, self.register_bytes).select(
+        scored = _evidence(sources, self.register).select(
             *sources.columns,
             F.col("club").alias("predicted_team_api_id"),
             (1 / (1 + F.exp(-log_odds))).alias("confidence"),
         )
         order = [F.desc("confidence"), F.asc("predicted_team_api_id")]
-        return top_per_key(scored, ["source_key"], order, 1, "place").drop("place")
+        return top_per_key(scored, ["source_key"], order)
 
 
 def labelled_sources(aliases: DataFrame, teams: DataFrame) -> DataFrame:
@@ -81,12 +79,13 @@ def labelled_sources(aliases: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(sources: DataFrame, register: DataFrame, register_bytes: int) -> DataFrame:
+def _evidence(sources: DataFrame, register: Measured) -> DataFrame:
     """One row for each clue that a source shares with a club: that `club` and the model's `traits`."""
-    shared = lookup_join(_with_clues(sources, "source_key"), register, ["kind", "clue"], size_bytes=register_bytes)
+    shared = lookup_join(_with_clues(sources, "source_key"), register, ["kind", "clue"])
     coverage = F.round(F.length("clue") / (F.length("source_key") + 1), 2)
     kinds = ((F.col("kind") == kind).cast("double") for kind in CLUE_KINDS)
-    return shared.dropna(subset="club").withColumn("traits", F.array(*kinds, coverage, 1 / F.col("clubs"), F.log("clubs")))
+    traits = F.array(*kinds, coverage, 1 / F.col("clubs"), F.log("clubs"))
+    return shared.dropna(subset="club").withColumn("traits", traits)
 
 
 def _with_clues(rows: DataFrame, name: str) -> DataFrame:

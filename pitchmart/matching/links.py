@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import both_sides
 from pitchmart.operators.graph import connected_components, follow_pointers
 from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import measure
 from pitchmart.storage.scratch import checkpoint
 
 
@@ -24,6 +26,44 @@ def alias_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+def alias_verdicts(aliases: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """For each upper-cased source with a target: its `status`, and the normalized `club_name` that it should have.
+
+    A target names a club with or without its trailing ' FC'. A source none of whose targets does
+    is followed through its smallest target to the next source. The status is 'direct' or 'chained'
+    if that ends at one club name, and otherwise 'ambiguous', 'dead_end' or 'loop'.
+    """
+    club_names = team_dim.select("team_name_norm", F.col("team_name_norm").alias("club")).distinct()
+    readings = {"whole_": [F.upper("canonicalName")], "stripped_": [normalize("canonicalName")]}
+    source, target, club = F.upper("sourceName"), F.upper("canonicalName"), F.coalesce("whole_club", "stripped_club")
+    sources = measure(
+        lookup_join(aliases.dropna().distinct(), club_names, ["team_name_norm"], readings)
+        .groupBy(source.alias("node"))
+        .agg(
+            F.min(club).alias("first_club"),
+            F.max(club).alias("last_club"),
+            F.min(F.when(target != source, target)).alias("target"),
+        )
+    )
+
+    moves_on = F.col("first_club").isNull() & F.col("target").isNotNull()
+    settled = sources.rows.where(~moves_on).select("node", F.col("node").alias("end"), F.lit(0).alias("hops"))
+    paths = settled.unionByName(follow_pointers(sources.rows.where(moves_on)))
+    one_club = F.col("first_club") == F.col("last_club")
+    status = (
+        F.when(F.col("end").isNull(), "loop")
+        .when(F.col("first_club").isNull(), "dead_end")
+        .when(~one_club, "ambiguous")
+        .when(F.col("hops") > 0, "chained")
+        .otherwise("direct")
+    )
+    return lookup_join(paths, sources, ["node"], {"": [F.col("end")]}).select(
+        F.col("node").alias("source_key"),
+        status.alias("status"),
+        F.when(one_club, F.col("first_club")).alias("club_name"),
+    )
+
+
 def name_clusters(aliases: DataFrame, teams: DataFrame, archive: DataFrame) -> DataFrame:
     """Every upper-cased name with the smallest name and the size of its cluster.
 

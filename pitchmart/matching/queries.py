@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchmart import schemas
 from pitchmart.matching import links, spelling
 from pitchmart.matching.learned import NameMatcher, labelled_sources
 from pitchmart.model.warehouse import Model
@@ -21,6 +22,20 @@ def alias_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.alias_chains(LandedRecords(spark, data_dir).aliases)
 
 
+def repair_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the alias list so that every entry reaches one club name in one step.
+
+    Resolution follows an alias only once and keeps a target's ' FC', and repeated aliases multiply
+    matches. The CSV table `repaired_aliases` has none of these faults. Returns the verdict on every
+    source, so that those left out can be settled by hand.
+    """
+    model, store = Model.from_landing(spark, data_dir), Store(spark, output_dir)
+    verdicts = store.write("alias_verdicts", links.alias_verdicts(model.records.aliases, model.dim_teams))
+    repaired = verdicts.select("source_key", "club_name").dropna().toDF(*schemas.TEAM_ALIASES.names)
+    Store(spark, store.path, "csv").table("repaired_aliases").replace(repaired)
+    return verdicts
+
+
 def club_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of names that aliases or shared club ids connect."""
     landed = LandedRecords(spark, data_dir)
@@ -39,6 +54,14 @@ def duplicate_players(spark: SparkSession, data_dir: str, max_distance: int = sp
     return spelling.duplicate_players(read_landed(spark, data_dir, "players"), max_distance)
 
 
+def player_master_ids(spark: SparkSession, data_dir: str, max_distance: int = spelling.MAX_EDITS) -> DataFrame:
+    """One id per person: every player id mapped to the smallest id among its duplicates.
+
+    Duplicates are those of `duplicate_players`, followed from pair to pair. An id without any maps to itself.
+    """
+    return spelling.master_ids(read_landed(spark, data_dir, "players"), max_distance)
+
+
 def similar_team_names(spark: SparkSession, data_dir: str, threshold: float = spelling.MIN_SIMILARITY) -> DataFrame:
     """Near-duplicate spellings among the feed's team names, found without any alias list."""
     return spelling.similar_names(LandedRecords(spark, data_dir).matches, threshold)

@@ -1,4 +1,4 @@
-"""Names that are spelt nearly alike. All three searches are exact."""
+"""Names that are spelt nearly alike. The searches are exact: none misses a pair."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from pitchmart.functions.names import normalize
 from pitchmart.functions.players import birth_date
 from pitchmart.operators.edit_distance import close_pairs
+from pitchmart.operators.graph import connected_components
+from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
 from pitchmart.operators.set_similarity import similar_pairs
+from pitchmart.operators.sizing import measure
 from pitchmart.storage.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -17,13 +20,13 @@ MIN_SIMILARITY = 0.7
 def nearest_clubs(names: DataFrame, team_dim: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
     """For each `team_name`, the club whose normalized name is fewest edits away; the smallest id on a tie."""
     names = checkpoint(names.select("team_name", normalize("team_name").alias("text")))
-    clubs = top_per_key(team_dim, ["team_name_norm"], [F.asc_nulls_last("teamApiId")], 1, "place").select(
+    clubs = top_per_key(team_dim, ["team_name_norm"], [F.asc_nulls_last("teamApiId")]).select(
         F.col("team_name_norm").alias("text"),
         F.col("teamApiId").alias("team_api_id"),
         F.col("teamLongName").alias("team_long_name"),
     )
     near = close_pairs(names, clubs, max_distance).join(clubs.withColumnRenamed("text", "right_text"), "right_text")
-    nearest = top_per_key(near, ["left_text"], [F.asc("distance"), F.asc("team_api_id")], 1, "place")
+    nearest = top_per_key(near, ["left_text"], [F.asc("distance"), F.asc("team_api_id")])
     return names.join(nearest, F.col("text") == F.col("left_text")).select(
         "team_name", "team_api_id", "team_long_name", "distance"
     )
@@ -31,10 +34,7 @@ def nearest_clubs(names: DataFrame, team_dim: DataFrame, max_distance: int = MAX
 
 def duplicate_players(players: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
     """Pairs of ids with the same date of birth and nearly the same name, with their smallest `distance`."""
-    people = players.select(
-        birth_date().alias("born"), F.upper(F.trim("player_name")).alias("text"), F.col("player_api_id").alias("id")
-    )
-    people = checkpoint(people.distinct().dropna())
+    people = _comparable_players(players)
     return (
         close_pairs(people, None, max_distance, within=["born"])
         .join(people.toDF("born", "left_text", "left_id"), ["born", "left_text"])
@@ -47,7 +47,36 @@ def duplicate_players(players: DataFrame, max_distance: int = MAX_EDITS) -> Data
     )
 
 
+def master_ids(players: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
+    """Each `player_api_id` with the smallest id that a chain of duplicates connects it to.
+
+    Ids with the same birth date and spelling are tied to the smallest among them, not to each
+    other, so the work does not grow with the square of such a group.
+    """
+    people = _comparable_players(players)
+    spellings = measure(people.groupBy("born", "text").agg(F.min("id").alias("first_id")))
+    same_spelling = lookup_join(people, spellings, ["born", "text"]).select("id", "first_id")
+
+    near = close_pairs(spellings.rows, None, max_distance, within=["born"]).where(F.col("distance") > 0)
+    ends = {f"{side}_": [F.col("born"), F.col(f"{side}_text")] for side in ("left", "right")}
+    near_spelling = lookup_join(near, spellings, ["born", "text"], ends).select("left_first_id", "right_first_id")
+
+    masters = connected_components(same_spelling.union(near_spelling).toDF("a", "b"))
+    ids = players.select(F.col("player_api_id").alias("node")).dropna().distinct()
+    return ids.join(masters, "node", "left").select(
+        F.col("node").alias("player_api_id"), F.coalesce("component", "node").alias("master_player_id")
+    )
+
+
 def similar_names(matches: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of upper-cased team names that share most of their trigrams."""
     names = matches.select(F.explode(F.array("team1", "team2")).alias("name")).distinct()
     return similar_pairs(names.select(F.upper("name").alias("text")), threshold).toDF("name_a", "name_b", "similarity")
+
+
+def _comparable_players(players: DataFrame) -> DataFrame:
+    """The distinct date of birth (`born`), trimmed upper-case name (`text`) and `id` of rows that have all three."""
+    people = players.select(
+        birth_date().alias("born"), F.upper(F.trim("player_name")).alias("text"), F.col("player_api_id").alias("id")
+    )
+    return checkpoint(people.distinct().dropna())

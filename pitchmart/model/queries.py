@@ -62,7 +62,12 @@ def resolve_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Model.from_landing(spark, data_dir).resolved_matches
 
 
-def sql_view_catalog(spark: SparkSession, data_dir: str, sql: str = FIXTURES_BY_MONTH_AND_MATCHDAY) -> DataFrame:
-    """Register sources and model as views and answer any SQL; by default, fixtures per month and matchday."""
-    register_catalog(spark, data_dir)
+def sql_view_catalog(
+    spark: SparkSession, data_dir: str, sql: str = FIXTURES_BY_MONTH_AND_MATCHDAY, source: str = "tables"
+) -> DataFrame:
+    """Register sources and model as views and answer any SQL; by default, fixtures per month and matchday.
+
+    `source` says what the model's views read: the landed `tables`, or the latest fetched `documents`.
+    """
+    register_catalog(spark, data_dir, source)
     return spark.sql(sql)

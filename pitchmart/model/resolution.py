@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.names import CLUB_SUFFIX, has_suffix, strip_suffix
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import lookup_join, plain_lookup_join
 
 SPELLING = ["spelling", "has_suffix"]
 RESOLVED_COLUMNS = [
@@ -89,9 +89,13 @@ def hit_directory(aliases: DataFrame, team_dim: DataFrame) -> DataFrame:
 
 
 def resolve_matches_exact(matches: DataFrame, aliases: DataFrame, teams: DataFrame, lazy: bool = False) -> DataFrame:
-    """Match records with the alias target and the registered club of both sides, by the exact rule."""
+    """Match records with the alias target and the registered club of both sides, by the exact rule.
+
+    `lazy` is for views: nothing runs now, and Spark chooses the join strategy when the view is queried.
+    """
+    join = plain_lookup_join if lazy else lookup_join
     roles = {"home_": [F.upper("team1")], "away_": [F.upper("team2")]}
-    return lookup_join(matches, exact_directory(aliases, teams), ["spelling"], roles, lazy=lazy).select(
+    return join(matches, exact_directory(aliases, teams), ["spelling"], roles).select(
         *("round", "date", "time", "team1", "team2"),
         F.col("score.ht").alias("ht_score"),
         F.col("score.ft").alias("ft_score"),
@@ -108,7 +112,8 @@ def resolve_matches(
         "team_name_norm", F.col("teamApiId").alias("team_api_id"), F.col("teamLongName").alias("team_pg")
     )
     directory = normalized_directory(aliases, clubs).drop("redirected")
-    return lookup_join(fact, directory, SPELLING, both_spellings(), lazy=lazy).select(*keep, *RESOLVED_COLUMNS)
+    join = plain_lookup_join if lazy else lookup_join
+    return join(fact, directory, SPELLING, both_spellings()).select(*keep, *RESOLVED_COLUMNS)
 
 
 def _directory(listed: DataFrame, clubs: DataFrame, own_names: DataFrame) -> DataFrame:

@@ -97,8 +97,8 @@ def played(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("match_state") == scores.PLAYED)
 
 
-def agg_team_month(team_fact: DataFrame, *more: Column) -> DataFrame:
-    """Played matches, goals and points per team and calendar month, and any `more` aggregates."""
+def agg_team_month(team_fact: DataFrame) -> DataFrame:
+    """Played matches, goals and points per team and calendar month."""
     sums = (F.sum(name).alias(name) for name in ("goals_for", "goals_against", "points"))
     months = played(team_fact).groupBy("team_name", *year_and_month("match_date"))
-    return months.agg(F.count("*").alias("matches_played"), *sums, *more)
+    return months.agg(F.count("*").alias("matches_played"), *sums)

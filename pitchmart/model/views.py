@@ -1,14 +1,14 @@
-"""The model as named views for SQL users."""
+"""The sources and the model as named views for SQL users. Defining the views runs and stores nothing."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchmart import schemas
 from pitchmart.model import resolution
-from pitchmart.model.warehouse import Model
-from pitchmart.sources.landing import read_landed
-
-SOURCE_VIEWS = ["match_feed", "teams", "team_aliases", "players"]
+from pitchmart.model.warehouse import Model, Records
+from pitchmart.sources.feeds import latest_fetches, read_feed
+from pitchmart.sources.landing import as_alias_records, as_match_records, as_team_records, read_landed
 
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
@@ -17,9 +17,40 @@ def register_views(views: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def model_views(model: Model) -> dict[str, DataFrame]:
-    """The star schema and both resolved match tables under their SQL names. Defining them runs and stores nothing."""
-    matches, teams, aliases = model.records.matches, model.records.teams, model.records.aliases
+def table_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Four landed tables under their own names, and again with the field names of the JSON records."""
+    tables = {name: read_landed(spark, data_dir, name) for name in ("match_feed", "teams", "team_aliases", "players")}
+    return {
+        **tables,
+        "matches_rest_view": as_match_records(tables["match_feed"]).select(*schemas.MATCH_RECORD.names),
+        "teams_rest_view": as_team_records(tables["teams"]),
+        "team_alias_rest_view": as_alias_records(tables["team_aliases"]),
+        "players_rest_view": tables["players"].toDF(*schemas.PLAYER_RECORD.names),
+        "players_view": tables["players"],
+    }
+
+
+def document_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The fetched documents, and the records in what each address served last."""
+    documents = read_landed(spark, data_dir, "feed_documents")
+    latest = documents.join(latest_fetches(documents).select("fetch_id"), "fetch_id", "left_semi")
+    return {
+        "feed_documents": documents,
+        "matches_rest_view": read_feed(latest, "matches"),
+        "teams_rest_view": read_feed(latest, "teams"),
+        "team_alias_rest_view": read_feed(latest, "aliases"),
+        "players_rest_view": read_feed(latest, "players"),
+        "players_view": read_feed(latest, "players_snake"),
+    }
+
+
+SOURCES = {"tables": table_views, "documents": document_views}
+
+
+def model_views(records: Records) -> dict[str, DataFrame]:
+    """The star schema and both resolved match tables under their SQL names."""
+    model = Model(records)
+    matches, teams, aliases = records
     return {
         **{f"fb_{name}": rows for name, rows in model.star_tables().items()},
         "matches_mapped_view": resolution.resolve_matches_exact(matches, aliases, teams, lazy=True),
@@ -27,9 +58,11 @@ def model_views(model: Model) -> dict[str, DataFrame]:
     }
 
 
-def register_catalog(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the source tables and the model over them. Returns the names in dependency order."""
-    sources = {name: read_landed(spark, data_dir, name) for name in SOURCE_VIEWS}
-    views = {**sources, **model_views(Model.from_landing(spark, data_dir))}
+def register_catalog(spark: SparkSession, data_dir: str, source: str = "tables") -> list[str]:
+    """Register one of the `SOURCES` and the model over it. Returns the view names in dependency order."""
+    if source not in SOURCES:
+        raise ValueError(f"source must be one of {list(SOURCES)}, not {source!r}")
+    views = SOURCES[source](spark, data_dir)
+    views |= model_views(Records(views["matches_rest_view"], views["teams_rest_view"], views["team_alias_rest_view"]))
     register_views(views)
     return list(views)

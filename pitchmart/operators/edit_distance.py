@@ -18,9 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import Measured, measure
 from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
+from pitchmart.storage.scratch import checkpoint
 
 CROWD = 32
 
@@ -42,24 +43,26 @@ def close_pairs(
 
     deletions = F.max(F.length("text")) ** max_distance / math.factorial(max_distance)
     limit = F.greatest(deletions, F.lit(CROWD)) if crowd is None else F.lit(crowd)
-    crowded = index.groupBy("key").agg((F.count("*") > limit).alias("crowded")).where("crowded")
-    crowded, measured = checkpoint_and_measure(crowded, size=table_bytes(crowded))
-    if measured["size"]:
-
-        def rekeyed(keys: DataFrame) -> DataFrame:
-            flagged = lookup_join(keys, crowded, ["key"], size_bytes=measured["size"])
-            by_deletion = _deletion_keys(_distinct_texts(flagged.where("crowded"), within), within, max_distance)
-            return flagged.where(F.col("crowded").isNull()).drop("crowded").unionByName(by_deletion)
-
-        index, probes = rekeyed(index), rekeyed(probes)
+    crowded = measure(index.groupBy("key").agg((F.count("*") > limit).alias("crowded")).where("crowded"))
+    if crowded.size_bytes:
+        index, probes = (_avoiding_crowds(keys, crowded, within, max_distance) for keys in (index, probes))
 
     # The optimizer does not count the rows that generators add, so it must not choose a broadcast here.
     index = index.withColumnRenamed("text", "right_text").hint("merge")
     candidates = probes.withColumnRenamed("text", "left_text").join(index, ["key", *within]).drop("key")
     if one_table:
-        candidates = candidates.where(_by_length("left_text") >= _by_length("right_text"))
-    measured_pairs = candidates.withColumn("distance", F.levenshtein("left_text", "right_text", max_distance))
-    return measured_pairs.where(F.col("distance") >= 0).distinct()
+        candidates = candidates.where(_by_length("left_text") > _by_length("right_text"))
+    # The generator computes each distance once, and only for the candidates that pass the filters above.
+    distance = F.explode(F.array(F.levenshtein("left_text", "right_text", max_distance)))
+    pairs = candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    return pairs.union(left.select(*within, "text", "text", F.lit(0))) if one_table else pairs
+
+
+def _avoiding_crowds(keys: DataFrame, crowded: Measured, within: Sequence[str], max_distance: int) -> DataFrame:
+    """Replace the segment keys that are `crowded` by the deletion keys of their texts."""
+    flagged = lookup_join(keys, crowded, ["key"])
+    by_deletion = _deletion_keys(_distinct_texts(flagged.where("crowded"), within), within, max_distance)
+    return flagged.where(F.col("crowded").isNull()).drop("crowded").unionByName(by_deletion)
 
 
 def _distinct_texts(rows: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import Measured, table_bytes
 from pitchmart.storage.scratch import spill, spill_and_measure
 
 
@@ -17,13 +18,14 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     paths = pointers.select(
         "node", F.col("target").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(True).alias("open")
     )
+    next_step = {"next_": [F.col("end")]}
     open_before = None
     while True:
         paths, measured = spill_and_measure(paths, open=F.count_if("open"), size=table_bytes(paths))
         if measured["open"] in (0, open_before):
             return paths.select("node", *(F.when(~F.col("open"), F.col(name)).alias(name) for name in ("end", "hops")))
         open_before = measured["open"]
-        joined = lookup_join(paths.where("open"), paths, ["node"], {"next_": [F.col("end")]}, size_bytes=measured["size"])
+        joined = lookup_join(paths.where("open"), Measured(paths, measured["size"]), ["node"], next_step)
         extended = joined.select(
             "node",
             F.coalesce("next_end", "end").alias("end"),

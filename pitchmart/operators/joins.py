@@ -3,18 +3,17 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
+from pitchmart.operators.sizing import Measured, fits_broadcast, measure
 from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint_and_measure
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 BUCKETS_PER_TASK = 64
 # Pieces land on tasks at random, so they have to be much smaller than a task for the load to even out.
 PIECES_PER_TASK = 16
 
+# A prefix for the added columns, and the expressions that are looked up under that prefix.
 Roles = Mapping[str, Sequence[Column]]
 
 
@@ -29,67 +28,39 @@ def join_on_values(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of a measured size may go to every executor. Never, if the session turns broadcasts off."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and size_bytes <= BROADCAST_LIMIT_BYTES
-
-
-def table_bytes(table: DataFrame) -> Column:
-    """An aggregate for a table's size in memory: a slot for each field, plus its text and its arrays of numbers."""
-    size = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.zeroifnull(F.array_size(field.name))
-    return F.coalesce(F.sum(size), F.lit(0))
-
-
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of every key in `wanted`, without shuffling `rows` while those keys fit a broadcast.
-
-    Keys are compared by hash, nulls included, so now and then all rows of another key come along.
-    """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_hash")).distinct()
-    hashes, measured = checkpoint_and_measure(hashes, size=table_bytes(hashes))
-    strategy = "broadcast" if fits_broadcast(rows.sparkSession, measured["size"]) else "merge"
-    return rows.join(hashes.hint(strategy), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+def keep_listed(rows: DataFrame, value: Column, listed: Measured) -> DataFrame:
+    """The rows whose `value` is in the first column of a table. They are not shuffled while it fits a broadcast."""
+    values = listed.rows.select(F.col(listed.rows.columns[0]).alias("_listed"))
+    strategy = "broadcast" if fits_broadcast(rows.sparkSession, listed.size_bytes) else "merge"
+    return rows.join(values.hint(strategy), value == F.col("_listed"), "left_semi")
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    roles: Roles | None = None,
-    *,
-    size_bytes: int | None = None,
-    lazy: bool = False,
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], roles: Roles | None = None
 ) -> DataFrame:
     """Left-join a table that is smaller than `rows` but grows with them.
 
     The table is computed once and measured. If it fits it is broadcast, and `rows` are not
     shuffled at all. Otherwise the join shuffles, with the rows of hot keys dealt over many tasks.
 
-    `roles` joins the same table several times, for instance for the home and the away side: it
-    maps a prefix for the added columns to the expressions over `rows` that are matched to `keys`.
-    `size_bytes` is for a table that is already stored and measured. `lazy` runs nothing now and
-    leaves both choices to adaptive execution, as a view must.
+    By default `keys` are matched to the columns of the same name. `roles` matches other
+    expressions, and can join the same table several times, as for the home and the away side.
     """
     roles = roles or {"": [F.col(key) for key in keys]}
-    if lazy:
-        return _join_roles(rows, table, keys, roles)
-    if size_bytes is None:
-        table, measured = checkpoint_and_measure(table, size=table_bytes(table))
-        size_bytes = measured["size"]
+    table, size_bytes = table if isinstance(table, Measured) else measure(table)
     if fits_broadcast(rows.sparkSession, size_bytes):
-        return _join_roles(rows, F.broadcast(table), keys, roles)
-    if rows.isStreaming:
-        return _join_roles(rows, table.hint("merge"), keys, roles)
-    return _salted_join(rows, table, keys, roles)
+        return plain_lookup_join(rows, F.broadcast(table), keys, roles)
+    pieces = {} if rows.isStreaming else _pieces_of_hot_buckets(rows, roles)
+    if not pieces:
+        return plain_lookup_join(rows, table.hint("merge"), keys, roles)
+    return _salted_join(rows, table, keys, roles, pieces)
+
 
+def plain_lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles) -> DataFrame:
+    """The result of `lookup_join` by ordinary joins, which run nothing until their result is used.
 
-def _join_roles(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles) -> DataFrame:
+    For views, and for rows that are already reduced to about one per key.
+    """
     hidden = {key: f"_lookup_{key}" for key in keys}
     for prefix, probes in roles.items():
         side = table.toDF(*(hidden.get(column, prefix + column) for column in table.columns))
@@ -98,30 +69,34 @@ def _join_roles(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: R
     return rows
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles) -> DataFrame:
-    """Count rows per hash bucket, then split each bucket that would overload a task and copy its lookup rows.
+def _bucket(rows: DataFrame, key: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))).cast("int")
 
-    The counts and the number of copies depend on the number of tasks, not on the data.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
 
-    def bucket(columns: Sequence[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS_PER_TASK * tasks)).cast("int")
+def _pieces_of_hot_buckets(rows: DataFrame, roles: Roles) -> dict[int, int]:
+    """The hash buckets of keys that would fill over half a task, with the number of pieces to split each into.
 
-    probed = rows.select(F.explode(F.array(*map(bucket, roles.values()))).alias("bucket"))
+    The number of buckets depends on the number of tasks, not on the data.
+    """
+    probed = rows.select(F.explode(F.array(*(_bucket(rows, key) for key in roles.values()))).alias("bucket"))
     sizes = dict(probed.groupBy("bucket").count().collect())
-    piece = sum(sizes.values()) / tasks / PIECES_PER_TASK
-    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece * PIECES_PER_TASK / 2}
-    if not hot:
-        return _join_roles(rows, table.hint("merge"), keys, roles)
+    task_rows = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
+    hot = {bucket: size for bucket, size in sizes.items() if size > task_rows / 2}
+    return {bucket: math.ceil(size / task_rows * PIECES_PER_TASK) for bucket, size in hot.items()}
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles, pieces: Mapping[int, int]
+) -> DataFrame:
+    """Deal the rows of each hot bucket over its pieces, and give every piece a copy of the bucket's lookup rows."""
+    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
 
-    def splits(columns: Sequence[Column | str]) -> Column:
-        by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        return F.coalesce(F.try_element_at(by_bucket, bucket(columns)), F.lit(1))
+    def pieces_of(key: Sequence[Column | str]) -> Column:
+        return F.coalesce(F.try_element_at(by_bucket, _bucket(rows, key)), F.lit(1))
 
     # The salt does not depend on row order, so a retried task deals its rows out the same way.
-    probes = [probe for role in roles.values() for probe in role]
+    probes = [probe for key in roles.values() for probe in key]
     salted = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *probes))
-    copied = table.withColumn("_split", F.explode(F.sequence(F.lit(0), splits(keys) - 1)))
-    roles = {prefix: [*role, F.pmod("_salt", splits(role))] for prefix, role in roles.items()}
-    return _join_roles(salted, copied.hint("merge"), [*keys, "_split"], roles).drop("_salt")
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces_of(keys) - 1)))
+    salted_roles = {prefix: [*key, F.pmod("_salt", pieces_of(key))] for prefix, key in roles.items()}
+    return plain_lookup_join(salted, copied.hint("merge"), [*keys, "_piece"], salted_roles).drop("_salt")

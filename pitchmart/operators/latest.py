@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, place: str) -> DataFrame:
-    """The first `limit` rows of each key, numbered from 1 in the column `place`.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int = 1, place: str | None = None
+) -> DataFrame:
+    """The first `limit` rows of each key, numbered from 1 in a column `place` if one is named.
 
     Spark applies a limit on a row number before the shuffle as well as after it, so a hot key
     sends only `limit` rows from each input partition.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= limit)
+    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    first = numbered.where(F.col("_number") <= limit)
+    return first.withColumnRenamed("_number", place) if place else first.drop("_number")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The one row of each key that is greatest in the `version` columns. Null keys are equal."""
-    return top_per_key(rows, keys, [F.desc(column) for column in version], 1, "_place").drop("_place")
+    return top_per_key(rows, keys, [F.desc(column) for column in version])

@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import Measured, measure
 from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
 
 BLOCK_NODES = 64
@@ -33,18 +34,18 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
 
     residual, guess = F.col("residual"), F.col("guess")
     product = residual + F.col("spillover")
-    targets, start = checkpoint_and_measure(targets, size=table_bytes(targets))
+    targets, vector_bytes = measure(targets)
     zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
     state = targets.select("node", F.col("target").alias("residual"), *zeros)
     energy = step = None
     for _ in range(max_steps + 1):
         state, error = checkpoint_and_measure(
-            _with_product(state, inverse, "residual", "guess", start["size"]), worst=F.max(F.abs(residual))
+            _with_product(state, inverse, "residual", "guess", vector_bytes), worst=F.max(F.abs(residual))
         )
         if (error["worst"] or 0) <= tolerance:
             return state.select("node", "value")
         state, sums = checkpoint_and_measure(
-            _with_product(state, between, "guess", "spillover", start["size"]),
+            _with_product(state, between, "guess", "spillover", vector_bytes),
             energy=F.sum(residual * guess),
             curvature=F.sum(product * guess),
         )
@@ -64,7 +65,7 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
 
 def _with_product(state: DataFrame, matrix: DataFrame, vector: str, result: str, vector_bytes: int) -> DataFrame:
     """Add the column `result`: `matrix` times the column `vector`. One aggregation sums the terms and attaches them."""
-    terms = lookup_join(matrix, state.select("node", vector), ["node"], {"": [F.col("other")]}, size_bytes=vector_bytes)
+    terms = lookup_join(matrix, Measured(state.select("node", vector), vector_bytes), ["node"], {"": [F.col("other")]})
     terms = terms.select("node", (F.col("weight") * F.col(vector)).alias(result))
     stacked = state.withColumn(result, F.lit(0.0)).unionByName(terms, allowMissingColumns=True)
     return stacked.groupBy("node").sum(*stacked.columns[1:]).toDF(*stacked.columns)
@@ -80,10 +81,9 @@ def _blocks(matrix: DataFrame) -> DataFrame:
     offered = matrix.withColumn("label", F.col("node"))
     for _ in range(1 + LABEL_SWEEPS):
         smallest = offered.groupBy("node").agg(F.min("label").alias("label"), F.count("*").alias("links"))
-        labels = smallest.where(~is_hub).drop("links")
-        labels, measured = checkpoint_and_measure(labels, size=table_bytes(labels))
-        offered = lookup_join(matrix, labels, ["node"], {"": [F.col("other")]}, size_bytes=measured["size"])
-    sized = lookup_join(labels, labels.groupBy("label").count(), ["label"], size_bytes=measured["size"])
+        labels = measure(smallest.where(~is_hub).drop("links"))
+        offered = lookup_join(matrix, labels, ["node"], {"": [F.col("other")]})
+    sized = lookup_join(labels.rows, Measured(labels.rows.groupBy("label").count(), labels.size_bytes), ["label"])
     piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / BLOCK_NODES))
     return sized.select("node", F.xxhash64("label", piece).alias("block"))
 

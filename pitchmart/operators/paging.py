@@ -1,32 +1,27 @@
-"""Ordered collections cut into pages."""
+"""Ordered collections cut into pages. Pages and the items on a page both count from 1."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.ordering import assign_ids
+from pitchmart.operators.numbering import assign_ids
 
 PAGE_SIZE = 25
+# Up to this place in a collection, a page is found as a top-k.
 SHALLOW_ROWS = 10_000
 
 
-def number_items(rows: DataFrame, order: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
-    """Give every row its `page` and its `item_no` on that page, both from 1."""
-    _require_positive(page_size=page_size)
-    index = F.col("_index")
-    return assign_ids(rows, order, start=0, name="_index").select(
-        (F.floor(index / page_size) + 1).alias("page"),
-        (index % page_size + 1).cast("int").alias("item_no"),
-        *rows.columns,
-    )
-
-
 def paginate(rows: DataFrame, order: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per `page`, with its `items` as an ordered array. Only the last page may be short."""
-    entry = F.struct("item_no", F.struct(*rows.columns).alias("item"))
-    items = F.sort_array(F.collect_list(entry))["item"]
-    return number_items(rows, order, page_size).groupBy("page").agg(items.alias("items"))
+    return paginate_numbered(assign_ids(rows, order, name="_place"), "_place", page_size)
+
+
+def paginate_numbered(rows: DataFrame, place: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """As `paginate`, for rows whose column `place` already counts them from 1. It is left out of the items."""
+    item = F.struct(*(column for column in rows.columns if column != place))
+    items = F.sort_array(F.collect_list(F.struct("item_no", item.alias("item"))))["item"]
+    return _on_pages(rows, place, page_size).groupBy("page").agg(items.alias("items"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -43,13 +38,26 @@ def one_page(rows: DataFrame, order: Sequence[str], page: int, page_size: int =
     """
     _require_positive(page=page, page_size=page_size)
     if page * page_size > SHALLOW_ROWS:
-        return number_items(rows, order, page_size).where(F.col("page") == page).drop("page").orderBy("item_no")
+        return one_numbered_page(assign_ids(rows, order, name="_place"), "_place", page, page_size)
     wanted = rows.orderBy(*order).offset((page - 1) * page_size).limit(page_size)
     entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("item"))
     packed = wanted.agg(F.lit(page).alias("page"), F.sort_array(F.collect_list(entry))["item"].alias("items"))
     return page_items(packed).drop("page")
 
 
+def one_numbered_page(rows: DataFrame, place: str, page: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """As `one_page`, for rows whose column `place` already counts them from 1."""
+    _require_positive(page=page)
+    return _on_pages(rows, place, page_size).where(F.col("page") == page).drop("page").orderBy("item_no")
+
+
+def _on_pages(rows: DataFrame, place: str, page_size: int) -> DataFrame:
+    _require_positive(page_size=page_size)
+    index = F.col(place) - 1
+    page, item_no = F.floor(index / page_size) + 1, (index % page_size + 1).cast("int")
+    return rows.select(page.alias("page"), item_no.alias("item_no"), "*").drop(place)
+
+
 def _require_positive(**values: int) -> None:
     for name, value in values.items():
         if value < 1:

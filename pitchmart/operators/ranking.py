@@ -2,56 +2,72 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.ordering import POSITION, running_max, running_sum, sort_rows
-from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint_and_measure
+from pitchmart.operators.windows import BLOCK, Blocks, cut_into_blocks
 
-SMALL_GROUP_ROWS = 10_000
+RANKS = ["rank_pos", "dense_rank_pos", "row_num_pos"]
 
 
-def rank_all(rows: DataFrame, scores: Sequence[str], tiebreak: Sequence[str]) -> DataFrame:
-    """Add `rank_pos`, `dense_rank_pos` and `row_num_pos` over the whole table, and sort by the last.
+def with_ranks(
+    rows: DataFrame, scores: Sequence[str], within: Sequence[str] = (), tiebreak: Sequence[str] = ()
+) -> DataFrame:
+    """Add the three `RANKS` within each group, or over the whole table, and sort by group and row number.
 
-    Null scores come last. Only the row number looks at `tiebreak`.
+    Higher scores come first and null scores last. Rows with equal scores share `rank_pos`, which
+    leaves gaps, and `dense_rank_pos`, which does not. Only `row_num_pos` looks at `tiebreak`.
     """
-    score = F.struct(*scores)
-    ordered = sort_rows(rows, [*map(F.desc_nulls_last, scores), *tiebreak])
-    marked = ordered.with_neighbours([], lambda w: {"_new": ~score.eqNullSafe(F.lag(score).over(w))}, before=1)
-    ranked = marked.with_running(
-        [], _rank=running_max(F.when(F.col("_new"), F.col(POSITION))), _dense=running_sum(F.col("_new").cast("long"))
-    )
-    return ranked.rows.select(
-        *rows.columns,
-        F.col("_rank").cast("int").alias("rank_pos"),
-        F.col("_dense").cast("int").alias("dense_rank_pos"),
-        F.col(POSITION).cast("int").alias("row_num_pos"),
-    )
+    best_first = [part for name in scores for part in (F.isnull(name), -F.col(name))]
+    blocks = cut_into_blocks(rows, within, [*best_first, *tiebreak])
+    by_score = blocks.within_piece().orderBy(*best_first)
+    in_piece = [F.rank().over(by_score), F.dense_rank().over(by_score), F.row_number().over(blocks.within_piece())]
+    rank, dense_rank, row_number = map(F.col, RANKS)
 
+    if blocks.split_keys is None:
+        arranged = blocks.arranged()
+    else:
+        arranged = blocks.arranged(_counts_ahead(blocks, F.struct(*best_first)))
+        rank += F.zeroifnull(F.col("_rows_before") - F.when(rank == 1, F.col("_tied_before")).otherwise(0))
+        dense_rank += F.zeroifnull("_scores_ahead")
+        row_number += F.zeroifnull("_rows_before")
+    ranks = (value.cast("int").alias(name) for name, value in zip(RANKS, (rank, dense_rank, row_number)))
+    return arranged.withColumns(dict(zip(RANKS, in_piece))).select(*rows.columns, *ranks)
+
+
+def with_rank(rows: DataFrame, scores: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add only `rank_pos`: one more than the number of rows in the group that are ahead."""
+    return with_ranks(rows, scores, within).select(*rows.columns, "rank_pos")
 
-def rank_within(
-    rows: DataFrame, keys: Sequence[str], scores: Sequence[str], small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
-    """Add `rank_pos`, one more than the number of rows of the same key that are ahead. Nothing may be null.
 
-    Ordinary groups use a window. A group that is larger than a task's share of the table is
-    reduced to a count per distinct score, which is ranked and joined back.
+def _counts_ahead(blocks: Blocks, score: Column) -> DataFrame:
+    """What lies in the blocks before each piece of a split group.
+
+    These are `_rows_before` rows. Of them, `_tied_before` are level with the piece's best row, and
+    the others have `_scores_ahead` different scores.
     """
-    rows, measured = checkpoint_and_measure(rows, total=F.count("*"))
-    limit = max(small_group_rows, measured["total"] // shuffle_partitions(rows.sparkSession))
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    # There are fewer such groups than tasks.
-    large_hashes = [group[0] for group in large.select(F.xxhash64(*keys)).collect()] if measured["total"] > limit else []
-    is_large = F.xxhash64(*keys).isin(large_hashes)
-
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, scores))
-    ranked = rows.where(~is_large).withColumn("rank_pos", F.rank().over(best_first))
-    if not large_hashes:
-        return ranked
-    ties = rows.where(is_large).groupBy(*keys, *scores).count()
-    rank = (F.sum("count").over(best_first) - F.col("count") + 1).cast("int")
-    ranks = ties.select(*keys, *scores, rank.alias("rank_pos"))
-    return ranked.unionByName(lookup_join(rows.where(is_large), ranks, [*keys, *scores]))
+    piece = [*blocks.keys, BLOCK]
+    ties = blocks.split_rows().groupBy(*piece, score.alias("_score")).agg(F.count("*").alias("_tied"))
+    pieces = ties.groupBy(*piece).agg(
+        F.sum("_tied").alias("_rows"),
+        F.count("*").alias("_scores"),
+        F.min("_score").alias("_best"),
+        F.max("_score").alias("_worst"),
+        F.max_by("_tied", "_score").alias("_tied_at_end"),
+    )
+
+    # A tie may run over a cut, and even over several whole blocks.
+    in_turn = blocks.across_pieces()
+    linked = pieces.withColumns(
+        {
+            "_continues_tie": F.col("_best").eqNullSafe(F.lag("_worst").over(in_turn)),
+            "_tied_so_far": F.sum("_tied_at_end").over(in_turn.partitionBy(*blocks.keys, "_worst")),
+        }
+    )
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    return linked.select(
+        *piece,
+        F.sum("_rows").over(earlier).alias("_rows_before"),
+        F.when(F.col("_continues_tie"), F.lag("_tied_so_far").over(in_turn)).otherwise(0).alias("_tied_before"),
+        (F.sum("_scores").over(earlier) - F.count_if("_continues_tie").over(in_turn)).alias("_scores_ahead"),
+    )

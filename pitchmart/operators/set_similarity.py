@@ -9,9 +9,10 @@ compared in full.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join, table_bytes
+from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import measure
 from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
+from pitchmart.storage.scratch import checkpoint
 
 GRAM = 3
 ROUNDING_SLACK = 1e-9
@@ -21,12 +22,11 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """All pairs `text_a` < `text_b` of values of `text` with a `similarity` of at least `threshold`."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    sets = _trigram_sets(texts)
-    sets, measured = checkpoint_and_measure(sets, size=table_bytes(sets))
+    sets = measure(_trigram_sets(texts))
 
     # The smaller set of a pair must share a larger part of itself, so it needs fewer keys.
-    smaller = _keys(sets, 2 * threshold / (1 + threshold)).toDF("key", "small_id", "small_size", "small_room")
-    larger = _keys(sets, threshold).toDF("key", "large_id", "large_size", "large_room")
+    smaller = _keys(sets.rows, 2 * threshold / (1 + threshold)).toDF("key", "small_id", "small_size", "small_room")
+    larger = _keys(sets.rows, threshold).toDF("key", "large_id", "large_size", "large_room")
     needed = threshold / (1 + threshold) * (F.col("small_size") + F.col("large_size")) - ROUNDING_SLACK
     candidates = (
         smaller.join(larger.hint("merge"), "key")
@@ -37,7 +37,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
     roles = {f"{role}_": [F.col(f"{role}_id")] for role in ("small", "large")}
-    pairs = lookup_join(candidates, sets, ["id"], roles, size_bytes=measured["size"])
+    pairs = lookup_join(candidates, sets, ["id"], roles)
     shared = F.array_size(F.array_intersect("small_grams", "large_grams"))
     return pairs.select(
         F.least("small_text", "large_text").alias("text_a"),

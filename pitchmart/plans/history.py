@@ -8,8 +8,9 @@ from pitchmart.model.resolution import SPELLING, both_spellings
 from pitchmart.model.warehouse import Model
 from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import latest_per_key
-from pitchmart.operators.ordering import running_sum, sort_rows
+from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.sources.landing import read_landed
+from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store
 
 MATCH_KEY = ["match_date", "home_team_id", "away_team_id"]
@@ -17,21 +18,19 @@ MATCH_KEY = ["match_date", "home_team_id", "away_team_id"]
 
 def name_versions(team_loads: DataFrame) -> DataFrame:
     """One row for each unbroken period in which a club's exports carry the same long name."""
-    club, order = ["team_api_id"], ["team_api_id", "exported_at"]
-    exports = latest_per_key(team_loads.dropna(subset=club), order, ["load_id"]).select(*order, "team_long_name")
+    club, order = ["team_api_id"], ["exported_at"]
+    exports = latest_per_key(team_loads.dropna(subset=club), [*club, *order], ["load_id"])
 
     def renamed(in_turn: WindowSpec) -> dict[str, Column]:
         # The struct tells a null name apart from there being no earlier export.
         name = F.struct("team_long_name")
         return {"renamed": ~name.eqNullSafe(F.lag(name).over(in_turn))}
 
-    starts = sort_rows(exports, order).with_neighbours(club, renamed, before=1).result().where("renamed")
-    periods = (
-        sort_rows(starts, order)
-        .with_neighbours(club, lambda in_turn: {"valid_to": F.lead("exported_at").over(in_turn)}, after=1)
-        .with_running(club, version_no=running_sum(F.lit(1)))
-    )
-    return periods.rows.select(
+    by_club = cut_into_blocks(exports.select(*club, *order, "team_long_name"), club, order)
+    starts = by_club.with_neighbours(renamed, before=1).where("renamed")
+    versions = checkpoint(cut_into_blocks(starts, club, order).with_running_sums(version_no=F.lit(1)))
+    ends = versions.select(*club, (F.col("version_no") - 1).alias("version_no"), F.col("exported_at").alias("valid_to"))
+    return versions.join(ends, [*club, "version_no"], "left").select(
         "team_api_id",
         F.col("version_no").cast("int"),
         "team_long_name",

@@ -1,37 +1,34 @@
 """JSON for consumers outside Spark: whole datasets, and collections in pages that any file server can hand out."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchmart.model.resolution import RESOLVED_COLUMNS
 from pitchmart.model.star import TEAM_MONTH
 from pitchmart.model.warehouse import Model
-from pitchmart.operators.paging import PAGE_SIZE, one_page, page_items, paginate
+from pitchmart.operators import paging
+from pitchmart.operators.paging import PAGE_SIZE
 from pitchmart.operators.profile import profile_tables
 from pitchmart.reports import olap
 from pitchmart.storage.tables import Store
 
-# Rows that tie in these orders are equal, so every run gives the same pages.
-COLLECTION_ORDERS = {
-    "matches": list(dict.fromkeys(["match_date", "home_team", "away_team", *RESOLVED_COLUMNS])),
-    "team-month": TEAM_MONTH,
-    "team-standings": ["rank_pos", "team_name"],
-}
+# Date and teams, then every other column. Rows that still tie are equal, so every run gives the same pages.
+MATCH_ORDER = list(dict.fromkeys(["match_date", "home_team", "away_team", *RESOLVED_COLUMNS]))
+DEFAULT_PAGE = 3
+
+
+def matches_feed(resolved: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Resolved matches as rows of `page` and `items`, by date and teams."""
+    return paging.paginate(resolved, MATCH_ORDER, page_size)
 
 
-def standings_items(team_fact: DataFrame) -> DataFrame:
-    """The league table with the columns that are published."""
-    return olap.standings(team_fact).select("team_name", "total_points", "goal_diff", "rank_pos")
+def team_month_feed(team_month: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The monthly aggregate as rows of `page` and `items`, by team and month."""
+    return paging.paginate(team_month, TEAM_MONTH, page_size)
 
 
-def publish_collections(
-    spark: SparkSession, collections: Mapping[str, DataFrame], output_dir: str | None, page_size: int = PAGE_SIZE
-) -> dict[str, DataFrame]:
-    """Write each collection as JSON lines of `page` and `items`, and return its items as read back."""
-    pages = {name: partial(paginate, rows, COLLECTION_ORDERS[name], page_size) for name, rows in collections.items()}
-    return {name: page_items(stored) for name, stored in Store(spark, output_dir, "json").replace(pages).items()}
+def standings_feed(team_fact: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The league table as rows of `page` and `items`, by rank and team. Tied teams may straddle pages."""
+    return paging.paginate_numbered(_published_standings(team_fact), "row_num_pos", page_size)
 
 
 def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,24 +43,56 @@ def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None
     return profile_tables(Store(spark, output_dir, "json").replace(datasets), "dataset")
 
 
-def publish_matches_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all resolved matches in pages, by date and teams."""
-    matches = Model.from_landing(spark, data_dir).resolved_matches
-    return publish_collections(spark, {"matches": matches}, output_dir)["matches"]
+def publish_matches_collection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Publish all resolved matches in pages, by date and teams. Scheduled matches are included."""
+    resolved = Model.from_landing(spark, data_dir).resolved_matches
+    return _publish(spark, "matches", matches_feed(resolved, page_size), output_dir)
 
 
-def publish_team_month_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_team_month_collection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Publish the monthly aggregate in pages, by team and month."""
-    months = Model.from_landing(spark, data_dir).agg_team_month
-    return publish_collections(spark, {"team-month": months}, output_dir)["team-month"]
+    team_month = Model.from_landing(spark, data_dir).agg_team_month
+    return _publish(spark, "team-month", team_month_feed(team_month, page_size), output_dir)
 
 
-def publish_standings_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_standings_collection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Publish the league table in pages, by rank and team."""
-    table = standings_items(Model.from_landing(spark, data_dir).fact_team_matches)
-    return publish_collections(spark, {"team-standings": table}, output_dir)["team-standings"]
+    team_fact = Model.from_landing(spark, data_dir).fact_team_matches
+    return _publish(spark, "team-standings", standings_feed(team_fact, page_size), output_dir)
+
+
+def matches_collection_page(
+    spark: SparkSession, data_dir: str, page: int = DEFAULT_PAGE, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of the matches collection, fresh from the sources and without publishing the rest."""
+    return paging.one_page(Model.from_landing(spark, data_dir).resolved_matches, MATCH_ORDER, page, page_size)
+
+
+def team_month_collection_page(
+    spark: SparkSession, data_dir: str, page: int = DEFAULT_PAGE, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of the monthly aggregate, fresh from the sources and without publishing the rest."""
+    return paging.one_page(Model.from_landing(spark, data_dir).agg_team_month, TEAM_MONTH, page, page_size)
+
+
+def standings_collection_page(
+    spark: SparkSession, data_dir: str, page: int = DEFAULT_PAGE, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of the league table, fresh from the sources and without publishing the rest."""
+    table = _published_standings(Model.from_landing(spark, data_dir).fact_team_matches)
+    return paging.one_numbered_page(table, "row_num_pos", page, page_size)
+
+
+def _published_standings(team_fact: DataFrame) -> DataFrame:
+    return olap.standings(team_fact).drop("dense_rank_pos")
 
 
-def matches_collection_page(spark: SparkSession, data_dir: str, page: int = 3, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of the matches collection, without publishing the rest."""
-    return one_page(Model.from_landing(spark, data_dir).resolved_matches, COLLECTION_ORDERS["matches"], page, page_size)
+def _publish(spark: SparkSession, name: str, pages: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write a collection as JSON, one page a line, and return its items as read back."""
+    return paging.page_items(Store(spark, output_dir, "json").write(name, pages))

@@ -29,7 +29,7 @@ def run_analytical_reports(spark: SparkSession, data_dir: str, output_dir: str |
     fact, team_fact, hits = model.fact_matches, model.fact_team_matches, model.hit_directory
     reports = {
         "round_result_cube": olap.round_result_cube(fact),
-        "points_grouping_sets": olap.points_grouping_sets(model.agg_team_month),
+        "points_grouping_sets": olap.points_grouping_sets(team_fact),
         "points_pivot": olap.points_pivot(team_fact),
         "home_away_split": olap.home_away_split(team_fact),
         "standings": lambda: olap.standings(team_fact),

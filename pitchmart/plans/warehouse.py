@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart.model import resolution
 from pitchmart.model.warehouse import Model, Records
 from pitchmart.operators.paging import page_items
-from pitchmart.plans.publishing import publish_collections, standings_items
+from pitchmart.plans.publishing import matches_feed, standings_feed, team_month_feed
 from pitchmart.sources.feeds import RECORD_FEEDS, latest_documents, read_feed
 from pitchmart.sources.landing import read_landed
 from pitchmart.storage import files
@@ -42,11 +42,11 @@ def write_resolution(store: Store) -> None:
 
 def write_collections(store: Store) -> None:
     collections = {
-        "matches": store.read("resolved_matches"),
-        "team-month": store.read("agg_team_month"),
-        "team-standings": standings_items(store.read("fact_team_matches")),
+        "matches": lambda: matches_feed(store.read("resolved_matches")),
+        "team-month": lambda: team_month_feed(store.read("agg_team_month")),
+        "team-standings": lambda: standings_feed(store.read("fact_team_matches")),
     }
-    publish_collections(store.spark, collections, _collections_dir(store))
+    _collections(store).replace(collections)
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,12 +101,12 @@ def refresh_warehouse_resumable(
     store = Store(spark, output_dir)
     if STAGES[-1] not in refresh_warehouse(spark, data_dir, store.path, stop_after=pause_after):
         refresh_warehouse(spark, data_dir, store.path)
-    return page_items(Store(spark, _collections_dir(store), "json").read("team-standings"))
+    return page_items(_collections(store).read("team-standings"))
 
 
 def _stored_model(store: Store) -> Model:
     return Model(Records(*(store.read(f"source_{feed}") for feed in Records._fields)))
 
 
-def _collections_dir(store: Store) -> str:
-    return f"{store.path}/collections"
+def _collections(store: Store) -> Store:
+    return Store(store.spark, f"{store.path}/collections", "json")

@@ -1,12 +1,12 @@
 """The state of fetched documents, and how they change from fetch to fetch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchmart import schemas
 from pitchmart.model.star import goal_columns
 from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.ordering import sort_rows
+from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.sources.feeds import FEED_KEYS, FETCH_ORDER
 from pitchmart.sources.json_documents import is_lone_record, parse_records, record_texts
 from pitchmart.storage.scratch import checkpoint
@@ -54,10 +54,12 @@ def snapshot_changes(documents: DataFrame) -> DataFrame:
     parsed = checkpoint(documents.where(F.col("feed") == "matches").select("url", *FETCH_ORDER, records))
     fetches = parsed.where(F.array_size("records") > 0)
 
-    chain = sort_rows(fetches.drop("records"), ["url", *FETCH_ORDER]).with_neighbours(
-        ["url"], lambda w: {"before": F.lag("fetch_id").over(w), "after": F.lead("fetch_id").over(w)}, before=1, after=1
-    )
-    linked = lookup_join(fetches, chain.rows.select("fetch_id", "before", "after"), ["fetch_id"])
+    def neighbours(in_turn: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag("fetch_id").over(in_turn), "after": F.lead("fetch_id").over(in_turn)}
+
+    by_address = cut_into_blocks(fetches.drop("records"), ["url"], FETCH_ORDER)
+    chain = by_address.with_neighbours(neighbours, before=1, after=1)
+    linked = lookup_join(fetches, chain.select("fetch_id", "before", "after"), ["fetch_id"])
 
     def comparison(later: str, earlier: str, sign: int) -> Column:
         return F.struct(

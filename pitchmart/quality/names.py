@@ -1,12 +1,13 @@
 """Work lists for whoever keeps the alias list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.functions.dates import season_of
 from pitchmart.functions.names import has_suffix, normalize
 from pitchmart.model.resolution import SPELLING, exact_directory, normalized_directory, spelling_of
 from pitchmart.model.star import dim_teams
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import lookup_join, plain_lookup_join
 
 
 def name_usage(fact: DataFrame) -> DataFrame:
@@ -25,13 +26,39 @@ def name_usage(fact: DataFrame) -> DataFrame:
 
 def unresolved_names(fact: DataFrame, club_directory: DataFrame) -> DataFrame:
     """The names that reach no club, and whether an alias is missing or points nowhere."""
-    names = lookup_join(name_usage(fact), club_directory, SPELLING, {"": spelling_of("team_name")}, lazy=True)
+    names = plain_lookup_join(name_usage(fact), club_directory, SPELLING, {"": spelling_of("team_name")})
     reason = F.when(F.col("redirected"), "unknown_alias_target").otherwise("no_alias")
     return names.where(F.col("team_api_id").isNull()).select(
         "team_name", reason.alias("reason"), "appearances", "first_date", "last_date"
     )
 
 
+def resolution_coverage(fact: DataFrame, hit_directory: DataFrame) -> DataFrame:
+    """Per `competition` and season: how many match sides find no club, and how many multiply their match."""
+    side = F.explode(F.array("home_team", "away_team")).alias("team_name")
+    sides = fact.select("competition", season_of("match_date").alias("season"), side)
+    names = sides.groupBy(*sides.columns).agg(F.count("*").alias("uses"))
+    outcomes = hit_directory.groupBy(*SPELLING).agg(
+        F.count("team_pg").alias("club_names"), (F.sum("hits") > 1).alias("multiplies")
+    )
+
+    def uses_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("uses"))))
+
+    unresolved = F.zeroifnull("club_names") == 0
+    return (
+        lookup_join(names, outcomes, SPELLING, {"": spelling_of("team_name")})
+        .groupBy("competition", "season")
+        .agg(
+            F.sum("uses").alias("sides"),
+            uses_where(unresolved).alias("unresolved_sides"),
+            uses_where(F.col("multiplies")).alias("multiplied_sides"),
+            F.count_if(unresolved).alias("unresolved_names"),
+            (uses_where(~unresolved) / F.sum("uses")).alias("resolved_share"),
+        )
+    )
+
+
 def resolver_disagreements(fact: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:
     """The links from a name to a club that only one of the two resolution rules makes."""
     aliases = aliases.distinct()

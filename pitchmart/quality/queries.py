@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchmart import rules
 from pitchmart.model.fixtures import read_results
+from pitchmart.model.star import fact_matches
 from pitchmart.model.warehouse import Model
 from pitchmart.operators.constraints import count_violations
 from pitchmart.operators.profile import union_all
@@ -66,6 +67,16 @@ def unresolved_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.unresolved_names(model.fact_matches, model.club_directory)
 
 
+def resolution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well team names resolve in each competition and season.
+
+    Shows which feeds' reports by club can be trusted, and where alias upkeep pays most. Matches
+    with an unreadable date form a null season, and a missing name counts as an unresolved one.
+    """
+    model = Model.from_landing(spark, data_dir)
+    return names.resolution_coverage(fact_matches(model.records.matches, keep=["competition"]), model.hit_directory)
+
+
 def resolver_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where exact and normalized resolution link a name to different clubs."""
     model = Model.from_landing(spark, data_dir)
@@ -88,3 +99,13 @@ def reconcile_team_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_documents(read_landed(spark, data_dir, "feed_documents"))
     register = read_landed(spark, data_dir, "teams")
     return reconcile.endpoints_against_register(read_feed(latest, "teams"), read_feed(latest, "teams_snake"), register)
+
+
+def reconcile_player_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two player services checked against each other.
+
+    One row per player id in the latest fetches. No records on one side is a gap, and more than one
+    of `variants` is a contradiction.
+    """
+    latest = latest_documents(read_landed(spark, data_dir, "feed_documents"))
+    return reconcile.player_endpoints_compared(read_feed(latest, "players"), read_feed(latest, "players_snake"))

@@ -1,5 +1,7 @@
 """Sources that should agree, compared by stacking them and grouping once."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +33,35 @@ def feed_against_archive(results: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def endpoints_against_register(camel: DataFrame, snake: DataFrame, register: DataFrame) -> DataFrame:
-    """Per club id: where it occurs, and in how many `variants` of its other fields."""
+    """Per club id: whether the register has it, its records in each service, and its number of `variants`."""
     columns = list(schemas.TEAM_VALUES)
     sources = {
         "camel": camel.select(*schemas.TEAM_RECORD.names).toDF(*columns),
         "snake": snake.select(*columns),
         "register": register.select(*columns),
     }
+    in_register = (F.col("register_records") > 0).alias("in_register")
+    compared = compare_sources(sources, "team_api_id")
+    return compared.select("team_api_id", in_register, "camel_records", "snake_records", "variants")
+
+
+def player_endpoints_compared(camel: DataFrame, snake: DataFrame) -> DataFrame:
+    """Per player id: its records in each service, and its number of `variants`."""
+    columns = schemas.PLAYERS.names
+    sources = {"camel": camel.select(*schemas.PLAYER_RECORD.names).toDF(*columns), "snake": snake.select(*columns)}
+    return compare_sources(sources, "player_api_id")
+
+
+def compare_sources(sources: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Per non-null key: its `<source>_records`, and how many different rows (`variants`) it has over all sources.
+
+    The sources have the same columns. One variant means that no source contradicts another or itself.
+    """
     stacked = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
     variants = (
-        stacked.dropna(subset="team_api_id")
-        .groupBy(*columns)
+        stacked.dropna(subset=key)
+        .groupBy(*stacked.drop("source").columns)
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
-    return variants.groupBy("team_api_id").agg(
-        (F.sum("register") > 0).alias("in_register"),
-        F.sum("camel").alias("camel_records"),
-        F.sum("snake").alias("snake_records"),
-        F.count("*").alias("variants"),
-    )
+    records = (F.sum(name).alias(f"{name}_records") for name in sources)
+    return variants.groupBy(key).agg(*records, F.count("*").alias("variants"))

@@ -2,53 +2,62 @@
 
 Each match changes the ratings that the next one starts from, so a competition has to be replayed
 in order. Competitions run side by side, streamed through a loop that holds only the ratings. One
-that is too long for a task is replayed in stretches, with the ratings stored in between.
+that is too long for a task is cut into pieces, which take turns, with the ratings stored in between.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.ordering import running_sum, sort_rows
-from pitchmart.storage.scratch import checkpoint, spill, spill_and_measure
+from pitchmart.operators.windows import BLOCK, cut_into_blocks
+from pitchmart.storage.scratch import spill, spill_and_measure
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
 RATING_SCALE = 400.0
-MATCHES_PER_STRETCH = 2_000_000
 
 TEAM = ["competition", "team_name"]
-MATCH_ORDER = ["competition", "match_date", "record_id"]
+MATCH_ORDER = ["match_date", "record_id"]
 RATINGS_SCHEMA = "competition string, team_name string, played bigint, rating double"
 
 
-def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR, stretch: int = MATCHES_PER_STRETCH) -> DataFrame:
-    """Each team's `played` and final `rating` in each competition. No task replays over `stretch` matches of one."""
+def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
+    """Each team's `played` and final `rating` in each competition."""
     home_score = (F.signum(F.col("ft_home") - F.col("ft_away")) + 1) / 2
-    matches = checkpoint(results.select(*MATCH_ORDER, "home_team", "away_team", home_score.alias("home_score")))
-    if matches.groupBy("competition").count().where(F.col("count") > stretch).isEmpty():
-        return _replay(matches, None, k_factor)
+    matches = results.select("competition", *MATCH_ORDER, "home_team", "away_team", home_score.alias("home_score"))
+    blocks = cut_into_blocks(matches, ["competition"], MATCH_ORDER)
+    if blocks.split_keys is None:
+        return _replay(blocks.rows, None, k_factor)
 
-    numbered = sort_rows(matches, MATCH_ORDER).with_running(["competition"], number=running_sum(F.lit(1))).result()
-    numbered, measured = spill_and_measure(numbered, longest=F.max("number"))
-    ratings = spill(_replay(numbered.where(F.col("number") <= stretch), None, k_factor))
-    for done in range(stretch, measured["longest"], stretch):
-        part = numbered.where(F.col("number").between(done + 1, done + stretch))
-        playing = part.select("competition", F.explode(F.array("home_team", "away_team")).alias("team_name")).distinct()
-        updated = _replay(part, ratings.join(playing, TEAM, "left_semi"), k_factor)
-        ratings = spill(updated.unionByName(ratings.join(playing, TEAM, "left_anti")))
-    return ratings
+    pieces = blocks.split_rows().select("competition", BLOCK).distinct()
+    turns = pieces.withColumn("turn", F.row_number().over(blocks.across_pieces()))
+    # There are at most two such pieces per block. Competitions that are not split get turn 0.
+    scheduled = blocks.rows.join(F.broadcast(turns), ["competition", BLOCK], "left").fillna({"turn": 0})
+    scheduled, measured = spill_and_measure(scheduled.select(*matches.columns, "turn"), ["turn"], last=F.max("turn"))
+
+    ratings = _replay(scheduled.where(F.col("turn") == 1), None, k_factor)
+    for turn in range(2, measured["last"] + 1):
+        ratings = _continue(scheduled.where(F.col("turn") == turn), spill(ratings), k_factor)
+    return ratings.unionByName(_replay(scheduled.where(F.col("turn") == 0), None, k_factor))
+
+
+def _continue(matches: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
+    """The ratings after further matches. Only those of the teams that play are sent to the replaying task."""
+    playing = matches.select("competition", F.explode(F.array("home_team", "away_team")).alias("team_name")).distinct()
+    updated = _replay(matches, ratings.join(playing, TEAM, "left_semi"), k_factor)
+    return updated.unionByName(ratings.join(playing, TEAM, "left_anti"))
 
 
 def _replay(matches: DataFrame, ratings: DataFrame | None, k_factor: float) -> DataFrame:
     """Play matches in order. Earlier `ratings` enter as rows without a date or an opponent, which sort first."""
 
-    def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        events = (row for batch in batches for row in zip(*(batch[name].tolist() for name in batch.columns)))
+    def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+        events = (event for columns in lists for event in zip(*columns))
         for competition, history in groupby(events, itemgetter(0)):
             rating, played = {}, {}
             for _, home, away, home_score, earlier_played, earlier_rating in history:
@@ -59,7 +68,8 @@ def _replay(matches: DataFrame, ratings: DataFrame | None, k_factor: float) -> D
                 gain = k_factor * (home_score - 1 / (1 + 10 ** ((away_rating - home_rating) / RATING_SCALE)))
                 rating[home], rating[away] = home_rating + gain, away_rating - gain
                 played[home], played[away] = played.get(home, 0) + 1, played.get(away, 0) + 1
-            yield pd.DataFrame([(competition, team, played[team], rating[team]) for team in rating])
+            columns = [[competition] * len(rating), list(rating), list(played.values()), list(rating.values())]
+            yield pa.record_batch(columns, names=[*TEAM, "played", "rating"])
 
     if ratings is None:
         events = matches.withColumns({"played": F.lit(0), "rating": F.lit(START_RATING)})
@@ -67,7 +77,7 @@ def _replay(matches: DataFrame, ratings: DataFrame | None, k_factor: float) -> D
         events = matches.unionByName(ratings.withColumnRenamed("team_name", "home_team"), allowMissingColumns=True)
     return (
         events.repartition("competition")
-        .sortWithinPartitions(*MATCH_ORDER)
+        .sortWithinPartitions("competition", *MATCH_ORDER)
         .select("competition", "home_team", "away_team", "home_score", "played", "rating")
-        .mapInPandas(replay_partition, RATINGS_SCHEMA)
+        .mapInArrow(replay_partition, RATINGS_SCHEMA)
     )

@@ -3,6 +3,7 @@
 A side's expected goals are the mean for its venue, times its attack, times the opponent's leak.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +20,8 @@ HALF_LIFE_DAYS = 3 * 365
 # Every team starts with this many goals at average strength, which keeps rarely seen teams near it.
 PRIOR_GOALS = 8.0
 REFITS = 2
-MIN_GOALS, MAX_GOALS = 0.01, 15
+MIN_GOALS = 0.01
+MIN_CHANCE = 0.001
 OUTCOMES = {"p_home": HOME_WIN, "p_draw": DRAW, "p_away": AWAY_WIN}
 
 
@@ -71,10 +73,21 @@ class GoalModel:
         )
 
     def with_probabilities(self, fixtures: DataFrame) -> DataFrame:
-        """Add `p_home`, `p_draw` and `p_away`, taking both sides' goals as independent Poisson counts."""
-        odds = self.with_expected_goals(fixtures).withColumn("odds", _outcome_odds("expected_home", "expected_away"))
-        total = sum(F.col(f"odds.{name}") for name in OUTCOMES)
-        return odds.select(*fixtures.columns, *((F.col(f"odds.{name}") / total).alias(name) for name in OUTCOMES))
+        """Add `p_home`, `p_draw` and `p_away`, which are positive and add up to 1.
+
+        The goal margin is taken to follow a logistic curve with the mean and the variance that two
+        independent Poisson counts would give it. A margin within half a goal of zero is a draw.
+        """
+        home, away = (F.col(f"expected_{side}") for side in ("home", "away"))
+        spread = F.sqrt(3 * (home + away)) / math.pi
+
+        def chance_above(margin: float) -> Column:
+            return (1 + F.tanh((home - away - margin) / spread / 2)) / 2
+
+        chances = [chance_above(0.5), chance_above(-0.5) - chance_above(0.5), 1 - chance_above(-0.5)]
+        never_certain = (MIN_CHANCE + (1 - len(chances) * MIN_CHANCE) * chance for chance in chances)
+        named = (chance.alias(name) for name, chance in zip(OUTCOMES, never_certain, strict=True))
+        return self.with_expected_goals(fixtures).select(*fixtures.columns, *named)
 
     def squared_errors(self, forecasts: DataFrame) -> DataFrame:
         """One row with the mean squared error per side on scored fixtures: the model's, and that of the means."""
@@ -126,30 +139,3 @@ def _refit(pairings: DataFrame, strengths: DataFrame | None, home_mean: float, a
         return (F.sum(goals) + PRIOR_GOALS) / (F.sum(F.col("weight") * F.col(f"par_{goals}")) + PRIOR_GOALS)
 
     return sides.groupBy("team").agg(relative("scored").alias("attack"), relative("conceded").alias("leak"))
-
-
-def _outcome_odds(expected_home: str, expected_away: str) -> Column:
-    """A struct of weights in proportion to the three outcomes' chances, summed over scores up to `MAX_GOALS`.
-
-    Step n adds the scores in which n is the higher number of goals.
-    """
-    home_rate, away_rate = (F.least(rate, F.lit(MAX_GOALS / 2)) for rate in (expected_home, expected_away))
-
-    def state(*values: Column) -> Column:
-        names = ["home", "away", "home_so_far", "away_so_far", *OUTCOMES]
-        return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
-
-    def add_goal(last: Column, goals: Column) -> Column:
-        home, away = last["home"] * home_rate / goals, last["away"] * away_rate / goals
-        return state(
-            home,
-            away,
-            last["home_so_far"] + home,
-            last["away_so_far"] + away,
-            last["p_home"] + home * last["away_so_far"],
-            last["p_draw"] + home * away,
-            last["p_away"] + away * last["home_so_far"],
-        )
-
-    goalless = state(*map(F.lit, (1.0, 1.0, 1.0, 1.0, 0.0, 1.0, 0.0)))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_GOALS)), goalless, add_goal)

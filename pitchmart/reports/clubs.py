@@ -7,9 +7,10 @@ from pitchmart.functions.scores import DRAW, LOSS, WIN
 from pitchmart.model.archive import archive_sides
 from pitchmart.model.fixtures import fixture_sides
 from pitchmart.model.resolution import SPELLING, spelling_of
-from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.ordering import BLOCK, POSITION, running_max, running_min, sort_rows
-from pitchmart.operators.ranking import rank_all
+from pitchmart.operators.joins import lookup_join, plain_lookup_join
+from pitchmart.operators.ranking import with_rank
+from pitchmart.operators.runs import run_lengths
+from pitchmart.operators.windows import cut_into_blocks
 
 FORM_MATCHES = 5
 LOAD_DAYS = 14
@@ -23,11 +24,11 @@ def resolved_standings(results: DataFrame, club_directory: DataFrame) -> DataFra
         .agg(F.count("*").alias("played"), F.sum("points").alias("total_points"), F.sum("goal_diff").alias("goal_diff"))
     )
     clubs = (
-        lookup_join(names, club_directory, SPELLING, {"": spelling_of("team_name")}, lazy=True)
+        plain_lookup_join(names, club_directory, SPELLING, {"": spelling_of("team_name")})
         .groupBy("team_api_id", F.coalesce("team_long_name", "team_name").alias("team_name"))
         .agg(*(F.sum(name).alias(name) for name in names.columns[1:]))
     )
-    return rank_all(clubs, ["total_points", "goal_diff"], ["team_name"]).select(*clubs.columns, "rank_pos")
+    return with_rank(clubs, ["total_points", "goal_diff"])
 
 
 def head_to_head(archive_results: DataFrame) -> DataFrame:
@@ -47,56 +48,51 @@ def head_to_head(archive_results: DataFrame) -> DataFrame:
 
 def recent_form(results: DataFrame) -> DataFrame:
     """Each side going into each match: its last five results, its days of rest and its load in the past 14 days."""
-    order = ["team_name", "match_date", "record_id"]
-    sides = sort_rows(fixture_sides(results, "record_id", "match_date").select(*order, "points", "goal_diff"), order)
+    day = F.unix_date("match_date").alias("day")
+    sides = fixture_sides(results, "record_id", day).select("team_name", "day", "record_id", "points", "goal_diff")
+    by_team = cut_into_blocks(sides, ["team_name"], ["day", "record_id"])
 
     def form(in_turn: WindowSpec) -> dict[str, Column]:
         before = in_turn.rowsBetween(-FORM_MATCHES, -1)
         return {
             "form_matches": F.count("*").over(before),
-            "form_points": F.zeroifnull(F.sum("points").over(before)),
-            "form_goal_diff": F.zeroifnull(F.sum("goal_diff").over(before)),
-            "rest_days": F.datediff("match_date", F.lag("match_date").over(in_turn)),
+            "form_points": F.sum("points").over(before),
+            "form_goal_diff": F.sum("goal_diff").over(before),
+            "rest_days": F.col("day") - F.lag("day").over(in_turn),
+            "load": F.count("*").over(in_turn.orderBy("day").rangeBetween(-LOAD_DAYS, -1)),
         }
 
-    def recent_days(*keys: str) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(F.unix_date("match_date")).rangeBetween(-LOAD_DAYS, -1)
-
-    # A span of days may hold any number of rows, so teams that a block boundary cuts are counted by day.
-    cut_teams = sides.rows.join(F.broadcast(sides.keys_at_cuts(["team_name"])), "team_name", "left_semi")
-    days = cut_teams.groupBy("team_name", "match_date").count()
-    loads = days.select("team_name", "match_date", F.sum("count").over(recent_days("team_name")).alias("load"))
-
-    with_form = sides.with_neighbours(["team_name"], form, before=FORM_MATCHES).rows
-    counted = with_form.withColumn("load_in_block", F.count("*").over(recent_days(BLOCK, "team_name")))
-    return lookup_join(counted, loads, ["team_name", "match_date"]).select(
-        *("record_id", "team_name", "match_date", "form_matches", "form_points", "form_goal_diff", "rest_days"),
-        F.coalesce("load", "load_in_block").alias(f"matches_last_{LOAD_DAYS}_days"),
+    rows = by_team.with_neighbours(form, before=FORM_MATCHES)
+    if by_team.split_keys is not None:
+        # A span of days may hold any number of rows, so the load of a split team comes from its counts per day.
+        recent_days = Window.partitionBy("team_name").orderBy("day").rangeBetween(-LOAD_DAYS, -1)
+        days = by_team.split_rows().groupBy("team_name", "day").count()
+        loads = days.select("team_name", "day", F.sum("count").over(recent_days).alias("whole_load"))
+        rows = lookup_join(rows, loads, ["team_name", "day"]).withColumn("load", F.coalesce("whole_load", "load"))
+    return rows.select(
+        "record_id",
+        "team_name",
+        F.date_from_unix_date("day").alias("match_date"),
+        "form_matches",
+        F.zeroifnull("form_points").alias("form_points"),
+        F.zeroifnull("form_goal_diff").alias("form_goal_diff"),
+        "rest_days",
+        F.col("load").alias(f"matches_last_{LOAD_DAYS}_days"),
     )
 
 
 def team_streaks(archive_results: DataFrame) -> DataFrame:
-    """Each club's longest winning, unbeaten and losing runs, and the run that it is on.
-
-    The run ending at a match reaches back to the last match that breaks it, so all it takes is the
-    position of the club's latest win, draw and loss so far.
-    """
-    order = ["team_api_id", "match_date", "id"]
+    """Each club's longest winning, unbeaten and losing runs, and the run that it is on."""
+    order = ["match_date", "id"]
+    sides = archive_sides(archive_results.dropna(subset="match_date"), *order).select("team_api_id", *order, "outcome")
     outcomes = [WIN, DRAW, LOSS]
-    position = F.col(POSITION)
-    latest = {outcome: running_max(F.when(F.col("outcome") == outcome, position)) for outcome in outcomes}
-    sides = archive_sides(archive_results.dropna(subset="match_date"), "match_date", "id").select(*order, "outcome")
-    marked = sort_rows(sides, order).with_running(["team_api_id"], first=running_min(position), **latest).rows
-
-    def run_without(*breaking: str) -> Column:
-        return position - F.greatest(F.col("first") - 1, *breaking)
-
-    wins, draws, losses = run_without(DRAW, LOSS), run_without(WIN, LOSS), run_without(WIN, DRAW)
-    last_outcome = F.coalesce(*(F.when(F.max(outcome) == F.max(position), outcome) for outcome in outcomes))
-    return marked.groupBy("team_api_id").agg(
-        F.max(wins).alias("longest_wins"),
-        F.max(run_without(LOSS)).alias("longest_unbeaten"),
-        F.max(losses).alias("longest_losses"),
-        last_outcome.alias("current_result"),
-        F.max_by(F.greatest(wins, draws, losses), position).alias("current_length"),
+    kinds = {"unbeaten": F.col("outcome") != LOSS, **{outcome: F.col("outcome") == outcome for outcome in outcomes}}
+    current = {outcome: F.col(outcome)["current"] for outcome in outcomes}
+    return run_lengths(sides, ["team_api_id"], order, kinds).select(
+        "team_api_id",
+        F.col(WIN)["longest"].alias("longest_wins"),
+        F.col("unbeaten")["longest"].alias("longest_unbeaten"),
+        F.col(LOSS)["longest"].alias("longest_losses"),
+        F.coalesce(*(F.when(length > 0, outcome) for outcome, length in current.items())).alias("current_result"),
+        F.greatest(*current.values()).alias("current_length"),
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pitchmart.functions.dates import year_and_month
 from pitchmart.model.resolution import SPELLING, spelling_of
 from pitchmart.model.star import TEAM_MONTH, played
-from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.ordering import running_sum, sort_rows
-from pitchmart.operators.ranking import rank_all
+from pitchmart.operators.joins import lookup_join, plain_lookup_join
+from pitchmart.operators.ranking import with_ranks
+from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.storage.scratch import checkpoint
 
 ALL_RESULTS = "ALL_RESULTS"
@@ -34,9 +34,10 @@ def round_result_cube(fact: DataFrame) -> DataFrame:
     return cube.fillna({"result": ALL_RESULTS}).orderBy("round", "result")
 
 
-def points_grouping_sets(team_month: DataFrame) -> DataFrame:
+def points_grouping_sets(team_fact: DataFrame) -> DataFrame:
     """Points per team and month, per team, and overall. Levels are not flagged, so null keys look like subtotals."""
-    levels = team_month.groupingSets([TEAM_MONTH, ["team_name"], []], *TEAM_MONTH)
+    sides = played(team_fact).select("team_name", *year_and_month("match_date"), "points")
+    levels = sides.groupingSets([TEAM_MONTH, ["team_name"], []], *TEAM_MONTH)
     return levels.agg(F.sum("points").alias("total_points")).orderBy(*TEAM_MONTH)
 
 
@@ -62,7 +63,7 @@ def standings(team_fact: DataFrame) -> DataFrame:
         .groupBy("team_name")
         .agg(F.sum("points").alias("total_points"), (F.sum("goals_for") - F.sum("goals_against")).alias("goal_diff"))
     )
-    return rank_all(totals, scores=["total_points", "goal_diff"], tiebreak=["team_name"])
+    return with_ranks(totals, scores=["total_points", "goal_diff"], tiebreak=["team_name"])
 
 
 def running_totals(team_fact: DataFrame) -> DataFrame:
@@ -70,10 +71,9 @@ def running_totals(team_fact: DataFrame) -> DataFrame:
 
     Matches of one day are ordered by points and goals, which makes the totals repeatable.
     """
-    order = ["team_name", "match_date", "points", "goals_for"]
-    sides = sort_rows(played(team_fact).select(*order), order)
-    totals = {"running_points": running_sum("points"), "running_goals_for": running_sum("goals_for")}
-    return sides.with_running(["team_name"], **totals).result()
+    order = ["match_date", "points", "goals_for"]
+    by_team = cut_into_blocks(played(team_fact).select("team_name", *order), ["team_name"], order)
+    return by_team.with_running_sums(running_points="points", running_goals_for="goals_for")
 
 
 def home_goals_by_club(fact: DataFrame, hit_directory: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def home_goals_by_club(fact: DataFrame, hit_directory: DataFrame) -> DataFrame:
         F.sum(away_hits).alias("rows"), F.sum(away_hits * F.col("ft_home")).alias("goals")
     )
     return (
-        lookup_join(names, hits, SPELLING, {"": spelling_of("home_team")}, lazy=True)
+        plain_lookup_join(names, hits, SPELLING, {"": spelling_of("home_team")})
         .groupBy(F.coalesce("team_pg", "home_team").alias("team_name"))
         .agg(
             F.sum(home_hits * F.col("rows")).alias("home_rows"),

@@ -43,7 +43,11 @@ def quantiles_by_decade(players: DataFrame) -> DataFrame:
 def impute_weights(players: DataFrame) -> DataFrame:
     """Fill missing or implausible weights from the least-squares line of weight on height, if there is one."""
     height, weight = valid_height(), valid_weight()
-    slope, intercept = players.agg(F.regr_slope(weight, height), F.regr_intercept(weight, height)).first()
+    # Rounding can give equal heights a trace of variance, so whether there is a line is checked exactly.
+    fitted_heights = F.when(weight.isNotNull(), height)
+    has_line = F.min(fitted_heights) < F.max(fitted_heights)
+    line = (F.when(has_line, estimate(weight, height)) for estimate in (F.regr_slope, F.regr_intercept))
+    slope, intercept = players.agg(*line).first()
     fitted = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * height
     return players.select(
         "player_api_id",

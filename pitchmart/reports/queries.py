@@ -18,7 +18,7 @@ def round_result_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per team and month, per team, and overall."""
-    return olap.points_grouping_sets(Model.from_landing(spark, data_dir).agg_team_month)
+    return olap.points_grouping_sets(Model.from_landing(spark, data_dir).fact_team_matches)
 
 
 def points_pivot(

@@ -8,7 +8,7 @@ from pitchmart.functions.scores import THREE_FOR_A_WIN, match_result
 from pitchmart.model.fixtures import SEASON, fixture_sides
 from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
-from pitchmart.operators.ranking import rank_within
+from pitchmart.operators.ranking import with_rank
 from pitchmart.storage.scratch import checkpoint
 
 TABLE_ORDER = ["points", "goal_diff"]
@@ -28,7 +28,7 @@ def league_tables(results: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("goals_for", "goals_against", *TABLE_ORDER)),
         )
     )
-    return rank_within(records, SEASON, TABLE_ORDER)
+    return with_rank(records, TABLE_ORDER, within=SEASON)
 
 
 def tables_by_matchday(results: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def tables_by_matchday(results: DataFrame) -> DataFrame:
             *(F.when(F.col("round_no") < F.col("own_round"), 0).otherwise(F.col(n)).alias(n) for n in TABLE_ORDER),
         )
     )
-    return rank_within(grid, [*SEASON, "round_no"], TABLE_ORDER)
+    return with_rank(grid, TABLE_ORDER, within=[*SEASON, "round_no"])
 
 
 def title_race(fixtures: DataFrame) -> DataFrame:

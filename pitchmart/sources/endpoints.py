@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart import schemas
-from pitchmart.operators.ordering import assign_ids
+from pitchmart.operators.numbering import assign_ids
 from pitchmart.session import shuffle_partitions
 from pitchmart.sources.landing import landed_path, read_landed
 from pitchmart.storage import files

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart import schemas
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import keep_listed
 from pitchmart.operators.latest import latest_per_key
+from pitchmart.operators.sizing import measure
 from pitchmart.sources.json_documents import PathColumn, json_array_rows, json_table
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -44,8 +45,7 @@ def latest_fetches(documents: DataFrame) -> DataFrame:
 
 def documents_of(documents: DataFrame, fetches: DataFrame) -> DataFrame:
     """The documents with the given fetch ids. Bodies stay where they are while the ids fit a broadcast."""
-    wanted = fetches.select("fetch_id", F.lit(True).alias("_wanted"))
-    return lookup_join(documents, wanted, ["fetch_id"]).where("_wanted").drop("_wanted")
+    return keep_listed(documents, F.col("fetch_id"), measure(fetches.select("fetch_id")))
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Relational tables with a numeric primary key, from a database or from a stored extract."""
+"""Relational tables with a numeric primary key, in a database or as a stored extract."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A database serves far fewer connections than a cluster has cores.
 MAX_CONNECTIONS = 32
-JDBC_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+BACKTICK_DATABASES = ("jdbc:mysql:", "jdbc:mariadb:")
 
 
 def read_relational(
@@ -27,11 +29,30 @@ def read_relational(
         return spark.read.schema(schema).parquet(f"{location}/{table}.parquet")
 
     def load(**settings) -> DataFrame:
-        return spark.read.format("jdbc").options(**{"url": location, **JDBC_OPTIONS, **settings, **(options or {})}).load()
+        return spark.read.load(format="jdbc", **{"url": location, **JDBC_OPTIONS, **settings, **(options or {})})
 
-    lowest, highest = load(query=f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}").first()
+    # The key is quoted as the database spells it, because databases differ in the case they fold names to.
+    whole = load(dbtable=table)
+    quote = "`" if location.startswith(BACKTICK_DATABASES) else '"'
+    column = quote + {name.lower(): name for name in whole.columns}.get(key.lower(), key) + quote
+    lowest, highest = load(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}").first()
     if lowest is None:
-        return load(dbtable=table).to(schema)
+        return whole.to(schema)
     connections = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism)
     ranges = load(dbtable=table, partitionColumn=key, lowerBound=lowest, upperBound=highest, numPartitions=connections)
     return ranges.to(schema)
+
+
+def write_relational(rows: DataFrame, address: str, table: str, options: Mapping[str, str] | None = None) -> None:
+    """Drop and recreate a database table from stored rows. `options` go to Spark's JDBC writer.
+
+    Tasks insert side by side, each in a transaction of its own. A task that is repeated after its
+    commit would insert twice, so the table's rows are counted afterwards and a surplus is an error.
+    """
+    settings = {"url": address, "numPartitions": MAX_CONNECTIONS, **JDBC_OPTIONS, **(options or {})}
+    rows.write.save(format="jdbc", mode="overwrite", dbtable=table, **settings)
+
+    counted = rows.sparkSession.read.load(format="jdbc", query=f"SELECT COUNT(*) AS written FROM {table}", **settings)
+    written, expected = counted.first()[0], rows.count()
+    if written != expected:
+        raise RuntimeError(f"{table} holds {written} rows instead of {expected}; run the load again")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,27 +34,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint rows and evaluate aggregates over them in the same pass."""
     observed, observation = _observe(rows, aggregates)
     return checkpoint(observed), observation.get
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """As `checkpoint`, but through a Parquet table.
 
     A checkpoint keeps the optimizer's size estimate, which a loop of self-joins squares on every
-    step. A written table has a true size, and readers can skip its columns and row groups.
+    step. A written table has a true size, and readers can skip its columns and partitions.
     """
     folder = new_folder(rows.sparkSession, "spill")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spill_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def spill_and_measure(
+    rows: DataFrame, partition_by: Sequence[str] = (), /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Spill rows and evaluate aggregates over them in the same pass."""
     observed, observation = _observe(rows, aggregates)
-    return spill(observed), observation.get
+    return spill(observed, partition_by), observation.get
 
 
 def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

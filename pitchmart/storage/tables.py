@@ -1,10 +1,11 @@
 """Output tables that a stopped job cannot leave half-written.
 
-Every write goes to a new subfolder and counts only once an empty marker of the same name exists
-in `_commits/`. Readers therefore see the old content or the new, and a job may read the table
-it is about to replace. A write can carry a label, such as a batch number, that tells a restarted
-job what is already done. Nothing is deleted: `superseded` lists what a retention job may remove.
-A table has one writer at a time.
+A table is a folder. Every write goes to a new subfolder of ordinary Parquet, JSON or CSV files and
+counts only once an empty marker of the same name exists in `_commits/`. Readers therefore see the
+old content or the new, and a job may read the table it is about to replace. A write can carry a
+label, such as a batch number, that tells a restarted job what is already done.
+
+Nothing is deleted: `superseded` lists what a retention job may remove. A table has one writer at a time.
 """
 
 import json
@@ -14,21 +15,26 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchmart.operators.joins import join_on_values, narrow_to_keys
+from pitchmart.operators.joins import join_on_values, keep_listed
+from pitchmart.operators.sizing import Measured, table_bytes
 from pitchmart.session import run_together
 from pitchmart.storage import files
-from pitchmart.storage.scratch import checkpoint, new_folder
+from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure, new_folder
 
 FULL, DELTA = "full", "delta"
-WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
 
 
 class Commit(NamedTuple):
-    """One write: the whole table (`full`) or an addition to what came before (`delta`)."""
+    """One write: the whole table (`full`) or a change to what came before (`delta`)."""
 
     number: int
     kind: str
@@ -46,7 +52,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A folder of Parquet or JSON files that is replaced or appended to as a whole.
+    """A table that is replaced or appended to as a whole.
 
     Files are sorted by `cluster_by`, if given, so that `rows_for` can skip most of them.
     """
@@ -71,29 +77,40 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
-        folders = []
-        for commit in self.commits():
-            folders.insert(0, self._folder(commit))
-            if commit.kind == FULL:
-                return folders
-        raise FileNotFoundError(f"no table has been written at {self.path}")
+        return [self._folder(commit) for commit in self._current_commits()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier contents, which no new reader will open."""
-        oldest_needed = self.folders()[0]
-        return [folder for folder in map(self._folder, self.commits()) if folder < oldest_needed]
+        oldest_needed = self._current_commits()[0]
+        return [self._folder(commit) for commit in self.commits() if commit.number < oldest_needed.number]
 
     def read(self) -> DataFrame:
-        return self._current(F.lit(True))
+        """The current content. Later writes do not change the result."""
+        commits = self._current_commits()
+        return self._visible(self._load(commits), commits)
 
     def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the stored rows of the keys in a batch. The keys must determine `cluster_by`."""
-        nearby = F.lit(True)
-        if self.cluster_by:
-            column = F.col(self.cluster_by)
-            low, high, has_null = batch.agg(F.min(column), F.max(column), F.bool_or(column.isNull())).first()
-            nearby = column.between(F.lit(low), F.lit(high)) | (F.lit(bool(has_null)) & column.isNull())
-        return narrow_to_keys(self._current(nearby), batch, keys)
+        """The stored rows of the keys in a batch, reading only the batch's range of `cluster_by`.
+
+        The keys must determine `cluster_by`. They are compared by hash, which keeps their list small
+        and makes null a value, so now and then all rows of another key come along.
+        """
+        place = F.col(self.cluster_by) if self.cluster_by else F.lit(0)
+        wanted = batch.select(F.xxhash64(*keys).alias("hash"), place.alias("place")).distinct()
+        # The bounds travel as text, because Spark has dates that Python has not.
+        wanted, found = checkpoint_and_measure(
+            wanted,
+            size=table_bytes(wanted.select("hash")),
+            low=F.min("place").cast("string"),
+            high=F.max("place").cast("string"),
+            nulls=F.count_if(F.isnull("place")),
+        )
+        low, high = (F.lit(found[bound]).cast(wanted.schema["place"].dataType) for bound in ("low", "high"))
+        nearby = place.between(low, high) | place.isNull() if found["nulls"] else place.between(low, high)
+
+        commits = self._current_commits()
+        rows = keep_listed(self._load(commits).where(nearby), F.xxhash64(*keys), Measured(wanted, found["size"]))
+        return self._visible(rows, commits)
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
         self.commit(self.stage(rows, FULL, label, partition_by))
@@ -115,15 +132,32 @@ class Table:
         folder = self._folder(commit)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partition_by, self.cluster_by)
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[self.file_format])
+        rows.write.save(folder, self.file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[self.file_format])
         files.create(self.spark, f"{folder}/_schema.json", rows.schema.json())
         return commit
 
     def commit(self, staged: Commit) -> None:
+        """Show a staged write to readers."""
         files.create(self.spark, f"{self.path}/_commits/{staged.name}")
 
-    def _current(self, wanted: Column) -> DataFrame:
-        return self._load(self.folders()).where(wanted)
+    def _current_commits(self) -> list[Commit]:
+        """The latest full write and the changes since, oldest first."""
+        current = []
+        for commit in self.commits():
+            current.insert(0, commit)
+            if commit.kind == FULL:
+                return current
+        raise FileNotFoundError(f"no table has been written at {self.path}")
+
+    def _load(self, commits: list[Commit]) -> DataFrame:
+        folders = [self._folder(commit) for commit in commits]
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folders[-1]}/_schema.json")))
+        rows = self.spark.read.load(folders, self.file_format, schema, **FORMAT_OPTIONS[self.file_format])
+        return rows.select(*schema.names)
+
+    def _visible(self, loaded: DataFrame, commits: list[Commit]) -> DataFrame:
+        """The loaded rows that no later commit has taken back."""
+        return loaded
 
     def _next_number(self) -> int:
         return next((commit.number for commit in self.commits()), 0) + 1
@@ -131,52 +165,53 @@ class Table:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folders[-1]}/_schema.json")))
-        return self.spark.read.load(folders, self.file_format, schema).select(*schema.names)
-
 
 class KeyedTable(Table):
     """A table that is updated by key, writing only what changed.
 
-    A key's rows in the latest write hide its rows in all earlier ones. A key may have many rows,
-    and null counts as a key value.
+    Each change lists the keys that it replaces, and readers leave out the earlier rows of those
+    keys. A key may have many rows, and null counts as a key value.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], cluster_by: str | None = None):
         super().__init__(spark, path, cluster_by=cluster_by)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in `rows` or in `clear` by `rows`."""
-        if clear is not None:
-            located_by = [name for name in clear.columns if name in (*self.keys, self.cluster_by)]
-            cleared = clear.select(*located_by, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        self.append(rows, label)
+    def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> None:
+        """Take out the stored rows of the keys in `replacing`, by default the keys in `rows`, and add `rows`."""
+        staged = self.stage(rows, DELTA, label)
+        if staged.kind == DELTA:
+            replaced = (self._load([staged]) if replacing is None else replacing).select(*self.keys)
+            replaced.withColumn("_write", F.lit(staged.number)).write.parquet(self._replaced_keys_folder(staged))
+        self.commit(staged)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """Store what `combine` makes of new rows and the stored rows of their keys, once per label."""
-        if self.has(label):
-            return
-        if self.exists():
-            rows = checkpoint(rows)
-            rows = rows.unionByName(self.rows_for(rows, self.keys).select(*rows.columns))
-        self.upsert(combine(rows), label)
+        """Store what `combine` makes of new rows and the stored rows of their keys, once per label.
+
+        `rows` are read twice, so checkpoint them if they are costly.
+        """
+        if not self.exists():
+            self.replace(combine(rows), label)
+        elif not self.has(label):
+            known = checkpoint(self.rows_for(rows, self.keys).select(*rows.columns))
+            self.upsert(combine(rows.unionByName(known)), label, replacing=known)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self.upsert(rows, label, replacing=rows.where(F.lit(False)))
 
     def stage(self, rows: DataFrame, kind: str = FULL, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
-        cleared = F.col("_cleared").isNotNull() if "_cleared" in rows.columns else F.lit(False)
-        marked = rows.withColumns({"_cleared": cleared, "_write": F.lit(self._next_number())})
-        return super().stage(marked, kind, label, partition_by)
-
-    def _current(self, wanted: Column) -> DataFrame:
-        folders = self.folders()
-        rows = self._load(folders).where(wanted)
-        if len(folders) > 1:
-            changes = self._load(folders[1:]).where(wanted)
-            rewritten = changes.groupBy(*self.keys).agg(F.max("_write").alias("_last_write"))
-            rows = join_on_values(rows, rewritten, self.keys, "left_anti", F.col("_write") < F.col("_last_write"))
-        return rows.where(~F.col("_cleared")).drop("_cleared", "_write")
+        return super().stage(rows.withColumn("_write", F.lit(self._next_number())), kind, label, partition_by)
+
+    def _visible(self, loaded: DataFrame, commits: list[Commit]) -> DataFrame:
+        if len(commits) > 1:
+            reader = self.spark.read.schema(loaded.select(*self.keys, "_write").schema)
+            replaced = reader.parquet(*map(self._replaced_keys_folder, commits[1:]))
+            latest = replaced.groupBy(*self.keys).agg(F.max("_write").alias("_replaced_by"))
+            loaded = join_on_values(loaded, latest, self.keys, "left_anti", F.col("_write") < F.col("_replaced_by"))
+        return loaded.drop("_write")
+
+    def _replaced_keys_folder(self, commit: Commit) -> str:
+        return f"{self._folder(commit)}/_replaces/keys"
 
 
 class Store:

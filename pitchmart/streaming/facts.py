@@ -74,7 +74,7 @@ def stream_documents_to_facts(
         if not facts.has(label):
             newest = documents_of(batch, fetches.rows_for(batch, ["url"]))
             origin = ["url", "fetch_id"]
-            facts.upsert(star.fact_matches(read_feed(newest, "matches", origin), origin), label, clear=newest)
+            facts.upsert(star.fact_matches(read_feed(newest, "matches", origin), origin), label, replacing=newest)
 
     documents = stream_landed(spark, data_dir, "feed_documents", pace.files_per_batch)
     run_batches(documents.where(F.col("feed") == "matches"), apply, [facts, fetches], pace)

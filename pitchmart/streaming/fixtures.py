@@ -89,7 +89,7 @@ def stream_standings(
             touched = checkpoint(batch.select(*SEASON).distinct())
             tables = league_tables(fixtures.rows_for(touched, SEASON).where(is_scored()))
             rows = tables.select(*SEASON, "team_name", "played", "points", "goal_diff", "rank_pos")
-            standings.upsert(rows, label, clear=touched)
+            standings.upsert(rows, label, replacing=touched)
 
     records = usable_fixtures(stream_landed(spark, data_dir, "match_feed", pace.files_per_batch))
     needed = records.select(*FLAT_FIXTURE, "season", *ARRIVAL_ORDER, "ft_home", "ft_away")

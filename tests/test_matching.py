@@ -11,8 +11,9 @@ from pitchmart.matching import queries
 from pitchmart.matching.learned import NameMatcher, labelled_sources
 from pitchmart.operators.edit_distance import close_pairs
 from pitchmart.operators.set_similarity import similar_pairs
+from pitchmart.sources.csv_files import scan_alias_files
 from pitchmart.storage.tables import Store
-from tests.support import bag, run_sql, tuples
+from tests.support import bag, land, run_sql, tuples
 
 
 def random_texts(seed: int, count: int, longest: int, alphabet: str) -> list[str]:
@@ -100,3 +101,32 @@ def test_a_matcher_without_examples_still_answers_every_source(spark, register):
     assert {row.source_key: row.predicted_team_api_id for row in rows} == expected
     confidence = {row.source_key: row.confidence for row in rows}
     assert confidence["???"] < 0.5 < confidence["FC ELMWOOD"]
+
+
+def test_repaired_aliases_reach_one_club_name_in_one_step(spark, data_dir, output_dir):
+    land(data_dir, "teams", [(1, 1, None, "Ash FC", None), (2, 2, None, ' Elm, "Old"', None)])
+    aliases = [
+        *(("Ashes", "Ash FC"), ("ASHES", "ash"), ("Old Ashes", "Ashes"), ("Elms", ' Elm, "Old"'), ("Unset", None)),
+        *(("Trees", "Ash"), ("Trees", ' Elm, "Old"'), ("Gone", "Nowhere"), ("Ping", "Pong"), ("Pong", "Ping")),
+    ]
+    land(data_dir, "team_aliases", aliases)
+
+    verdicts = queries.repair_aliases(spark, data_dir, output_dir)
+    assert dict(tuples(verdicts.select("source_key", "status"))) == {
+        **{"ASHES": "direct", "ELMS": "direct", "OLD ASHES": "chained"},
+        **{"TREES": "ambiguous", "GONE": "dead_end", "PING": "loop", "PONG": "loop"},
+    }
+    [folder] = Store(spark, output_dir, "csv").table("repaired_aliases").folders()
+    assert sorted(tuples(scan_alias_files(spark, folder).accepted)) == [
+        ("ASHES", "ASH"),
+        ("ELMS", ' ELM, "OLD"'),
+        ("OLD ASHES", "ASH"),
+    ]
+
+
+def test_master_ids_follow_duplicates_from_pair_to_pair(spark, data_dir):
+    # The people are made up. The first and the third name are four edits apart.
+    names = {5: "Jo Ashford", 3: "Jo Ashfrod", 8: "Jo Ahsfrod", 9: " jo ashford", 1: "Kim Elmwood", None: "Jo Ashford"}
+    players = [(number, None, name, "1994-05-17", None, None) for number, name in names.items()]
+    land(data_dir, "players", [*players, (2, None, "Jo Ashford", "unknown", None, None)])
+    assert dict(tuples(queries.player_master_ids(spark, data_dir))) == {1: 1, 2: 2, 3: 3, 5: 3, 8: 3, 9: 3}

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from pitchmart import schemas
+from pitchmart import crosscheck, schemas
 from pitchmart.functions.dates import parse_day, round_number, season_of
 from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import PointsRule
@@ -17,7 +17,7 @@ from pitchmart.model.warehouse import Model, Records
 from pitchmart.session import using_settings
 from pitchmart.sources.landing import as_match_records
 from tests.league import record
-from tests.support import bag, tuples
+from tests.support import assert_matches_sql, bag, tuples
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -135,7 +135,8 @@ def test_later_records_correct_and_annul_results(spark):
 
 def test_the_facts_balance(spark, awkward_dir):
     model = Model.from_landing(spark, awkward_dir)
-    sides, scored, conceded = model.fact_team_matches.agg(F.count("*"), F.sum("goals_for"), F.sum("goals_against")).first()
+    totals = model.fact_team_matches.agg(F.count("*"), F.sum("goals_for"), F.sum("goals_against"))
+    sides, scored, conceded = totals.first()
     assert (sides, scored) == (2 * model.fact_matches.count(), conceded)
     assert model.agg_team_month.agg(F.sum("matches_played")).first()[0] == 2 * star.played(model.fact_matches).count()
 
@@ -143,9 +144,26 @@ def test_the_facts_balance(spark, awkward_dir):
 def test_views_run_nothing_until_queried_and_can_be_replaced(spark, league_dir, awkward_dir):
     tracker = spark.sparkContext.statusTracker()
     jobs_before = max(tracker.getJobIdsForGroup(), default=-1)
-    assert len(register_catalog(spark, league_dir)) == 12
+    assert len(register_catalog(spark, league_dir)) == 17
     assert max(tracker.getJobIdsForGroup(), default=-1) == jobs_before
     assert spark.table("fb_fact_team_matches").count() == 12
 
     through_sql = queries.sql_view_catalog(spark, awkward_dir, "SELECT * FROM fb_matches_mapped")
     assert bag(through_sql) == bag(queries.resolve_matches(spark, awkward_dir))
+
+
+def test_views_over_documents_show_each_address_as_last_served(spark, awkward_dir):
+    register_catalog(spark, awkward_dir, source="documents")
+    assert_matches_sql(spark.table("fb_matches_mapped"), crosscheck.statement("consolidate_sources"), awkward_dir)
+    assert_matches_sql(spark.table("fb_agg_team_month"), crosscheck.statement("build_star_schema"), awkward_dir)
+
+
+def test_both_sources_give_views_of_the_same_shape(spark, awkward_dir):
+    def shapes(source):
+        return {name: spark.table(name).dtypes for name in register_catalog(spark, awkward_dir, source)}
+
+    from_documents = shapes("documents")
+    del from_documents["feed_documents"]
+    assert from_documents.items() <= shapes("tables").items()
+    with pytest.raises(ValueError, match="source must be one of"):
+        shapes("elsewhere")

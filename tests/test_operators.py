@@ -2,19 +2,23 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchmart.operators import joins, paging
+from pitchmart.operators import paging, sizing
 from pitchmart.operators.graph import connected_components, follow_pointers
-from pitchmart.operators.joins import lookup_join, narrow_to_keys
+from pitchmart.operators.joins import keep_listed, lookup_join
 from pitchmart.operators.linear_system import solve
-from pitchmart.operators.ordering import assign_ids, running_max, running_min, running_sum, sort_rows
-from pitchmart.operators.ranking import rank_all, rank_within
-from tests.support import bag, executed_plan, largest_share, tuples
+from pitchmart.operators.numbering import assign_ids
+from pitchmart.operators.ranking import with_ranks
+from pitchmart.operators.runs import run_lengths
+from pitchmart.operators.windows import cut_into_blocks
+from pitchmart.session import using_settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, largest_share, tuples
 
 
 @pytest.fixture
@@ -27,14 +31,19 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, step int, value int")
 
 
-def test_running_aggregates_equal_a_plain_window(skewed, either_size):
-    aggregates = {"total": running_sum("value"), "low": running_min("value"), "high": running_max("value")}
-    result = sort_rows(skewed, ["key", "step"]).with_running(["key"], **aggregates).result()
+@pytest.fixture(params=[1, 4, 37], ids="{}_blocks".format)
+def any_block_count(request, spark):
+    with using_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": str(request.param)}):
+        yield
+
+
+def test_running_sums_equal_a_plain_window(skewed, any_block_count):
+    result = cut_into_blocks(skewed, ["key"], ["step"]).with_running_sums(total="value", number=F.lit(1))
 
     so_far = Window.partitionBy("key").orderBy("step")
-    expected = skewed.select("*", *(function("value").over(so_far) for function in (F.sum, F.min, F.max)))
-    assert tuples(result) == tuples(expected.orderBy("key", "step"))
-    assert tuples(result.select("step")) == tuples(expected.orderBy("key", "step").select("step"))
+    expected = tuples(skewed.select("*", F.sum("value").over(so_far), F.count("*").over(so_far)).orderBy("key", "step"))
+    assert tuples(result) == expected
+    assert tuples(result.select("step")) == [row[1:2] for row in expected]
 
 
 @pytest.mark.parametrize("reach", [1, 5, 250])
@@ -42,13 +51,46 @@ def test_neighbours_equal_a_plain_window_even_several_blocks_away(skewed, as_if_
     def columns(window):
         return {"before": F.lag("step", reach).over(window), "after": F.lead("step", reach).over(window)}
 
-    result = sort_rows(skewed, ["key", "step"]).with_neighbours(["key"], columns, reach, reach).result()
+    result = cut_into_blocks(skewed, ["key"], ["step"]).with_neighbours(columns, reach, reach)
     assert bag(result) == bag(skewed.withColumns(columns(Window.partitionBy("key").orderBy("step"))))
 
 
 def test_a_hot_key_is_spread_over_all_tasks(skewed, as_if_large):
-    result = sort_rows(skewed, ["key", "step"]).with_running(["key"], total=running_sum("value")).result()
-    assert largest_share(result) < 0.26
+    assert largest_share(cut_into_blocks(skewed, ["key"], ["step"]).with_running_sums(total="value")) < 0.26
+
+
+@pytest.mark.parametrize("key", ["same", None])
+def test_a_mass_of_equal_rows_is_spread_and_each_adds_its_share(spark, as_if_large, key):
+    copies = spark.range(0, 20_000, 1, 1).select(F.lit(key).cast("string").alias("key"), F.lit(2).alias("value"))
+    result = cut_into_blocks(copies, ["key"], ["value"]).with_running_sums(total="value")
+    assert [row.total for row in result.collect()] == list(range(2, 40_001, 2))
+    assert largest_share(result) < 0.32
+
+
+def test_ordinary_keys_are_never_split(spark, as_if_large):
+    blocks = cut_into_blocks(spark.range(5000).withColumn("key", F.col("id") % 97), ["key"], ["id"])
+    assert (blocks.count, blocks.split_keys) == (4, None)
+    assert blocks.arranged().select("key", F.spark_partition_id()).distinct().count() == 97
+
+
+def test_cuts_need_not_survive_their_trip_as_text(spark, as_if_large):
+    """JSON keeps only milliseconds, so these cuts all fall together and leave blocks empty."""
+    rows = spark.range(900).select("id", F.timestamp_micros("id").cast("timestamp_ntz").alias("moment"))
+    result = cut_into_blocks(rows, [], ["moment"]).with_neighbours(lambda w: {"last": F.lag("id").over(w)}, before=1)
+    assert dict(tuples(result.select("id", "last"))) == {number: number - 1 if number else None for number in range(900)}
+
+
+def test_runs_are_joined_up_across_blocks(skewed, any_block_count):
+    conditions = {"unknown": F.col("value").isNull(), "low": F.col("value") <= 0, "always": F.lit(True)}
+    result = {row.key: row.asDict(recursive=True) for row in run_lengths(skewed, ["key"], ["step"], conditions).collect()}
+
+    flagged = skewed.withColumns(conditions).orderBy("step").collect()
+    assert result.keys() == {row.key for row in flagged}
+    for key, found in result.items():
+        for name in conditions:
+            flags = (bool(row[name]) for row in flagged if row.key == key)
+            runs = [len(list(run)) if holds else 0 for holds, run in groupby(flags)]
+            assert found[name] == {"longest": max(runs), "current": runs[-1]}
 
 
 def test_ids_have_no_gaps_and_equal_rows_stay_spread_out(spark, as_if_large):
@@ -61,17 +103,22 @@ def test_ids_have_no_gaps_and_equal_rows_stay_spread_out(spark, as_if_large):
     assert largest_share(numbered) < 0.4
 
 
-def test_global_ranks_equal_plain_windows(skewed, either_size):
-    by_score = Window.orderBy(F.desc_nulls_last("value"), F.desc_nulls_last("key"))
-    in_full = Window.orderBy(F.desc_nulls_last("value"), F.desc_nulls_last("key"), "step")
-    ranks = [F.rank().over(by_score), F.dense_rank().over(by_score), F.row_number().over(in_full).alias("place")]
-    assert tuples(rank_all(skewed, ["value", "key"], ["step"])) == tuples(skewed.select("*", *ranks).orderBy("place"))
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_ranks_equal_plain_windows_even_where_ties_span_blocks(skewed, any_block_count, within):
+    rows = skewed.withColumn("bonus", F.when(F.col("step") > 100, F.col("step") % 3))
+    best_first = [F.desc_nulls_last("value"), F.desc_nulls_last("bonus")]
+    by_score = Window.partitionBy(*within).orderBy(*best_first)
+    place = F.row_number().over(by_score.orderBy(*best_first, "step")).alias("place")
+
+    expected = rows.select("*", F.rank().over(by_score), F.dense_rank().over(by_score), place)
+    assert tuples(with_ranks(rows, ["value", "bonus"], within, ["step"])) == tuples(expected.orderBy(*within, "place"))
 
 
-def test_large_groups_rank_like_small_ones(skewed, either_size):
-    rows = skewed.dropna()
-    expected = rows.withColumn("rank_pos", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
-    assert bag(rank_within(rows, ["key"], ["value"], small_group_rows=1)) == bag(expected)
+def test_a_table_is_measured_with_all_that_is_nested_in_it(spark):
+    text = F.repeat(F.lit("é"), 500)
+    nested = spark.range(10).select(F.array(F.struct(text.alias("text")), F.struct(text.alias("text"))).alias("items"))
+    assert 20_000 < sizing.measure(nested).size_bytes < 22_000
+    assert sizing.measure(nested.where("false")).size_bytes == 0
 
 
 def test_lookup_in_two_roles_equals_two_left_joins(spark, skewed, either_size):
@@ -89,7 +136,7 @@ def test_a_lookup_over_the_size_limit_is_salted_instead_of_broadcast(spark, monk
     rows, table = spark.range(0, 8000, 1, 64).select(key.alias("id")), spark.range(8000).withColumn("n", F.col("id"))
     assert "Broadcast" in executed_plan(lookup_join(rows, table, ["id"]))
 
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 1000)
     assert "Broadcast" not in executed_plan(lookup_join(rows, table, ["id"]))
 
 
@@ -100,9 +147,9 @@ def test_a_salted_lookup_spreads_its_hot_key(spark, as_if_large, hot_key):
     assert largest_share(lookup_join(rows, table, ["id"])) < 0.5
 
 
-def test_narrowing_keeps_all_rows_of_the_wanted_keys(spark, skewed, either_size):
-    wanted = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
-    assert bag(narrow_to_keys(skewed, wanted, ["key"])) == bag(skewed.where("key = 'a' OR key IS NULL"))
+def test_listed_values_keep_each_of_their_rows_once(spark, skewed, either_size):
+    listed = sizing.measure(spark.createDataFrame([("a",), ("a",), ("unused",)], "name string"))
+    assert bag(keep_listed(skewed, F.col("key"), listed)) == bag(skewed.where("key = 'a'"))
 
 
 @pytest.mark.parametrize(("size", "page_sizes"), [(0, []), (25, [25]), (26, [25, 1]), (103, [25, 25, 25, 25, 3])])

@@ -9,6 +9,7 @@ import pytest
 from pitchmart import crosscheck
 from pitchmart.model.fixtures import read_results
 from pitchmart.ratings import elo, queries, styles
+from pitchmart.session import using_settings
 from pitchmart.storage.tables import Store
 from tests.league import record
 from tests.support import land, run_sql, stated_rows, tuples
@@ -37,9 +38,10 @@ def test_elo_equals_a_replay_in_python(spark, request, tables):
     assert sorted(tuples(queries.elo_ratings(spark, data_dir))) == replayed(data_dir)
 
 
-def test_elo_is_the_same_when_replayed_in_stretches(spark, awkward_dir):
-    assert results_of(awkward_dir).competition.value_counts().max() > 2 * 12
-    assert sorted(tuples(elo.elo_ratings(read_results(spark, awkward_dir), stretch=12))) == replayed(awkward_dir)
+def test_elo_is_the_same_when_a_long_competition_is_replayed_in_pieces(spark, awkward_dir, as_if_large):
+    assert results_of(awkward_dir).competition.value_counts(normalize=True).max() > 2 / 7
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert sorted(tuples(elo.elo_ratings(read_results(spark, awkward_dir)))) == replayed(awkward_dir)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_sample"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchmart import schemas
+from pitchmart.plans.loading import reload_teams_table
 from pitchmart.sources import queries
 from pitchmart.sources.csv_files import scan_alias_files, scan_alias_texts
 from pitchmart.sources.endpoints import append_fetches, fetch_bodies, land_documents, read_document_files
@@ -15,8 +16,8 @@ from pitchmart.sources.feeds import latest_documents, read_feed
 from pitchmart.sources.json_documents import PathColumn, json_array_rows, json_table, read_json_lines
 from pitchmart.sources.landing import read_landed
 from pitchmart.sources.relational import read_relational
-from tests.league import document
-from tests.support import bag, executed_plan, tuples
+from tests.league import START, document
+from tests.support import bag, executed_plan, land, tuples
 
 
 def bodies(spark, *texts):
@@ -185,3 +186,14 @@ def test_a_database_is_read_in_parallel_with_wall_clock_times(spark, database):
     in_five = read_relational(spark, database, "match_archive", schemas.MATCH_ARCHIVE, options={"numPartitions": "5"})
     assert in_five.select(F.spark_partition_id()).distinct().count() == 5
     assert "*GreaterThan(STAGE,3)" in executed_plan(in_five.where("stage > 3"))
+
+
+def test_a_reload_recreates_its_table_in_a_database(spark, database, data_dir):
+    def reloaded(*loads):
+        land(data_dir, "team_loads", loads)
+        reload_teams_table(spark, data_dir, database=database)
+        return sorted(tuples(queries.read_teams_table(spark, database)))
+
+    ash, elm = (10, None, "Ash", "ASH"), (20, 2, "Straße", None)
+    assert reloaded((5, START, *ash), (6, START, None, 1, "No key", None)) == [(1, *ash)]
+    assert reloaded((4, START, *elm)) == [(1, *elm), (2, *ash)]

@@ -64,7 +64,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_only(spark, store):
 
     table = store.keyed_table("groups", ["key"])
     table.upsert(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
-    table.upsert(rows(("a", 6), (None, 7), (None, 7)), clear=rows(("b", 0), ("a", 0)))
+    table.upsert(rows(("a", 6), (None, 7), (None, 7)), replacing=rows(("b", 0), ("a", 0), (None, 0)))
     table.upsert(rows(("d", 8)))
     expected = Counter([("a", 6), (None, 7), (None, 7), ("c", 5), ("d", 8)])
 
@@ -76,6 +76,20 @@ def test_an_upsert_replaces_all_rows_of_its_keys_only(spark, store):
     assert bag(table.read()) == expected - Counter([("c", 5)]) + Counter([("b", 9), ("c", 10)])
 
 
+def test_a_batch_finds_the_stored_rows_of_its_keys_whatever_their_dates(spark, store, either_size):
+    def rows(*days):
+        return spark.createDataFrame([(day,) for day in days], "key string").withColumn("day", F.try_to_date("key"))
+
+    table = store.table("days", cluster_by="day")
+    table.replace(rows("0000-01-01", "1000-02-03", "2025-08-16", "2025-08-16", "+12345-01-01", "TBC", None))
+    found = table.rows_for(rows("0000-01-01", "2025-08-16", "+12345-01-01", None, None, "new"), ["key"])
+
+    assert Counter(row.key for row in found.select("key").collect()) == Counter(
+        ["0000-01-01", "2025-08-16", "2025-08-16", "+12345-01-01", None]
+    )
+    assert "LessThanOrEqual(day,2025-08-16)" in executed_plan(table.rows_for(rows("2025-08-16"), ["key"]))
+
+
 def test_a_partitioned_table_keeps_its_column_order_and_is_pruned(spark, output_dir):
     rows = spark.range(6).select((F.col("id") % 2).alias("side"), "id")
     stored = replace_table(rows, output_dir, partition_by=["side"])
