@@ -9,19 +9,26 @@ import re
 from functools import cache
 from pathlib import Path
 
+# DuckDB counts edits in bytes, so each character beyond ASCII is first swapped for a control character.
+_ONE_BYTE_CHARACTERS = "array_to_string([chr(code::INT) FOR code IN range(1, 32)], '')"
+
 # Shorthands that the files may apply to a plain column, spelt out for DuckDB.
 SHORTHANDS = {
+    # Upper case as in full Unicode, and the normalized form of a club name.
     "fold": "upper(replace({0}, 'ß', 'SS'))",
     "normalized": "upper(replace(regexp_replace({0}, ' FC$', ''), 'ß', 'SS'))",
+    # The date in a text, or null.
     "day_of": (
         r"CAST(try_strptime(regexp_extract({0}, '(?s)^\s*(\d{{4}}-\d\d?-\d\d?)([ T].*|\s*)$', 1)"
         r" || regexp_extract({0}, '^\s*(\d{{4}}(-\d\d?)?)\s*$', 1), ['%Y-%m-%d', '%Y-%m', '%Y']) AS DATE)"
     ),
-    # DuckDB counts edits in bytes, so other than ASCII characters first become control characters.
+    # The edit distance in characters. It may be null if it is above 2, which takes at most 8 edits of bytes.
     "edits": (
-        r"(CASE WHEN levenshtein({0}, {1}) <= 8 THEN [levenshtein(translate({0}, wide, narrow), translate({1}, wide, narrow))"
-        r" FOR wide IN [regexp_replace({0} || {1}, '[[:ascii:]]', '', 'g')]][1] END)::INT"
-    ).replace("narrow", "array_to_string([chr(code::INT) FOR code IN range(1, 32)], '')"),
+        "(CASE WHEN levenshtein({0}, {1}) <= 8 THEN"
+        f" [levenshtein(translate({{0}}, wide, {_ONE_BYTE_CHARACTERS}), translate({{1}}, wide, {_ONE_BYTE_CHARACTERS}))"
+        " FOR wide IN [regexp_replace({0} || {1}, '[[:ascii:]]', '', 'g')]][1] END)::INT"
+    ),
+    # Row, null and distinct counts for each column of a relation.
     "column_profile": (
         "(SELECT column_name, n[1] AS row_count, n[1] - n[2] AS null_count, n[3] AS distinct_count"
         " FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {0})"

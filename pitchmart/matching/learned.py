@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.functions.names import normalize
@@ -44,11 +44,8 @@ class NameMatcher:
 
         right = (F.col("club") == F.col("true_team_api_id")).cast("double")
         cases = _evidence(examples, register).groupBy("traits", right.alias("label")).count()
-        # One sure and one hopeless case act as a prior, so that even an empty alias list gives a usable model.
-        prior = teams.sparkSession.range(0, 2, 1, 1).select(
-            F.array(*[F.lit(0.0)] * len(CLUE_KINDS), "id", "id", 1 - F.col("id")), F.col("id").cast("double"), F.lit(1)
-        )
-        training = checkpoint(cases.union(prior).withColumn("features", array_to_vector(F.col("traits"))))
+        weighted = cases.union(_prior_cases(teams.sparkSession))
+        training = checkpoint(weighted.withColumn("features", array_to_vector(F.col("traits"))))
         model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=0.05).fit(training)
         return cls(model.coefficients.toArray().tolist(), model.intercept, register)
 
@@ -83,9 +80,22 @@ def _evidence(sources: DataFrame, register: Measured) -> DataFrame:
     """One row for each clue that a source shares with a club: that `club` and the model's `traits`."""
     shared = lookup_join(_with_clues(sources, "source_key"), register, ["kind", "clue"])
     coverage = F.round(F.length("clue") / (F.length("source_key") + 1), 2)
-    kinds = ((F.col("kind") == kind).cast("double") for kind in CLUE_KINDS)
-    traits = F.array(*kinds, coverage, 1 / F.col("clubs"), F.log("clubs"))
-    return shared.dropna(subset="club").withColumn("traits", traits)
+    return shared.dropna(subset="club").withColumn("traits", _traits(F.col("kind"), coverage, F.col("clubs")))
+
+
+def _traits(kind: Column, coverage: Column, clubs: Column) -> Column:
+    """What the model sees of a clue: its kind, the part of the spelling it covers, and how many clubs have it."""
+    return F.array(*((kind == name).cast("double") for name in CLUE_KINDS), coverage, 1 / clubs, F.log(clubs))
+
+
+def _prior_cases(spark: SparkSession) -> DataFrame:
+    """One sure and one hopeless case, so that even an empty alias list gives a usable model.
+
+    The sure clue covers the whole spelling and belongs to one club. The hopeless one covers none and is shared.
+    """
+    sure = F.col("id").cast("double")
+    clubs = F.when(sure == 1, 1).otherwise(3)
+    return spark.range(0, 2, 1, 1).select(_traits(F.lit(""), sure, clubs), sure, F.lit(1))
 
 
 def _with_clues(rows: DataFrame, name: str) -> DataFrame:

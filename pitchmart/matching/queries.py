@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def alias_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aliases followed through other aliases to their final name, with loops flagged."""
+    """Aliases followed through other aliases to their final name, with loops flagged.
+
+    Resolution takes only one step, so an alias that needs several `hops`, such as a club's name before
+    last, does not reach its final name yet. `repair_aliases` mends that.
+    """
     return links.alias_chains(LandedRecords(spark, data_dir).aliases)
 
 
@@ -37,20 +41,30 @@ def repair_aliases(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def club_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of names that aliases or shared club ids connect."""
+    """Groups of names that aliases or shared club ids connect.
+
+    A cluster should be one club. It is named after its smallest member, and an unusually large one
+    points to a wrong alias or id.
+    """
     landed = LandedRecords(spark, data_dir)
     return links.name_clusters(landed.aliases, landed.teams, read_landed(spark, data_dir, "match_archive"))
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str, max_distance: int = spelling.MAX_EDITS) -> DataFrame:
-    """The closest registered club for each misspelt name that does not resolve."""
+    """The closest registered club for each misspelt name that does not resolve.
+
+    Normalized names are compared by edit distance, up to `max_distance`. Ties go to the smallest id.
+    """
     model = Model.from_landing(spark, data_dir)
     unresolved = unresolved_names(model.fact_matches, model.club_directory)
     return spelling.nearest_clubs(unresolved, model.dim_teams, max_distance)
 
 
 def duplicate_players(spark: SparkSession, data_dir: str, max_distance: int = spelling.MAX_EDITS) -> DataFrame:
-    """Pairs of player ids that probably belong to one person."""
+    """Pairs of player ids that probably belong to one person.
+
+    They share a date of birth, and their names are at most `max_distance` edits apart, ignoring case.
+    """
     return spelling.duplicate_players(read_landed(spark, data_dir, "players"), max_distance)
 
 
@@ -63,7 +77,11 @@ def player_master_ids(spark: SparkSession, data_dir: str, max_distance: int = sp
 
 
 def similar_team_names(spark: SparkSession, data_dir: str, threshold: float = spelling.MIN_SIMILARITY) -> DataFrame:
-    """Near-duplicate spellings among the feed's team names, found without any alias list."""
+    """Near-duplicate spellings among the feed's team names, found without any alias list.
+
+    Returns every pair of upper-cased names whose sets of three-letter runs have a Jaccard similarity of
+    at least `threshold`.
+    """
     return spelling.similar_names(LandedRecords(spark, data_dir).matches, threshold)
 
 

@@ -22,43 +22,72 @@ FIXTURES_BY_MONTH_AND_MATCHDAY = """
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which matches are dated, with year and month."""
+    """The days on which matches are dated, with year and month.
+
+    Scheduled matches count. Days without a match have no row, and unreadable dates share one row of
+    nulls.
+    """
     return Model.from_landing(spark, data_dir).dim_calendar
 
 
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered clubs with the normalized name they are matched by."""
+    """Registered clubs with the normalized name they are matched by.
+
+    That name has no trailing ' FC' and is in upper case. Clubs that share one stay separate rows.
+    """
     return Model.from_landing(spark, data_dir).dim_teams
 
 
 def dim_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matchday labels with the number that each carries."""
+    """Matchday labels with the number that each carries.
+
+    Labels are free text. The number is the first run of digits, and null for a label such as 'Final'.
+    """
     return Model.from_landing(spark, data_dir).dim_round
 
 
 def fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per match record, with flat scores, total goals, result and state."""
+    """One row per match record, with flat scores, total goals, result and state.
+
+    A record with a full-time score is 'played', and any other is 'scheduled', whatever its date. Every
+    delivery counts; `merge_latest_results` keeps one row per fixture instead.
+    """
     return Model.from_landing(spark, data_dir).fact_matches
 
 
 def fact_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match record from both sides' view, with points and result."""
+    """Each match record from both sides' view, with points and result.
+
+    A win earns 3 points and a draw 1. If either side's goals are unknown there are no points and no
+    result.
+    """
     return Model.from_landing(spark, data_dir).fact_team_matches
 
 
 def agg_team_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Played matches, goals and points per team and month."""
+    """Played matches, goals and points per team and month.
+
+    Teams are told apart by their names as written. Matches with an unreadable date form a null month.
+    """
     return Model.from_landing(spark, data_dir).agg_team_month
 
 
 def resolve_matches_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match records with both clubs found by alias and whole name; score arrays are shown as JSON text."""
+    """Match records with both clubs found by alias and whole name; score arrays are shown as JSON text.
+
+    Only case is ignored. A side that finds no club keeps nulls, and one that finds several multiplies
+    its match.
+    """
     resolved = Model.from_landing(spark, data_dir).resolved_matches_exact
     return resolved.withColumns({column: score_text(column) for column in ("ht_score", "ft_score")})
 
 
 def resolve_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match fact with both clubs found by alias and normalized name."""
+    """The match fact with both clubs found by alias and normalized name.
+
+    Case and a trailing ' FC' are ignored. A side that finds no club keeps nulls, and one that finds
+    several multiplies its match.
+    """
     return Model.from_landing(spark, data_dir).resolved_matches
 
 

@@ -6,6 +6,8 @@ parallel. The iteration then only has to settle what passes between blocks. It u
 Chronopoulos and Gear (1989), which takes all of a step's sums in one pass.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,40 +21,45 @@ BLOCK_NODES = 64
 LABEL_SWEEPS = 3
 
 
+class _SplitMatrix(NamedTuple):
+    """The inverse of the entries inside blocks, and the entries `between` blocks."""
+
+    block_inverse: DataFrame
+    between: DataFrame
+
+
 def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_steps: int = 1000) -> DataFrame:
     """The `value` of each `node` in a symmetric, positive definite system; no residual exceeds `tolerance`.
 
     `matrix` has one row of `node`, `other` and `weight` for each non-zero entry, and `targets` one
     row of `node` and `target` for each equation.
     """
-    matrix = checkpoint(matrix)
-    entries = lookup_join(matrix, _blocks(matrix), ["node"], {"": [F.col("node")], "other_": [F.col("other")]})
-    # A node without a block is a block of its own.
-    inside = (F.col("node") == F.col("other")) | (F.col("block") == F.col("other_block")).eqNullSafe(True)
-    inverse = checkpoint(_invert(entries.where(inside).withColumn("block", F.coalesce("block", F.xxhash64("node")))))
-    between = checkpoint(entries.where(~inside).select(*matrix.columns))
-
-    residual, guess = F.col("residual"), F.col("guess")
-    product = residual + F.col("spillover")
+    block_inverse, between = _split(checkpoint(matrix))
     targets, vector_bytes = measure(targets)
+
+    # The state holds the solution so far, its residual, the search direction and that direction's
+    # `image` under the matrix. A `guess` is the correction that the blocks alone would make.
     zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
     state = targets.select("node", F.col("target").alias("residual"), *zeros)
+    residual, guess = F.col("residual"), F.col("guess")
+    image_of_guess = residual + F.col("spillover")
     energy = step = None
+
     for _ in range(max_steps + 1):
-        state, error = checkpoint_and_measure(
-            _with_product(state, inverse, "residual", "guess", vector_bytes), worst=F.max(F.abs(residual))
-        )
+        state = _with_product(state, block_inverse, "residual", "guess", vector_bytes)
+        state, error = checkpoint_and_measure(state, worst=F.max(F.abs(residual)))
         if (error["worst"] or 0) <= tolerance:
             return state.select("node", "value")
+
+        state = _with_product(state, between, "guess", "spillover", vector_bytes)
         state, sums = checkpoint_and_measure(
-            _with_product(state, between, "guess", "spillover", vector_bytes),
-            energy=F.sum(residual * guess),
-            curvature=F.sum(product * guess),
+            state, energy=F.sum(residual * guess), curvature=F.sum(image_of_guess * guess)
         )
         turn = sums["energy"] / energy if energy else 0.0
         energy = sums["energy"]
         step = energy / (sums["curvature"] - (turn * energy / step if step else 0.0))
-        direction, image = guess + turn * F.col("direction"), product + turn * F.col("image")
+
+        direction, image = guess + turn * F.col("direction"), image_of_guess + turn * F.col("image")
         state = state.select(
             "node",
             (residual - step * image).alias("residual"),
@@ -65,12 +72,21 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
 
 def _with_product(state: DataFrame, matrix: DataFrame, vector: str, result: str, vector_bytes: int) -> DataFrame:
     """Add the column `result`: `matrix` times the column `vector`. One aggregation sums the terms and attaches them."""
-    terms = lookup_join(matrix, Measured(state.select("node", vector), vector_bytes), ["node"], {"": [F.col("other")]})
-    terms = terms.select("node", (F.col("weight") * F.col(vector)).alias(result))
+    values = Measured(state.select("node", vector), vector_bytes)
+    entries = lookup_join(matrix, values, ["node"], {"": [F.col("other")]})
+    terms = entries.select("node", (F.col("weight") * F.col(vector)).alias(result))
     stacked = state.withColumn(result, F.lit(0.0)).unionByName(terms, allowMissingColumns=True)
     return stacked.groupBy("node").sum(*stacked.columns[1:]).toDF(*stacked.columns)
 
 
+def _split(matrix: DataFrame) -> _SplitMatrix:
+    entries = lookup_join(matrix, _blocks(matrix), ["node"], {"": [F.col("node")], "other_": [F.col("other")]})
+    # A node without a block is a block of its own.
+    inside = (F.col("node") == F.col("other")) | (F.col("block") == F.col("other_block")).eqNullSafe(True)
+    in_blocks = entries.where(inside).withColumn("block", F.coalesce("block", F.xxhash64("node")))
+    return _SplitMatrix(checkpoint(_invert(in_blocks)), checkpoint(entries.where(~inside).select(*matrix.columns)))
+
+
 def _blocks(matrix: DataFrame) -> DataFrame:
     """A `block` of about `BLOCK_NODES` at most for each `node` but the hubs, which would tie everything together.
 

@@ -1,6 +1,7 @@
 """Measuring a table, and the choices that depend on its size."""
 
 import math
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pitchmart.session import shuffle_partitions
 from pitchmart.storage.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-MIN_TASK_BYTES = 2 * 2**20
 SLOT_BYTES = 8
 
 
@@ -36,16 +36,28 @@ def table_bytes(table: DataFrame) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of a measured size may go to every executor. Never, if the session turns broadcasts off."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and size_bytes <= BROADCAST_LIMIT_BYTES
+    """Whether data of a measured size may go to every executor.
+
+    A measured size can be trusted further than the optimizer's estimates, so the limit is above
+    Spark's default. If the session sets a threshold of its own, that is the limit.
+    """
+    chosen = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    return size_bytes <= (BROADCAST_LIMIT_BYTES if chosen is None else _parse_bytes(chosen))
 
 
 def tasks_for(spark: SparkSession, size_bytes: int) -> int:
-    """How many tasks should share data of a measured size. Little data takes fewer, if the session allows that."""
-    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false":
+    """How many tasks should share data of a measured size. Little data takes fewer, as after any other shuffle."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if any(spark.conf.get(switch).lower() == "false" for switch in switches):
         return shuffle_partitions(spark)
-    return max(1, min(shuffle_partitions(spark), math.ceil(size_bytes / MIN_TASK_BYTES)))
+    smallest_task = _parse_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    return min(shuffle_partitions(spark), max(2, math.ceil(size_bytes / smallest_task)))
+
+
+def _parse_bytes(setting: str) -> int:
+    """A size as Spark's settings write it, such as '10MB', '512k' or '-1'."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _content_bytes(value: Column, data_type: DataType) -> list[Column]:

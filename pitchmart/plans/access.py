@@ -13,7 +13,11 @@ from pitchmart.storage.tables import Store
 
 
 def load_access_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the snake_case endpoints and the alias CSV files as typed tables, and profile their columns."""
+    """Store the snake_case endpoints and the alias CSV files as typed tables, and profile their columns.
+
+    Writes `teams`, `players` and `aliases` from each address's latest fetch and from all CSV files, and
+    `alias_rejects` for overlong CSV records. Returns row, null and distinct counts per column.
+    """
     documents = latest_documents(read_landed(spark, data_dir, "feed_documents"))
     aliases = scan_alias_texts(read_landed(spark, data_dir, "alias_files"))
     tables = {

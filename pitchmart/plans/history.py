@@ -56,13 +56,21 @@ def combine_histories(results: DataFrame, archive: DataFrame, club_directory: Da
 
 
 def team_name_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each club's registered names with their periods of validity."""
+    """Store each club's registered names with their periods of validity.
+
+    Exports may arrive in any order. A club's periods have no gaps or overlaps, and a name that comes
+    back starts a new version.
+    """
     versions = name_versions(read_landed(spark, data_dir, "team_loads"))
     return Store(spark, output_dir).write("team_name_history", versions)
 
 
 def unified_match_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feed and the archive as one history keyed by day and club ids."""
+    """Store the feed and the archive as one history keyed by day and club ids.
+
+    Where the two overlap, the feed's latest result wins. Feed matches with a name that finds no club
+    cannot be keyed and are left out; `unresolved_team_names` lists those names.
+    """
     history = combine_histories(
         read_results(spark, data_dir),
         read_landed(spark, data_dir, "match_archive"),

@@ -32,7 +32,11 @@ def standings_feed(team_fact: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 
 
 def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export both facts, the resolved matches and the monthly aggregate as JSON, and profile the files."""
+    """Export both facts, the resolved matches and the monthly aggregate as JSON, and profile the files.
+
+    Each dataset has one object per line with all its fields, null ones too. Returns row, null and
+    distinct counts per column, read back from the files.
+    """
     model = Model.from_landing(spark, data_dir)
     datasets = {
         "fb_fact_matches": model.fact_matches,

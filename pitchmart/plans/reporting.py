@@ -24,7 +24,11 @@ CONTROL_COLUMNS = {
 
 
 def run_analytical_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the seven analytical reports, each to its own table, and return their control totals."""
+    """Write the seven analytical reports, each to its own table, and return their control totals.
+
+    All seven read the same input files, and none is shown to readers unless all were written. A
+    report's files hold its rows in order.
+    """
     model = Model.from_landing(spark, data_dir)
     fact, team_fact, hits = model.fact_matches, model.fact_team_matches, model.hit_directory
     reports = {
@@ -40,7 +44,11 @@ def run_analytical_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_dashboard_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the data behind the dashboard's match listing, team grid and two charts, and return control totals."""
+    """Write the data behind the dashboard's match listing, team grid and two charts, and return control totals.
+
+    All four read the same input files, so the pages agree with each other. The listing and the grid
+    include scheduled matches.
+    """
     model = Model.from_landing(spark, data_dir)
     datasets = {
         "matches_report": model.resolved_matches,

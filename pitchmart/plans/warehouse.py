@@ -50,7 +50,11 @@ def write_collections(store: Store) -> None:
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the four feeds as tables and the matches under both resolution rules; returns the normalized ones."""
+    """Store the four feeds as tables and the matches under both resolution rules; returns the normalized ones.
+
+    Only each address's latest fetch is read. Writes a `source_` table for each of matches, teams,
+    players and aliases, then `resolved_matches_exact` and `resolved_matches`.
+    """
     store = Store(spark, output_dir)
     write_sources(store, data_dir)
     write_resolution(store)
@@ -58,7 +62,10 @@ def consolidate_sources(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the three dimensions, both facts and the monthly aggregate; returns the aggregate."""
+    """Store the three dimensions, both facts and the monthly aggregate; returns the aggregate.
+
+    Only each address's latest fetch is read, and all six tables come from that one snapshot.
+    """
     store = Store(spark, output_dir)
     write_sources(store, data_dir, Records._fields)
     write_star_schema(store)

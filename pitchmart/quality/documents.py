@@ -24,7 +24,7 @@ def document_health(documents: DataFrame) -> DataFrame:
         F.coalesce(*known_feeds, F.array().cast("array<string>")).alias("expected"),
         (body.isNull() | ~body.rlike(r"\S")).alias("is_empty"),
         is_lone_record(body).alias("is_lone"),
-        F.transform(record_texts(body), F.json_object_keys).alias("record_keys"),
+        _record_keys(body).alias("record_keys"),
     )
     status = (
         F.when(F.col("is_empty"), "empty")
@@ -79,5 +79,14 @@ def snapshot_changes(documents: DataFrame) -> DataFrame:
     )
 
 
+def _record_keys(body: Column) -> Column:
+    """For each element of a document, its keys if it is an object and otherwise null.
+
+    A string element comes back without its quotes, so one that starts like an object is marked beforehand.
+    """
+    texts = record_texts(F.replace(body, F.lit('"{'), F.lit('"_{')))
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), F.json_object_keys(text)))
+
+
 def _count(items: Column) -> Column:
     return F.zeroifnull(F.array_size(items)).cast("long")

@@ -25,7 +25,11 @@ CHECKED_TABLES = {
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often stored and incoming rows break each key, not-null and length rule."""
+    """How often stored and incoming rows break each key, not-null and length rule.
+
+    Files enforce none of a database's rules, so this shows what a load would reject. Every rule has a
+    row, with 0 `violations` if it holds.
+    """
     return union_all(
         count_violations(read_landed(spark, data_dir, table), constraints).select(F.lit(table).alias("table_name"), "*")
         for table, constraints in CHECKED_TABLES.items()
@@ -47,22 +51,38 @@ def validate_match_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive rows with unknown clubs, names unlike the register's, wrong labels or double entries."""
+    """Archive rows with unknown clubs, names unlike the register's, wrong labels or double entries.
+
+    One row per archive id and issue. Of matches entered twice, the one with the smallest id counts as
+    the original.
+    """
     return records.archive_issues(read_landed(spark, data_dir, "match_archive"), read_landed(spark, data_dir, "teams"))
 
 
 def document_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fetched documents are broken, and how many of their records have drifting keys."""
+    """Which fetched documents are broken, and how many of their records have drifting keys.
+
+    The readers skip a broken document and make an absent key null without complaint. This is where such
+    losses show.
+    """
     return documents.document_health(read_landed(spark, data_dir, "feed_documents"))
 
 
 def feed_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed from successive fetches of each match endpoint."""
+    """A change feed from successive fetches of each match endpoint.
+
+    `delta` is the number of copies of a record that a fetch added or, if negative, took away. A
+    corrected result therefore gives two rows. Fetches without records are passed over.
+    """
     return documents.snapshot_changes(read_landed(spark, data_dir, "feed_documents"))
 
 
 def unresolved_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's team names that resolve to no club."""
+    """The feed's team names that resolve to no club.
+
+    A work list for alias upkeep: how often and when each name occurs, and whether it lacks an alias or
+    has one that points nowhere.
+    """
     model = Model.from_landing(spark, data_dir)
     return names.unresolved_names(model.fact_matches, model.club_directory)
 
@@ -78,24 +98,39 @@ def resolution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolver_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where exact and normalized resolution link a name to different clubs."""
+    """Where exact and normalized resolution link a name to different clubs.
+
+    Neither rule covers the other, so the two resolved tables differ. Each row is a link that only the
+    rule in `found_by` makes.
+    """
     model = Model.from_landing(spark, data_dir)
     return names.resolver_disagreements(model.fact_matches, model.records.aliases, model.records.teams)
 
 
 def alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aliases that multiply matches, contradict each other or lead nowhere."""
+    """Aliases that multiply matches, contradict each other or lead nowhere.
+
+    One row per upper-cased source. A sound entry has one row, one target and one club, and no chain.
+    """
     landed = LandedRecords(spark, data_dir)
     return names.audit_aliases(landed.aliases, landed.teams)
 
 
 def reconcile_feed_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps and conflicts between the feed's results and the archive."""
+    """Gaps and conflicts between the feed's results and the archive.
+
+    Matches are paired by day and normalized team names. Each is 'feed_only' or 'archive_only', or the
+    sources 'agree' or are in 'conflict' on its score.
+    """
     return reconcile.feed_against_archive(read_results(spark, data_dir), read_landed(spark, data_dir, "match_archive"))
 
 
 def reconcile_team_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both team endpoints checked against the register that they should mirror."""
+    """Both team endpoints checked against the register that they should mirror.
+
+    One row per club id in the register or the latest fetches. More than one of `variants` means that
+    the sources contradict each other.
+    """
     latest = latest_documents(read_landed(spark, data_dir, "feed_documents"))
     register = read_landed(spark, data_dir, "teams")
     return reconcile.endpoints_against_register(read_feed(latest, "teams"), read_feed(latest, "teams_snake"), register)

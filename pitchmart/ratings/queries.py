@@ -21,17 +21,28 @@ log = logging.getLogger(__name__)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str, k_factor: float = elo.K_FACTOR) -> DataFrame:
-    """Teams rated within each competition by replaying its results in order."""
+    """Teams rated within each competition by replaying its results in order.
+
+    Every team starts at 1500. A match moves up to `k_factor` points from one side to the other, in
+    proportion to how surprising its result was.
+    """
     return elo.elo_ratings(read_results(spark, data_dir), k_factor)
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clubs on one scale that allows for the strength of their opponents."""
+    """All clubs on one scale that allows for the strength of their opponents.
+
+    Points flatter a club in a weak league. Here a record counts for more the higher the opponents are
+    rated, so clubs that never met can be compared. Ratings average 1.
+    """
     return schedule.schedule_adjusted_ratings(read_archive_results(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str, min_matches: int = styles.MIN_MATCHES) -> DataFrame:
-    """Clubs in four playing profiles, by scoring, conceding and drawing."""
+    """Clubs in four playing profiles, by scoring, conceding and drawing.
+
+    Only clubs with at least `min_matches` archived results take part. The numbering has no meaning.
+    """
     return styles.cluster_styles(styles.club_profiles(read_archive_results(spark, data_dir), min_matches))
 
 

@@ -12,39 +12,63 @@ from pitchmart.sources.landing import read_landed
 
 
 def round_result_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Played matches and goals by matchday label and result, with every subtotal."""
+    """Played matches and goals by matchday label and result, with every subtotal.
+
+    Totals over results are labelled 'ALL_RESULTS', and totals over matchdays have a null label. Matches
+    without a label are left out.
+    """
     return olap.round_result_cube(Model.from_landing(spark, data_dir).fact_matches)
 
 
 def points_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points per team and month, per team, and overall."""
+    """Points per team and month, per team, and overall.
+
+    Subtotals have nulls in the columns that they sum over, and sort before their details.
+    """
     return olap.points_grouping_sets(Model.from_landing(spark, data_dir).fact_team_matches)
 
 
 def points_pivot(
     spark: SparkSession, data_dir: str, year: int = olap.PIVOT_YEAR, months: Sequence[int] = olap.PIVOT_MONTHS
 ) -> DataFrame:
-    """One year's points per team, with a column for each chosen month."""
+    """One year's points per team, with a column for each chosen month.
+
+    A cell is null if the team did not play in that month, and 0 if it played without earning a point.
+    """
     return olap.points_pivot(Model.from_landing(spark, data_dir).fact_team_matches, year, months)
 
 
 def home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points and goals at home and away."""
+    """Each team's points and goals at home and away.
+
+    The two tables are stacked under the labels 'AWAY_STATS' and 'HOME_STATS', best team first.
+    """
     return olap.home_away_split(Model.from_landing(spark, data_dir).fact_team_matches)
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked by points and goal difference, in three numbering styles."""
+    """All teams ranked by points and goal difference, in three numbering styles.
+
+    The table spans all competitions and seasons. Level teams share `rank_pos` and `dense_rank_pos`,
+    while `row_num_pos` separates them by name.
+    """
     return olap.standings(Model.from_landing(spark, data_dir).fact_team_matches)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's cumulative points and goals, match by match."""
+    """Each team's cumulative points and goals, match by match.
+
+    Totals never reset, so a team's last row agrees with `standings`.
+    """
     return olap.running_totals(Model.from_landing(spark, data_dir).fact_team_matches)
 
 
 def home_goal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How total home goals are distributed over resolved teams."""
+    """How total home goals are distributed over resolved teams.
+
+    One row with the mean, quartiles, extremes and spread. Spellings that resolve to the same registered
+    name count as one team.
+    """
     model = Model.from_landing(spark, data_dir)
     return olap.home_goal_stats(olap.home_goals_by_club(model.fact_matches, model.hit_directory))
 
@@ -55,75 +79,126 @@ def points_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def goals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart data: goals per calendar month."""
+    """Chart data: goals per calendar month.
+
+    Each goal counts once. Matches with an unreadable date form a null month.
+    """
     return olap.goals_by_month(Model.from_landing(spark, data_dir).fact_matches)
 
 
 def approx_active_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct team names and pairings per month, per year and overall."""
+    """Estimated distinct team names and pairings per month, per year and overall.
+
+    Distinct counts cannot be added up across months, so these come from sketches that can be merged.
+    They are typically within 1% of the true counts. The number of matches is exact.
+    """
     return olap.active_teams(Model.from_landing(spark, data_dir).fact_matches)
 
 
 def season_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A league table for every competition and season."""
+    """A league table for every competition and season.
+
+    Each fixture counts once, with its latest result. A season is named by the year of its 1 July.
+    """
     return seasons.league_tables(read_results(spark, data_dir)).drop("goal_diff")
 
 
 def table_after_each_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's points and position after each numbered matchday of a season."""
+    """Every team's points and position after each numbered matchday of a season.
+
+    A postponed match counts towards its own matchday, and a team that missed a matchday still has a row
+    for it.
+    """
     return seasons.tables_by_matchday(read_results(spark, data_dir))
 
 
 def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which teams can still reach the top of an unfinished season."""
+    """Which teams can still reach the top of an unfinished season.
+
+    A team can if winning all its open fixtures would bring it level with the leader's present points.
+    """
     return seasons.title_race(current_fixtures(read_landed(spark, data_dir, "match_feed")))
 
 
 def biggest_wins(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The widest winning margins of every competition and season."""
+    """The widest winning margins of every competition and season.
+
+    Each gets its first `places` wins. More goals, then the earlier record, break ties.
+    """
     return seasons.biggest_wins(read_results(spark, data_dir), places)
 
 
 def halftime_fulltime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How half-time standings turn into final results, per competition."""
+    """How half-time standings turn into final results, per competition.
+
+    `share` is the part of a competition's matches with that half-time standing, so it shows how often a
+    lead holds and how often it is overturned.
+    """
     return seasons.halftime_fulltime(read_results(spark, data_dir))
 
 
 def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home advantage and scoring per season and competition, per season, and overall."""
+    """Home advantage and scoring per season and competition, per season, and overall.
+
+    `grain` names the level of each row. Rates and means weigh every match equally at every level.
+    """
     return seasons.home_advantage(read_results(spark, data_dir))
 
 
 def resolved_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clubs ranked with all spellings merged and no match counted twice."""
+    """Clubs ranked with all spellings merged and no match counted twice.
+
+    Unlike `standings`, this takes each fixture's latest result and gives each name to one club, the one
+    with the smallest id. A name that finds no club is ranked by itself.
+    """
     return clubs.resolved_standings(read_results(spark, data_dir), Model.from_landing(spark, data_dir).club_directory)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record of every pair of clubs that have met."""
+    """The all-time record of every pair of clubs that have met.
+
+    It is taken from the archive, whichever club was at home. `team_a` is the one with the smaller id.
+    """
     return clubs.head_to_head(read_archive_results(spark, data_dir))
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side's form and rest going into every match."""
+    """Each side's form and rest going into every match.
+
+    Form is the points and goal difference of a team's previous five matches in any competition. The
+    match itself is never included, so the columns can serve as features of a forecast.
+    """
     return clubs.recent_form(read_results(spark, data_dir))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each club's longest winning, unbeaten and losing runs, and its current run."""
+    """Each club's longest winning, unbeaten and losing runs, and its current run.
+
+    Runs follow the archive in order of kick-off, home and away, and carry on across seasons.
+    """
     return clubs.team_streaks(read_archive_results(spark, data_dir))
 
 
 def player_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players' height and weight by year of birth."""
+    """Players' height and weight by year of birth.
+
+    Repeated rows count once. Means cover only the players whose height and weight are both plausible.
+    """
     return players.birth_cohorts(read_landed(spark, data_dir, "players"))
 
 
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated height and weight percentiles per decade of birth."""
+    """Estimated height and weight percentiles per decade of birth.
+
+    Implausible values are left out. Each percentile is a value that occurs, at nearly its true rank.
+    """
     return players.quantiles_by_decade(read_landed(spark, data_dir, "players"))
 
 
 def impute_player_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player records with missing or implausible weights filled in from height."""
+    """Player records with missing or implausible weights filled in from height.
+
+    The estimate is the least-squares line through all plausible records, and `imputed` marks where it
+    was used.
+    """
     return players.impute_weights(read_landed(spark, data_dir, "players"))

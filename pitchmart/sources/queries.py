@@ -13,19 +13,30 @@ from pitchmart.storage.tables import Store
 
 
 def fetch_endpoints(spark: SparkSession, data_dir: str, address_list: str) -> DataFrame:
-    """Fetch the endpoints in a CSV file with the columns `feed` and `url`, and land their answers."""
+    """Fetch the endpoints in a CSV file with the columns `feed` and `url`, and land their answers.
+
+    Each run appends to `feed_documents`, so later jobs work from one copy of every answer instead of
+    fetching again. A fetch that keeps failing stops the job and names its address.
+    """
     addresses = spark.read.csv(address_list, schemas.ADDRESSES, header=True, mode="FAILFAST")
     return append_fetches(addresses, data_dir).drop("body")
 
 
 def read_matches_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match records of every fetch, with both score arrays shown as JSON text."""
+    """Match records of every fetch, with both score arrays shown as JSON text.
+
+    A document is an array of records or one lone record, and a broken one gives no rows. A score of the
+    wrong shape is null while the rest of its record survives.
+    """
     scores = {"ht_score": score_text("score.ht"), "ft_score": score_text("score.ft")}
     return _every_fetch(spark, data_dir, "matches").withColumns(scores).drop("score")
 
 
 def read_teams_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team records of every fetch. An id that is not a JSON integer is null."""
+    """Team records of every fetch. An id that is not a JSON integer is null.
+
+    Records stay even if their id is missing or repeated.
+    """
     return _every_fetch(spark, data_dir, "teams")
 
 
@@ -35,22 +46,35 @@ def read_players_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_aliases_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of source name and canonical name from every fetch."""
+    """Pairs of source name and canonical name from every fetch.
+
+    Nothing is trimmed or merged, so contradicting entries stay visible.
+    """
     return _every_fetch(spark, data_dir, "aliases")
 
 
 def read_teams_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams from the snake_case service, converting quoted numbers."""
+    """Teams from the snake_case service, converting quoted numbers.
+
+    Each column has a JSON path and a type. A value that cannot be converted is null.
+    """
     return _every_fetch(spark, data_dir, "teams_snake")
 
 
 def read_players_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players from the snake_case service, converting quoted numbers."""
+    """Players from the snake_case service, converting quoted numbers.
+
+    Each column has a JSON path and a type. A value that cannot be converted is null.
+    """
     return _every_fetch(spark, data_dir, "players_snake")
 
 
 def read_aliases_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Aliases from the landed CSV files. Overlong records are written to `alias_rejects`."""
+    """Aliases from the landed CSV files. Overlong records are written to `alias_rejects`.
+
+    The lists are kept by hand, so the scan is forgiving: each file's first line is skipped, missing
+    fields are null, extra fields are ignored, and no number of rejects stops it.
+    """
     scan = scan_alias_texts(read_landed(spark, data_dir, "alias_files"))
     Store(spark, output_dir).table("alias_rejects").replace(scan.rejected)
     return scan.accepted
@@ -62,7 +86,11 @@ def read_teams_table(spark: SparkSession, location: str, table: str = "teams") -
 
 
 def read_matches_table(spark: SparkSession, location: str, table: str = "match_archive") -> DataFrame:
-    """The flat table of past matches, from a JDBC address or a folder of extracts."""
+    """The flat table of past matches, from a JDBC address or a folder of extracts.
+
+    A database is read in parallel ranges of `id`. Kick-off times keep their wall-clock value in any
+    time zone.
+    """
     return read_relational(spark, location, table, schemas.MATCH_ARCHIVE)
 
 

@@ -22,16 +22,21 @@ from pitchmart.streaming.facts import unseen_records
 from pitchmart.streaming.runner import CATCH_UP, Pace, run_batches
 
 
-def record_summaries(records: DataFrame) -> DataFrame:
+def record_outcomes(feed: DataFrame) -> DataFrame:
+    """The part of each feed record that a fixture's state depends on."""
+    flat = feed.select("*", *goal_columns(), F.col("score.ft").isNotNull().alias("is_result"))
+    return flat.select(*FIXTURE, *ARRIVAL_ORDER, "is_result", "ft_home", "ft_away")
+
+
+def record_summaries(outcomes: DataFrame) -> DataFrame:
     """Each record as the summary of a fixture that has no other."""
-    is_result = F.col("score.ft").isNotNull()
-    score = F.when(is_result, F.struct("ft_home", "ft_away"))
-    return records.select("*", *goal_columns()).select(
+    score = F.when(F.col("is_result"), F.struct("ft_home", "ft_away"))
+    return outcomes.select(
         *FIXTURE,
         parse_day("date_text").alias("match_date"),
         F.lit(1).cast("long").alias("records"),
-        F.when(is_result, F.col("received_at")).alias("first_result_at"),
-        F.struct(*ARRIVAL_ORDER, is_result.alias("is_result")).alias("latest"),
+        F.when(F.col("is_result"), F.col("received_at")).alias("first_result_at"),
+        F.struct(*ARRIVAL_ORDER, "is_result").alias("latest"),
         score.alias("lowest_score"),
         score.alias("highest_score"),
     )
@@ -64,7 +69,7 @@ def stream_fixture_state(
     def apply(batch: DataFrame, label: str) -> None:
         # Ids are marked last, so a batch that was cut short finds the same records to be new again.
         if not seen.has(label):
-            records = checkpoint(unseen_records(batch, seen))
+            records = checkpoint(unseen_records(record_outcomes(batch), seen))
             states.merge(record_summaries(records), merge_summaries, label)
             seen.append(records.select("record_id"), label)
 

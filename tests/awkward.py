@@ -18,7 +18,10 @@ DATES = [
     *("2025-08-16", " 2025-08-16\t", "2025-8-16", "2025-08-16T23:30:00-05:00", "2025-08-17 later"),
     *("2025-06-30", "2025-07-01", "2025-08-30", "2025-08-31", "2025-09-07", "2025-12-31", "2026-01-01", "2024-02-29"),
 ]
-LABELS = [None, "", "Final", "Matchday 1", "matchday 1", "Matchday 2", "Matchday 10", "Week 007, group 1", "-3", "9" * 11]
+LABELS = [
+    *(None, "", "Final"),
+    *("Matchday 1", "matchday 1", "Matchday 2", "Matchday 10", "Week 007, group 1", "-3", "9" * 11),
+]
 GOALS = [None, [], [2], [2, None], [None, 1], [None, None], [-1, 0], [1, 1, 7]]
 BIRTHDAYS = [None, "unknown", "17/05/1994", "1900-01-01 00:00:00", "1994-05-17", "1994-05-17 00:00:00", "2000-01-01"]
 CLUB_IDS = [None, -4, 0, 7, 14, 21, 5_000_000_000, 2**53 + 1]
@@ -42,7 +45,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         return datetime(2025, 9, 7) + timedelta(days=pick([-22, -21, -20, 0, 37, 38, 200]), minutes=pick([0, 30, 1439]))
 
     def team_values():
-        return pick(CLUB_IDS + list(range(100, 110))), pick(CLUB_IDS), team(), pick([None, "", "ASH", "y" * 50, "y" * 51])
+        short_names = [None, "", "ASH", "y" * 50, "y" * 51]
+        return pick(CLUB_IDS + list(range(100, 110))), pick(CLUB_IDS), team(), pick(short_names)
 
     def match_values():
         return (
@@ -79,7 +83,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         key = pick(keys)
         if rng.random() < 0.4:
             value = fields.pop(key)
-            fields.update(pick([{}, {key.upper(): value}, {key: "7"}, {key: "n/a"}, {key: 12}, {key: value, "x": [{}]}]))
+            drifts = [{}, {key.upper(): value}, {key: "7"}, {key: "n/a"}, {key: 12}, {key: value, "x": [{}]}]
+            fields.update(pick(drifts))
         return fields
 
     def body(kind):
@@ -104,8 +109,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     players = [player_values() for _ in range(90)] + [(1, 1, "Ash", "1994-05-17", float("nan"), float("nan"))]
     return {
         "match_feed": feed,
-        "feed_documents": [(n, kind, f"{kind}/{rng.randrange(6)}", moment(), body(kind)) for n, kind in enumerate(kinds)],
-        "teams": [(3 * n + 1, club, pick(CLUB_IDS), pick([HOT_TEAM, *NAMES]), None) for n, club in enumerate(registered)],
+        "feed_documents": [
+            (number, kind, f"{kind}/{rng.randrange(6)}", moment(), body(kind)) for number, kind in enumerate(kinds)
+        ],
+        "teams": [
+            (3 * n + 1, club, pick(CLUB_IDS), pick([HOT_TEAM, *NAMES]), None) for n, club in enumerate(registered)
+        ],
         "team_aliases": [(pick(NAMES), pick([None, *NAMES])) for _ in range(16)] + [("ash fc", None)] * 2,
         "alias_files": [(f"{number}.csv", csv_file()) for number in range(8)] + [("empty.csv", "")],
         "players": players + players[:10],

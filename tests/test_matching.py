@@ -44,7 +44,8 @@ def jaccard_pairs(texts, threshold):
 def test_edit_distance_join_misses_nothing(spark, max_distance, crowd):
     left, right = random_texts(1, 150, 9, "ab😀"), random_texts(2, 150, 9, "ab😀")
     expected = [(a, b, edits(a, b)) for a, b in product(left, right) if edits(a, b) <= max_distance]
-    assert bag(close_pairs(as_texts(spark, left), as_texts(spark, right), max_distance, crowd=crowd)) == Counter(expected)
+    found = close_pairs(as_texts(spark, left), as_texts(spark, right), max_distance, crowd=crowd)
+    assert bag(found) == Counter(expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 10**6])

@@ -77,12 +77,13 @@ def test_cuts_need_not_survive_their_trip_as_text(spark, as_if_large):
     """JSON keeps only milliseconds, so these cuts all fall together and leave blocks empty."""
     rows = spark.range(900).select("id", F.timestamp_micros("id").cast("timestamp_ntz").alias("moment"))
     result = cut_into_blocks(rows, [], ["moment"]).with_neighbours(lambda w: {"last": F.lag("id").over(w)}, before=1)
-    assert dict(tuples(result.select("id", "last"))) == {number: number - 1 if number else None for number in range(900)}
+    assert dict(tuples(result.select("id", "last"))) == dict(enumerate([None, *range(899)]))
 
 
 def test_runs_are_joined_up_across_blocks(skewed, any_block_count):
     conditions = {"unknown": F.col("value").isNull(), "low": F.col("value") <= 0, "always": F.lit(True)}
-    result = {row.key: row.asDict(recursive=True) for row in run_lengths(skewed, ["key"], ["step"], conditions).collect()}
+    lengths = run_lengths(skewed, ["key"], ["step"], conditions)
+    result = {row.key: row.asDict(recursive=True) for row in lengths.collect()}
 
     flagged = skewed.withColumns(conditions).orderBy("step").collect()
     assert result.keys() == {row.key for row in flagged}
@@ -121,6 +122,12 @@ def test_a_table_is_measured_with_all_that_is_nested_in_it(spark):
     assert sizing.measure(nested.where("false")).size_bytes == 0
 
 
+@pytest.mark.parametrize(("threshold", "limit"), [("-1", -1), ("512k", 2**19), ("100MB", 100 * 2**20), ("7b", 7)])
+def test_a_threshold_set_in_the_session_limits_broadcasts(spark, threshold, limit):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert sizing.fits_broadcast(spark, limit) and not sizing.fits_broadcast(spark, limit + 1)
+
+
 def test_lookup_in_two_roles_equals_two_left_joins(spark, skewed, either_size):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "name string, n int")
     rows = skewed.withColumn("other", F.when(F.col("step") % 2 == 0, "a"))

@@ -117,7 +117,8 @@ def test_an_upsert_keeps_ids_survives_a_stop_and_can_be_repeated(spark, data_dir
 
     merged = sorted(tuples(loading.upsert_teams(spark, data_dir, output_dir)))
     assert merged == [(*row, kind) for row, kind in zip(table, kinds)]
-    assert bag(store.read("teams_quarantine").select("load_id", "status")) == Counter([(4, "missing_key"), (5, "too_long")])
+    quarantined = store.read("teams_quarantine").select("load_id", "status")
+    assert bag(quarantined) == Counter([(4, "missing_key"), (5, "too_long")])
     with failing_commit("teams"):
         loading.upsert_teams(spark, data_dir, output_dir)
     assert sorted(tuples(store.read("teams"))) == merged

@@ -93,7 +93,8 @@ def test_outcome_probabilities_beat_the_training_shares(spark, medium_sample, ou
     loss = -np.mean([math.log(row[2 + ["Home Win", "Draw", "Away Win"].index(row.result)]) for row in rows])
     assert sorted(row[:2] for row in rows) == sorted(zip(held_out.record_id, held_out.result))
     assert loss < 0.98 * baseline
-    assert tuple(Store(spark, output_dir).read("outcome_accuracy").first()) == pytest.approx((len(rows), loss, baseline))
+    reported = Store(spark, output_dir).read("outcome_accuracy").first()
+    assert tuple(reported) == pytest.approx((len(rows), loss, baseline))
 
 
 def test_goal_forecasts_beat_the_training_means(spark, medium_sample, output_dir):

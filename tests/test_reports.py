@@ -40,7 +40,8 @@ def test_pivot_tells_no_points_from_no_match(spark, league_dir):
         ("Deltas", 0, 1, None),
         ("gam utd", 3, 1, None),
     ]
-    assert tuples(queries.points_pivot(spark, league_dir, year=2026, months=[2])) == [("Beta FC", None), ("Omega", None)]
+    february = queries.points_pivot(spark, league_dir, year=2026, months=[2])
+    assert tuples(february) == [("Beta FC", None), ("Omega", None)]
 
 
 def test_running_totals(spark, league_dir):
@@ -119,7 +120,8 @@ def test_percentiles_are_values_near_their_true_place(spark, request, tables):
 
 def test_weights_are_filled_only_where_there_is_a_line(spark):
     def filled(*measures):
-        rows = spark.createDataFrame([(1, *pair) for pair in measures], "player_api_id long, height double, weight double")
+        schema = "player_api_id long, height double, weight double"
+        rows = spark.createDataFrame([(1, *pair) for pair in measures], schema)
         return tuples(players.impute_weights(rows).select("filled_weight", "imputed"))
 
     unusable = [(180.0, 176.0), (1.8, None), (float("nan"), 70.0)]

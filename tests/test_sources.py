@@ -90,7 +90,10 @@ def test_the_latest_fetch_counts_even_if_broken(spark, either_size):
     assert tuples(read_feed(latest, "aliases")) == [("larger id", None)]
 
 
-CSV_LINES = ["any,header", "f", '"c,d",e', "", '"j""k",l', "g,h,i", ' p ,""', "#x,y\\", "x" * 101 + ",z", "😀" * 100 + ",z"]
+CSV_LINES = [
+    *("any,header", "f", '"c,d",e', "", '"j""k",l', "g,h,i", ' p ,""', "#x,y\\"),
+    *("x" * 101 + ",z", "😀" * 100 + ",z"),
+]
 CSV_ROWS = [("f", None), ("c,d", "e"), ('j"k', "l"), ("g", "h"), (" p ", None), ("#x", "y\\"), ("😀" * 100, "z")]
 
 
@@ -177,8 +180,9 @@ def test_a_database_table_is_read_whole_whatever_its_gaps(spark, database, ids):
 
 
 def test_a_database_is_read_in_parallel_with_wall_clock_times(spark, database):
-    skipped_by_the_session_zone = datetime(2025, 9, 7, 0, 30)
-    rows = [(n * n, None, "2025/2026", 1, skipped_by_the_session_zone, 1, 2, "A", "B", 0, None, None) for n in range(40)]
+    # The session's time zone skips this half hour.
+    kick_off = datetime(2025, 9, 7, 0, 30)
+    rows = [(n * n, None, "2025/2026", 1, kick_off, 1, 2, "A", "B", 0, None, None) for n in range(40)]
     archive = spark.createDataFrame(rows, schemas.MATCH_ARCHIVE)
     archive.toDF(*map(str.upper, archive.columns)).write.jdbc(database, "match_archive")
 

@@ -28,7 +28,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("stream", "source", "last_table"), STREAMS)
-def test_a_stream_that_dies_in_a_batch_loses_and_repeats_nothing(spark, data_dir, output_dir, stream, source, last_table):
+def test_a_stream_that_dies_in_a_batch_loses_and_repeats_nothing(
+    spark, data_dir, output_dir, stream, source, last_table
+):
     tables = awkward.tables(seed=2)
     rows = tables[source]
     for name in ("teams", "team_aliases"):
