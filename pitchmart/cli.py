@@ -15,6 +15,7 @@ from pitchmart.streaming.runner import Pace
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for every job, with its docstring as help."""
     parser = argparse.ArgumentParser(prog="pitchmart", description="Run one job of the football warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -41,6 +42,7 @@ def run(spark: SparkSession, options: Mapping) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line in a session with the recommended settings."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("pitchmart").setLevel(logging.INFO)

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pitchmart.functions.names import normalize
 from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
-from pitchmart.operators.sizing import Measured, measure
-from pitchmart.session import shuffle_partitions
+from pitchmart.operators.sizing import Measured, measure, spread
 from pitchmart.storage.scratch import checkpoint
 
 CLUE_KINDS = ["all_words", "word", "abbreviation", "word_starts", "typo", "none"]
+# Words that come and go in a club's name without changing its meaning.
 LEGAL_FORMS = ["AFC", "CF", "FC", "SC"]
 ABBREVIATION_LETTERS = 3
 TYPO_MIN_LETTERS = 5
+TYPICAL_CLUES_PER_NAME = 30
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ def _with_clues(rows: DataFrame, name: str) -> DataFrame:
     }
     by_kind = F.map_from_arrays(F.lit(CLUE_KINDS), F.array(*(F.array_distinct(clues[kind]) for kind in CLUE_KINDS)))
     return (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+        spread(rows, TYPICAL_CLUES_PER_NAME)
         .withColumn("_words", F.array_except(F.split(name, r"[^\p{L}\p{N}]+"), F.lit(["", *LEGAL_FORMS])))
         .select(*rows.columns, F.explode(by_kind).alias("kind", "clues"))
         .select(*rows.columns, "kind", F.explode("clues").alias("clue"))

@@ -11,6 +11,7 @@ walks(source_key, reached, visited) AS (
     FROM walks JOIN pointers ON name = reached
     WHERE NOT list_contains(visited, name)
 )
-SELECT source_key, if(looped, NULL, reached) AS final_name, if(looped, NULL, len(visited))::INT AS hops, looped AS in_loop
+SELECT source_key, if(looped, NULL, reached) AS final_name, if(looped, NULL, len(visited))::INT AS hops,
+       looped AS in_loop
 FROM (SELECT *, list_contains(visited, reached) AS looped FROM walks)
 QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY source_key)

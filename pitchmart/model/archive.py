@@ -15,6 +15,7 @@ def archive_results(archive: DataFrame) -> DataFrame:
 
 
 def read_archive_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `archive_results` of the landed archive."""
     return archive_results(read_landed(spark, data_dir, "match_archive"))
 
 

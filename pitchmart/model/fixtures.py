@@ -13,6 +13,7 @@ from pitchmart.model.star import goal_columns
 from pitchmart.operators.latest import latest_per_key
 from pitchmart.sources.landing import read_landed
 
+# What identifies a fixture, under the feed's column names and under the fact's.
 FIXTURE = ["competition", "date_text", "team1", "team2"]
 FLAT_FIXTURE = ["competition", "date_text", "home_team", "away_team"]
 DELIVERY_COLUMNS = ["record_id", "competition", "received_at"]
@@ -56,6 +57,7 @@ def current_results(feed: DataFrame) -> DataFrame:
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `current_results` of the landed feed."""
     return current_results(read_landed(spark, data_dir, "match_feed"))
 
 

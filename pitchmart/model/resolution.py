@@ -9,20 +9,19 @@ There are two rules, and neither covers the other. The exact rule compares whole
 normalized rule ignores a trailing ' FC' on names and clubs, but not on an alias's target.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.names import CLUB_SUFFIX, has_suffix, strip_suffix
 from pitchmart.operators.joins import lookup_join, plain_lookup_join
 
+# The key of a normalized directory: a name in upper case, and whether it ended in exactly ' FC'.
 SPELLING = ["spelling", "has_suffix"]
-RESOLVED_COLUMNS = [
-    *("match_date", "match_time", "round", "home_team", "away_team"),
-    *("ht_home", "ht_away", "ft_home", "ft_away", "total_goals", "result", "match_state"),
-    *("home_team_api_id", "home_team_pg", "away_team_api_id", "away_team_pg"),
-]
+
+MATCH_COLUMNS = ["match_date", "match_time", "round", "home_team", "away_team"]
+SCORE_COLUMNS = ["ht_home", "ht_away", "ft_home", "ft_away", "total_goals", "result", "match_state"]
+LINK_COLUMNS = ["home_team_api_id", "home_team_pg", "away_team_api_id", "away_team_pg"]
+RESOLVED_COLUMNS = MATCH_COLUMNS + SCORE_COLUMNS + LINK_COLUMNS
 CLUB_COLUMNS = {
     "teamApiId": "team_api_id",
     "teamFifaApiId": "team_fifa_api_id",
@@ -58,12 +57,14 @@ def normalized_directory(aliases: DataFrame, clubs: DataFrame) -> DataFrame:
     `clubs` has `team_name_norm` and any other columns, which the directory carries along.
     """
     clubs = clubs.withColumnRenamed("team_name_norm", "club_key")
+    # An alias that ends in ' FC' is hit both by names with the suffix and by names that end in ' fc'.
     flags = F.when(has_suffix("spelling"), F.lit([False, True])).otherwise(F.lit([False]))
     listed = aliases.select(F.upper("sourceName").alias("spelling"), F.upper("canonicalName").alias("target"))
     own_key = F.when(F.col("has_suffix"), strip_suffix("spelling")).otherwise(F.col("spelling"))
     listed = listed.withColumn("has_suffix", F.explode(flags)).select(
         *SPELLING, F.coalesce("target", own_key).alias("club_key"), F.col("target").isNotNull().alias("redirected")
     )
+    # Without an alias, a club is found under its normalized name, with or without the suffix.
     suffix = F.when(F.col("has_suffix"), CLUB_SUFFIX).otherwise("")
     own_names = clubs.withColumn("has_suffix", F.explode(F.lit([False, True]))).withColumns(
         {"spelling": F.concat("club_key", suffix), "redirected": F.lit(False)}
@@ -71,6 +72,14 @@ def normalized_directory(aliases: DataFrame, clubs: DataFrame) -> DataFrame:
     return _directory(listed, clubs, own_names)
 
 
+def full_directory(aliases: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """One row for every way in which a `SPELLING` reaches a club, with its id and registered name (`team_pg`)."""
+    clubs = team_dim.select(
+        "team_name_norm", F.col("teamApiId").alias("team_api_id"), F.col("teamLongName").alias("team_pg")
+    )
+    return normalized_directory(aliases, clubs).drop("redirected")
+
+
 def club_directory(aliases: DataFrame, team_dim: DataFrame) -> DataFrame:
     """One row per `SPELLING`, with the smallest club id that it reaches, so that no match is multiplied."""
     first_club = F.min(F.struct(F.col("teamApiId").alias("team_api_id"), F.col("teamLongName").alias("team_long_name")))
@@ -96,7 +105,11 @@ def resolve_matches_exact(matches: DataFrame, aliases: DataFrame, teams: DataFra
     join = plain_lookup_join if lazy else lookup_join
     roles = {"home_": [F.upper("team1")], "away_": [F.upper("team2")]}
     return join(matches, exact_directory(aliases, teams), ["spelling"], roles).select(
-        *("round", "date", "time", "team1", "team2"),
+        "round",
+        "date",
+        "time",
+        "team1",
+        "team2",
         F.col("score.ht").alias("ht_score"),
         F.col("score.ft").alias("ft_score"),
         *(f"{side}canonical_name" for side in roles),
@@ -104,16 +117,13 @@ def resolve_matches_exact(matches: DataFrame, aliases: DataFrame, teams: DataFra
     )
 
 
-def resolve_matches(
-    fact: DataFrame, aliases: DataFrame, team_dim: DataFrame, keep: Sequence[str] = (), lazy: bool = False
-) -> DataFrame:
-    """The match fact with the id and registered name (`*_team_pg`) of both clubs, by the normalized rule."""
-    clubs = team_dim.select(
-        "team_name_norm", F.col("teamApiId").alias("team_api_id"), F.col("teamLongName").alias("team_pg")
-    )
-    directory = normalized_directory(aliases, clubs).drop("redirected")
+def resolve_matches(fact: DataFrame, aliases: DataFrame, team_dim: DataFrame, lazy: bool = False) -> DataFrame:
+    """The match fact with the id and registered name (`*_team_pg`) of both clubs, by the normalized rule.
+
+    `lazy` is as in `resolve_matches_exact`.
+    """
     join = plain_lookup_join if lazy else lookup_join
-    return join(fact, directory, SPELLING, both_spellings()).select(*keep, *RESOLVED_COLUMNS)
+    return join(fact, full_directory(aliases, team_dim), SPELLING, both_spellings()).select(*RESOLVED_COLUMNS)
 
 
 def _directory(listed: DataFrame, clubs: DataFrame, own_names: DataFrame) -> DataFrame:

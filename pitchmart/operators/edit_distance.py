@@ -13,17 +13,19 @@ Texts meet through segments wherever that is cheap. Those in a crowded segment m
 """
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.sizing import Measured, measure
-from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import checkpoint
+from pitchmart.operators.sizing import Measured, measure, spread
 
-CROWD = 32
+# No segment with fewer texts than this counts as crowded.
+MIN_CROWD = 32
+TYPICAL_KEYS_PER_TEXT = 50
 
 
 def close_pairs(
@@ -42,19 +44,23 @@ def close_pairs(
     probes = _segment_keys(left, within, max_distance, _alignments(max_distance, never_shorter=one_table))
 
     deletions = F.max(F.length("text")) ** max_distance / math.factorial(max_distance)
-    limit = F.greatest(deletions, F.lit(CROWD)) if crowd is None else F.lit(crowd)
+    limit = F.greatest(deletions, F.lit(MIN_CROWD)) if crowd is None else F.lit(crowd)
     crowded = measure(index.groupBy("key").agg((F.count("*") > limit).alias("crowded")).where("crowded"))
     if crowded.size_bytes:
         index, probes = (_avoiding_crowds(keys, crowded, within, max_distance) for keys in (index, probes))
 
     # The optimizer does not count the rows that generators add, so it must not choose a broadcast here.
-    index = index.withColumnRenamed("text", "right_text").hint("merge")
-    candidates = probes.withColumnRenamed("text", "left_text").join(index, ["key", *within]).drop("key")
+    partners = index.withColumnsRenamed({name: f"right_{name}" for name in (*within, "text")}).hint("merge")
+    candidates = probes.withColumnRenamed("text", "left_text").join(partners, "key")
     if one_table:
         candidates = candidates.where(_by_length("left_text") > _by_length("right_text"))
-    # The generator computes each distance once, and only for the candidates that pass the filters above.
-    distance = F.explode(F.array(F.levenshtein("left_text", "right_text", max_distance)))
-    pairs = candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+
+    # Keys are hashes that include `within`. Checking it only here leaves a single number to sort by.
+    comparable = reduce(operator.and_, (F.col(name) == F.col(f"right_{name}") for name in within), F.lit(True))
+    distance = F.when(comparable, F.levenshtein("left_text", "right_text", max_distance))
+    # The generator keeps the filter from computing each distance a second time.
+    measured = candidates.select(*within, "left_text", "right_text", F.explode(F.array(distance)).alias("distance"))
+    pairs = measured.where(F.col("distance") >= 0).distinct()
     return pairs.union(left.select(*within, "text", "text", F.lit(0))) if one_table else pairs
 
 
@@ -66,9 +72,7 @@ def _avoiding_crowds(keys: DataFrame, crowded: Measured, within: Sequence[str],
 
 
 def _distinct_texts(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Distinct texts, spread over all tasks because each is about to become many rows."""
-    texts = rows.select(*within, "text").dropna().distinct()
-    return checkpoint(texts.repartition(shuffle_partitions(rows.sparkSession), *texts.columns))
+    return spread(rows.select(*within, "text").dropna().distinct(), TYPICAL_KEYS_PER_TEXT)
 
 
 def _alignments(max_distance: int, never_shorter: bool) -> list[tuple[int, int, int]]:
@@ -88,6 +92,7 @@ def _alignments(max_distance: int, never_shorter: bool) -> list[tuple[int, int,
 def _segment_keys(
     texts: DataFrame, within: Sequence[str], max_distance: int, alignments: list[tuple[int, int, int]]
 ) -> DataFrame:
+    """One `key` per alignment: the characters that would be that segment of a partner `growth` characters shorter."""
     growth, segment, shift = (F.col("alignment")[index] for index in range(3))
     length = F.length("text") - growth
     start, stop = (F.floor(length * cut / (max_distance + 1)).cast("int") for cut in (segment, segment + 1))

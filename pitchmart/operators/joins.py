@@ -42,6 +42,7 @@ def lookup_join(
 
     The table is computed once and measured. If it fits it is broadcast, and `rows` are not
     shuffled at all. Otherwise the join shuffles, with the rows of hot keys dealt over many tasks.
+    Finding those keys takes a pass over `rows`, so checkpoint them first if they are costly.
 
     By default `keys` are matched to the columns of the same name. `roles` matches other
     expressions, and can join the same table several times, as for the home and the away side.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

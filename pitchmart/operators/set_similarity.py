@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.sizing import measure
-from pitchmart.session import shuffle_partitions
+from pitchmart.operators.sizing import measure, spread
 from pitchmart.storage.scratch import checkpoint
 
 GRAM = 3
+TYPICAL_GRAMS_PER_TEXT = 20
 ROUNDING_SLACK = 1e-9
 
 
@@ -28,7 +28,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     smaller = _keys(sets.rows, 2 * threshold / (1 + threshold)).toDF("key", "small_id", "small_size", "small_room")
     larger = _keys(sets.rows, threshold).toDF("key", "large_id", "large_size", "large_room")
     needed = threshold / (1 + threshold) * (F.col("small_size") + F.col("large_size")) - ROUNDING_SLACK
-    candidates = (
+    candidates = checkpoint(
         smaller.join(larger.hint("merge"), "key")
         .where(F.array("small_size", "small_id") < F.array("large_size", "large_id"))
         .where(F.least("small_room", "large_room") >= needed)
@@ -49,10 +49,9 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 def _trigram_sets(texts: DataFrame) -> DataFrame:
     """Each distinct `text` with an `id` and its `grams` as 64-bit hashes, rarest first."""
     distinct = texts.select("text").where(F.length("text") >= GRAM).distinct()
-    spread = checkpoint(distinct).repartition(shuffle_partitions(texts.sparkSession), "text")
     starts = F.sequence(F.lit(1), F.length("text") - (GRAM - 1))
     hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.substring("text", start, GRAM))))
-    grams = spread.select("text", F.explode(hashes).alias("gram"))
+    grams = spread(distinct, TYPICAL_GRAMS_PER_TEXT).select("text", F.explode(hashes).alias("gram"))
     counted = lookup_join(grams, grams.groupBy("gram").count(), ["gram"])
     sets = counted.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     return sets.withColumn("id", F.monotonically_increasing_id())

@@ -28,6 +28,15 @@ def measure(table: DataFrame) -> Measured:
     return Measured(stored, measured["size"])
 
 
+def spread(table: DataFrame, growth: int) -> DataFrame:
+    """Store distinct rows that are about to grow some `growth` times, and deal them over enough tasks for that.
+
+    Spark sizes tasks by the data that goes into them, so it would give too much of this work to each.
+    """
+    stored, size_bytes = measure(table)
+    return stored.repartition(tasks_for(table.sparkSession, growth * size_bytes), *stored.columns)
+
+
 def table_bytes(table: DataFrame) -> Column:
     """An aggregate for a table's size in memory: a slot for each field, plus its texts, arrays and structs."""
     slots = F.lit(SLOT_BYTES * (len(table.columns) + 1)).cast("long")

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from pitchmart.operators.joins import join_on_values
 from pitchmart.operators.latest import top_per_key
 from pitchmart.operators.sizing import table_bytes, tasks_for
-from pitchmart.storage.scratch import checkpoint_and_measure
+from pitchmart.storage.scratch import spill_and_measure
 
 BLOCK = "_block"
 # Stands in for the keys where a whole table is one group.
@@ -39,9 +39,9 @@ HOT_SHARE_OF_BLOCK = 0.25
 class Blocks:
     """Stored `rows`, each with the number of its `BLOCK`. Made by `cut_into_blocks`.
 
-    The rows of one key in one block are called a piece. `split_keys` has a row for each cut that
-    runs through a key, so fewer rows than there are blocks. It is `None` if no key is hot, and
-    then nothing has to be carried.
+    The rows of one key in one block are called a piece. `split_keys` has a row for each piece
+    whose key goes on into the next block, so fewer rows than there are blocks. It is `None` if no
+    key is hot, and then nothing has to be carried.
     """
 
     rows: DataFrame
@@ -91,7 +91,7 @@ class Blocks:
         """The rows of the `split_keys`."""
         if self.keys == [WHOLE_TABLE]:
             return self.rows
-        return join_on_values(self.rows, F.broadcast(self.split_keys), self.keys, "left_semi")
+        return join_on_values(self.rows, F.broadcast(self.split_keys.drop(BLOCK)), self.keys, "left_semi")
 
     def within_piece(self) -> WindowSpec:
         """The rows of one key in one block, in order."""
@@ -118,7 +118,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     if not keys:
         rows, keys = rows.withColumn(WHOLE_TABLE, F.lit(True)), [WHOLE_TABLE]
     rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
-    rows, measured = checkpoint_and_measure(rows, count=F.count("*"), size=table_bytes(rows))
+    rows, measured = spill_and_measure(rows, count=F.count("*"), size=table_bytes(rows))
     order = [F.col(column) if isinstance(column, str) else column for column in order]
 
     blocks = min(tasks_for(rows.sparkSession, measured["size"]), measured["count"])
@@ -134,7 +134,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_texts)}]"), ArrayType(place_type)))
     split_keys = None
     if splits_a_key:
-        split_keys = rows.sparkSession.tvf.inline(cuts).where("_inside_key").select(*keys)
+        block_ends = rows.sparkSession.tvf.posexplode(cuts).select(F.col("pos").alias(BLOCK), "col.*")
+        split_keys = block_ends.where("_inside_key").select(*keys, BLOCK)
     return Blocks(_with_block(placed, cuts, len(cut_texts)), list(keys), order, len(cut_texts) + 1, split_keys)
 
 

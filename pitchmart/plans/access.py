@@ -9,6 +9,7 @@ from pitchmart.sources.csv_files import scan_alias_texts
 from pitchmart.sources.feeds import latest_documents, read_feed
 from pitchmart.sources.landing import as_alias_records, as_team_records, read_landed
 from pitchmart.sources.queries import read_aliases_csv, read_teams_table
+from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store
 
 
@@ -44,4 +45,5 @@ def federated_home_goals(
             aliases=as_alias_records(read_aliases_csv(spark, data_dir, output_dir)),
         )
     )
-    return home_goals_by_club(model.fact_matches, model.hit_directory)
+    parsed_once = checkpoint(model.fact_matches.select("home_team", "away_team", "ft_home"))
+    return home_goals_by_club(parsed_once, model.hit_directory)

@@ -7,8 +7,11 @@ FROM (
     JOIN first_clubs home ON home.team_name = home_team
     JOIN first_clubs away ON away.team_name = away_team
     UNION ALL
-    SELECT match_date::DATE, home_team_id, away_team_id, home_team_goal, away_team_goal, 'archive', id, TIMESTAMP '-infinity'
+    SELECT match_date::DATE, home_team_id, away_team_id, home_team_goal, away_team_goal,
+           'archive', id, TIMESTAMP '-infinity'
     FROM match_archive
 )
 WHERE COLUMNS(*) IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY match_date, home_team_id, away_team_id ORDER BY received_at DESC, origin_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY match_date, home_team_id, away_team_id ORDER BY received_at DESC, origin_id DESC
+) = 1

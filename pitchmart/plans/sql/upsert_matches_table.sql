@@ -7,5 +7,6 @@ WITH changes AS (
 updated AS (SELECT id, changes.* FROM match_archive JOIN changes USING (match_api_id) EXCEPT FROM match_archive)
 SELECT *, 'updated' AS change_kind FROM updated
 UNION ALL SELECT *, 'unchanged' FROM match_archive ANTI JOIN updated USING (id)
-UNION ALL SELECT (SELECT ifnull(max(id), 0) FROM match_archive) + row_number() OVER (ORDER BY match_api_id), *, 'inserted'
+UNION ALL
+SELECT (SELECT ifnull(max(id), 0) FROM match_archive) + row_number() OVER (ORDER BY match_api_id), *, 'inserted'
 FROM changes ANTI JOIN match_archive USING (match_api_id)

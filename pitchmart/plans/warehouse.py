@@ -4,6 +4,7 @@ Documents are parsed once, into source tables. Every later stage reads only tabl
 stages stored, so all outputs describe one snapshot however many fetches land in the meantime.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +20,22 @@ from pitchmart.storage.tables import Store
 
 STAGES = ["sources", "star_schema", "resolution", "collections"]
 
+log = logging.getLogger(__name__)
+
 
 def write_sources(store: Store, data_dir: str, feeds: Iterable[str] = tuple(RECORD_FEEDS)) -> None:
+    """Take the snapshot: parse each address's latest document into a `source_` table per feed."""
     documents = latest_documents(read_landed(store.spark, data_dir, "feed_documents"))
     store.replace({f"source_{feed}": read_feed(documents, feed) for feed in feeds})
 
 
 def write_star_schema(store: Store) -> None:
+    """Build the dimensions, facts and monthly aggregate from the stored sources."""
     store.replace(_stored_model(store).star_tables())
 
 
 def write_resolution(store: Store) -> None:
+    """Resolve the stored matches under both rules."""
     model = _stored_model(store)
     matches, teams, aliases = model.records
     store.replace(
@@ -41,6 +47,7 @@ def write_resolution(store: Store) -> None:
 
 
 def write_collections(store: Store) -> None:
+    """Publish the three paged collections from the stored model, under `collections/`."""
     collections = {
         "matches": lambda: matches_feed(store.read("resolved_matches")),
         "team-month": lambda: team_month_feed(store.read("agg_team_month")),
@@ -94,6 +101,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str, stop_
     for number, stage in enumerate(due, start=recorded + 1):
         steps[stage]()
         files.create(spark, f"{journal}/{number:08d}-{stage}")
+        log.info("finished the stage %s", stage)
     return due
 
 

@@ -1,7 +1,8 @@
 SELECT id, issue
 FROM (
     SELECT entry.id,
-           (home_team_id IS NOT NULL AND home.id IS NULL) OR (away_team_id IS NOT NULL AND away.id IS NULL) AS unknown_team,
+           (home_team_id IS NOT NULL AND home.id IS NULL)
+               OR (away_team_id IS NOT NULL AND away.id IS NULL) AS unknown_team,
            home_team <> home.team_long_name OR away_team <> away.team_long_name AS name_mismatch,
            result_label <> ['Away Win', 'Draw', 'Home Win'][2 + sign(home_team_goal - away_team_goal)] AS wrong_result,
            entry.id > first_id AS repeated_match

@@ -5,7 +5,8 @@ WITH cells(table_name, column_name, cell) AS (
         UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
     UNION ALL SELECT 'match_loads', * FROM (SELECT COLUMNS(*)::VARCHAR FROM match_loads)
         UNPIVOT (cell FOR name IN (COLUMNS(*)))
-    UNION ALL SELECT 'players', * FROM (SELECT player_name, birthday FROM players) UNPIVOT (cell FOR name IN (COLUMNS(*)))
+    UNION ALL SELECT 'players', * FROM (SELECT player_name, birthday FROM players)
+        UNPIVOT (cell FOR name IN (COLUMNS(*)))
     UNION ALL SELECT 'team_aliases', * FROM team_aliases UNPIVOT (cell FOR name IN (COLUMNS(*)))
 ),
 rules(table_name, column_name, rule, longest) AS (

@@ -1,6 +1,7 @@
 -- uses: document_matches
 WITH counted AS (
-    SELECT fetch_id AS counted_in, {round: round, date: date, team1: team1, team2: team2, ft_home: ft[1], ft_away: ft[2]} AS item,
+    SELECT fetch_id AS counted_in,
+           {round: round, date: date, team1: team1, team2: team2, ft_home: ft[1], ft_away: ft[2]} AS item,
            count(*) AS copies
     FROM document_matches
     GROUP BY ALL

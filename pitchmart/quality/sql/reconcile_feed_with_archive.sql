@@ -8,7 +8,8 @@ SELECT match_date, normalized(home_team) AS home_key, normalized(away_team) AS a
        END AS status
 FROM (
     SELECT 'feed' AS origin, match_date, home_team, away_team, ft_home, ft_away FROM current_results
-    UNION ALL SELECT 'archive', match_date::DATE, home_team, away_team, home_team_goal, away_team_goal FROM match_archive
+    UNION ALL SELECT 'archive', match_date::DATE, home_team, away_team, home_team_goal, away_team_goal
+    FROM match_archive
 )
 WHERE COLUMNS(*) IS NOT NULL
 GROUP BY 1, 2, 3

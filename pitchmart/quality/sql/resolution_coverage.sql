@@ -8,5 +8,6 @@ FROM (
     SELECT competition, year(fact.match_date - INTERVAL 6 MONTH)::INT AS season, unnest([team1, team2]) AS team_name
     FROM flat_matches
 )
-LEFT JOIN (SELECT team_name, count(*) AS hits, min(club_id) AS club_id FROM normalized_hits GROUP BY ALL) USING (team_name)
+LEFT JOIN (SELECT team_name, count(*) AS hits, min(club_id) AS club_id FROM normalized_hits GROUP BY ALL)
+    USING (team_name)
 GROUP BY ALL

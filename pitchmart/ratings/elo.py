@@ -33,16 +33,16 @@ def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     if blocks.split_keys is None:
         return _replay(blocks.rows, None, k_factor)
 
-    pieces = blocks.split_rows().select("competition", BLOCK).distinct()
-    turns = pieces.withColumn("turn", F.row_number().over(blocks.across_pieces()))
-    # There are at most two such pieces per block. Competitions that are not split get turn 0.
-    scheduled = blocks.rows.join(F.broadcast(turns), ["competition", BLOCK], "left").fillna({"turn": 0})
-    scheduled, measured = spill_and_measure(scheduled.select(*matches.columns, "turn"), ["turn"], last=F.max("turn"))
-
-    ratings = _replay(scheduled.where(F.col("turn") == 1), None, k_factor)
-    for turn in range(2, measured["last"] + 1):
-        ratings = _continue(scheduled.where(F.col("turn") == turn), spill(ratings), k_factor)
-    return ratings.unionByName(_replay(scheduled.where(F.col("turn") == 0), None, k_factor))
+    # Fewer competitions are split than there are blocks, which bounds the broadcast.
+    starts = F.broadcast(blocks.split_keys.groupBy("competition").agg(F.min(BLOCK).alias("first_block")))
+    short = blocks.rows.join(starts, "competition", "left_anti")
+    long = blocks.rows.join(starts, "competition").withColumn("turn", F.col(BLOCK) - F.col("first_block"))
+    long, measured = spill_and_measure(long.select(*matches.columns, "turn"), ["turn"], last=F.max("turn"))
+
+    ratings = _replay(long.where(F.col("turn") == 0), None, k_factor)
+    for turn in range(1, measured["last"] + 1):
+        ratings = _continue(long.where(F.col("turn") == turn), spill(ratings), k_factor)
+    return ratings.unionByName(_replay(short, None, k_factor))
 
 
 def _continue(matches: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:

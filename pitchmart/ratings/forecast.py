@@ -14,11 +14,12 @@ from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import AWAY_WIN, DRAW, HOME_WIN, both_sides, match_result
 from pitchmart.model.fixtures import is_scored
 from pitchmart.operators.joins import lookup_join
-from pitchmart.storage.scratch import checkpoint_and_measure
+from pitchmart.storage.scratch import spill_and_measure
 
 HALF_LIFE_DAYS = 3 * 365
 # Every team starts with this many goals at average strength, which keeps rarely seen teams near it.
 PRIOR_GOALS = 8.0
+# The first fit takes all opponents as average. Each refit allows for their strength as found so far.
 REFITS = 2
 MIN_GOALS = 0.01
 MIN_CHANCE = 0.001
@@ -53,7 +54,7 @@ class GoalModel:
                 *(total.alias(name) for name, total in totals.items()),
             )
         )
-        pairings, sums = checkpoint_and_measure(pairings, **{name: F.sum(name) for name in totals})
+        pairings, sums = spill_and_measure(pairings, **{name: F.sum(name) for name in totals})
         if not sums["matches"]:
             sums = {"matches": 3, "home_goals": 3, "away_goals": 3, **dict.fromkeys(OUTCOMES, 1)}
         home_mean, away_mean = (max(sums[goals] / sums["matches"], MIN_GOALS) for goals in ("home_goals", "away_goals"))

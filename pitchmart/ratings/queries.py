@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchmart.functions.dates import parse_day
 from pitchmart.functions.scores import match_result

@@ -9,7 +9,7 @@ from pitchmart.model.fixtures import SEASON, fixture_sides
 from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
 from pitchmart.operators.ranking import with_rank
-from pitchmart.storage.scratch import checkpoint
+from pitchmart.storage.scratch import checkpoint, spill
 
 TABLE_ORDER = ["points", "goal_diff"]
 
@@ -34,9 +34,10 @@ def league_tables(results: DataFrame) -> DataFrame:
 def tables_by_matchday(results: DataFrame) -> DataFrame:
     """Every team's points, goal difference and rank after each numbered matchday, also one that it missed."""
     sides = fixture_sides(results, *SEASON, round_number("round_label").alias("own_round")).dropna(subset="own_round")
-    gains = checkpoint(
+    gains = spill(
         sides.groupBy(*SEASON, "team_name", "own_round").agg(*(F.sum(name).alias(name) for name in TABLE_ORDER))
     )
+    # A season's calendar is no longer than the result for just one of its teams.
     calendars = gains.groupBy(*SEASON).agg(F.sort_array(F.collect_set("own_round")).alias("calendar"))
 
     in_turn = Window.partitionBy(*SEASON, "team_name").orderBy("own_round")

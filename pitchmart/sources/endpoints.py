@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from http import HTTPStatus
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from pitchmart import schemas
 from pitchmart.operators.numbering import assign_ids
-from pitchmart.session import shuffle_partitions
+from pitchmart.operators.sizing import spread
 from pitchmart.sources.landing import landed_path, read_landed
 from pitchmart.storage import files
 from pitchmart.storage.tables import replace_table
 
 WEB_SCHEMES = ("http", "https")
-TOO_MANY_REQUESTS = 429
+# An answer is typically this many times as long as its address.
+ANSWER_GROWTH = 200
 
 
 def fetch_bodies(
@@ -41,6 +43,11 @@ def fetch_bodies(
     again; a fetch that still fails stops the job with its address in the error.
     """
 
+    def refused(error: Exception) -> bool:
+        if not isinstance(error, urllib.error.HTTPError):
+            return False
+        return error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code != HTTPStatus.TOO_MANY_REQUESTS
+
     def fetch(url: str, source: str) -> str:
         if (source or "").partition(":")[0].lower() not in schemes:
             raise ValueError(f"could not fetch {url}: its scheme is not one of {schemes}")
@@ -49,8 +56,7 @@ def fetch_bodies(
                 with urllib.request.urlopen(source, timeout=timeout_seconds) as response:
                     return response.read().decode(response.headers.get_content_charset("utf-8"))
             except (OSError, HTTPException, ValueError, LookupError) as error:
-                refused = isinstance(error, urllib.error.HTTPError) and TOO_MANY_REQUESTS != error.code < 500
-                if refused or attempt == attempts:
+                if refused(error) or attempt == attempts:
                     raise OSError(f"could not fetch {url}: {error}") from error
                 time.sleep(pause_seconds * 2 ** (attempt - 1))
 
@@ -62,9 +68,8 @@ def fetch_bodies(
                     bodies = pool.map(fetch, part["url"].to_pylist(), part[location].to_pylist())
                     yield part.append_column("body", pa.array(bodies, pa.string()))
 
-    # The work follows the answers' size, not the addresses', so the partition count is explicit.
-    spread = addresses.distinct().repartition(shuffle_partitions(addresses.sparkSession), "url")
-    return spread.mapInArrow(fetch_partition, addresses.withColumn("body", F.lit(None).cast("string")).schema)
+    with_body = addresses.withColumn("body", F.lit(None).cast("string")).schema
+    return spread(addresses.distinct(), ANSWER_GROWTH).mapInArrow(fetch_partition, with_body)
 
 
 def land_documents(addresses: DataFrame, path: str, location: str = "url", **options) -> DataFrame:

@@ -22,7 +22,8 @@ class PathColumn(NamedTuple):
 
 
 def is_lone_record(body: Column) -> Column:
-    return F.btrim(body, F.lit(" \t\r\n")).startswith("{")
+    """Whether a document starts as an object instead of an array."""
+    return F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
 
 
 def parse_records(body: Column, record_type: DataType, strict: bool = False) -> Column:

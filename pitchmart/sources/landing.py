@@ -8,10 +8,12 @@ from pitchmart import schemas
 
 
 def landed_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a landing folder."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A landed table with its declared schema. Files that arrive later are not part of the result."""
     return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(landed_path(data_dir, table))
 
 

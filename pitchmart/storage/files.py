@@ -5,25 +5,27 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files that match a glob pattern, last first. Each is fetched only when asked for."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location) or []
     return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches a glob pattern."""
     return any(names_descending(spark, pattern))
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file. An existing one is never overwritten."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -33,7 +35,7 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pitchmart.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,13 +43,16 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
 
 
 def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """As `checkpoint`, but through a Parquet table.
+    """As `checkpoint`, but through a Parquet table in a new folder, which is removed when Spark exits.
 
-    A checkpoint keeps the optimizer's size estimate, which a loop of self-joins squares on every
-    step. A written table has a true size, and readers can skip its columns and partitions.
+    This costs more to write and much less to read, so it suits large results that are read several
+    times. It also has a true size, whereas a checkpoint keeps the optimizer's estimate, which a loop
+    of self-joins squares on every step.
     """
     folder = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder, partitionBy=list(partition_by))
+    file_system, location = files.locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,6 +9,7 @@ Nothing is deleted: `superseded` lists what a retention job may remove. A table
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -32,6 +33,8 @@ FORMAT_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 
+log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One write: the whole table (`full`) or a change to what came before (`delta`)."""
@@ -139,6 +142,7 @@ class Table:
     def commit(self, staged: Commit) -> None:
         """Show a staged write to readers."""
         files.create(self.spark, f"{self.path}/_commits/{staged.name}")
+        log.info("committed %s", self._folder(staged))
 
     def _current_commits(self) -> list[Commit]:
         """The latest full write and the changes since, oldest first."""

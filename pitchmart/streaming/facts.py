@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pitchmart.model import star
 from pitchmart.model.fixtures import DELIVERY_COLUMNS
-from pitchmart.model.resolution import resolve_matches
+from pitchmart.model.resolution import RESOLVED_COLUMNS, SPELLING, both_spellings, full_directory
 from pitchmart.model.warehouse import Model
+from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import measure
 from pitchmart.sources.feeds import FETCH_ORDER, documents_of, latest_fetches, read_feed
 from pitchmart.sources.landing import as_match_records, stream_landed
 from pitchmart.storage.scratch import checkpoint
@@ -45,14 +47,19 @@ def stream_drop_redeliveries(
 def stream_resolve_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Resolve team names as records arrive, against the aliases and the register as they are at that time."""
+    """Resolve team names as records arrive, with the same rows as `resolve_matches` and their `record_id`.
+
+    Aliases and register are read once, at the start. Restart the stream to pick up changes to them.
+    """
     table = Store(spark, output_dir).table("resolved_deliveries")
+    model = Model.from_landing(spark, data_dir)
+    directory = measure(full_directory(model.records.aliases, model.dim_teams))
 
     def apply(batch: DataFrame, label: str) -> None:
         if not table.has(label):
-            model = Model.from_landing(spark, data_dir)
             fact = star.fact_matches(as_match_records(batch), keep=["record_id"])
-            table.append(resolve_matches(fact, model.records.aliases, model.dim_teams, keep=["record_id"]), label)
+            resolved = lookup_join(fact, directory, SPELLING, both_spellings())
+            table.append(resolved.select("record_id", *RESOLVED_COLUMNS), label)
 
     run_batches(stream_landed(spark, data_dir, "match_feed", pace.files_per_batch), apply, [table], pace)
     return table.read()

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone whose clocks have skipped midnights shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    return build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture

@@ -30,12 +30,14 @@ AS_IF_LARGE = {
 
 
 def land(data_dir: Path | str, table: str, rows: Iterable[Sequence] = ()) -> None:
-    """Add one file of rows to a landed table."""
+    """Add one file of rows to a landed table. It appears in one step, so a running stream never sees half of it."""
     schema = to_arrow_schema(schemas.LANDED_TABLES[table])
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(content, folder.parent / f".{name}")
+    (folder.parent / f".{name}").rename(folder / name)
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

@@ -1,10 +1,13 @@
 """Streams end with the batch answer however their input is cut, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from pitchmart import crosscheck
+from pitchmart.storage.tables import Store
 from pitchmart.streaming.aggregates import stream_arrival_windows, stream_team_month
 from pitchmart.streaming.facts import stream_documents_to_facts, stream_drop_redeliveries, stream_resolve_matches
 from pitchmart.streaming.fixtures import stream_fixture_state, stream_standings
@@ -72,3 +75,26 @@ def test_a_stream_may_start_before_the_first_file(spark, data_dir, output_dir, s
 
     land(data_dir, "match_feed", [record(1, "A", "B", [1, 0])])
     assert_matches_sql(stream(spark, data_dir, output_dir), crosscheck.statement(stream.__name__), data_dir)
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, data_dir, output_dir):
+    table = Store(spark, output_dir).table("delivered_matches")
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not table.has(label):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    land(data_dir, "match_feed", [record(1, "A", "B", [1, 0])])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_drop_redeliveries, spark, data_dir, output_dir, Pace(interval="1 second"))
+        try:
+            wait_for("batch_0")
+            land(data_dir, "match_feed", [record(1, "A", "B", [1, 0]), record(2, "B", "A", None)])
+            wait_for("batch_1")
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.record_id for row in running.result().collect()) == [1, 2]
