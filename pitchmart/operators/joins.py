@@ -90,10 +90,13 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles, pieces: Mapping[int, int]
 ) -> DataFrame:
     """Deal the rows of each hot bucket over its pieces, and give every piece a copy of the bucket's lookup rows."""
-    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    hot_buckets = [F.lit(bucket) for bucket in pieces]
+    by_bucket = F.map_from_arrays(F.array(hot_buckets), F.lit(list(pieces.values())))
 
     def pieces_of(key: Sequence[Column | str]) -> Column:
-        return F.coalesce(F.try_element_at(by_bucket, _bucket(rows, key)), F.lit(1))
+        # Spark searches a map entry by entry, so a set first rules out the buckets that are not in it.
+        bucket = _bucket(rows, key)
+        return F.when(bucket.isin(hot_buckets), F.element_at(by_bucket, bucket)).otherwise(1)
 
     # The salt does not depend on row order, so a retried task deals its rows out the same way.
     probes = [probe for key in roles.values() for probe in key]

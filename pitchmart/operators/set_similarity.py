@@ -3,10 +3,12 @@
 Put every set in one global order, rarest trigram first. Two sets that must share n trigrams then
 share two before their last n - 2 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 Candidates meet on such pairs of rare trigrams, which few texts have in common, and are then
-compared in full.
+compared in full. A long text has too many such pairs, so long texts meet on single rare trigrams.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.joins import lookup_join
@@ -15,18 +17,23 @@ from pitchmart.storage.scratch import checkpoint
 
 GRAM = 3
 TYPICAL_GRAMS_PER_TEXT = 20
+LONG_TEXT_GRAMS = 100
 ROUNDING_SLACK = 1e-9
 
 
-def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs `text_a` < `text_b` of values of `text` with a `similarity` of at least `threshold`."""
+def similar_pairs(texts: DataFrame, threshold: float, long_above: int = LONG_TEXT_GRAMS) -> DataFrame:
+    """All pairs `text_a` < `text_b` of values of `text` with a `similarity` of at least `threshold`.
+
+    `long_above` is the number of trigrams beyond which a text counts as long. It affects only the cost.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     sets = measure(_trigram_sets(texts))
 
-    # The smaller set of a pair must share a larger part of itself, so it needs fewer keys.
-    smaller = _keys(sets.rows, 2 * threshold / (1 + threshold)).toDF("key", "small_id", "small_size", "small_room")
-    larger = _keys(sets.rows, threshold).toDF("key", "large_id", "large_size", "large_room")
+    # The smaller set of a pair decides which kind of key the two meet on. It must share a larger
+    # part of itself, so it needs fewer keys.
+    smaller = _keys(sets.rows, "small", 2 * threshold / (1 + threshold), long_above, pairs_up_to=long_above)
+    larger = _keys(sets.rows, "large", threshold, long_above, pairs_up_to=math.ceil(long_above / threshold))
     needed = threshold / (1 + threshold) * (F.col("small_size") + F.col("large_size")) - ROUNDING_SLACK
     candidates = checkpoint(
         smaller.join(larger.hint("merge"), "key")
@@ -49,29 +56,37 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 def _trigram_sets(texts: DataFrame) -> DataFrame:
     """Each distinct `text` with an `id` and its `grams` as 64-bit hashes, rarest first."""
     distinct = texts.select("text").where(F.length("text") >= GRAM).distinct()
-    starts = F.sequence(F.lit(1), F.length("text") - (GRAM - 1))
-    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.substring("text", start, GRAM))))
-    grams = spread(distinct, TYPICAL_GRAMS_PER_TEXT).select("text", F.explode(hashes).alias("gram"))
+    numbered = spread(distinct.withColumn("id", F.monotonically_increasing_id()), TYPICAL_GRAMS_PER_TEXT, ["id"])
+
+    # The generator keeps the optimizer from splitting the text again for each trigram.
+    spelt = numbered.select("id", F.explode(F.array(F.split("text", ""))).alias("letters"))
+    starts = F.sequence(F.lit(0), F.array_size("letters") - GRAM)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get("letters", start + step) for step in range(GRAM))))
+    grams = spelt.select("id", F.explode(F.array_distinct(hashes)).alias("gram"))
+
     counted = lookup_join(grams, grams.groupBy("gram").count(), ["gram"])
-    sets = counted.groupBy("text").agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
-    return sets.withColumn("id", F.monotonically_increasing_id())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    return counted.groupBy("id").agg(rarest_first.alias("grams")).join(numbered, "id")
 
 
-def _keys(sets: DataFrame, shared_part: float) -> DataFrame:
-    """Each set's keys, with its size and the most that it can share if these are the first two shared trigrams.
+def _keys(sets: DataFrame, role: str, shared_part: float, singles_above: int, pairs_up_to: int) -> DataFrame:
+    """Each set's keys, with its id, its size and its room: the most it can share if the key is the first match.
 
-    A set so small that one shared trigram may be enough pairs each trigram with itself too.
+    A key is two places in the set. The same place twice stands for a single trigram, which serves
+    long sets and those so small that one shared trigram may be enough.
     """
-    size = F.array_size("grams")
+    size, second = F.array_size("grams"), F.col("second")
     overlap = F.ceil(size * shared_part - ROUNDING_SLACK).cast("int")
     last = F.least(size - overlap + 1, size - 1)
-
-    def gram(place: str) -> Column:
-        return F.get("grams", place)
-
+    earliest_first = F.when(size <= pairs_up_to, 0).otherwise(second)
     return (
         sets.withColumn("second", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), "second")))
-        .where((F.col("first") < F.col("second")) | (overlap <= 1))
-        .select(F.xxhash64(gram("first"), gram("second")), "id", size, size - F.col("second") + 1)
+        .withColumn("first", F.explode(F.sequence(earliest_first, second)))
+        .where((F.col("first") < second) | (overlap <= 1) | (size > singles_above))
+        .select(
+            F.xxhash64(F.get("grams", "first"), F.get("grams", second)).alias("key"),
+            F.col("id").alias(f"{role}_id"),
+            size.alias(f"{role}_size"),
+            (size - second + 1).alias(f"{role}_room"),
+        )
     )

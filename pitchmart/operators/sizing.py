@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,14 @@ def measure(table: DataFrame) -> Measured:
     return Measured(stored, measured["size"])
 
 
-def spread(table: DataFrame, growth: int) -> DataFrame:
+def spread(table: DataFrame, growth: int, by: Sequence[str] = ()) -> DataFrame:
     """Store distinct rows that are about to grow some `growth` times, and deal them over enough tasks for that.
 
     Spark sizes tasks by the data that goes into them, so it would give too much of this work to each.
+    Rows are dealt `by` a unique key, so that grouping by it later needs no shuffle, or else by all columns.
     """
     stored, size_bytes = measure(table)
-    return stored.repartition(tasks_for(table.sparkSession, growth * size_bytes), *stored.columns)
+    return stored.repartition(tasks_for(table.sparkSession, growth * size_bytes), *(by or stored.columns))
 
 
 def table_bytes(table: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from pitchmart.operators.joins import join_on_values
 from pitchmart.operators.latest import top_per_key
@@ -130,17 +130,16 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     place_type = placed.schema["_place"].dataType.toNullable()
     placed = placed.withColumn("_place", F.col("_place").cast(place_type))
 
-    cut_texts, splits_a_key = _choose_cuts(placed, keys, measured["count"], blocks)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_texts)}]"), ArrayType(place_type)))
+    cuts, splits_a_key = _choose_cuts(placed, keys, measured["count"], blocks)
     split_keys = None
     if splits_a_key:
-        block_ends = rows.sparkSession.tvf.posexplode(cuts).select(F.col("pos").alias(BLOCK), "col.*")
-        split_keys = block_ends.where("_inside_key").select(*keys, BLOCK)
-    return Blocks(_with_block(placed, cuts, len(cut_texts)), list(keys), order, len(cut_texts) + 1, split_keys)
+        block_ends = rows.sparkSession.tvf.posexplode(_as_places(cuts, place_type)).select("pos", "col.*")
+        split_keys = block_ends.where("_inside_key").select(*keys, F.col("pos").alias(BLOCK))
+    return Blocks(_with_block(placed, cuts, place_type), list(keys), order, len(cuts) + 1, split_keys)
 
 
 def _choose_cuts(placed: DataFrame, keys: Sequence[str], total_rows: int, blocks: int) -> tuple[list[str], bool]:
-    """The places at which blocks start, as JSON, and whether any of them lies inside a key.
+    """The places at which blocks start, in order and as JSON, and whether any of them lies inside a key.
 
     A cut that would hit an ordinary key names only the key, which puts it before all the key's rows.
     """
@@ -155,14 +154,22 @@ def _choose_cuts(placed: DataFrame, keys: Sequence[str], total_rows: int, blocks
     hot_rows = HOT_SHARE_OF_BLOCK * len(sample) / blocks
     hot_keys = {key for key, rows in Counter(row.key for row in sample).items() if rows > hot_rows}
     starts = [sample[len(sample) * block // blocks] for block in range(1, blocks)]
-    cuts = {row.place if row.key in hot_keys else row.key for row in starts}
-    return sorted(cuts), any(row.key in hot_keys for row in starts)
+    cuts = dict.fromkeys(row.place if row.key in hot_keys else row.key for row in starts)
+    return list(cuts), any(row.key in hot_keys for row in starts)
 
 
-def _with_block(placed: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
-    """Replace each row's place by its `BLOCK`: the number of cuts at or before it, found by binary search."""
+def _with_block(placed: DataFrame, cuts: list[str], place_type: StructType) -> DataFrame:
+    """Replace each row's place by its `BLOCK`: the number of cuts at or before it, found by binary search.
+
+    Each step carries only the cuts that it can meet, so the plan holds every cut once.
+    """
     rows = placed.withColumn(BLOCK, F.lit(0))
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        passed = F.get(cuts, F.col(BLOCK) + (step - 1)) <= F.col("_place")
-        rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, step).otherwise(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        step = 2**power
+        next_cut = F.get(_as_places(cuts[step - 1 :: 2 * step], place_type), F.shiftright(BLOCK, power + 1))
+        rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(next_cut <= F.col("_place"), step).otherwise(0))
     return rows.drop("_place")
+
+
+def _as_places(cuts: list[str], place_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type))

@@ -37,10 +37,12 @@ def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     starts = F.broadcast(blocks.split_keys.groupBy("competition").agg(F.min(BLOCK).alias("first_block")))
     short = blocks.rows.join(starts, "competition", "left_anti")
     long = blocks.rows.join(starts, "competition").withColumn("turn", F.col(BLOCK) - F.col("first_block"))
-    long, measured = spill_and_measure(long.select(*matches.columns, "turn"), ["turn"], last=F.max("turn"))
+    long, turns = spill_and_measure(
+        long.select(*matches.columns, "turn"), ["turn"], first=F.min("turn"), last=F.max("turn")
+    )
 
-    ratings = _replay(long.where(F.col("turn") == 0), None, k_factor)
-    for turn in range(1, measured["last"] + 1):
+    ratings = _replay(long.where(F.col("turn") == turns["first"]), None, k_factor)
+    for turn in range(turns["first"] + 1, turns["last"] + 1):
         ratings = _continue(long.where(F.col("turn") == turn), spill(ratings), k_factor)
     return ratings.unionByName(_replay(short, None, k_factor))
 

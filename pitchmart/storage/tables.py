@@ -83,9 +83,11 @@ class Table:
         return [self._folder(commit) for commit in self._current_commits()]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier contents, which no new reader will open."""
-        oldest_needed = self._current_commits()[0]
-        return [self._folder(commit) for commit in self.commits() if commit.number < oldest_needed.number]
+        """The folders of earlier contents and of abandoned writes, which no new reader will open."""
+        current = self._current_commits()
+        written = map(Commit.parse, files.names_descending(self.spark, f"{self.path}/[0-9]*-{{{FULL},{DELTA}}}-*"))
+        # A write with a higher number than the last commit may still be under way.
+        return [self._folder(write) for write in written if write not in current and write.number <= current[-1].number]
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the result."""

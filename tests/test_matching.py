@@ -62,6 +62,29 @@ def test_trigram_join_misses_nothing(spark, threshold):
     assert bag(similar_pairs(as_texts(spark, texts), threshold)) == jaccard_pairs(texts, threshold)
 
 
+@pytest.mark.parametrize("long_above", [0, 8])
+def test_trigram_join_misses_nothing_between_short_and_long_texts(spark, long_above):
+    texts = random_texts(4, 250, 22, "ab😀")
+    assert bag(similar_pairs(as_texts(spark, texts), 0.6, long_above)) == jaccard_pairs(texts, 0.6)
+
+
+def random_letters(seed: int, count: int) -> str:
+    return "".join(random.Random(seed).choices([chr(code) for code in range(0x100, 0x200)], k=count))
+
+
+def test_trigrams_of_very_long_texts_are_compared_whole(spark):
+    start = random_letters(0, 100_000)
+    texts = [start + random_letters(seed, count) for seed, count in [(1, 10_000), (2, 10_000), (3, 60_000)]]
+    expected = jaccard_pairs(texts, 0.7)
+    assert len(expected) == 1 and bag(similar_pairs(as_texts(spark, texts), 0.7)) == expected
+
+
+def test_edits_count_at_the_end_of_a_long_text(spark):
+    start = random_letters(0, 10_000)
+    near = close_pairs(as_texts(spark, [start + "ab"]), as_texts(spark, [start + "a", start + "xyz"]), 2)
+    assert tuples(near.select("distance")) == [(1,)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_sample"])
 def test_similar_team_names_equal_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -154,3 +154,20 @@ def test_an_increment_is_applied_once_and_writes_only_its_groups(spark, awkward_
     assert 0 < spark.read.parquet(increment).count() == again.where("touched").count() < again.count()
     with pytest.raises(ValueError, match="another cutoff"):
         incremental.refresh_team_month_incremental(spark, awkward_dir, output_dir, cutoff="2020-01-01")
+
+
+def test_increments_follow_one_another_without_gaps(spark, awkward_dir, output_dir):
+    def refresh(cutoff, until):
+        return incremental.refresh_team_month_incremental(spark, awkward_dir, output_dir, cutoff, until)
+
+    refresh("2025-08-17", "2025-09-08")
+    incremental.team_month_table(Store(spark, output_dir)).compact()
+    with pytest.raises(ValueError, match="another cutoff"):
+        refresh("2025-10-15", None)
+    with pytest.raises(ValueError, match="before its cutoff"):
+        refresh("2025-09-08", "2025-09-01")
+
+    refresh("2025-09-08", "2025-10-15")
+    refresh("2025-08-17", "2025-09-08")
+    expected = crosscheck.statement("refresh_team_month_incremental")
+    assert_matches_sql(refresh("2025-10-15", None), expected, awkward_dir)

@@ -40,6 +40,17 @@ def test_a_failed_write_leaves_all_tables_as_they_were(spark, store):
     assert store.write("good", spark.range(7)).count() == 7
 
 
+def test_an_abandoned_write_is_superseded_once_a_later_one_succeeds(spark, store):
+    table = store.table("log")
+    table.append(spark.range(1))
+    abandoned = table.stage(spark.range(2))
+    assert table.superseded() == []
+
+    table.append(spark.range(3))
+    assert table.superseded() == [f"{table.path}/{abandoned.name}"]
+    assert table.read().count() == 4
+
+
 def test_a_missing_table_is_an_error(store):
     assert not store.table("absent").exists()
     with pytest.raises(FileNotFoundError):
