@@ -77,11 +77,14 @@ def stream_documents_to_facts(
     facts, fetches = store.keyed_table("document_matches", ["url"]), store.keyed_table("document_fetches", ["url"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        fetches.merge(batch.select("url", *FETCH_ORDER), latest_fetches, label)
+        # Every use of a micro-batch reads all its columns, so the choice is made on a copy without the bodies.
+        arrived = checkpoint(batch.select("url", *FETCH_ORDER))
+        fetches.merge(arrived, latest_fetches, label)
         if not facts.has(label):
-            newest = documents_of(batch, fetches.rows_for(batch, ["url"]))
+            newest = checkpoint(arrived.join(fetches.rows_for(arrived, ["url"]), "fetch_id", "left_semi"))
             origin = ["url", "fetch_id"]
-            facts.upsert(star.fact_matches(read_feed(newest, "matches", origin), origin), label, replacing=newest)
+            records = read_feed(documents_of(batch, newest), "matches", origin)
+            facts.upsert(star.fact_matches(records, origin), label, replacing=newest)
 
     documents = stream_landed(spark, data_dir, "feed_documents", pace.files_per_batch)
     run_batches(documents.where(F.col("feed") == "matches"), apply, [facts, fetches], pace)
