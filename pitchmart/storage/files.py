@@ -23,16 +23,32 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return any(names_descending(spark, pattern))
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a file. An existing one is never overwritten."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume for it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = locate(spark, path)
+    _, new_location = locate(spark, new_path)
+    if file_system.exists(new_location):
+        raise FileExistsError(new_path)
+    if not file_system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = locate(spark, path)

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pitchmart.session import using_settings
 from pitchmart.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders spilled so far in the innermost block of `temporary_spills`, if there is one.
+_block_spills: ContextVar[list[str] | None] = ContextVar("block_spills", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -51,8 +57,11 @@ def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder, partitionBy=list(partition_by))
-    file_system, location = files.locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
+    if (of_block := _block_spills.get()) is not None:
+        of_block.append(folder)
+    else:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,6 +73,25 @@ def spill_and_measure(
     return spill(observed, partition_by), observation.get
 
 
+@contextmanager
+def temporary_spills(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that this thread spills inside the block as soon as the block ends."""
+    folders: list[str] = []
+    token = _block_spills.set(folders)
+    try:
+        yield
+    finally:
+        _block_spills.reset(token)
+        for folder in folders:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, Spark frees a write's shuffle files when it ends, not at some later garbage collection."""
+    return using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())), observation
