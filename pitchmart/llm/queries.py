@@ -1,14 +1,35 @@
 """Each operator applied to a whole table of the corpus, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.llm import bpe, packing
-from pitchmart.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, read_documents, tokenizer_file
+from pitchmart.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, read_documents, read_pages, tokenizer_file
+from pitchmart.llm.exact_dedup import mark_exact_duplicates
+from pitchmart.llm.html_extraction import extract_main_text, fit_token_weights
+from pitchmart.llm.jaccard_join import near_duplicate_components
+from pitchmart.llm.language_id import fit_language_model, identify_languages
+from pitchmart.llm.secret_scan import scan_secrets
+from pitchmart.llm.shingles import Similarity
 from pitchmart.llm.token_counts import count_tokens
+from pitchmart.llm.warc import read_warc, write_warc
+from pitchmart.storage.scratch import new_folder
 
+# DuckDB SQL that states the result of `exact_duplicates`.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       doc_id = max(doc_id) OVER same_text AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
 
-def packed_pieces(spark: SparkSession, data_dir: str, window: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, window: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     pieces = packing.cut_into_pieces(bpe.encode(docs, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)), window, end_id=0)
@@ -16,17 +37,67 @@ def packed_pieces(spark: SparkSession, data_dir: str, window: int = 1024, tokeni
     return packing.place_pieces(summed, window, packing.pools_for(docs))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page and its length, by weights learned from the pages that mark their own article."""
+    pages = read_pages(spark, data_dir).select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_token_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more tokens than `limit`."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return count_tokens(docs, tokenizer_file(PIECE_BPE_FILE, tokenizer_dir)).select(
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", n_bytes)
+    counted = count_tokens(docs, tokenizer_file(PIECE_BPE_FILE, tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, words: int = 4, threshold: float = 0.85) -> DataFrame:
+    """The number of shingles of each document, and the smallest id that a chain of similar documents leads to."""
+    return near_duplicate_components(read_documents(spark, data_dir), Similarity(words, threshold))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in the shared folder, and describe each record as it is read back."""
+    folder = output_dir or new_folder(spark, "warc")
+    write_warc(read_pages(spark, data_dir), folder)
+    records = read_warc(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its strong findings by kind, a digest of their spans, and the list of all its spans."""
+
+    def count_of(kind: str) -> Column:
+        return F.array_size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return scan_secrets(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
-        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
+        *map(count_of, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("secrets", lambda span: span.strong)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
+    """The predicted language of each document and its number of spans. One fold is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
+    docs = read_documents(spark, data_dir).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    labelled = identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.array_size("lang_spans").alias("n_spans"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: which of the documents with its text stays, how many they are, and a digest of the text."""
+    marked = mark_exact_duplicates(read_documents(spark, data_dir).select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document. Returns its number of tokens and digests of its ids and decoded text."""
     path = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)

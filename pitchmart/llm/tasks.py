@@ -10,9 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 import pitchmart
 from pitchmart.storage import files
@@ -59,19 +58,6 @@ def batched(
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
-    """Evaluate a struct once and add its fields as columns, in place of any columns of the same names."""
-    names = StructType.fromDDL(schema).names
-    kept = rows.drop(*names).columns
-    both = rows.select(F.struct(*map(column_named, kept)).alias("kept"), struct.alias("added"))
-    return both.select("kept.*", "added.*")
-
-
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def slices(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a string or binary array, of about `batch_bytes` each. No value is cut."""
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
