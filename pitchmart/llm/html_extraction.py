@@ -5,7 +5,6 @@ Words score positive and tags negative, and one scan finds the contiguous region
 pages: first by its kind, then more exactly by its place in a page template that the labelled pages share.
 """
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field

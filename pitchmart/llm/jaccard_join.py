@@ -196,7 +196,9 @@ class _Overlaps:
         return counts
 
 
-def _verify_tiles(batches: Iterable[pa.RecordBatch], similarity: Similarity, spanning: bool) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(
+    batches: Iterable[pa.RecordBatch], similarity: Similarity, spanning: bool
+) -> Iterator[pa.RecordBatch]:
     """The links between the labels of each tile: all of them, or if `spanning` only those that connect anew."""
     for batch in whole_groups(batches, "tile"):
         labels, sizes, lists = batch["label"].to_numpy(), batch["n_shingles"].to_numpy(), batch["signatures"]

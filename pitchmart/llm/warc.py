@@ -126,8 +126,9 @@ def _sorted_records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     outline, measured = spill_and_measure(records.withColumn("size", F.length("payload")).drop("payload"), bytes=weight)
 
     shard_bytes = min(max(math.ceil((measured["bytes"] or 0) / SHARDS), SMALLEST_SHARD_BYTES), LARGEST_SHARD_BYTES)
-    runs = cut_into_blocks(outline.groupBy("run").agg(weight.alias("bytes")), [], ["run"]).with_running_sums(end="bytes")
-    shards = measure(runs.select("run", F.floor((F.col("end") - F.col("bytes")) / shard_bytes).alias("shard")))
+    runs = cut_into_blocks(outline.groupBy("run").agg(weight.alias("bytes")), [], ["run"])
+    shard = F.floor((F.col("end") - F.col("bytes")) / shard_bytes).alias("shard")
+    shards = measure(runs.with_running_sums(end="bytes").select("run", shard))
 
     # A note about each revisit is sorted next to its page, which saves joining the payloads.
     notes = _revisits(outline.where(F.col("size") >= revisit_from_bytes))
@@ -161,7 +162,7 @@ def _write_shards(
                     pending.append(waiting[1])
                     waiting = next(records, None)
                 entry = pending.publish(f"{shard:06d}-{len(entries):04d}")
-            entries.append(entry | {"records": len(page_ids), "first_page_id": page_ids[0], "last_page_id": page_ids[-1]})
+            entries.append(dict(entry, records=len(page_ids), first_page_id=page_ids[0], last_page_id=page_ids[-1]))
         yield pa.RecordBatch.from_pylist(entries, MANIFEST_SCHEMA)
 
 

@@ -36,7 +36,8 @@ def test_repetitive_texts_can_be_compared(spark):
 
 
 def test_signatures_are_compared_at_a_common_block_size(spark):
-    pairs = [("6:abcd:xy", "6:abcX:zz"), ("6:abcd:wxyz", "12:wxy:q"), ("6:ab:c", "24:ab:c"), ("3::", "3::"), ("3::", None)]
+    pairs = [("6:abcd:xy", "6:abcX:zz"), ("6:abcd:wxyz", "12:wxy:q"), ("6:ab:c", "24:ab:c")]
+    pairs += [("3::", "3::"), ("3::", None)]
     compared = spark.createDataFrame(pairs, "a string, b string").select(likeness("a", "b"))
     assert tuples(compared) == [(0.75,), (0.75,), (0.0,), (1.0,), (None,)]
 

@@ -45,7 +45,8 @@ def test_references_and_white_space():
 
 @pytest.mark.parametrize("container", ["article", "div class=x2"])
 def test_labelled_pages_teach_what_the_markup_does_not_tell(spark, container):
-    page = f"<div class=left><p>{OTHER}</div><{container}><h1>Hi</h1><p>{FIRST}<p>End</{container}><div><p>{SECOND}</div>"
+    content = f"<{container}><h1>Hi</h1><p>{FIRST}<p>End</{container}>"
+    page = f"<div class=left><p>{OTHER}</div>{content}<div><p>{SECOND}</div>"
     article = f"Hi\n{FIRST}\nEnd"
     rows = [(number, page, None if container == "article" else article) for number in range(60)]
     pages = spark.createDataFrame(rows, "page_id long, html string, known string").coalesce(2)

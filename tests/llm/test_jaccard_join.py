@@ -35,7 +35,8 @@ def by_brute_force(texts, similarity):
 def families(seed):
     """Made-up texts in groups of edited copies, some of them with a common passage or a tiny vocabulary."""
     chance = random.Random(seed)
-    passage, texts = prose(chance, 50), [None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", "a b", "a b"]
+    passage = prose(chance, 50)
+    texts = [None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", "a b", "a b"]
     for members in (120, 40, 10, 5, 3, 2, 2, 1, 1):
         family = [f"{chance.choice([passage, ''])} {prose(chance, chance.randint(8, 90), chance.choice([4, 999]))}"]
         while len(family) < members:

@@ -30,8 +30,8 @@ def strong_spans(text):
 
 def test_strong_spans_equal_a_plain_search(spark):
     chance = random.Random(1)
-    fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "😀", "é", "abc", "0f" * 6, "AKIA"]
-    texts = [None, "", *("".join(chance.choices([*fragments, ACCESS_ID], k=25)) for _ in range(1500))]
+    fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "😀", "é", "abc", "0f" * 6]
+    texts = [None, "", *("".join(chance.choices([*fragments, "AKIA", ACCESS_ID], k=25)) for _ in range(1500))]
     scanned = scan_secrets(documents(spark, texts))
     found = [[tuple(span[:3]) for span in spans if span.strong] for spans in in_order(scanned, "secrets")]
     assert found == [strong_spans(text) for text in texts]

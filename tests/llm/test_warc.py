@@ -70,7 +70,8 @@ def test_a_revisit_names_its_response_and_small_payloads_are_never_revisits(spar
     records = sorted(read_warc(spark, output_dir).collect())
     assert [record.record_type for record in records] == ["revisit", "response", "response", "response"]
     (content,) = archives(output_dir).values()
-    assert f"WARC-Refers-To: {records[1].record_id}\r\nWARC-Refers-To-Target-URI: v" in gzip.decompress(content).decode()
+    fields = f"WARC-Refers-To: {records[1].record_id}\r\nWARC-Refers-To-Target-URI: v\r\n"
+    assert fields in gzip.decompress(content).decode()
 
 
 def test_only_a_manifest_commits_an_archive(spark, output_dir):
