@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart.model.warehouse import Model, Records
 from pitchmart.operators.profile import profile_tables
 from pitchmart.reports.olap import home_goals_by_club
-from pitchmart.sources.csv_files import scan_alias_texts
+from pitchmart.sources.csv_files import scan_aliases
 from pitchmart.sources.feeds import latest_documents, read_feed
 from pitchmart.sources.landing import as_alias_records, as_team_records, read_landed
 from pitchmart.sources.queries import read_aliases_csv, read_teams_table
@@ -13,14 +13,17 @@ from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store
 
 
-def load_access_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_access_layer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Store the snake_case endpoints and the alias CSV files as typed tables, and profile their columns.
 
     Writes `teams`, `players` and `aliases` from each address's latest fetch and from all CSV files, and
     `alias_rejects` for overlong CSV records. Returns row, null and distinct counts per column.
+    `csv_path` names CSV files to read instead of the landed ones.
     """
     documents = latest_documents(read_landed(spark, data_dir, "feed_documents"))
-    aliases = scan_alias_texts(read_landed(spark, data_dir, "alias_files"))
+    aliases = scan_aliases(spark, data_dir, csv_path)
     tables = {
         "teams": read_feed(documents, "teams_snake"),
         "players": read_feed(documents, "players_snake"),
@@ -31,18 +34,22 @@ def load_access_layer(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def federated_home_goals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, register: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    register: str | None = None,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Home goals per club from JSON matches, CSV aliases and the relational register.
 
-    `register` is a JDBC address or a folder; by default the landed extract is used.
+    `register` is a JDBC address or a folder, and `csv_path` names CSV files; by default the landed ones are used.
     """
     documents = latest_documents(read_landed(spark, data_dir, "feed_documents"))
     model = Model(
         Records(
             matches=read_feed(documents, "matches"),
             teams=as_team_records(read_teams_table(spark, register or data_dir)),
-            aliases=as_alias_records(read_aliases_csv(spark, data_dir, output_dir)),
+            aliases=as_alias_records(read_aliases_csv(spark, data_dir, output_dir, csv_path)),
         )
     )
     parsed_once = checkpoint(model.fact_matches.select("home_team", "away_team", "ft_home"))

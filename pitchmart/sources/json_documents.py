@@ -3,14 +3,17 @@
 Documents are parsed where they are scanned, so bodies are never shuffled.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructType
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's casts also take forms such as '75f' and 'NaN', which are not numbers here.
+DECIMAL_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*+$"
 
 
 class PathColumn(NamedTuple):
@@ -61,14 +64,16 @@ def json_array_rows(
 def json_table(
     documents: DataFrame, column: str, columns: Sequence[PathColumn], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per record, converting values where possible: "7" gives 7, while "n/a" or 7.5 is no integer."""
+    """One row per record, converting values where possible: "7" or 7.0 gives 7, while "n/a" or 7.5 is no integer.
+
+    If a record repeats a key, its last value counts.
+    """
+    steps = [_first_step(column.path) for column in columns]
+    fields = {key: f"_field_{number}" for number, (key, _) in enumerate(steps)}
     texts = documents.select(*keep, F.explode(record_texts(F.col(column))).alias("_text"))
-    records = texts.select(*keep, F.try_parse_json("_text").alias("_record"))
-    values = (
-        F.try_variant_get("_record", path, "string").try_cast(data_type).alias(name)
-        for name, data_type, path in columns
-    )
-    return records.select(*keep, *values)
+    records = texts.select(*keep, F.json_tuple("_text", *fields).alias(*fields.values()))
+    values = (F.get_json_object(fields[key], f"${rest}") if rest else F.col(fields[key]) for key, rest in steps)
+    return records.select(*keep, *(_convert(value, to.data_type).alias(to.name) for value, to in zip(values, columns)))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -76,6 +81,26 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).options(**STANDARD_JSON).json(path)
 
 
+def _first_step(path: str) -> tuple[str, str]:
+    """The key of a record at which a path starts, and the rest of the path."""
+    found = re.fullmatch(r"""\$(?:\.([^.[]+)|\[["'](.+?)["']\])(.*)""", path)
+    if not found:
+        raise ValueError(f"a path must start at a key of the record, as in $.name: {path!r}")
+    return found[1] or found[2], found[3]
+
+
+def _convert(text: Column, data_type: DataType | str) -> Column:
+    data_type = DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+    if not isinstance(data_type, NumericType):
+        return text.try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        exact = text.try_cast("decimal(38, 18)")
+        whole = F.when(text.rlike(DECIMAL_NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
+        return F.coalesce(text.try_cast(data_type), whole)
+    number = text.try_cast(data_type)
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind an expensive value to a lambda variable, which the optimizer cannot copy into each of its uses."""
     return F.get(F.transform(F.array(value), use), 0)

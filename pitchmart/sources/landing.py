@@ -1,10 +1,22 @@
 """The landing folder: one `<table>.parquet`, a file or a folder of files, for each raw source."""
 
+from collections.abc import Collection
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchmart import schemas
+from pitchmart.storage import files
+
+
+class LandedFile(NamedTuple):
+    """One file of a landed table. A file that is written anew under the same path counts as another."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def landed_path(data_dir: str, table: str) -> str:
@@ -17,6 +29,23 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(landed_path(data_dir, table))
 
 
+def is_landed(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a landing folder holds a table."""
+    return files.exists(spark, landed_path(data_dir, table))
+
+
+def landed_files(spark: SparkSession, data_dir: str, table: str) -> frozenset[LandedFile]:
+    """The files that a landed table has now. None of them is opened."""
+    listing = spark.read.load(landed_path(data_dir, table), "binaryFile")
+    described = listing.select("path", "length", F.unix_millis("modificationTime"))
+    return frozenset(map(LandedFile._make, described.collect()))
+
+
+def read_landed_files(spark: SparkSession, table: str, chosen: Collection[LandedFile]) -> DataFrame:
+    """The rows in some of the files of a landed table."""
+    return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(*sorted(file.path for file in chosen))
+
+
 def stream_landed(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A landed table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(schemas.LANDED_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchmart import schemas
 from pitchmart.functions.scores import score_text
-from pitchmart.sources.csv_files import scan_alias_texts
+from pitchmart.sources.csv_files import scan_aliases
 from pitchmart.sources.endpoints import append_fetches
 from pitchmart.sources.feeds import read_feed
 from pitchmart.sources.landing import read_landed
@@ -69,13 +69,15 @@ def read_players_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_fetch(spark, data_dir, "players_snake")
 
 
-def read_aliases_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Aliases from the landed CSV files. Overlong records are written to `alias_rejects`.
+def read_aliases_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Aliases from the landed CSV files, or those at `csv_path`. Overlong records are written to `alias_rejects`.
 
     The lists are kept by hand, so the scan is forgiving: each file's first line is skipped, missing
     fields are null, extra fields are ignored, and no number of rejects stops it.
     """
-    scan = scan_alias_texts(read_landed(spark, data_dir, "alias_files"))
+    scan = scan_aliases(spark, data_dir, csv_path)
     Store(spark, output_dir).table("alias_rejects").replace(scan.rejected)
     return scan.accepted
 
@@ -89,9 +91,9 @@ def read_matches_table(spark: SparkSession, location: str, table: str = "match_a
     """The flat table of past matches, from a JDBC address or a folder of extracts.
 
     A database is read in parallel ranges of `id`. Kick-off times keep their wall-clock value in any
-    time zone.
+    time zone. Its column `result_label` may also be called `result`.
     """
-    return read_relational(spark, location, table, schemas.MATCH_ARCHIVE)
+    return read_relational(spark, location, table, schemas.MATCH_ARCHIVE, rename={"result": "result_label"})
 
 
 def _every_fetch(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -18,12 +18,14 @@ def read_relational(
     schema: StructType,
     key: str = "id",
     options: Mapping[str, str] | None = None,
+    rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a whole table with a declared schema. `location` is a `jdbc:` address or a folder of extracts.
 
     A database is read in parallel ranges of `key`, whose bounds it works out itself. The outer
     ranges are open-ended, so every row comes exactly once whatever gaps the key has. `options` go to
-    Spark's JDBC reader, for credentials or another `numPartitions`.
+    Spark's JDBC reader, for credentials or another `numPartitions`. `rename` maps the database's column
+    names to declared ones, and a declared column that the database lacks is an error.
     """
     if not location.startswith("jdbc:"):
         return spark.read.schema(schema).parquet(f"{location}/{table}.parquet")
@@ -37,10 +39,10 @@ def read_relational(
     column = quote + {name.lower(): name for name in whole.columns}.get(key.lower(), key) + quote
     lowest, highest = load(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}").first()
     if lowest is None:
-        return whole.to(schema)
+        return _as_declared(whole, schema, rename)
     connections = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism)
     ranges = load(dbtable=table, partitionColumn=key, lowerBound=lowest, upperBound=highest, numPartitions=connections)
-    return ranges.to(schema)
+    return _as_declared(ranges, schema, rename)
 
 
 def write_relational(rows: DataFrame, address: str, table: str, options: Mapping[str, str] | None = None) -> None:
@@ -56,3 +58,13 @@ def write_relational(rows: DataFrame, address: str, table: str, options: Mapping
     written, expected = counted.first()[0], rows.count()
     if written != expected:
         raise RuntimeError(f"{table} holds {written} rows instead of {expected}; run the load again")
+
+
+def _as_declared(rows: DataFrame, schema: StructType, rename: Mapping[str, str] | None) -> DataFrame:
+    def absent(table: DataFrame) -> list[str]:
+        return [name for name in schema.names if name.lower() not in map(str.lower, table.columns)]
+
+    rows = rows.withColumnsRenamed({old: new for old, new in (rename or {}).items() if new in absent(rows)})
+    if absent(rows):
+        raise ValueError(f"the database table has no column {', '.join(absent(rows))}")
+    return rows.to(schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchmart import schemas
+from pitchmart.plans.access import load_access_layer
 from pitchmart.plans.loading import reload_teams_table
 from pitchmart.sources import queries
 from pitchmart.sources.csv_files import scan_alias_files, scan_alias_texts
@@ -16,7 +17,8 @@ from pitchmart.sources.feeds import latest_documents, read_feed
 from pitchmart.sources.json_documents import PathColumn, json_array_rows, json_table, read_json_lines
 from pitchmart.sources.landing import read_landed
 from pitchmart.sources.relational import read_relational
-from tests.league import START, document
+from pitchmart.storage.tables import Store
+from tests.league import START, archived, document
 from tests.support import bag, executed_plan, land, tuples
 
 
@@ -73,6 +75,29 @@ def test_paths_reach_into_records_and_convert_values(spark):
     )
 
 
+def test_a_repeated_key_costs_no_other_field(spark):
+    body = """[
+        {"id": 1, "name": "A", "x": 1, "x": 2},
+        {"x": {"y": 1, "y": 2}, "id": 2, "name": null},
+        {"id": 0, "id": 3}
+    ]"""
+    columns = [PathColumn("id", "bigint", "$.id"), PathColumn("name", "string", "$['name']")]
+    assert tuples(json_table(bodies(spark, body), "body", columns)) == [(1, "A"), (2, None), (3, None)]
+
+
+def test_only_decimal_numbers_are_converted_whatever_their_size(spark):
+    converted = {
+        "7.0": (7, 7.0),
+        "12345678.0": (12345678, 12345678.0),
+        "1e3": (1000, 1000.0),
+        "1e30": (None, 1e30),
+        **dict.fromkeys(['"75f"', '"NaN"', '"0x1p3"', '"1e999"', '"1e999999999"'], (None, None)),
+    }
+    columns = [PathColumn("whole", "bigint", "$.n"), PathColumn("real", "double", "$.n")]
+    found = json_table(bodies(spark, *(f'{{"n": {value}}}' for value in converted)), "body", columns)
+    assert tuples(found) == list(converted.values())
+
+
 def test_json_lines_use_the_declared_schema(spark, tmp_path):
     (tmp_path / "aliases.json").write_text('{"sourceName": "A", "extra": 1}\n{"canonicalName": 2}\n')
     assert tuples(read_json_lines(spark, str(tmp_path), schemas.ALIAS_RECORD)) == [("A", None), (None, "2")]
@@ -93,8 +118,10 @@ def test_the_latest_fetch_counts_even_if_broken(spark, either_size):
 CSV_LINES = [
     *("any,header", "f", '"c,d",e', "", '"j""k",l', "g,h,i", ' p ,""', "#x,y\\"),
     *("x" * 101 + ",z", "😀" * 100 + ",z"),
+    *("A,B" + "," * 50_000, '"C,""","D"' + ',"x"' * 50_000),
 ]
 CSV_ROWS = [("f", None), ("c,d", "e"), ('j"k', "l"), ("g", "h"), (" p ", None), ("#x", "y\\"), ("😀" * 100, "z")]
+CSV_ROWS += [("A", "B"), ('C,"', "D")]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -113,6 +140,19 @@ def test_broken_quoting_does_not_affect_other_lines(spark):
     assert ("b", "c") in tuples(scan_alias_texts(landed).accepted)
 
 
+def test_jobs_read_csv_files_and_csv_tables_in_place_of_the_landed_ones(spark, empty_dir, tmp_path, output_dir):
+    (tmp_path / "list.csv").write_text('source,target\n"Ash, the",Ash Town')
+    aliases = queries.read_aliases_csv(spark, empty_dir, csv_path=str(tmp_path / "list.csv"))
+    assert tuples(aliases) == [("Ash, the", "Ash Town")]
+
+    table = Store(spark, output_dir, "csv").table("aliases")
+    table.replace(aliases)
+    table.replace(aliases)
+    assert bag(queries.read_aliases_csv(spark, empty_dir, csv_path=table.path)) == bag(aliases)
+    profile = load_access_layer(spark, empty_dir, csv_path=table.path).where("table_name = 'aliases'")
+    assert [row.row_count for row in profile.collect()] == [1, 1]
+
+
 @pytest.fixture
 def endpoints(tmp_path):
     """Files that stand in for endpoints, by address."""
@@ -192,6 +232,18 @@ def test_a_database_is_read_in_parallel_with_wall_clock_times(spark, database):
     assert "*GreaterThan(STAGE,3)" in executed_plan(in_five.where("stage > 3"))
 
 
+def test_a_database_column_may_have_another_name_but_not_be_missing(spark, database):
+    row = (*archived(1, 1, 2, 0, 0)[:-1], "Draw")
+    archive = spark.createDataFrame([row], schemas.MATCH_ARCHIVE).withColumnRenamed("result_label", "result")
+    archive = archive.toDF(*map(str.upper, archive.columns))
+    archive.write.jdbc(database, "renamed")
+    archive.drop("STAGE").write.jdbc(database, "lacking")
+
+    assert tuples(queries.read_matches_table(spark, database, "renamed")) == [row]
+    with pytest.raises(ValueError, match="no column stage"):
+        queries.read_matches_table(spark, database, "lacking")
+
+
 def test_a_reload_recreates_its_table_in_a_database(spark, database, data_dir):
     def reloaded(*loads):
         land(data_dir, "team_loads", loads)
