@@ -3,7 +3,8 @@
 A table is a folder. Every write goes to a new subfolder of ordinary Parquet, JSON or CSV files and
 counts only once an empty marker of the same name exists in `_commits/`. Readers therefore see the
 old content or the new, and a job may read the table it is about to replace. A write can carry a
-label, such as a batch number, that tells a restarted job what is already done.
+label, such as a batch number, that tells a restarted job what is already done. Tables that are
+replaced together share a label `set_…`, and their markers count only once it exists in `_sets/` beside them.
 
 Nothing is deleted: `superseded` lists what a retention job may remove. A table has one writer at a time.
 """
@@ -16,9 +17,9 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from pitchmart.operators.joins import join_on_values, keep_listed
 from pitchmart.operators.sizing import Measured, table_bytes
@@ -27,6 +28,9 @@ from pitchmart.storage import files
 from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure, new_folder
 
 FULL, DELTA = "full", "delta"
+SET_LABEL, SET_MARKERS = "set_", "_sets"
+# Up to this many values of the clustering column are handed to the file reader one by one.
+MOST_LISTED_PLACES = 10_000
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},
@@ -68,7 +72,10 @@ class Table:
 
     def commits(self) -> Iterator[Commit]:
         """The completed writes, newest first."""
-        return map(Commit.parse, files.names_descending(self.spark, f"{self.path}/_commits/*"))
+        sets = f"{self.path}/../{SET_MARKERS}"
+        for commit in map(Commit.parse, files.names_descending(self.spark, f"{self.path}/_commits/*")):
+            if not commit.label.startswith(SET_LABEL) or files.exists(self.spark, f"{sets}/{commit.label}"):
+                yield commit
 
     def exists(self) -> bool:
         return any(self.commits())
@@ -95,7 +102,7 @@ class Table:
         return self._visible(self._load(commits), commits)
 
     def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows of the keys in a batch, reading only the batch's range of `cluster_by`.
+        """The stored rows of the keys in a batch, reading only the batch's values of `cluster_by`.
 
         The keys must determine `cluster_by`. They are compared by hash, which keeps their list small
         and makes null a value, so now and then all rows of another key come along.
@@ -111,7 +118,9 @@ class Table:
             nulls=F.count_if(F.isnull("place")),
         )
         low, high = (F.lit(found[bound]).cast(wanted.schema["place"].dataType) for bound in ("low", "high"))
-        nearby = place.between(low, high) | place.isNull() if found["nulls"] else place.between(low, high)
+        nearby = place.between(low, high) & self._among_places(wanted)
+        if found["nulls"]:
+            nearby |= place.isNull()
 
         commits = self._current_commits()
         rows = keep_listed(self._load(commits).where(nearby), F.xxhash64(*keys), Measured(wanted, found["size"]))
@@ -146,6 +155,16 @@ class Table:
         files.create(self.spark, f"{self.path}/_commits/{staged.name}")
         log.info("committed %s", self._folder(staged))
 
+    def _among_places(self, wanted: DataFrame) -> Column:
+        """A filter by which the file reader skips the gaps between a batch's numbers or dates."""
+        kind = wanted.schema["place"].dataType
+        if self.cluster_by and isinstance(kind, (IntegralType, DateType)):
+            places = wanted.select(F.col("place").cast("string")).dropna().distinct().take(MOST_LISTED_PLACES + 1)
+            if 0 < len(places) <= MOST_LISTED_PLACES:
+                values = ", ".join(f"CAST('{place}' AS {kind.simpleString()})" for (place,) in sorted(places))
+                return F.expr(f"`{self.cluster_by}` IN ({values})")
+        return F.lit(True)
+
     def _current_commits(self) -> list[Commit]:
         """The latest full write and the changes since, oldest first."""
         current = []
@@ -243,17 +262,19 @@ class Store:
         return self.read(name)
 
     def replace(self, contents: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Write several tables side by side and return them as stored. If one write fails, none is shown.
+        """Write several tables side by side and return them as stored. One marker shows them all at once.
 
         Pass a function for rows whose definition runs jobs of its own, so that those overlap too.
         """
+        label = SET_LABEL + uuid.uuid4().hex[:16]
 
         def stage(name: str) -> Commit:
             rows = contents[name]
-            return self.table(name).stage(rows() if callable(rows) else rows)
+            return self.table(name).stage(rows() if callable(rows) else rows, label=label)
 
         for name, staged in run_together(self.spark, {name: partial(stage, name) for name in contents}).items():
             self.table(name).commit(staged)
+        files.create(self.spark, f"{self.path}/{SET_MARKERS}/{label}")
         return {name: self.read(name) for name in contents}
 
 

@@ -1,9 +1,9 @@
 """Streams in which a later record can correct or annul an earlier one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.functions.dates import parse_day
+from pitchmart.functions.dates import parse_day, season_of
 from pitchmart.model.fixtures import (
     ARRIVAL_ORDER,
     FIXTURE,
@@ -22,6 +22,11 @@ from pitchmart.streaming.facts import unseen_records
 from pitchmart.streaming.runner import CATCH_UP, Pace, run_batches
 
 
+def league_place(season: Column | str) -> Column:
+    """One number for a season of a competition. Tables are sorted by it, so a batch reads only those it touches."""
+    return (F.shiftleft(F.zeroifnull(season).cast("long"), 32) + F.hash("competition")).alias("league")
+
+
 def record_outcomes(feed: DataFrame) -> DataFrame:
     """The part of each feed record that a fixture's state depends on."""
     flat = feed.select("*", *goal_columns(), F.col("score.ft").isNotNull().alias("is_result"))
@@ -33,7 +38,7 @@ def record_summaries(outcomes: DataFrame) -> DataFrame:
     score = F.when(F.col("is_result"), F.struct("ft_home", "ft_away"))
     return outcomes.select(
         *FIXTURE,
-        parse_day("date_text").alias("match_date"),
+        league_place(season_of(parse_day("date_text"))),
         F.lit(1).cast("long").alias("records"),
         F.when(F.col("is_result"), F.col("received_at")).alias("first_result_at"),
         F.struct(*ARRIVAL_ORDER, "is_result").alias("latest"),
@@ -44,7 +49,7 @@ def record_summaries(outcomes: DataFrame) -> DataFrame:
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """One summary per fixture, with its `state`. The order in which summaries are merged plays no role."""
-    merged = summaries.groupBy(*FIXTURE, "match_date").agg(
+    merged = summaries.groupBy(*FIXTURE, "league").agg(
         F.sum("records").alias("records"),
         *(F.min(name).alias(name) for name in ("first_result_at", "lowest_score")),
         *(F.max(name).alias(name) for name in ("latest", "highest_score")),
@@ -63,7 +68,7 @@ def stream_fixture_state(
 ) -> DataFrame:
     """Follow each fixture from announcement to result, correction or annulment."""
     store = Store(spark, output_dir)
-    states = store.keyed_table("fixture_states", FIXTURE, cluster_by="match_date")
+    states = store.keyed_table("fixture_states", FIXTURE, cluster_by="league")
     seen = store.table("fixture_records", cluster_by="record_id")
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -86,17 +91,17 @@ def stream_standings(
     """
     store = Store(spark, output_dir)
     standings = store.keyed_table("live_standings", SEASON)
-    fixtures = store.keyed_table("live_fixtures", FLAT_FIXTURE, cluster_by="season")
+    fixtures = store.keyed_table("live_fixtures", FLAT_FIXTURE, cluster_by="league")
 
     def apply(batch: DataFrame, label: str) -> None:
         fixtures.merge(batch, latest_versions, label)
         if not standings.has(label):
-            touched = checkpoint(batch.select(*SEASON).distinct())
+            touched = checkpoint(batch.select(*SEASON, "league").distinct())
             tables = league_tables(fixtures.rows_for(touched, SEASON).where(is_scored()))
             rows = tables.select(*SEASON, "team_name", "played", "points", "goal_diff", "rank_pos")
             standings.upsert(rows, label, replacing=touched)
 
     records = usable_fixtures(stream_landed(spark, data_dir, "match_feed", pace.files_per_batch))
-    needed = records.select(*FLAT_FIXTURE, "season", *ARRIVAL_ORDER, "ft_home", "ft_away")
+    needed = records.select(*FLAT_FIXTURE, "season", league_place("season"), *ARRIVAL_ORDER, "ft_home", "ft_away")
     run_batches(needed, apply, [standings, fixtures], pace)
     return standings.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchmart.session import using_settings
+from pitchmart.storage.scratch import temporary_spills
 from pitchmart.storage.tables import Table
 
 # State is kept on the executors' disks, so its size is not limited by their heaps.
@@ -49,7 +50,8 @@ def run_batches(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        apply(batch, f"batch_{number}")
+        with temporary_spills(spark):
+            apply(batch, f"batch_{number}")
         if (number + 1) % pace.compact_every == 0:
             for table in tables:
                 table.compact()

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,8 +122,9 @@ def test_an_upsert_keeps_ids_survives_a_stop_and_can_be_repeated(spark, data_dir
     assert bag(quarantined) == Counter([(4, "missing_key"), (5, "too_long")])
     with failing_commit("teams"):
         loading.upsert_teams(spark, data_dir, output_dir)
-    assert sorted(tuples(store.read("teams"))) == merged
-    assert sorted(tuples(loading.upsert_teams(spark, data_dir, output_dir))) == [(*row, "unchanged") for row in table]
+    assert sorted(tuples(store.read("teams"))) == table
+    assert sorted(tuples(loading.upsert_teams(spark, data_dir, output_dir))) == merged
+    assert sorted(tuples(store.read("teams"))) == table
 
 
 def test_merged_results_do_not_depend_on_batch_order_or_replays(spark, awkward_dir, output_dir):
@@ -135,14 +137,20 @@ def test_merged_results_do_not_depend_on_batch_order_or_replays(spark, awkward_d
 
 def test_merging_resumes_between_batches_and_picks_up_new_rows(spark, data_dir, output_dir):
     land(data_dir, "match_feed", [record(day, "A", "B", [day, 0], hour=24 * day) for day in range(3)])
-    second_day = (START.date() - START.date().replace(1970, 1, 1)).days + 1
-    with failing_commit("latest_results", label=f"days_{second_day}"):
+    with failing_commit("latest_results", label="span_2"):
         incremental.merge_latest_results(spark, data_dir, output_dir)
 
+    table = incremental.latest_results_table(Store(spark, output_dir))
     assert incremental.merge_latest_results(spark, data_dir, output_dir).first().ft_home == 2
-    assert len(incremental.latest_results_table(Store(spark, output_dir)).folders()) == 3
+    assert len(table.folders()) == 3
     land(data_dir, "match_feed", [record(7, "A", "C", None, hour=1)])
     assert incremental.merge_latest_results(spark, data_dir, output_dir).count() == 2
+    assert tuples(spark.read.parquet(*table.folders()[3:]).select("record_id")) == [(7,)]
+
+    with mock.patch.object(incremental, "MOST_FOLDERS", 3):
+        assert incremental.merge_latest_results(spark, data_dir, output_dir).count() == 2
+    assert incremental.merge_latest_results(spark, data_dir, output_dir).count() == 2
+    assert len(table.folders()) == 1
 
 
 def test_an_increment_is_applied_once_and_writes_only_its_groups(spark, awkward_dir, output_dir):
@@ -152,8 +160,27 @@ def test_an_increment_is_applied_once_and_writes_only_its_groups(spark, awkward_
 
     assert bag(again.drop("touched")) == bag(agg_team_month(spark, awkward_dir))
     assert 0 < spark.read.parquet(increment).count() == again.where("touched").count() < again.count()
-    with pytest.raises(ValueError, match="another cutoff"):
-        incremental.refresh_team_month_incremental(spark, awkward_dir, output_dir, cutoff="2020-01-01")
+    later = incremental.refresh_team_month_incremental(spark, awkward_dir, output_dir, cutoff="2020-01-01")
+    assert bag(later.drop("touched")) == bag(again.drop("touched"))
+
+
+def test_rows_landed_between_runs_are_added_once_whenever_they_were_received(spark, data_dir, output_dir):
+    def points_of_a():
+        refreshed = incremental.refresh_team_month_incremental(spark, data_dir, output_dir).drop("touched")
+        assert bag(refreshed) == bag(agg_team_month(spark, data_dir))
+        return refreshed.where("team_name = 'A'").first().points
+
+    land(data_dir, "match_feed", [record(1, "A", "B", [1, 0]), record(2, "A", "B", [1, 0], hour=3000)])
+    assert points_of_a() == 6
+    land(data_dir, "match_feed", [record(3, "A", "C", [1, 0]), record(2, "A", "B", [1, 0], hour=3000)])
+    with failing_commit("team_month"):
+        points_of_a()
+    assert points_of_a() == points_of_a() == 12
+    assert len(incremental.team_month_table(Store(spark, output_dir)).folders()) == 3
+
+    counted_file = Path(data_dir, "match_feed.parquet", "part-000.parquet")
+    pq.write_table(pq.read_table(counted_file)[:1], counted_file)
+    assert points_of_a() == 9
 
 
 def test_increments_follow_one_another_without_gaps(spark, awkward_dir, output_dir):
@@ -162,12 +189,10 @@ def test_increments_follow_one_another_without_gaps(spark, awkward_dir, output_d
 
     refresh("2025-08-17", "2025-09-08")
     incremental.team_month_table(Store(spark, output_dir)).compact()
-    with pytest.raises(ValueError, match="another cutoff"):
-        refresh("2025-10-15", None)
     with pytest.raises(ValueError, match="before its cutoff"):
         refresh("2025-09-08", "2025-09-01")
 
-    refresh("2025-09-08", "2025-10-15")
+    refresh("2025-10-01", "2025-10-15")
     refresh("2025-08-17", "2025-09-08")
     expected = crosscheck.statement("refresh_team_month_incremental")
     assert_matches_sql(refresh("2025-10-15", None), expected, awkward_dir)

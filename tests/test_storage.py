@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchmart.session import using_settings
 from pitchmart.storage.scratch import shared_folder
 from pitchmart.storage.tables import Store, replace_table
-from tests.support import bag, executed_plan, tuples
+from tests.support import bag, executed_plan, failing_commit, tuples
 
 
 @pytest.fixture
@@ -40,6 +40,16 @@ def test_a_failed_write_leaves_all_tables_as_they_were(spark, store):
     assert store.write("good", spark.range(7)).count() == 7
 
 
+def test_a_stop_between_the_commits_of_a_set_shows_none_of_them(spark, store):
+    store.replace({"grid": spark.range(1), "chart": spark.range(1)})
+    with failing_commit("chart"):
+        store.replace({"grid": spark.range(2), "chart": spark.range(2)})
+    assert (store.read("grid").count(), store.read("chart").count()) == (1, 1)
+
+    stored = store.replace({"grid": spark.range(3), "chart": spark.range(3)})
+    assert [rows.count() for rows in stored.values()] == [3, 3]
+
+
 def test_an_abandoned_write_is_superseded_once_a_later_one_succeeds(spark, store):
     table = store.table("log")
     table.append(spark.range(1))
@@ -98,7 +108,8 @@ def test_a_batch_finds_the_stored_rows_of_its_keys_whatever_their_dates(spark, s
     assert Counter(row.key for row in found.select("key").collect()) == Counter(
         ["0000-01-01", "2025-08-16", "2025-08-16", "+12345-01-01", None]
     )
-    assert "LessThanOrEqual(day,2025-08-16)" in executed_plan(table.rows_for(rows("2025-08-16"), ["key"]))
+    plan = executed_plan(table.rows_for(rows("2025-08-16", "2001"), ["key"]))
+    assert "LessThanOrEqual(day,2025-08-16)" in plan and "In(day, [2001-01-01,2025-08-16])" in plan
 
 
 def test_a_partitioned_table_keeps_its_column_order_and_is_pruned(spark, output_dir):

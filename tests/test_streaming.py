@@ -1,5 +1,6 @@
 """Streams end with the batch answer however their input is cut, ordered and interrupted."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -7,6 +8,9 @@ from pathlib import Path
 import pytest
 
 from pitchmart import crosscheck
+from pitchmart.model.fixtures import FLAT_FIXTURE, SEASON
+from pitchmart.storage import files
+from pitchmart.storage.scratch import shared_folder
 from pitchmart.storage.tables import Store
 from pitchmart.streaming.aggregates import stream_arrival_windows, stream_team_month
 from pitchmart.streaming.facts import stream_documents_to_facts, stream_drop_redeliveries, stream_resolve_matches
@@ -14,7 +18,7 @@ from pitchmart.streaming.fixtures import stream_fixture_state, stream_standings
 from pitchmart.streaming.runner import Pace
 from tests import awkward
 from tests.league import document, record
-from tests.support import assert_matches_sql, failing_commit, land, tuples
+from tests.support import assert_matches_sql, executed_plan, failing_commit, land, tuples
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1, compact_every=2)
 
@@ -98,3 +102,17 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, dat
             for query in spark.streams.active:
                 query.stop()
     assert sorted(row.record_id for row in running.result().collect()) == [1, 2]
+
+
+def test_a_batch_of_standings_reads_only_its_leagues_and_leaves_no_spill(spark, data_dir, output_dir):
+    def spills():
+        return set(files.names_descending(spark, f"{shared_folder(spark)}/pitchmart/spill-*"))
+
+    before = spills()
+    land(data_dir, "match_feed", [record(n, "A", "B", [1, 0], competition=f"league {n}") for n in range(9)])
+    assert stream_standings(spark, data_dir, output_dir).count() == 18
+    assert spills() == before
+
+    fixtures = Store(spark, output_dir).keyed_table("live_fixtures", FLAT_FIXTURE, cluster_by="league")
+    touched = fixtures.read().where("competition IN ('league 1', 'league 7')")
+    assert re.search(r"PushedFilters: .*In\(league, \[\d+,\d+\]\)", executed_plan(fixtures.rows_for(touched, SEASON)))
