@@ -15,6 +15,7 @@ from pitchmart.storage.scratch import checkpoint
 
 MAX_EDITS = 2
 MIN_SIMILARITY = 0.7
+IDS_PER_PIECE = 8
 
 
 def nearest_clubs(names: DataFrame, team_dim: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
@@ -34,17 +35,28 @@ def nearest_clubs(names: DataFrame, team_dim: DataFrame, max_distance: int = MAX
 
 def duplicate_players(players: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
     """Pairs of ids with the same date of birth and nearly the same name, with their smallest `distance`."""
+    ids = F.least("left_id", "right_id").alias("player_id_a"), F.greatest("left_id", "right_id").alias("player_id_b")
+    return alike_rows(players, max_distance).groupBy(*ids).agg(F.min("distance").alias("distance"))
+
+
+def alike_rows(players: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:
+    """The `left_id`, `right_id` and `distance` of every two rows that make a pair of `duplicate_players`.
+
+    The ids of one spelling are joined in small pieces, so that the pairs of a large group are made by many tasks.
+    """
     people = _comparable_players(players)
-    return (
-        close_pairs(people, None, max_distance, within=["born"])
-        .join(people.toDF("born", "left_text", "left_id"), ["born", "left_text"])
-        .join(people.toDF("born", "right_text", "right_id"), ["born", "right_text"])
-        .where(F.col("left_id") != F.col("right_id"))
-        .groupBy(
-            F.least("left_id", "right_id").alias("player_id_a"), F.greatest("left_id", "right_id").alias("player_id_b")
-        )
-        .agg(F.min("distance").alias("distance"))
-    )
+    sizes = people.groupBy("born", "text").agg(F.ceil(F.count("*") / IDS_PER_PIECE).alias("pieces"))
+    crowded = measure(sizes.where("pieces > 1"))
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = lookup_join(people, crowded, ["born", "text"]).select(*people.columns, F.pmod(F.xxhash64("id"), pieces))
+
+    ends = {f"{side}_": [F.col("born"), F.col(f"{side}_text")] for side in ("left", "right")}
+    pairs = lookup_join(close_pairs(people, None, max_distance, within=["born"]), crowded, ["born", "text"], ends)
+    for side in ends:
+        pairs = pairs.withColumn("piece", F.explode(F.sequence(F.lit(0), F.coalesce(f"{side}pieces", F.lit(1)) - 1)))
+        ids = dealt.toDF("born", f"{side}text", f"{side}id", "piece")
+        pairs = pairs.join(ids.hint("merge"), ["born", f"{side}text", "piece"])
+    return pairs.where(F.col("left_id") != F.col("right_id")).select("left_id", "right_id", "distance")
 
 
 def master_ids(players: DataFrame, max_distance: int = MAX_EDITS) -> DataFrame:

@@ -9,11 +9,13 @@ There are two rules, and neither covers the other. The exact rule compares whole
 normalized rule ignores a trailing ' FC' on names and clubs, but not on an alias's target.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.names import CLUB_SUFFIX, has_suffix, strip_suffix
-from pitchmart.operators.joins import lookup_join, plain_lookup_join
+from pitchmart.operators.joins import lazy_lookup_join, lookup_join
 
 # The key of a normalized directory: a name in upper case, and whether it ended in exactly ' FC'.
 SPELLING = ["spelling", "has_suffix"]
@@ -102,7 +104,7 @@ def resolve_matches_exact(matches: DataFrame, aliases: DataFrame, teams: DataFra
 
     `lazy` is for views: nothing runs now, and Spark chooses the join strategy when the view is queried.
     """
-    join = plain_lookup_join if lazy else lookup_join
+    join = partial(lazy_lookup_join, spread_by=["date", "team1", "team2"]) if lazy else lookup_join
     roles = {"home_": [F.upper("team1")], "away_": [F.upper("team2")]}
     return join(matches, exact_directory(aliases, teams), ["spelling"], roles).select(
         "round",
@@ -122,7 +124,7 @@ def resolve_matches(fact: DataFrame, aliases: DataFrame, team_dim: DataFrame, la
 
     `lazy` is as in `resolve_matches_exact`.
     """
-    join = plain_lookup_join if lazy else lookup_join
+    join = partial(lazy_lookup_join, spread_by=["match_date", "home_team", "away_team"]) if lazy else lookup_join
     return join(fact, full_directory(aliases, team_dim), SPELLING, both_spellings()).select(*RESOLVED_COLUMNS)
 
 

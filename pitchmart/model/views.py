@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart import schemas
 from pitchmart.model import resolution
 from pitchmart.model.warehouse import Model, Records
+from pitchmart.sources.csv_files import scan_aliases
 from pitchmart.sources.feeds import latest_fetches, read_feed
-from pitchmart.sources.landing import as_alias_records, as_match_records, as_team_records, read_landed
+from pitchmart.sources.landing import as_alias_records, as_match_records, as_team_records, is_landed, read_landed
 
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
@@ -26,6 +27,7 @@ def table_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "teams_rest_view": as_team_records(tables["teams"]),
         "team_alias_rest_view": as_alias_records(tables["team_aliases"]),
         "players_rest_view": tables["players"].toDF(*schemas.PLAYER_RECORD.names),
+        "teams_view": tables["teams"].select(*schemas.TEAM_VALUES),
         "players_view": tables["players"],
     }
 
@@ -40,6 +42,7 @@ def document_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "teams_rest_view": read_feed(latest, "teams"),
         "team_alias_rest_view": read_feed(latest, "aliases"),
         "players_rest_view": read_feed(latest, "players"),
+        "teams_view": read_feed(latest, "teams_snake"),
         "players_view": read_feed(latest, "players_snake"),
     }
 
@@ -47,6 +50,17 @@ def document_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 SOURCES = {"tables": table_views, "documents": document_views}
 
 
+def side_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The flat matches table and the CSV aliases, if they are landed. The model does not need them."""
+    views = {}
+    if is_landed(spark, data_dir, "match_archive"):
+        views["match_archive"] = read_landed(spark, data_dir, "match_archive")
+        views["matches"] = views["match_archive"].withColumnRenamed("result_label", "result")
+    if is_landed(spark, data_dir, "alias_files"):
+        views["team_aliases_csv"] = scan_aliases(spark, data_dir).accepted
+    return views
+
+
 def model_views(records: Records) -> dict[str, DataFrame]:
     """The star schema and both resolved match tables under their SQL names."""
     model = Model(records)
@@ -62,7 +76,7 @@ def register_catalog(spark: SparkSession, data_dir: str, source: str = "tables")
     """Register one of the `SOURCES` and the model over it. Returns the view names in dependency order."""
     if source not in SOURCES:
         raise ValueError(f"source must be one of {list(SOURCES)}, not {source!r}")
-    views = SOURCES[source](spark, data_dir)
+    views = SOURCES[source](spark, data_dir) | side_views(spark, data_dir)
     views |= model_views(Records(views["matches_rest_view"], views["teams_rest_view"], views["team_alias_rest_view"]))
     register_views(views)
     return list(views)

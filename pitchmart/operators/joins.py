@@ -1,7 +1,8 @@
 """Joins to lookup tables of unknown size, and joins on keys that may be null."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def lookup_join(
 def plain_lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles) -> DataFrame:
     """The result of `lookup_join` by ordinary joins, which run nothing until their result is used.
 
-    For views, and for rows that are already reduced to about one per key.
+    For rows that are already reduced to about one per key.
     """
     hidden = {key: f"_lookup_{key}" for key in keys}
     for prefix, probes in roles.items():
@@ -70,37 +71,91 @@ def plain_lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], ro
     return rows
 
 
+def lazy_lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles, spread_by: Sequence[str]
+) -> DataFrame:
+    """The result of `lookup_join` for a view: nothing runs now, and each query finds the hot keys for itself.
+
+    Their rows are dealt out by the `spread_by` columns. Fewer than two buckets per task and role can be
+    hot, which bounds the broadcast of their list.
+    """
+    sizes = _bucket_sizes(rows, roles)
+    task_rows = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession) / len(roles)
+    shares = sizes.select(F.col("bucket").alias("_hot"), (F.col("count") / task_rows).alias("share"))
+    hot = shares.where("share > 0.5").select("_hot", F.ceil(F.col("share") * PIECES_PER_TASK).alias("_pieces"))
+
+    def with_pieces(side: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+        return side.join(F.broadcast(hot), _bucket(rows, key) == F.col("_hot"), "left").fillna(1, ["_pieces"])
+
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece")
+    copied = with_pieces(table, keys).select(*table.columns, every_piece)
+    for prefix, key in roles.items():
+        salted = with_pieces(rows, key).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), "_pieces").alias("_salt"))
+        rows = plain_lookup_join(salted, copied, [*keys, "_piece"], {prefix: [*key, F.col("_salt")]}).drop("_salt")
+    return rows
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, table_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does `lookup_join` on one column for many tables of at most this size, as in a loop.
+
+    If they are too large to broadcast, the stored `rows` are salted, shuffled and sorted once for all of them.
+    """
+    if fits_broadcast(rows.sparkSession, table_bytes):
+        yield lambda table: rows.join(F.broadcast(table), key, "left")
+        return
+    pieces = _pieces_of(rows, [key], _pieces_of_hot_buckets(rows, {"": [F.col(key)]}))
+    salted = rows.withColumn("_piece", F.pmod(F.hash(*rows.columns), pieces))
+    tasks = shuffle_partitions(rows.sparkSession)
+    arranged = salted.repartition(tasks, key, "_piece").sortWithinPartitions(key, "_piece").persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return arranged.join(copied.hint("merge"), [key, "_piece"], "left").drop("_piece")
+
+    try:
+        yield join
+    finally:
+        arranged.unpersist()
+
+
 def _bucket(rows: DataFrame, key: Sequence[Column | str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))).cast("int")
 
 
+def _bucket_sizes(rows: DataFrame, roles: Roles) -> DataFrame:
+    probed = rows.select(F.explode(F.array(*(_bucket(rows, key) for key in roles.values()))).alias("bucket"))
+    return probed.groupBy("bucket").count()
+
+
 def _pieces_of_hot_buckets(rows: DataFrame, roles: Roles) -> dict[int, int]:
     """The hash buckets of keys that would fill over half a task, with the number of pieces to split each into.
 
     The number of buckets depends on the number of tasks, not on the data.
     """
-    probed = rows.select(F.explode(F.array(*(_bucket(rows, key) for key in roles.values()))).alias("bucket"))
-    sizes = dict(probed.groupBy("bucket").count().collect())
+    sizes = dict(_bucket_sizes(rows, roles).collect())
     task_rows = sum(sizes.values()) / shuffle_partitions(rows.sparkSession)
     hot = {bucket: size for bucket, size in sizes.items() if size > task_rows / 2}
     return {bucket: math.ceil(size / task_rows * PIECES_PER_TASK) for bucket, size in hot.items()}
 
 
+def _pieces_of(rows: DataFrame, key: Sequence[Column | str], pieces: Mapping[int, int]) -> Column:
+    """The number of pieces that the bucket of a key is split into."""
+    if not pieces:
+        return F.lit(1)
+    bucket, hot_buckets = _bucket(rows, key), [F.lit(bucket) for bucket in pieces]
+    by_bucket = F.map_from_arrays(F.array(hot_buckets), F.lit(list(pieces.values())))
+    # Spark searches a map entry by entry, so a set first rules out the buckets that are not in it.
+    return F.when(bucket.isin(hot_buckets), F.element_at(by_bucket, bucket)).otherwise(1)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], roles: Roles, pieces: Mapping[int, int]
 ) -> DataFrame:
     """Deal the rows of each hot bucket over its pieces, and give every piece a copy of the bucket's lookup rows."""
-    hot_buckets = [F.lit(bucket) for bucket in pieces]
-    by_bucket = F.map_from_arrays(F.array(hot_buckets), F.lit(list(pieces.values())))
-
-    def pieces_of(key: Sequence[Column | str]) -> Column:
-        # Spark searches a map entry by entry, so a set first rules out the buckets that are not in it.
-        bucket = _bucket(rows, key)
-        return F.when(bucket.isin(hot_buckets), F.element_at(by_bucket, bucket)).otherwise(1)
-
     # The salt does not depend on row order, so a retried task deals its rows out the same way.
     probes = [probe for key in roles.values() for probe in key]
     salted = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *probes))
-    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces_of(keys) - 1)))
-    salted_roles = {prefix: [*key, F.pmod("_salt", pieces_of(key))] for prefix, key in roles.items()}
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), _pieces_of(rows, keys, pieces) - 1)))
+    salted_roles = {prefix: [*key, F.pmod("_salt", _pieces_of(rows, key, pieces))] for prefix, key in roles.items()}
     return plain_lookup_join(salted, copied.hint("merge"), [*keys, "_piece"], salted_roles).drop("_salt")

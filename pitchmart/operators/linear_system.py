@@ -6,6 +6,7 @@ parallel. The iteration then only has to settle what passes between blocks. It u
 Chronopoulos and Gear (1989), which takes all of a step's sums in one pass.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import lookup_join, repeated_lookup
 from pitchmart.operators.sizing import Measured, measure
 from pitchmart.storage.scratch import checkpoint, checkpoint_and_measure
 
 BLOCK_NODES = 64
 LABEL_SWEEPS = 3
 
+# Gives each entry of a matrix the value that a vector has for its column, `other`.
+MatrixJoin = Callable[[DataFrame], DataFrame]
+
 
 class _SplitMatrix(NamedTuple):
     """The inverse of the entries inside blocks, and the entries `between` blocks."""
@@ -36,7 +40,16 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
     """
     block_inverse, between = _split(checkpoint(matrix))
     targets, vector_bytes = measure(targets)
+    with (
+        repeated_lookup(block_inverse, "other", vector_bytes) as join_inverse,
+        repeated_lookup(between, "other", vector_bytes) as join_between,
+    ):
+        return _iterate(targets, join_inverse, join_between, tolerance, max_steps)
+
 
+def _iterate(
+    targets: DataFrame, block_inverse: MatrixJoin, between: MatrixJoin, tolerance: float, max_steps: int
+) -> DataFrame:
     # The state holds the solution so far, its residual, the search direction and that direction's
     # `image` under the matrix. A `guess` is the correction that the blocks alone would make.
     zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
@@ -46,12 +59,12 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
     energy = step = None
 
     for _ in range(max_steps + 1):
-        state = _with_product(state, block_inverse, "residual", "guess", vector_bytes)
+        state = _with_product(state, block_inverse, "residual", "guess")
         state, error = checkpoint_and_measure(state, worst=F.max(F.abs(residual)))
         if (error["worst"] or 0) <= tolerance:
             return state.select("node", "value")
 
-        state = _with_product(state, between, "guess", "spillover", vector_bytes)
+        state = _with_product(state, between, "guess", "spillover")
         state, sums = checkpoint_and_measure(
             state, energy=F.sum(residual * guess), curvature=F.sum(image_of_guess * guess)
         )
@@ -70,10 +83,9 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_st
     raise ArithmeticError(f"no solution within {tolerance} after {max_steps} steps")
 
 
-def _with_product(state: DataFrame, matrix: DataFrame, vector: str, result: str, vector_bytes: int) -> DataFrame:
+def _with_product(state: DataFrame, matrix: MatrixJoin, vector: str, result: str) -> DataFrame:
     """Add the column `result`: `matrix` times the column `vector`. One aggregation sums the terms and attaches them."""
-    values = Measured(state.select("node", vector), vector_bytes)
-    entries = lookup_join(matrix, values, ["node"], {"": [F.col("other")]})
+    entries = matrix(state.select(F.col("node").alias("other"), vector))
     terms = entries.select("node", (F.col("weight") * F.col(vector)).alias(result))
     stacked = state.withColumn(result, F.lit(0.0)).unionByName(terms, allowMissingColumns=True)
     return stacked.groupBy("node").sum(*stacked.columns[1:]).toDF(*stacked.columns)

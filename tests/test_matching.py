@@ -7,13 +7,14 @@ from itertools import combinations, combinations_with_replacement, product
 import pytest
 
 from pitchmart import schemas
-from pitchmart.matching import queries
+from pitchmart.matching import queries, spelling
 from pitchmart.matching.learned import NameMatcher, labelled_sources
 from pitchmart.operators.edit_distance import close_pairs
 from pitchmart.operators.set_similarity import similar_pairs
+from pitchmart.session import using_settings
 from pitchmart.sources.csv_files import scan_alias_files
 from pitchmart.storage.tables import Store
-from tests.support import bag, land, run_sql, tuples
+from tests.support import bag, land, largest_share, run_sql, tuples
 
 
 def random_texts(seed: int, count: int, longest: int, alphabet: str) -> list[str]:
@@ -154,3 +155,11 @@ def test_master_ids_follow_duplicates_from_pair_to_pair(spark, data_dir):
     players = [(number, None, name, "1994-05-17", None, None) for number, name in names.items()]
     land(data_dir, "players", [*players, (2, None, "Jo Ashford", "unknown", None, None)])
     assert dict(tuples(queries.player_master_ids(spark, data_dir))) == {1: 1, 2: 2, 3: 3, 5: 3, 8: 3, 9: 3}
+
+
+def test_the_pairs_of_many_namesakes_are_made_by_many_tasks(spark, as_if_large):
+    players = spark.createDataFrame([(n, n, "Sam Ash", "1990-01-02", None, None) for n in range(600)], schemas.PLAYERS)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        alike = spelling.alike_rows(players)
+        assert alike.count() == 600 * 599
+        assert largest_share(alike) < 2 / 8

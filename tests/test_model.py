@@ -12,12 +12,12 @@ from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import PointsRule
 from pitchmart.model import queries, star
 from pitchmart.model.fixtures import current_results
-from pitchmart.model.views import register_catalog
+from pitchmart.model.views import model_views, register_catalog
 from pitchmart.model.warehouse import Model, Records
 from pitchmart.session import using_settings
 from pitchmart.sources.landing import as_match_records
 from tests.league import record
-from tests.support import assert_matches_sql, bag, tuples
+from tests.support import assert_matches_sql, bag, largest_share, tuples
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -144,7 +144,7 @@ def test_the_facts_balance(spark, awkward_dir):
 def test_views_run_nothing_until_queried_and_can_be_replaced(spark, league_dir, awkward_dir):
     tracker = spark.sparkContext.statusTracker()
     jobs_before = max(tracker.getJobIdsForGroup(), default=-1)
-    assert len(register_catalog(spark, league_dir)) == 17
+    assert len(register_catalog(spark, league_dir)) == 21
     assert max(tracker.getJobIdsForGroup(), default=-1) == jobs_before
     assert spark.table("fb_fact_team_matches").count() == 12
 
@@ -152,6 +152,28 @@ def test_views_run_nothing_until_queried_and_can_be_replaced(spark, league_dir,
     assert bag(through_sql) == bag(queries.resolve_matches(spark, awkward_dir))
 
 
+def test_the_flat_matches_the_csv_aliases_and_the_snake_case_teams_have_views(spark, awkward_dir):
+    register_catalog(spark, awkward_dir, source="documents")
+    assert spark.table("matches").columns[-1] == "result"
+    assert_matches_sql(spark.table("match_archive"), crosscheck.statement("read_matches_table"), awkward_dir)
+    assert_matches_sql(spark.table("team_aliases_csv"), crosscheck.statement("read_aliases_csv"), awkward_dir)
+    assert spark.table("teams_view").columns == list(schemas.TEAM_VALUES) and spark.table("teams_view").count()
+
+
+@pytest.mark.parametrize("view", ["matches_mapped_view", "fb_matches_mapped"])
+def test_the_resolved_views_spread_a_hot_club(spark, as_if_large, view):
+    feed = [record(n, f"Club {n % 500}", "Hot" if n % 2 else f"Club {n}", None) for n in range(4000)]
+    records = Records(
+        as_match_records(spark.createDataFrame(feed, schemas.MATCH_FEED)),
+        spark.createDataFrame([(1, 1, "Hot", "HOT")], schemas.TEAM_RECORD),
+        spark.createDataFrame([], schemas.ALIAS_RECORD),
+    )
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        resolved = model_views(records)[view]
+        assert bag(resolved.select("away_team_api_id")) == {(1,): 2000, (None,): 2000}
+        assert largest_share(resolved) < 2 / 16
+
+
 def test_views_over_documents_show_each_address_as_last_served(spark, awkward_dir):
     register_catalog(spark, awkward_dir, source="documents")
     assert_matches_sql(spark.table("fb_matches_mapped"), crosscheck.statement("consolidate_sources"), awkward_dir)
