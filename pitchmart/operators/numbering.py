@@ -10,7 +10,12 @@ from pitchmart.storage.scratch import checkpoint
 
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int = 1, name: str = "id") -> DataFrame:
-    """Add serial ids that count from `start` in the given order. Equal rows take consecutive ids.
+    """Add serial ids that count from `start` in the given order. Equal rows take consecutive ids."""
+    return number_ranges(rows, order, start, name)[0]
+
+
+def number_ranges(rows: DataFrame, order: Sequence[Column | str], start: int, name: str) -> tuple[DataFrame, list[int]]:
+    """The result of `assign_ids`, in which each partition is a sorted range of ids, and the first id of each range.
 
     A row number over the whole table would move it into one task. Instead the table is sorted in
     ranges, each range numbers its own rows, and one count per range tells how far to shift them.
@@ -33,4 +38,5 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int = 1, n
 
     # As JSON the list travels in one literal, however many ranges there are.
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
-    return ranged.select((F.col("_id") + shift).alias(name), *rows.columns)
+    numbered = ranged.select((F.col("_id") + shift).alias(name), *rows.columns)
+    return numbered, [first_id + shifts[number] for number, first_id, _ in ranges]

@@ -1,11 +1,12 @@
 """Ordered collections cut into pages. Pages and the items on a page both count from 1."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.numbering import assign_ids
+from pitchmart.operators.numbering import assign_ids, number_ranges
 
 PAGE_SIZE = 25
 # Up to this place in a collection, a page is found as a top-k.
@@ -13,8 +14,33 @@ SHALLOW_ROWS = 10_000
 
 
 def paginate(rows: DataFrame, order: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per `page`, with its `items` as an ordered array. Only the last page may be short."""
-    return paginate_numbered(assign_ids(rows, order, name="_place"), "_place", page_size)
+    """One row per `page`, with its `items` as an ordered array. Only the last page may be short.
+
+    Pages are built inside the sorted ranges. Only the rows of a page that lies across two are shuffled again.
+    """
+    _require_positive(page_size=page_size)
+    numbered, range_starts = number_ranges(rows, order, 1, "_place")
+    divided = sorted({(place - 1) // page_size + 1 for place in range_starts if (place - 1) % page_size})
+    page = F.floor((F.col("_place") - 1) / page_size) + 1
+
+    def fold(entries: pa.RecordBatch) -> pa.RecordBatch:
+        starts = list(range(0, len(entries), page_size))
+        items = pa.ListArray.from_arrays([*starts, len(entries)], entries["item"])
+        return pa.record_batch({"page": entries["page"].take(starts), "items": items})
+
+    def build_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            batch = pa.concat_batches([rest, batch]) if rest else batch
+            if whole := len(batch) - len(batch) % page_size:
+                yield fold(batch[:whole])
+            rest = batch[whole:]
+        if rest:
+            yield fold(rest)
+
+    across = paginate_numbered(numbered.where(page.isin(divided)), "_place", page_size)
+    inside = numbered.where(~page.isin(divided)).select(page.alias("page"), F.struct(*rows.columns).alias("item"))
+    return inside.mapInArrow(build_pages, across.schema).union(across)
 
 
 def paginate_numbered(rows: DataFrame, place: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -40,6 +40,14 @@ def with_rank(rows: DataFrame, scores: Sequence[str], within: Sequence[str] = ()
     return with_ranks(rows, scores, within).select(*rows.columns, "rank_pos")
 
 
+def top_ranks(rows: DataFrame, count: int, scores: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The first `count` rows of `with_ranks` over a whole table. Their ranks depend on no other row."""
+    best_first = [F.desc_nulls_last(name) for name in scores]
+    by_score, in_order = Window.orderBy(*best_first), Window.orderBy(*best_first, *tiebreak)
+    ranks = [F.rank().over(by_score), F.dense_rank().over(by_score), F.row_number().over(in_order)]
+    return rows.orderBy(*best_first, *tiebreak).limit(count).withColumns(dict(zip(RANKS, ranks)))
+
+
 def _counts_ahead(blocks: Blocks, score: Column) -> DataFrame:
     """What lies in the blocks before each piece of a split group.
 

@@ -1,25 +1,20 @@
 """Ordered windows that never put all rows of a hot key into one task.
 
-A plain window sends every row of a key to the same task. Here the rows are dealt into blocks of
-about equal size, in the order of their keys. An ordinary key lies inside one block, while a key
-with a third of the rows spans a third of the blocks. Windows run inside the blocks after a single
-shuffle, and a key that is split is given what it needs from across the cuts: a few neighbouring
-rows, or one carried total per block.
-
-A sample decides where the cuts fall. That affects how even the blocks are, but never a result.
+A plain window sends every row of a key to the same task. Here Spark's range partitioning deals the
+rows into blocks of about equal size, in the order of their keys. Most keys lie inside one block,
+while a key with a third of the rows spans a third of the blocks. Windows run inside the blocks, and
+a key that is split is given what it needs from across the cuts: a few neighbouring rows, or one
+carried total per block. Where the cuts fall never affects a result.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from pitchmart.operators.joins import join_on_values
 from pitchmart.operators.latest import top_per_key
-from pitchmart.operators.sizing import table_bytes, tasks_for
 from pitchmart.storage.scratch import spill_and_measure
 
 BLOCK = "_block"
@@ -28,27 +23,24 @@ WHOLE_TABLE = "_whole_table"
 # Tells equal rows apart, so that a cut can fall inside a mass of copies.
 ROW_ID = "_row_id"
 HELPER_COLUMNS = [BLOCK, WHOLE_TABLE, ROW_ID]
-
-SAMPLE_ROWS_PER_BLOCK = 200
-MAX_SAMPLE_ROWS = 500_000
-# A key is worth splitting once it fills this much of a block.
-HOT_SHARE_OF_BLOCK = 0.25
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+ROW_NUMBER_BITS = 33
 
 
 @dataclass(frozen=True)
 class Blocks:
     """Stored `rows`, each with the number of its `BLOCK`. Made by `cut_into_blocks`.
 
-    The rows of one key in one block are called a piece. `split_keys` has a row for each piece
-    whose key goes on into the next block, so fewer rows than there are blocks. It is `None` if no
-    key is hot, and then nothing has to be carried.
+    The rows of one key in one block are called a piece. `split_keys` has the first key of each block
+    after the first, which includes every key that is split. It is `None` if there is only one block,
+    and then nothing has to be carried.
     """
 
     rows: DataFrame
     keys: list[str]
     order: list[Column]
-    count: int = 1
-    split_keys: DataFrame | None = None
+    count: int
+    split_keys: DataFrame | None
 
     def with_running_sums(self, **values: Column | str) -> DataFrame:
         """Add the sum of each value over a key's rows so far, skipping nulls. The result is sorted."""
@@ -91,7 +83,7 @@ class Blocks:
         """The rows of the `split_keys`."""
         if self.keys == [WHOLE_TABLE]:
             return self.rows
-        return join_on_values(self.rows, F.broadcast(self.split_keys.drop(BLOCK)), self.keys, "left_semi")
+        return join_on_values(self.rows, F.broadcast(self.split_keys), self.keys, "left_semi")
 
     def within_piece(self) -> WindowSpec:
         """The rows of one key in one block, in order."""
@@ -111,65 +103,20 @@ class Blocks:
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Blocks:
-    """Compute rows once and deal them into blocks by `keys`, then `order`, both ascending with nulls first.
+    """Store rows in blocks by `keys`, then `order`, both ascending with nulls first.
 
     Without keys, the whole table is one group.
     """
     if not keys:
         rows, keys = rows.withColumn(WHOLE_TABLE, F.lit(True)), [WHOLE_TABLE]
-    rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
-    rows, measured = spill_and_measure(rows, count=F.count("*"), size=table_bytes(rows))
     order = [F.col(column) if isinstance(column, str) else column for column in order]
-
-    blocks = min(tasks_for(rows.sparkSession, measured["size"]), measured["count"])
-    if blocks <= 1:
-        return Blocks(rows.withColumn(BLOCK, F.lit(0)), list(keys), order)
-
-    order_fields = (column.alias(f"_order_{index}") for index, column in enumerate(order))
-    placed = rows.withColumn("_place", F.struct(*keys, F.lit(True).alias("_inside_key"), *order_fields, ROW_ID))
-    place_type = placed.schema["_place"].dataType.toNullable()
-    placed = placed.withColumn("_place", F.col("_place").cast(place_type))
-
-    cuts, splits_a_key = _choose_cuts(placed, keys, measured["count"], blocks)
-    split_keys = None
-    if splits_a_key:
-        block_ends = rows.sparkSession.tvf.posexplode(_as_places(cuts, place_type)).select("pos", "col.*")
-        split_keys = block_ends.where("_inside_key").select(*keys, F.col("pos").alias(BLOCK))
-    return Blocks(_with_block(placed, cuts, place_type), list(keys), order, len(cuts) + 1, split_keys)
-
-
-def _choose_cuts(placed: DataFrame, keys: Sequence[str], total_rows: int, blocks: int) -> tuple[list[str], bool]:
-    """The places at which blocks start, in order and as JSON, and whether any of them lies inside a key.
-
-    A cut that would hit an ordinary key names only the key, which puts it before all the key's rows.
-    """
-    sample_rows = min(blocks * SAMPLE_ROWS_PER_BLOCK, MAX_SAMPLE_ROWS, total_rows)
-    sample = (
-        placed.sample(sample_rows / total_rows, seed=0)
-        .orderBy("_place")
-        .limit(2 * sample_rows)
-        .select(F.to_json(F.struct(*keys)).alias("key"), F.to_json("_place").alias("place"))
-        .collect()
-    )
-    hot_rows = HOT_SHARE_OF_BLOCK * len(sample) / blocks
-    hot_keys = {key for key, rows in Counter(row.key for row in sample).items() if rows > hot_rows}
-    starts = [sample[len(sample) * block // blocks] for block in range(1, blocks)]
-    cuts = dict.fromkeys(row.place if row.key in hot_keys else row.key for row in starts)
-    return list(cuts), any(row.key in hot_keys for row in starts)
-
-
-def _with_block(placed: DataFrame, cuts: list[str], place_type: StructType) -> DataFrame:
-    """Replace each row's place by its `BLOCK`: the number of cuts at or before it, found by binary search.
-
-    Each step carries only the cuts that it can meet, so the plan holds every cut once.
-    """
-    rows = placed.withColumn(BLOCK, F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        step = 2**power
-        next_cut = F.get(_as_places(cuts[step - 1 :: 2 * step], place_type), F.shiftright(BLOCK, power + 1))
-        rows = rows.withColumn(BLOCK, F.col(BLOCK) + F.when(next_cut <= F.col("_place"), step).otherwise(0))
-    return rows.drop("_place")
-
-
-def _as_places(cuts: list[str], place_type: StructType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type))
+    # Sorting by content first makes a repeated task give its rows the same ids, however they arrive.
+    numbered = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(ROW_ID, F.monotonically_increasing_id())
+    opens_block = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
+    ranged = numbered.repartitionByRange(*keys, *order, ROW_ID).sortWithinPartitions(*keys)
+    ranged = ranged.withColumns({BLOCK: F.spark_partition_id(), "_opens_block": opens_block})
+
+    # Spark draws new range bounds on every run, so the blocks are stored.
+    stored, measured = spill_and_measure(ranged, last=F.zeroifnull(F.max(BLOCK)))
+    split_keys = stored.where(F.col("_opens_block") & (F.col(BLOCK) > 0)).select(*keys) if measured["last"] else None
+    return Blocks(stored.drop("_opens_block"), list(keys), order, measured["last"] + 1, split_keys)

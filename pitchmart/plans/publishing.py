@@ -28,7 +28,7 @@ def team_month_feed(team_month: DataFrame, page_size: int = PAGE_SIZE) -> DataFr
 
 def standings_feed(team_fact: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The league table as rows of `page` and `items`, by rank and team. Tied teams may straddle pages."""
-    return paging.paginate_numbered(_published_standings(team_fact), "row_num_pos", page_size)
+    return paging.paginate_numbered(olap.standings(team_fact).drop("dense_rank_pos"), "row_num_pos", page_size)
 
 
 def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,12 +89,9 @@ def standings_collection_page(
     spark: SparkSession, data_dir: str, page: int = DEFAULT_PAGE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """One page of the league table, fresh from the sources and without publishing the rest."""
-    table = _published_standings(Model.from_landing(spark, data_dir).fact_team_matches)
-    return paging.one_numbered_page(table, "row_num_pos", page, page_size)
-
-
-def _published_standings(team_fact: DataFrame) -> DataFrame:
-    return olap.standings(team_fact).drop("dense_rank_pos")
+    team_fact, teams = Model.from_landing(spark, data_dir).fact_team_matches, page * page_size
+    table = olap.leading_standings(team_fact, teams) if 0 < teams <= paging.SHALLOW_ROWS else olap.standings(team_fact)
+    return paging.one_numbered_page(table.drop("dense_rank_pos"), "row_num_pos", page, page_size)
 
 
 def _publish(spark: SparkSession, name: str, pages: DataFrame, output_dir: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.sources.feeds import FEED_KEYS, FETCH_ORDER
 from pitchmart.sources.json_documents import is_lone_record, parse_records, record_texts
-from pitchmart.storage.scratch import checkpoint
+from pitchmart.storage.scratch import spill
 
 COMPARED_FIELDS = ["round", "date", "team1", "team2", "ft_home", "ft_away"]
 
@@ -51,8 +51,9 @@ def snapshot_changes(documents: DataFrame) -> DataFrame:
     next, so one aggregation gives all differences and records are never joined.
     """
     records = parse_records(F.col("body"), schemas.MATCH_RECORD).alias("records")
-    parsed = checkpoint(documents.where(F.col("feed") == "matches").select("url", *FETCH_ORDER, records))
-    fetches = parsed.where(F.array_size("records") > 0)
+    parsed = documents.where(F.col("feed") == "matches").select("url", *FETCH_ORDER, records)
+    # With the count in a column of its own, the fetches can be listed without reading their records.
+    fetches = spill(parsed.withColumn("n_records", F.array_size("records"))).where("n_records > 0")
 
     def neighbours(in_turn: WindowSpec) -> dict[str, Column]:
         return {"before": F.lag("fetch_id").over(in_turn), "after": F.lead("fetch_id").over(in_turn)}

@@ -5,6 +5,7 @@ in order. Competitions run side by side, streamed through a loop that holds only
 that is too long for a task is cut into pieces, which take turns, with the ratings stored in between.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -13,45 +14,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.operators.windows import BLOCK, cut_into_blocks
-from pitchmart.storage.scratch import spill, spill_and_measure
+from pitchmart.operators.windows import cut_into_blocks
+from pitchmart.storage.scratch import spill
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
 RATING_SCALE = 400.0
+# As many matches as one task sorts and replays in well under a minute.
+PIECE_MATCHES = 5_000_000
 
 TEAM = ["competition", "team_name"]
 MATCH_ORDER = ["match_date", "record_id"]
 RATINGS_SCHEMA = "competition string, team_name string, played bigint, rating double"
 
 
-def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
+def elo_ratings(results: DataFrame, k_factor: float = K_FACTOR, piece_matches: int = PIECE_MATCHES) -> DataFrame:
     """Each team's `played` and final `rating` in each competition."""
-    home_score = (F.signum(F.col("ft_home") - F.col("ft_away")) + 1) / 2
-    matches = results.select("competition", *MATCH_ORDER, "home_team", "away_team", home_score.alias("home_score"))
-    blocks = cut_into_blocks(matches, ["competition"], MATCH_ORDER)
-    if blocks.split_keys is None:
-        return _replay(blocks.rows, None, k_factor)
-
-    # Fewer competitions are split than there are blocks, which bounds the broadcast.
-    starts = F.broadcast(blocks.split_keys.groupBy("competition").agg(F.min(BLOCK).alias("first_block")))
-    short = blocks.rows.join(starts, "competition", "left_anti")
-    long = blocks.rows.join(starts, "competition").withColumn("turn", F.col(BLOCK) - F.col("first_block"))
-    long, turns = spill_and_measure(
-        long.select(*matches.columns, "turn"), ["turn"], first=F.min("turn"), last=F.max("turn")
-    )
-
-    ratings = _replay(long.where(F.col("turn") == turns["first"]), None, k_factor)
-    for turn in range(turns["first"] + 1, turns["last"] + 1):
-        ratings = _continue(long.where(F.col("turn") == turn), spill(ratings), k_factor)
-    return ratings.unionByName(_replay(short, None, k_factor))
-
-
-def _continue(matches: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
-    """The ratings after further matches. Only those of the teams that play are sent to the replaying task."""
-    playing = matches.select("competition", F.explode(F.array("home_team", "away_team")).alias("team_name")).distinct()
-    updated = _replay(matches, ratings.join(playing, TEAM, "left_semi"), k_factor)
-    return updated.unionByName(ratings.join(playing, TEAM, "left_anti"))
+    home_score = ((F.signum(F.col("ft_home") - F.col("ft_away")) + 1) / 2).alias("home_score")
+    matches = spill(results.select("competition", *MATCH_ORDER, "home_team", "away_team", home_score))
+    longest = matches.groupBy("competition").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    if longest <= piece_matches:
+        return _replay(matches, None, k_factor)
+
+    numbered = cut_into_blocks(matches, ["competition"], MATCH_ORDER).with_running_sums(number=F.lit(1))
+    turn = F.floor((F.col("number") - 1) / piece_matches).alias("turn")
+    pieces = spill(numbered.select(*matches.columns, turn), ["turn"])
+    ratings = None
+    for number in range(math.ceil(longest / piece_matches)):
+        ratings = spill(_replay(pieces.where(F.col("turn") == number), ratings, k_factor))
+    return ratings
 
 
 def _replay(matches: DataFrame, ratings: DataFrame | None, k_factor: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchmart.functions.dates import year_and_month
 from pitchmart.model.resolution import SPELLING, spelling_of
 from pitchmart.model.star import TEAM_MONTH, played
 from pitchmart.operators.joins import lookup_join, plain_lookup_join
-from pitchmart.operators.ranking import with_ranks
+from pitchmart.operators.ranking import top_ranks, with_ranks
 from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.storage.scratch import checkpoint
 
@@ -56,14 +56,23 @@ def home_away_split(team_fact: DataFrame) -> DataFrame:
     return labelled.orderBy("venue_type", F.desc("total_points"), "team_name")
 
 
-def standings(team_fact: DataFrame) -> DataFrame:
-    """All teams by points, then goal difference, with rank, dense rank and row number, in that order."""
-    totals = (
+def team_totals(team_fact: DataFrame) -> DataFrame:
+    """Each team's `total_points` and `goal_diff`."""
+    return (
         played(team_fact)
         .groupBy("team_name")
         .agg(F.sum("points").alias("total_points"), (F.sum("goals_for") - F.sum("goals_against")).alias("goal_diff"))
     )
-    return with_ranks(totals, scores=["total_points", "goal_diff"], tiebreak=["team_name"])
+
+
+def standings(team_fact: DataFrame) -> DataFrame:
+    """All teams by points, then goal difference, with rank, dense rank and row number, in that order."""
+    return with_ranks(team_totals(team_fact), scores=["total_points", "goal_diff"], tiebreak=["team_name"])
+
+
+def leading_standings(team_fact: DataFrame, teams: int) -> DataFrame:
+    """The first rows of `standings`, without ranking the others."""
+    return top_ranks(team_totals(team_fact), teams, scores=["total_points", "goal_diff"], tiebreak=["team_name"])
 
 
 def running_totals(team_fact: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from pitchmart.operators import paging, sizing
 from pitchmart.operators.graph import connected_components, follow_pointers
-from pitchmart.operators.joins import keep_listed, lookup_join
+from pitchmart.operators.joins import keep_listed, lookup_join, repeated_lookup
 from pitchmart.operators.linear_system import solve
 from pitchmart.operators.numbering import assign_ids
 from pitchmart.operators.ranking import with_ranks
 from pitchmart.operators.runs import run_lengths
 from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.session import using_settings
-from tests.support import AS_IF_LARGE, bag, executed_plan, largest_share, tuples
+from tests.support import AS_IF_LARGE, bag, executed_plan, jobs_run, largest_share, tuples
 
 
 @pytest.fixture
@@ -67,14 +68,15 @@ def test_a_mass_of_equal_rows_is_spread_and_each_adds_its_share(spark, as_if_lar
     assert largest_share(result) < 0.32
 
 
-def test_ordinary_keys_are_never_split(spark, as_if_large):
+def test_a_cut_splits_at_most_one_key_and_that_key_is_known(spark, as_if_large):
     blocks = cut_into_blocks(spark.range(5000).withColumn("key", F.col("id") % 97), ["key"], ["id"])
-    assert (blocks.count, blocks.split_keys) == (4, None)
-    assert blocks.arranged().select("key", F.spark_partition_id()).distinct().count() == 97
+    pieces = Counter(key for key, _ in set(tuples(blocks.arranged().select("key", F.spark_partition_id()))))
+    listed = [row.key for row in blocks.split_keys.collect()]
+    assert (blocks.count, len(listed), len(pieces)) == (4, 3, 97)
+    assert {key for key, count in pieces.items() if count > 1} <= set(listed)
 
 
-def test_cuts_need_not_survive_their_trip_as_text(spark, as_if_large):
-    """JSON keeps only milliseconds, so these cuts all fall together and leave blocks empty."""
+def test_rows_a_microsecond_apart_keep_their_order(spark, as_if_large):
     rows = spark.range(900).select("id", F.timestamp_micros("id").cast("timestamp_ntz").alias("moment"))
     result = cut_into_blocks(rows, [], ["moment"]).with_neighbours(lambda w: {"last": F.lag("id").over(w)}, before=1)
     assert dict(tuples(result.select("id", "last"))) == dict(enumerate([None, *range(899)]))
@@ -168,6 +170,27 @@ def test_pages_join_up_to_the_ordered_rows(spark, as_if_large, size, page_sizes)
     assert [item for page in pages for item in page["items"]] == rows.orderBy("value").collect()
 
 
+def test_only_pages_that_lie_across_two_ranges_are_shuffled_again(spark, as_if_large):
+    with mock.patch.object(paging, "paginate_numbered", wraps=paging.paginate_numbered) as shuffling:
+        pages = paging.paginate(spark.range(1003), ["id"], page_size=7)
+    assert executed_plan(pages).count(" Exchange ") == 1
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = [[item.id for item in page["items"]] for page in sorted(pages.collect())]
+
+    assert found == [list(range(first, min(first + 7, 1003))) for first in range(0, 1003, 7)]
+    assert 0 < shuffling.call_args.args[0].count() <= 3 * 7
+
+
+def test_a_repeated_lookup_runs_no_job_per_table_and_shuffles_only_that(spark, as_if_large):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(7))
+    table = spark.range(3000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    with repeated_lookup(rows, "key", table_bytes=10**6) as join:
+        assert jobs_run(spark, lambda: join(table)) == 0
+        assert bag(join(table)) == bag(rows.join(table, "key", "left"))
+        assert executed_plan(join(table)).count("ENSURE_REQUIREMENTS") == 1
+        assert largest_share(join(table)) < 0.45
+
+
 @pytest.mark.parametrize(("page", "expected"), [(1, range(25)), (401, range(10_000, 10_010)), (402, [])])
 def test_one_page_is_the_same_near_and_deep(spark, page, expected):
     rows = spark.range(10_010).repartition(3)

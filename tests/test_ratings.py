@@ -12,7 +12,7 @@ from pitchmart.ratings import elo, queries, styles
 from pitchmart.session import using_settings
 from pitchmart.storage.tables import Store
 from tests.league import record
-from tests.support import land, run_sql, stated_rows, tuples
+from tests.support import jobs_run, land, run_sql, stated_rows, tuples
 
 
 def results_of(data_dir):
@@ -39,9 +39,17 @@ def test_elo_equals_a_replay_in_python(spark, request, tables):
 
 
 def test_elo_is_the_same_when_a_long_competition_is_replayed_in_pieces(spark, awkward_dir, as_if_large):
-    assert results_of(awkward_dir).competition.value_counts(normalize=True).max() > 2 / 7
-    with using_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        assert sorted(tuples(elo.elo_ratings(read_results(spark, awkward_dir)))) == replayed(awkward_dir)
+    longest = int(results_of(awkward_dir).competition.value_counts().max())
+    ratings = elo.elo_ratings(read_results(spark, awkward_dir), piece_matches=longest // 3)
+    assert sorted(tuples(ratings)) == replayed(awkward_dir)
+
+
+def test_more_partitions_do_not_make_elo_take_more_jobs(spark, awkward_dir, as_if_large):
+    def jobs_with(partitions):
+        with using_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return jobs_run(spark, lambda: queries.elo_ratings(spark, awkward_dir).collect())
+
+    assert jobs_with(2) == jobs_with(32)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_sample"])
