@@ -47,7 +47,7 @@ class NameMatcher:
         cases = _evidence(examples, register).groupBy("traits", right.alias("label")).count()
         weighted = cases.union(_prior_cases(teams.sparkSession))
         training = checkpoint(weighted.withColumn("features", array_to_vector(F.col("traits"))))
-        model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01, tol=0.05).fit(training)
+        model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.01).fit(training)
         return cls(model.coefficients.toArray().tolist(), model.intercept, register)
 
     def predict(self, sources: DataFrame) -> DataFrame:

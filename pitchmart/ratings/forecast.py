@@ -14,13 +14,16 @@ from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import AWAY_WIN, DRAW, HOME_WIN, both_sides, match_result
 from pitchmart.model.fixtures import is_scored
 from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import Measured, table_bytes
 from pitchmart.storage.scratch import spill_and_measure
 
 HALF_LIFE_DAYS = 3 * 365
 # Every team starts with this many goals at average strength, which keeps rarely seen teams near it.
 PRIOR_GOALS = 8.0
-# The first fit takes all opponents as average. Each refit allows for their strength as found so far.
-REFITS = 2
+# The first fit takes all opponents as average. Each refit allows for their strength as found so far,
+# until no strength moves by more than this.
+SETTLED = 0.001
+MAX_REFITS = 1000
 MIN_GOALS = 0.01
 MIN_CHANCE = 0.001
 OUTCOMES = {"p_home": HOME_WIN, "p_draw": DRAW, "p_away": AWAY_WIN}
@@ -30,7 +33,7 @@ OUTCOMES = {"p_home": HOME_WIN, "p_draw": DRAW, "p_away": AWAY_WIN}
 class GoalModel:
     """Strengths per normalized team name, and the plain averages that a forecast has to beat."""
 
-    strengths: DataFrame
+    strengths: Measured
     home_mean: float
     away_mean: float
     result_shares: dict[str, float]
@@ -59,9 +62,7 @@ class GoalModel:
             sums = {"matches": 3, "home_goals": 3, "away_goals": 3, **dict.fromkeys(OUTCOMES, 1)}
         home_mean, away_mean = (max(sums[goals] / sums["matches"], MIN_GOALS) for goals in ("home_goals", "away_goals"))
 
-        strengths = None
-        for _ in range(1 + REFITS):
-            strengths = _refit(pairings, strengths, home_mean, away_mean)
+        strengths = _settled_strengths(pairings, home_mean, away_mean)
         return cls(strengths, home_mean, away_mean, {name: sums[name] / sums["matches"] for name in OUTCOMES})
 
     def with_expected_goals(self, fixtures: DataFrame) -> DataFrame:
@@ -116,19 +117,32 @@ class GoalModel:
         )
 
 
-def _with_strengths(rows: DataFrame, strengths: DataFrame | None, home: Column, away: Column) -> DataFrame:
+def _with_strengths(rows: DataFrame, strengths: Measured | None, home: Column, away: Column) -> DataFrame:
     average = {f"{side}_{name}": 1.0 for side in ("home", "away") for name in ("attack", "leak")}
     if strengths is None:
         return rows.withColumns({name: F.lit(value) for name, value in average.items()})
     return lookup_join(rows, strengths, ["team"], {"home_": [home], "away_": [away]}).fillna(average)
 
 
-def _refit(pairings: DataFrame, strengths: DataFrame | None, home_mean: float, away_mean: float) -> DataFrame:
+def _settled_strengths(pairings: DataFrame, home_mean: float, away_mean: float) -> Measured:
+    strengths = None
+    for _ in range(MAX_REFITS):
+        refitted = _refit(pairings, strengths, home_mean, away_mean)
+        refitted, measured = spill_and_measure(refitted, moved=F.zeroifnull(F.max("moved")), size=table_bytes(refitted))
+        strengths = Measured(refitted.drop("moved"), measured["size"])
+        if measured["moved"] <= SETTLED:
+            return strengths
+    raise ArithmeticError(f"the strengths have not settled after {MAX_REFITS} refits")
+
+
+def _refit(pairings: DataFrame, strengths: Measured | None, home_mean: float, away_mean: float) -> DataFrame:
     """Each team's goals scored and conceded, relative to an average team's against the same opponents."""
     sides = _with_strengths(pairings, strengths, F.col("home"), F.col("away")).select(
         "weight",
         both_sides(
             team=("home", "away"),
+            attack=("home_attack", "away_attack"),
+            leak=("home_leak", "away_leak"),
             scored=("ft_home", "ft_away"),
             conceded=("ft_away", "ft_home"),
             par_scored=(home_mean * F.col("away_leak"), away_mean * F.col("home_leak")),
@@ -139,4 +153,6 @@ def _refit(pairings: DataFrame, strengths: DataFrame | None, home_mean: float, a
     def relative(goals: str) -> Column:
         return (F.sum(goals) + PRIOR_GOALS) / (F.sum(F.col("weight") * F.col(f"par_{goals}")) + PRIOR_GOALS)
 
-    return sides.groupBy("team").agg(relative("scored").alias("attack"), relative("conceded").alias("leak"))
+    attack, leak = relative("scored"), relative("conceded")
+    moved = F.greatest(F.abs(attack - F.max("attack")), F.abs(leak - F.max("leak")))
+    return sides.groupBy("team").agg(attack.alias("attack"), leak.alias("leak"), moved.alias("moved"))

@@ -44,5 +44,5 @@ def cluster_styles(profiles: DataFrame, styles: int = STYLES, seed: int = 0) ->
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # One seeding step per style finds every centre even when there are only a few distinct profiles.
-    model = KMeans(k=styles, initSteps=styles, maxIter=50, tol=5e-3, seed=seed, predictionCol="cluster").fit(points)
+    model = KMeans(k=styles, initSteps=styles, maxIter=2**31 - 1, seed=seed, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
