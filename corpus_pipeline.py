@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 A stage learns what it needs from its own input, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from pitchmart.llm.language_id import fit_language_model, keep_identified
 from pitchmart.llm.packing import pack_documents
 from pitchmart.llm.secret_scan import redact_secrets
 from pitchmart.llm.shingles import Similarity
+from pitchmart.session import build_session
 from pitchmart.storage.scratch import releasing_shuffles, spill
+from pitchmart.storage.tables import replace_table
 
 NEAR_COPIES = Similarity(words=5, threshold=0.8)
 SEQUENCE_TOKENS = 1024
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with releasing_shuffles(spark):
             docs = spill(result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the packed pieces as a table."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to store the packed pieces")
+    options = parser.parse_args()
+    replace_table(run(build_session(), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
