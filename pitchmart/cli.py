@@ -8,17 +8,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from pitchmart.catalog import jobs
+from pitchmart.catalog import JOB_MODULES, jobs
 from pitchmart.session import build_session
 from pitchmart.storage.tables import replace_table
 from pitchmart.streaming.runner import Pace
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for every job, with its docstring as help."""
-    parser = argparse.ArgumentParser(prog="pitchmart", description="Run one job of the football warehouse.")
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
+    """A subcommand for every job of the modules, with its docstring as help."""
+    parser = argparse.ArgumentParser(prog="pitchmart", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -41,9 +41,9 @@ def run(spark: SparkSession, options: Mapping) -> None:
         result.show(show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
     """Run the job named on the command line in a session with the recommended settings."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("pitchmart").setLevel(logging.INFO)
     run(build_session(), options)
