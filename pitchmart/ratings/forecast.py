@@ -21,8 +21,10 @@ HALF_LIFE_DAYS = 3 * 365
 # Every team starts with this many goals at average strength, which keeps rarely seen teams near it.
 PRIOR_GOALS = 8.0
 # The first fit takes all opponents as average. Each refit allows for their strength as found so far,
-# until no strength moves by more than this.
-SETTLED = 0.001
+# until no strength would move by more than this, which is far less than its sampling error.
+SETTLED = 0.01
+# Attacks and leaks both correct the same misfit, so whole steps would overshoot back and forth.
+STEP = 0.85
 MAX_REFITS = 1000
 MIN_GOALS = 0.01
 MIN_CHANCE = 0.001
@@ -153,6 +155,6 @@ def _refit(pairings: DataFrame, strengths: Measured | None, home_mean: float, aw
     def relative(goals: str) -> Column:
         return (F.sum(goals) + PRIOR_GOALS) / (F.sum(F.col("weight") * F.col(f"par_{goals}")) + PRIOR_GOALS)
 
-    attack, leak = relative("scored"), relative("conceded")
-    moved = F.greatest(F.abs(attack - F.max("attack")), F.abs(leak - F.max("leak")))
-    return sides.groupBy("team").agg(attack.alias("attack"), leak.alias("leak"), moved.alias("moved"))
+    moves = {"attack": relative("scored") - F.max("attack"), "leak": relative("conceded") - F.max("leak")}
+    stepped = ((F.max(name) + STEP * move).alias(name) for name, move in moves.items())
+    return sides.groupBy("team").agg(*stepped, F.greatest(*map(F.abs, moves.values())).alias("moved"))

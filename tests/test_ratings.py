@@ -8,7 +8,7 @@ import pytest
 
 from pitchmart import crosscheck
 from pitchmart.model.fixtures import read_results
-from pitchmart.ratings import elo, queries, styles
+from pitchmart.ratings import elo, forecast, queries, styles
 from pitchmart.session import using_settings
 from pitchmart.storage.tables import Store
 from tests.league import record
@@ -134,3 +134,9 @@ def test_forecasts_are_sound_and_blind_to_later_scores(spark, tmp_path, past_sco
     assert chances == [row[2:] for row in forecast(queries.predict_match_outcome, [0, 9])]
     assert len(chances) == 2 and all(min(row) > 0 and sum(row) == pytest.approx(1) for row in chances)
     assert all(0 < goals < math.inf for row in forecast(queries.forecast_goals, [9, 0]) for goals in row[-2:])
+
+
+def test_strengths_that_have_not_settled_are_refused(spark, medium_sample, monkeypatch):
+    monkeypatch.setattr(forecast, "MAX_REFITS", 3)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        queries.forecast_goals(spark, medium_sample)
