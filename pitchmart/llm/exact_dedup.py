@@ -13,20 +13,21 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchmart.llm.tasks import prepare, whole_groups
 from pitchmart.operators.joins import lookup_join
-from pitchmart.operators.sizing import measure
+from pitchmart.operators.sizing import Measured, table_bytes
 from pitchmart.session import shuffle_partitions
-from pitchmart.storage.scratch import spill, spill_and_measure
+from pitchmart.storage.scratch import spill
 
 FIRST_DIGIT_BYTES = 48
 DIGIT_GROWTH = 8
 LONGEST_DIGIT_BYTES = 2**29
-# The least and the most bytes at which a part counts as too large for one task.
+# A part is too large if fewer than this many would fill an average task, within these least and most bytes.
+PARTS_PER_TASK = 4
 PART_BYTES = (2**18, 2**25)
 # What a row weighs besides its text.
 ROW_BYTES = 256
@@ -59,56 +60,47 @@ def _mark(docs: DataFrame, id_column: str, text: str, part_bytes: int | None) ->
     depth, width = 0, FIRST_DIGIT_BYTES
     while True:
         rows = rows.withColumn("digit", F.substring(content, depth + 1, width))
-        weights = F.count("*").alias("rows"), F.sum(F.octet_length(content) + ROW_BYTES).alias("bytes")
-        parts, measured = spill_and_measure(
-            rows.groupBy("parent", "digit").agg(*weights),
-            total=F.zeroifnull(F.sum("bytes")),
-            largest=F.zeroifnull(F.max(F.when(F.col("rows") > 1, F.col("bytes")))),
-        )
-        part_bytes = part_bytes or int(np.clip(measured["total"] / shuffle_partitions(docs.sparkSession), *PART_BYTES))
+        ended = F.octet_length("digit") < width
         # Like any hash partitioning, this only chooses a task. The task compares the bytes themselves.
         route = F.xxhash64(F.lit(depth), "parent", "digit").alias("route")
-        if measured["largest"] <= part_bytes:
+        large, part_bytes = _large_parts(rows, content, F.col("doc")[id_column], part_bytes)
+        count, unfinished, size = large.agg(F.count("*"), F.count_if(~ended), table_bytes(large)).first()
+        if not count:
             small_parts.append(rows.select("doc", route))
             break
 
-        large = parts.where((F.col("rows") > 1) & (F.col("bytes") > part_bytes))
-        numbered = measure(large.select("parent", "digit", F.monotonically_increasing_id().alias("part")))
-        rows = lookup_join(rows, numbered, ["parent", "digit"])
+        rows = lookup_join(rows, Measured(large, size), ["parent", "digit"])
         small_parts.append(rows.where(F.isnull("part")).select("doc", route))
-        ended = (F.octet_length("digit") < width).alias("ended")
-        serial = F.monotonically_increasing_id().alias("serial")
-        stored = spill(rows.where(F.isnotnull("part")).select("doc", F.col("part").alias("parent"), ended, serial))
-        if not stored.where("ended").isEmpty():
-            large_groups.append(_mark_ended_parts(stored.where("ended"), F.col("doc")[id_column]))
-        rows = stored.where(~F.col("ended")).select("doc", "parent")
+        rows = rows.where(F.isnotnull("part")).withColumn("parent", F.col("part"))
+        if depth == 0:
+            # Deeper levels read only these rows. Their stored numbers tell repeated rows apart.
+            rows = spill(rows.select("doc", "parent", F.monotonically_increasing_id().alias("serial")))
+        else:
+            if unfinished < count:
+                kept = F.col("serial") == F.col("last.serial")
+                large_groups.append(rows.where(ended).select("doc", "last.id", "rows", kept))
+            if not unfinished:
+                break
+            rows = rows.where(~ended).select("doc", "parent", "serial")
         depth, width = depth + width, min(width * DIGIT_GROWTH, LONGEST_DIGIT_BYTES)
 
     marked = _split_in_tasks(reduce(DataFrame.union, small_parts), id_column, text)
-    return reduce(DataFrame.unionByName, large_groups, marked)
+    return reduce(DataFrame.union, large_groups, marked)
 
 
-def equal_groups(texts: Sequence[bytes]) -> Iterator[Sequence[int]]:
-    """The positions of the texts, grouped by splitting on successive digits until a part is single or has ended."""
-    pending = [(range(len(texts)), 0, FIRST_DIGIT_BYTES)]
-    while pending:
-        members, depth, width = pending.pop()
-        parts = defaultdict(list)
-        for member in members:
-            parts[texts[member][depth : depth + width]].append(member)
-        for digit, part in parts.items():
-            if len(part) == 1 or len(digit) < width:
-                yield part
-            else:
-                pending.append((part, depth + width, width * DIGIT_GROWTH))
-
-
-def _mark_ended_parts(rows: DataFrame, doc_id: Column) -> DataFrame:
-    """Mark the rows of parts whose texts have ended, by aggregates that never gather a part."""
-    last = F.max(F.struct(doc_id.alias("id"), "serial")).alias("last")
-    marked = lookup_join(rows, rows.groupBy("parent").agg(last, F.count("*").alias("group_size")), ["parent"])
-    kept = F.col("serial") == F.col("last.serial")
-    return marked.select("doc", F.col("last.id").alias("keep_id"), "group_size", kept.alias("kept"))
+def _large_parts(rows: DataFrame, content: Column, doc_id: Column, part_bytes: int | None) -> tuple[DataFrame, int]:
+    """The parts too large for a task, each with a number, its `rows` and the `last` of them; and the limit used."""
+    totals = [F.count("*").alias("rows"), F.sum(F.octet_length(content) + ROW_BYTES).alias("bytes")]
+    if "serial" in rows.columns:
+        totals.append(F.max(F.struct(doc_id.alias("id"), "serial")).alias("last"))
+    whole = Observation()
+    parts = rows.groupBy("parent", "digit").agg(*totals).observe(whole, F.zeroifnull(F.sum("bytes")).alias("bytes"))
+    sizeable = parts.where((F.col("rows") > 1) & (F.col("bytes") > (part_bytes or PART_BYTES[0])))
+    stored = spill(sizeable.withColumn("part", F.monotonically_increasing_id()))
+    if not part_bytes:
+        even_share = whole.get["bytes"] / shuffle_partitions(rows.sparkSession) / PARTS_PER_TASK
+        part_bytes = int(np.clip(even_share, *PART_BYTES))
+    return stored.where(F.col("bytes") > part_bytes), part_bytes
 
 
 def _split_in_tasks(rows: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -117,7 +109,7 @@ def _split_in_tasks(rows: DataFrame, id_column: str, text: str) -> DataFrame:
             ids, texts = batch["doc"].field(id_column), batch["doc"].field(text)
             standing = pc.rank(ids, null_placement="at_start", tiebreaker="first").to_pylist()
             keepers, sizes = np.zeros((2, len(batch)), np.int64)
-            for group in equal_groups(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()):
+            for group in _equal_groups(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()):
                 keepers[group], sizes[group] = max(group, key=standing.__getitem__), len(group)
             columns = [batch["doc"], ids.take(keepers), sizes, keepers == np.arange(len(batch))]
             yield pa.record_batch(columns, ["doc", *RESULT_COLUMNS])
@@ -126,3 +118,18 @@ def _split_in_tasks(rows: DataFrame, id_column: str, text: str) -> DataFrame:
     schema = StructType([doc]).add("keep_id", doc.dataType[id_column].dataType)
     schema = schema.add("group_size", "long").add("kept", "boolean")
     return rows.repartition("route").sortWithinPartitions("route").mapInArrow(mark, schema)
+
+
+def _equal_groups(texts: Sequence[bytes]) -> Iterator[Sequence[int]]:
+    """The positions of the texts, grouped by splitting on successive digits until a part is single or has ended."""
+    pending = [(range(len(texts)), 0, FIRST_DIGIT_BYTES)]
+    while pending:
+        members, depth, width = pending.pop()
+        parts = defaultdict(list)
+        for member in members:
+            parts[texts[member][depth : depth + width]].append(member)
+        for digit, part in parts.items():
+            if len(part) == 1 or len(digit) < width:
+                yield part
+            else:
+                pending.append((part, depth + width, width * DIGIT_GROWTH))
