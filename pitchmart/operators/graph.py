@@ -1,5 +1,10 @@
 """Paths and connected components, in a number of passes that grows with the logarithm of the longest path."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +12,9 @@ from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.sizing import Measured, table_bytes
 from pitchmart.storage.scratch import spill, spill_and_measure
 
+# As large a graph as one task contracts in about a second.
+EDGES_PER_TASK, BYTES_PER_TASK = 2**20, 2**26
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each `node` ends up if its one `target` is followed for as long as there is one.
@@ -35,29 +43,46 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         paths = paths.where(~F.col("open")).unionByName(extended)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The smallest node (`component`) connected to each `node` by undirected edges between `a` and `b`.
 
     Nodes that are the smallest of their component have no row. Every pass merges each node into its
-    smallest neighbour and keeps only the edges between merged groups, so the graph shrinks fast.
+    smallest neighbour and keeps only the edges between merged groups, so the graph shrinks fast. Once
+    no more than `edges_per_task` are left, the remaining passes run inside a task instead of as jobs.
     """
     merges = []
     while True:
         edges = edges.where(F.col("a") != F.col("b"))
         edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        edges, measured = spill_and_measure(edges, left=F.count("*"))
-        if not measured["left"]:
+        edges, measured = spill_and_measure(edges, left=F.count("*"), size=table_bytes(edges))
+        if measured["left"] <= edges_per_task and measured["size"] <= BYTES_PER_TASK:
             break
         smallest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         merges.append(follow_pointers(smallest).select("node", F.col("end").alias("component")))
         edges = _relabel(edges, merges[-1], "a", "b")
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = spill(_contract_remainder(edges)) if measured["left"] else edges.toDF("node", "component")
     for earlier in reversed(merges):
         components = spill(_relabel(earlier, components, "component").unionByName(components))
     return components
 
 
+def _contract_remainder(edges: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = pa.concat_batches(list(batches)).columns
+        nodes = pa.concat_arrays(ends).unique().sort()
+        a, b = (pc.index_in(end, nodes).to_numpy() for end in ends)
+        target = np.arange(len(nodes))
+        while (between := a != b).any():
+            np.minimum.at(target, np.maximum(a, b), np.minimum(a, b))
+            while (target != (further := target[target])).any():
+                target = further
+            a, b = target[a[between]], target[b[between]]
+        yield pa.record_batch({"node": nodes, "component": nodes.take(target)}).filter(target != np.arange(len(nodes)))
+
+    return edges.coalesce(1).mapInArrow(contract, edges.toDF("node", "component").schema)
+
+
 def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     joined = lookup_join(rows, components, ["node"], {f"{column}_": [F.col(column)] for column in columns})
     return joined.withColumns({name: F.coalesce(f"{name}_component", name) for name in columns}).select(*rows.columns)

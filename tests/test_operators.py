@@ -211,13 +211,14 @@ def test_pointers_are_followed_through_long_chains_and_into_cycles(spark):
     assert bag(follow_pointers(pointers)) == Counter(expected)
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 30, 1000])
+def test_components_of_a_shuffled_path_and_a_star(spark, edges_per_task):
     path = random.Random(5).sample(range(60), 60)
     star = [(199, leaf) for leaf in range(100, 199)]
     edges = spark.createDataFrame([*zip(path, path[1:]), *star, *star, (300, 300), (301, None)], "a int, b int")
 
     expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 200)]
-    assert bag(connected_components(edges)) == Counter(expected)
+    assert bag(connected_components(edges, edges_per_task)) == Counter(expected)
 
 
 def test_solver_agrees_with_a_dense_solution_when_blocks_do_not_fit_the_graph(spark):
