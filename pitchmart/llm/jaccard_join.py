@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from pitchmart.llm.ragged import Ragged
 from pitchmart.llm.shingle_counts import ranked_shingle_sets
-from pitchmart.llm.shingles import Similarity, signatures
+from pitchmart.llm.shingles import Similarity
 from pitchmart.llm.tasks import whole_groups
 from pitchmart.operators.graph import connected_components
 from pitchmart.operators.joins import lookup_join
-from pitchmart.storage.scratch import releasing_shuffles, spill
+from pitchmart.operators.sizing import Measured, table_bytes
+from pitchmart.storage.scratch import releasing_shuffles, spill, spill_and_measure
 
 # A cell is cut into slices of about this many tokens. A set counts as its tokens and some more.
 SLICE_TOKENS = 2**19
@@ -112,7 +113,7 @@ class PrefixIndex:
             F.max(F.struct("weight", "label"))["label"].alias("main_label"),
             F.ceil((F.sum("weight") - F.max("weight")) / self.slice_tokens).alias("stray_slices"),
         )
-        members = lookup_join(members, cells, ["cell"]).where("stray_slices > 0")
+        members = lookup_join(members, _stored(cells), ["cell"]).where("stray_slices > 0")
         members = members.withColumn("stray_slice", F.when(F.expr("label != main_label"), _dealt_over("stray_slices")))
         return self._verify(self._with_tokens(members).withColumn("tile", _crossings()), spanning=True)
 
@@ -133,29 +134,29 @@ def build_index(docs: DataFrame, similarity: Similarity, slice_tokens: int = SLI
     with releasing_shuffles(docs.sparkSession):
         documents = spill(ranked_shingle_sets(docs, similarity))
 
-    @F.arrow_udf("array<long>")
-    def signatures_of(sizes: pa.Array, tokens: pa.Array, levels: pa.Array) -> pa.Array:
-        ranked = zip(sizes.to_pylist(), Ragged.from_bytes(tokens, np.uint64), Ragged.from_bytes(levels))
-        return pa.array([signatures(*each, similarity).view(np.int64) for each in ranked], pa.list_(pa.int64()))
-
-    same_in_copies = (F.any_value(name).alias(name) for name in ("n_shingles", "tokens", "levels"))
+    same_in_copies = (F.any_value(name).alias(name) for name in ("n_shingles", "tokens", "signatures"))
     contenders = documents.where(F.isnotnull("digest") & F.isnotnull("doc_id"))
-    sets = contenders.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_in_copies)
-    sets = spill(sets.withColumn("signatures", signatures_of("n_shingles", "tokens", "levels")).drop("levels"))
+    sets = spill(contenders.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_in_copies))
 
     weight = (F.col("n_shingles") + TOKENS_PER_SET).alias("weight")
     entries = sets.select("doc_id", "digest", weight, F.explode("signatures").alias("signature"))
     buckets = entries.groupBy("signature").agg(F.min("doc_id").alias("cell"), F.count("*").alias("sets"))
-    shared = lookup_join(entries, buckets.where("sets > 1").drop("sets"), ["signature"]).where(F.isnotnull("cell"))
+    shared = lookup_join(entries, _stored(buckets.where("sets > 1").drop("sets")), ["signature"]).dropna(subset="cell")
     in_cell = F.collect_list("signature").alias("signatures")
     members = spill(shared.groupBy("cell", "doc_id", "digest", "weight").agg(in_cell))
 
     slices = F.least(F.ceil(F.sum("weight") / slice_tokens), F.count("*")).alias("slices")
     large_cells = members.groupBy("cell").agg(slices, F.count("*").alias("members")).where("slices > 1")
-    members = lookup_join(members, large_cells, ["cell"]).fillna(1, ["slices"])
+    members = lookup_join(members, _stored(large_cells), ["cell"]).fillna(1, ["slices"])
     return PrefixIndex(similarity, slice_tokens, documents, sets, members.withColumn("slice", _dealt_over("slices")))
 
 
+def _stored(table: DataFrame) -> Measured:
+    """As `measure`, but in Parquet, where many empty or tiny partitions do not take a task each to read."""
+    stored, measured = spill_and_measure(table, size=table_bytes(table))
+    return Measured(stored, measured["size"])
+
+
 def _dealt_over(count: str) -> Column:
     return F.pmod(F.xxhash64("cell", "digest"), count)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.llm.ragged import Ragged
-from pitchmart.llm.shingles import Similarity, frequency_level, shingle_sets
+from pitchmart.llm.shingles import Similarity, frequency_level, shingle_sets, signatures
 from pitchmart.llm.tasks import prepare, text_or_empty
 from pitchmart.operators.sizing import tasks_for
 
@@ -31,14 +31,14 @@ ROW_BYTES = 64
 SLOT_BITS, SLOT_TYPE = 32, np.uint32
 COUNT_TYPE = np.uint16
 
-SETS_SCHEMA = "doc_id long, n_shingles long, digest binary, tokens binary, levels binary"
+SETS_SCHEMA = "doc_id long, n_shingles long, digest binary, tokens binary, signatures array<long>"
 
 
 def ranked_shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document, with its `doc_id` and `n_shingles`.
 
     A document with more shingles of its own than a partner may lack has no partner. The others also get the
-    `digest` of their set, and the `tokens` that they share with any document, rarest first, with their `levels`.
+    `digest` of their set, the `tokens` that they share with any document, and the `signatures` of their prefix.
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -101,15 +101,22 @@ def _rank_block(rows: pa.Table, answers: pa.Table, similarity: Similarity, shard
 
     own = sets.sums(levels == 0)
     may_link = (own <= similarity.spare(sets.lengths)) & (sets.lengths > 0)
-    digests, tokens, token_levels = np.full((3, len(sets)), None)
+    digests, tokens, prefixes = np.full((3, len(sets)), None)
     levels = Ragged(levels, sets.offsets)
     for row in np.flatnonzero(may_link):
         rarest_first = np.argsort(levels[row], kind="stable")[own[row] :]
-        digests[row] = hashlib.blake2b(sets[row], digest_size=16).digest()
-        tokens[row], token_levels[row] = sets[row][rarest_first].tobytes(), levels[row][rarest_first].tobytes()
-    found = {"digest": digests, "tokens": tokens, "levels": token_levels}
-    packed = {name: pa.array(values, pa.binary()) for name, values in found.items()}
-    return pa.table({"doc_id": rows["doc_id"], "n_shingles": sets.lengths, **packed})
+        shared = sets[row][rarest_first]
+        digests[row], tokens[row] = hashlib.blake2b(sets[row], digest_size=16).digest(), shared.tobytes()
+        prefixes[row] = signatures(len(sets[row]), shared, levels[row][rarest_first], similarity).view(np.int64)
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"],
+            "n_shingles": sets.lengths,
+            "digest": pa.array(digests, pa.binary()),
+            "tokens": pa.array(tokens, pa.binary()),
+            "signatures": pa.array(prefixes, pa.list_(pa.int64())),
+        }
+    )
 
 
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
