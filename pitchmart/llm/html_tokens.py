@@ -15,7 +15,7 @@ UNSHOWN = "script style title noscript template textarea iframe svg".split()
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section summary
+    footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
 LANDMARKS = frozenset("article main".split())
@@ -23,9 +23,12 @@ FURNITURE = frozenset("aside button dialog footer form header menu nav select".s
 # The words by which a class, an id or a role marks furniture.
 FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar widget""".split()
+    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar
+    widget""".split()
 )
+# Sites also give these to the element around a whole page, which then holds the page's only article.
+WRAPPER_NAMES = frozenset("form sidebar widget".split())
 # Elements that the next one of their kind closes.
 CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
@@ -35,6 +38,7 @@ _MARKUP = re.compile(
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_ARTICLE = re.compile(r"<article[\s>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A name such as `has-sidebar` says what an element holds or is about, not what it is.
 _NOT_ITS_OWN_ROLE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -42,7 +46,10 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Element(NamedTuple):
-    """An open element. `path` is a checksum of its name and classes and those of its ancestors."""
+    """An open element. `path` is a checksum of its name and classes and those of its ancestors.
+
+    It is `furniture` if it or an ancestor is marked so, and `surely` so if not only by `WRAPPER_NAMES`.
+    """
 
     name: str
     path: int
@@ -50,6 +57,7 @@ class Element(NamedTuple):
     in_link: bool
     in_landmark: bool
     furniture: bool
+    surely: bool
 
 
 class Token(NamedTuple):
@@ -61,7 +69,7 @@ class Token(NamedTuple):
     text: str | None
 
 
-_DOCUMENT = Element("", 0, "body", False, False, False)
+_DOCUMENT = Element("", 0, "body", False, False, False, False)
 
 
 def tokenize(page: str) -> list[Token]:
@@ -70,7 +78,7 @@ def tokenize(page: str) -> list[Token]:
     The markup inside furniture yields no tokens, so that a box in the middle of an article has a fixed price.
     """
     tokens, stack, open_counts = [], [_DOCUMENT], Counter()
-    block = 0
+    block, one_article = 0, len(_ARTICLE.findall(page)) == 1
 
     def close(name: str) -> Element:
         while (element := stack.pop()).name != name:
@@ -95,7 +103,7 @@ def tokenize(page: str) -> list[Token]:
                 close("p")
             if name in CLOSED_BY_SIBLING and stack[-1].name == name:
                 close(name)
-            element = _child(stack[-1], name, attributes)
+            element = _child(stack[-1], name, attributes, one_article)
             if name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
                 stack.append(element)
                 open_counts[name] += 1
@@ -112,20 +120,22 @@ def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
     return {block: " ".join(words) for block, text in blocks if (words := text.split())}
 
 
-def _child(parent: Element, name: str, attributes: str) -> Element:
-    names, hidden = _describe(attributes) if attributes else ((), False)
-    is_main = name == "main" or names == ("main",)
-    named_furniture = name not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(names)
-    # An article's own header holds its headline, and some sites wrap the whole page in a form.
-    is_header = name == "header" or ("header" in names and name != "body")
-    own_furniture = named_furniture or (not parent.in_landmark if is_header else name in FURNITURE)
+def _child(parent: Element, name: str, attributes: str, one_article: bool) -> Element:
+    names, hidden = _describe(attributes) if attributes and name not in ("html", "body") else ((), False)
+    marks = FURNITURE_NAMES.intersection(names) | FURNITURE.intersection([name])
+    if parent.in_landmark:
+        # An article's own header holds its headline.
+        marks -= {"header"}
+    surely = parent.surely or not marks <= WRAPPER_NAMES
+    is_main = name == "main" or names == ("main",) or (name == "article" and one_article and not surely)
     return Element(
         name,
         zlib.crc32(" ".join((name, *names)).encode(), parent.path) if name in BLOCKS else parent.path,
         name if name in BLOCKS else parent.block,
         parent.in_link or name == "a",
         parent.in_landmark or is_main or name in LANDMARKS,
-        hidden or (not is_main and (parent.furniture or own_furniture)),
+        hidden or (not is_main and (parent.furniture or bool(marks))),
+        hidden or (not is_main and surely),
     )
 
 

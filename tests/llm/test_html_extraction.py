@@ -32,6 +32,8 @@ def test_the_scan_finds_the_best_region():
         f"<P title='a > b'>{FIRST}<!-- <p>{OTHER} --><SCRIPT>x('</p>{OTHER}')</SCRIPT></P><p>{SECOND}<style>p{{",
         f"<p>{FIRST}</i></p><p hidden>{OTHER}</p><form><label>Mail</label><input></form><p>{SECOND}<a href='cut",
         f"<form><main><header><h1>{FIRST}</h1></header><p>{SECOND}</main></form>",
+        f"<div class='page sidebar-right'><article><p>{FIRST}<p>{SECOND}</article><div>{OTHER}</div></div>",
+        f"<p>{FIRST}<select><option>One</select><p>{SECOND}</p><aside><article>{OTHER}</article></aside>",
     ],
 )
 def test_the_article_is_found_even_without_labels(page):
