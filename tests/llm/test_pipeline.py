@@ -39,7 +39,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns_whatever_their_names(spar
     masked = f"{THIRD} password=[REDACTED]"
     assert tuples(docs.where("doc_id = 5").select("text", "n_chars")) == [(masked, len(masked))]
     pieces = bpe.decode(corpus_pipeline.STAGES[-1][1](spark, docs, ""), tokenizer_file(BYTE_BPE_FILE)).collect()
-    assert {piece.doc_id: piece.text for piece in pieces if piece.doc_id} == {2: FIRST, 3: SECOND, 5: masked}
+    # Each document is closed by id 0, which this vocabulary spells as an exclamation mark.
+    decoded = {piece.doc_id: piece.text for piece in pieces if piece.doc_id}
+    assert decoded == {2: f"{FIRST}!", 3: f"{SECOND}!", 5: f"{masked}!"}
     of_long_text = [piece for piece in pieces if piece.doc_id is None]
     assert sum(piece.length for piece in of_long_text) == of_long_text[0].doc_tokens > 30_000
 
