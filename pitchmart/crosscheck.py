@@ -9,6 +9,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+LIBRARY = Path(__file__).parent
+
 # DuckDB counts edits in bytes, so each character beyond ASCII is first swapped for a control character.
 _ONE_BYTE_CHARACTERS = "array_to_string([chr(code::INT) FOR code IN range(1, 32)], '')"
 
@@ -38,18 +40,19 @@ SHORTHANDS = {
 
 
 @cache
-def sql_files() -> dict[str, Path]:
-    """The file of each relation that has a statement."""
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def sql_files(root: Path = LIBRARY) -> dict[str, Path]:
+    """The file of each relation that has a statement in the packages under `root`."""
+    return {path.stem: path for path in root.glob("*/sql/*.sql")}
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for a relation."""
+def statement(name: str, root: Path = LIBRARY) -> str:
+    """One self-contained statement for a relation. Those under another `root` may use the library's."""
+    available = sql_files() | sql_files(root)
     stand_ins: dict[str, str] = {}
     bodies: dict[str, str] = {}
 
     def add(relation: str) -> None:
-        text = sql_files()[stand_ins.get(relation, relation)].read_text(encoding="utf-8")
+        text = available[stand_ins.get(relation, relation)].read_text(encoding="utf-8")
         header = re.match(r"-- uses: (.*)", text)
         uses = [entry.strip().partition("=") for entry in header.group(1).split(",")] if header else []
         stand_ins.update({used: other for used, _, other in uses if other})

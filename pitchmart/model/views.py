@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart import schemas
 from pitchmart.model import resolution
 from pitchmart.model.warehouse import Model, Records
-from pitchmart.sources.csv_files import scan_aliases
+from pitchmart.sources.csv_files import scan_alias_files, scan_aliases
 from pitchmart.sources.feeds import latest_fetches, read_feed
 from pitchmart.sources.landing import as_alias_records, as_match_records, as_team_records, is_landed, read_landed
 
@@ -35,7 +35,7 @@ def table_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def document_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The fetched documents, and the records in what each address served last."""
     documents = read_landed(spark, data_dir, "feed_documents")
-    latest = documents.join(latest_fetches(documents).select("fetch_id"), "fetch_id", "left_semi")
+    latest = _served_last(documents)
     return {
         "feed_documents": documents,
         "matches_rest_view": read_feed(latest, "matches"),
@@ -61,6 +61,16 @@ def side_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return views
 
 
+def access_views(spark: SparkSession, data_dir: str, csv_path: str) -> dict[str, DataFrame]:
+    """One source of each format. These can stand beside the catalog's views, whichever is registered first."""
+    latest = _served_last(read_landed(spark, data_dir, "feed_documents"))
+    return {
+        "match_archive": read_landed(spark, data_dir, "match_archive"),
+        "alias_folder": scan_alias_files(spark, csv_path).accepted,
+        "endpoint_teams": read_feed(latest, "teams_snake", keep=["fetch_id"]),
+    }
+
+
 def model_views(records: Records) -> dict[str, DataFrame]:
     """The star schema and both resolved match tables under their SQL names."""
     model = Model(records)
@@ -80,3 +90,8 @@ def register_catalog(spark: SparkSession, data_dir: str, source: str = "tables")
     views |= model_views(Records(views["matches_rest_view"], views["teams_rest_view"], views["team_alias_rest_view"]))
     register_views(views)
     return list(views)
+
+
+def _served_last(documents: DataFrame) -> DataFrame:
+    """Each address's latest document, chosen when a view is queried."""
+    return documents.join(latest_fetches(documents).select("fetch_id"), "fetch_id", "left_semi")

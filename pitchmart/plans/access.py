@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchmart.model.views import access_views, register_views
 from pitchmart.model.warehouse import Model, Records
 from pitchmart.operators.profile import profile_tables
 from pitchmart.reports.olap import home_goals_by_club
@@ -12,6 +13,36 @@ from pitchmart.sources.queries import read_aliases_csv, read_teams_table
 from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store
 
+# Each source is read once and summed per club and name before the join. One copy of such a row carries the
+# counts and another meets the aliases, so that these multiply nothing.
+SOURCES_PER_CLUB = r"""
+    WITH mentions AS (
+        SELECT team_api_id, team_long_name AS name, 1 AS records, 0 AS sides, NULL AS match_date
+        FROM endpoint_teams
+        UNION ALL
+        SELECT team_api_id, name, 0, 1, match_date
+        FROM match_archive
+        LATERAL VIEW stack(2, home_team_id, home_team, away_team_id, away_team) AS team_api_id, name
+    ),
+    club_names AS (
+        SELECT team_api_id, upper(regexp_replace(name, r' FC\z', '')) AS name_key,
+               sum(records) AS records, sum(sides) AS sides, max(match_date) AS last_match
+        FROM mentions
+        WHERE team_api_id IS NOT NULL
+        GROUP BY ALL
+    ),
+    aliases AS (SELECT DISTINCT upper(source_name) AS source_key, upper(canonical_name) AS target_key FROM alias_folder)
+    SELECT team_api_id,
+           sum(records) FILTER (WHERE counted) AS endpoint_records,
+           sum(sides) FILTER (WHERE counted) AS archive_sides,
+           max(last_match) AS last_match,
+           count(name_key) FILTER (WHERE counted) AS name_count,
+           count(DISTINCT source_key) AS alias_sources
+    FROM (SELECT *, explode(array(true, false)) AS counted FROM club_names)
+    LEFT JOIN aliases ON name_key = target_key AND NOT counted
+    GROUP BY team_api_id
+"""
+
 
 def load_access_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
@@ -54,3 +85,14 @@ def federated_home_goals(
     )
     parsed_once = checkpoint(model.fact_matches.select("home_team", "away_team", "ft_home"))
     return home_goals_by_club(parsed_once, model.hit_directory)
+
+
+def access_layer_sql(spark: SparkSession, data_dir: str, csv_path: str, sql: str = SOURCES_PER_CLUB) -> DataFrame:
+    """Answer any SQL across a table, CSV files and JSON documents; by default, what each knows about every club.
+
+    The views are `match_archive`, `alias_folder` over the files at `csv_path`, and `endpoint_teams` over what each
+    snake_case address served last. Rejected records and broken documents give no rows. The default answer has a
+    club's team records, its sides in the archive, its last match, its normalized names and the aliases of those.
+    """
+    register_views(access_views(spark, data_dir, csv_path))
+    return spark.sql(sql)
