@@ -46,6 +46,7 @@ def fact_matches(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat row per match record, after the columns in `keep`.
 
     A match is played as soon as it has a full-time array, whatever its date or the array holds.
+    `total_goals` is null if it does not fit 32 bits.
     """
     flat = matches.select("*", *goal_columns())
     has_score = F.col("score.ft").isNotNull()
