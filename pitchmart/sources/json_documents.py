@@ -4,6 +4,7 @@ Documents are parsed where they are scanned, so bodies are never shuffled.
 """
 
 import re
+import secrets
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, St
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Spark's casts also take forms such as '75f' and 'NaN', which are not numbers here.
 DECIMAL_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*+$"
+# Nulls and empty arrays in this order follow each document. It is random so that no document can imitate it.
+_SEAL = [secrets.choice([False, True]) for _ in range(48)]
 
 
 class PathColumn(NamedTuple):
@@ -32,18 +35,20 @@ def is_lone_record(body: Column) -> Column:
 def parse_records(body: Column, record_type: DataType, strict: bool = False) -> Column:
     """A document's records as an array; null if it is malformed, or an error if `strict`.
 
-    Spark stops reading after the first JSON value. Parsing `[body, []]` makes it read the whole
+    Spark stops reading after the first JSON value. Parsing `[body, seal]` makes it read the whole
     text, so a body with anything after its closing bracket counts as malformed too.
     """
     lone = is_lone_record(body)
-    wrapped = F.when(lone, F.concat(F.lit("[["), body, F.lit("],[]]"))).otherwise(
-        F.concat(F.lit("["), body, F.lit(",[]]"))
+    ending = "".join(",null" if is_null else ",[]" for is_null in _SEAL) + "]"
+    wrapped = F.when(lone, F.concat(F.lit("[["), body, F.lit(f"]{ending}"))).otherwise(
+        F.concat(F.lit("["), body, F.lit(ending))
     )
     options = {**STANDARD_JSON, "mode": "FAILFAST" if strict else "PERMISSIVE"}
 
     def unwrap(parts: Column) -> Column:
         records = F.get(parts, 0)
-        whole = F.when((F.array_size(parts) == 2) & (~lone | (F.array_size(records) == 1)), records)
+        sealed = F.transform(parts, F.isnull) == F.expr(f"array(false, {', '.join(map(str, _SEAL))})")
+        whole = F.when(sealed & (~lone | (F.array_size(records) == 1)), records)
         return whole.otherwise(F.raise_error("malformed document: not exactly one JSON value")) if strict else whole
 
     return _evaluate_once(F.from_json(wrapped, ArrayType(ArrayType(record_type)), options), unwrap)

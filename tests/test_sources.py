@@ -32,6 +32,13 @@ def test_malformed_documents_give_no_rows(spark):
     assert json_array_rows(bodies(spark, *malformed, *trailing), "body", schemas.MATCH_RECORD).count() == 0
 
 
+def test_no_ending_makes_trailing_text_pass(spark):
+    crafted = [f'[{{"round": "bad"}}]{ending}] garbage' for ending in (",[]", ", [\n] ", ",[],[]", ",[{}]", ",null")]
+    valid = '[{"round": "good", "score": {"ht": [], "ft": [ ]}, "extra": [[],[]]}]'
+    rows = json_array_rows(bodies(spark, *crafted, '{"round": "bad"}],[]]', valid), "body", schemas.MATCH_RECORD)
+    assert tuples(rows.select("round")) == [("good",)]
+
+
 @pytest.mark.parametrize("body", ['[{"teamApiId": "7"}]', '[{"teamApiId": 7}', '[{"teamApiId": 7}]]'])
 def test_strict_reading_refuses_what_would_be_lost(spark, body):
     with pytest.raises(Exception, match="(?i)malformed"):
