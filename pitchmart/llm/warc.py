@@ -60,6 +60,8 @@ FILE_BYTES = 128 * 2**20
 # An archive gets this many shards, unless they would then be outside these uncompressed sizes.
 SHARDS = 256
 SMALLEST_SHARD_BYTES, LARGEST_SHARD_BYTES = 2**18, 2**30
+# Smaller shards share a task, up to about this size.
+TASK_BYTES = 16 * 2**20
 # What a record weighs besides its payload.
 HEADER_BYTES = 512
 # Shards are made of whole runs of 2 ** RUN_BITS consecutive ids, which keeps the table of their limits small.
@@ -125,19 +127,28 @@ def _sorted_records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     weight = F.sum(F.col("size") + HEADER_BYTES)
     outline, measured = spill_and_measure(records.withColumn("size", F.length("payload")).drop("payload"), bytes=weight)
 
-    shard_bytes = min(max(math.ceil((measured["bytes"] or 0) / SHARDS), SMALLEST_SHARD_BYTES), LARGEST_SHARD_BYTES)
+    total_bytes = measured["bytes"] or 1
+    shard_bytes = min(max(math.ceil(total_bytes / SHARDS), SMALLEST_SHARD_BYTES), LARGEST_SHARD_BYTES)
     runs = cut_into_blocks(outline.groupBy("run").agg(weight.alias("bytes")), [], ["run"])
-    shard = F.floor((F.col("end") - F.col("bytes")) / shard_bytes).alias("shard")
+    shard = F.floor((F.col("end") - F.col("bytes")) / shard_bytes).cast("int").alias("shard")
     shards = measure(runs.with_running_sums(end="bytes").select("run", shard))
 
     # A note about each revisit is sorted next to its page, which saves joining the payloads.
     notes = _revisits(outline.where(F.col("size") >= revisit_from_bytes))
     both = lookup_join(records.unionByName(notes, allowMissingColumns=True), shards, ["run"])
-    ordered = both.repartitionByRange("shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    # Shards are ranges of equal size already, so dealing them out needs no sampling pass over the payloads.
+    dealt = both.repartitionById(_writer_tasks(pages.sparkSession, total_bytes, shard_bytes), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "page_id", "digest", "url")
     noted = ordered.withColumn("original", F.max("original").over(Window.partitionBy("shard", "page_id", "digest")))
     return noted.where(F.isnotnull("payload")).sortWithinPartitions("shard", "page_id", "digest", "url")
 
 
+def _writer_tasks(spark: SparkSession, total_bytes: int, shard_bytes: int) -> int:
+    """Enough tasks to use every core and to give each about `TASK_BYTES`, but no more than there are shards."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / TASK_BYTES))
+    return min(wanted, math.ceil(total_bytes / shard_bytes))
+
+
 def _revisits(outline: DataFrame) -> DataFrame:
     """The `original` of each id and payload that repeats a payload with a larger id. No group is gathered."""
     latest = F.max(F.struct("page_id", "url")).alias("original")
