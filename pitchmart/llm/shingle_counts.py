@@ -1,10 +1,9 @@
 """Orders the shingles of every document by how many documents of the whole corpus hold them.
 
 A row per shingle would shuffle many times the corpus. Instead, blocks of documents count their own shingles
-and send packed arrays to the shards that own them. Shards add up and answer only for shingles that occur in
-several documents. A shingle that is everywhere costs one entry per block, and nothing is broadcast.
+and ask `count_exchange` for the totals, in packed arrays. Nothing is broadcast.
 
-Shingles are counted under the leading bits of their hashes, their slots. Two that share a slot only look more
+Shingles are counted under a part of their hashes, their slots. Two that share a slot only look more
 frequent than they are, and do so for every document alike, which is all that a prefix filter needs.
 """
 
@@ -12,13 +11,13 @@ import hashlib
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.llm.count_exchange import FAN_OUT, MESSAGE_SCHEMA, Hop, exchange, route, slots_of
 from pitchmart.llm.ragged import Ragged
-from pitchmart.llm.shingles import Similarity, frequency_level, shingle_sets, signatures
+from pitchmart.llm.shingles import Similarity, shingle_sets, signatures
 from pitchmart.llm.tasks import prepare, text_or_empty
 from pitchmart.operators.sizing import tasks_for
 
@@ -27,77 +26,41 @@ BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 8 * 2**20
 # What a row weighs besides its text.
 ROW_BYTES = 64
-# The bits that tell the slots of one shard apart, and the type in which they are sent.
-SLOT_BITS, SLOT_TYPE = 32, np.uint32
-COUNT_TYPE = np.uint16
 
 SETS_SCHEMA = "doc_id long, n_shingles long, digest binary, tokens binary, signatures array<long>"
 
 
-def ranked_shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def ranked_shingle_sets(docs: DataFrame, similarity: Similarity, fan_out: int = FAN_OUT) -> DataFrame:
     """One row per document, with its `doc_id` and `n_shingles`.
 
     A document with more shingles of its own than a partner may lack has no partner. The others also get the
     `digest` of their set, the `tokens` that they share with any document, and the `signatures` of their prefix.
+    `fan_out` is the most arrays into which a block cuts its counts, and changes no link.
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 1
     tasks = tasks_for(docs.sparkSession, size)
     blocks, shards = (tasks * math.ceil(size / each / tasks) for each in (BLOCK_BYTES, SHARD_BYTES))
+    hops = route(shards, fan_out)
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     by_block = docs.select(block, "doc_id", text_or_empty("text").alias("text")).repartitionById(tasks, "block")
-    counted = by_block.groupBy("block").applyInArrow(
-        lambda rows: _count_block(rows, similarity, shards), "shard int, block int, slots binary, counts binary"
+    by_block = by_block.groupBy("block")
+    counted = by_block.applyInArrow(lambda rows: _count_block(rows, similarity, shards, hops[0]), MESSAGE_SCHEMA)
+    return by_block.cogroup(exchange(counted, hops, tasks)).applyInArrow(
+        lambda rows, answers: _rank_block(rows, answers, similarity, shards, hops[0]), SETS_SCHEMA
     )
-    by_shard = counted.repartitionById(tasks, "shard").groupBy("shard")
-    answers = by_shard.applyInArrow(_answer_shard, "block int, shard int, slots binary, levels binary")
-    answered = by_block.groupBy("block").cogroup(answers.repartitionById(tasks, "block").groupBy("block"))
-    return answered.applyInArrow(lambda rows, shared: _rank_block(rows, shared, similarity, shards), SETS_SCHEMA)
 
 
-def _slots(tokens: np.ndarray, shards: int) -> np.ndarray:
-    """The slot of each token, with the number of its shard above `SLOT_BITS`."""
-    shard = ((tokens >> SLOT_BITS) * shards) >> SLOT_BITS
-    return ((shard << SLOT_BITS) | tokens.astype(SLOT_TYPE)).view(np.int64)
-
-
-def _count_block(rows: pa.Table, similarity: Similarity, shards: int) -> pa.Table:
+def _count_block(rows: pa.Table, similarity: Similarity, shards: int, hop: Hop) -> pa.Table:
     sets = shingle_sets(rows["text"].combine_chunks(), similarity.words)
-    slots, counts = np.unique(_slots(sets.values, shards), return_counts=True)
-    shard, entries = np.unique(slots >> SLOT_BITS, return_counts=True)
-    counts = np.minimum(counts, np.iinfo(COUNT_TYPE).max).astype(COUNT_TYPE)
-    return pa.table(
-        {
-            "shard": shard.astype(np.int32),
-            "block": pa.repeat(rows["block"][0], len(shard)),
-            "slots": _packed(slots.astype(SLOT_TYPE), entries),
-            "counts": _packed(counts, entries),
-        }
-    )
+    return hop.ask(rows["block"][0].as_py(), *np.unique(slots_of(sets.values, shards), return_counts=True))
 
 
-def _answer_shard(messages: pa.Table) -> pa.Table:
-    slots = _unpacked(messages, "slots", SLOT_TYPE)
-    numbers, _ = pd.factorize(slots.values)
-    totals = np.bincount(numbers, _unpacked(messages, "counts", COUNT_TYPE).values)[numbers]
-    shared = slots.where(totals > 1)
-    answers = {
-        "block": messages["block"],
-        "shard": messages["shard"],
-        "slots": _packed(shared.values, shared.lengths),
-        "levels": _packed(frequency_level(totals[totals > 1]), shared.lengths),
-    }
-    return pa.table(answers).filter(shared.lengths > 0)
-
-
-def _rank_block(rows: pa.Table, answers: pa.Table, similarity: Similarity, shards: int) -> pa.Table:
+def _rank_block(rows: pa.Table, answers: pa.Table, similarity: Similarity, shards: int, hop: Hop) -> pa.Table:
     sets = shingle_sets(rows["text"].combine_chunks(), similarity.words)
-    slots = _unpacked(answers, "slots", SLOT_TYPE)
-    shard = np.repeat(answers["shard"].to_numpy().astype(np.int64), slots.lengths)
-    answer = pd.Index((shard << SLOT_BITS) | slots.values).get_indexer(_slots(sets.values, shards))
-    levels = np.append(_unpacked(answers, "levels", np.uint8).values, np.uint8(0))[answer]
+    levels = hop.levels(answers, slots_of(sets.values, shards))
 
     own = sets.sums(levels == 0)
     may_link = (own <= similarity.spare(sets.lengths)) & (sets.lengths > 0)
@@ -117,11 +80,3 @@ def _rank_block(rows: pa.Table, answers: pa.Table, similarity: Similarity, shard
             "signatures": pa.array(prefixes, pa.list_(pa.int64())),
         }
     )
-
-
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return Ragged.from_lengths(values, lengths).to_bytes().cast(pa.binary())
-
-
-def _unpacked(rows: pa.Table, column: str, dtype: type) -> Ragged:
-    return Ragged.from_bytes(rows[column].combine_chunks(), dtype)
