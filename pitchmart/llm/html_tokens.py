@@ -22,33 +22,40 @@ LANDMARKS = frozenset("article main".split())
 FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
 # The words by which a class, an id or a role marks furniture.
 FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe topbar
-    widget""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply respond share sidebar social sponsor sponsored
+    subscribe topbar widget""".split()
 )
 # Sites also give these to the element around a whole page, which then holds the page's only article.
 WRAPPER_NAMES = frozenset("form sidebar widget".split())
+# Elements whose id is usually made from their own text, such as `related-work`.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the next one of their kind closes.
 CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<({'|'.join(UNSHOWN)})(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"
+    rf"|<({'|'.join(UNSHOWN)})(?=[\s>])(?![^<>]*/>).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ARTICLE = re.compile(r"<article[\s>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A name such as `has-sidebar` says what an element holds or is about, not what it is.
-_NOT_ITS_OWN_ROLE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# A name such as `has-sidebar` or `comments-open` says what an element holds or is about, not what it is.
+_NOT_ITS_OWN_ROLE = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S+[-_](?:open|closed|enabled|disabled|collapsed|fixed)(?![\w-])"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Element(NamedTuple):
     """An open element. `path` is a checksum of its name and classes and those of its ancestors.
 
-    It is `furniture` if it or an ancestor is marked so, and `surely` so if not only by `WRAPPER_NAMES`.
+    It is `furniture` if it or an ancestor is marked so, and `surely` so if not only by names that may wrap a page.
     """
 
     name: str
@@ -76,9 +83,14 @@ def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order, in linear time. Broken nesting and missing end tags are tolerated.
 
     The markup inside furniture yields no tokens, so that a box in the middle of an article has a fixed price.
+    Where a page marks one place as its content, the words elsewhere are of the kind `outside`.
     """
     tokens, stack, open_counts = [], [_DOCUMENT], Counter()
-    block, one_article = 0, len(_ARTICLE.findall(page)) == 1
+    block, articles = 0, len(_ARTICLE.findall(page))
+    parts = iter([*_MARKUP.split(page.removeprefix("\ufeff")), None, None, None, None])
+    pieces = list(zip(*[parts] * 5))
+    # Furniture that is never closed holds the rest of the page only by mistake.
+    wrappers = WRAPPER_NAMES | FURNITURE.difference(name.lower() for _, _, closing, name, _ in pieces if closing)
 
     def close(name: str) -> Element:
         while (element := stack.pop()).name != name:
@@ -86,8 +98,7 @@ def tokenize(page: str) -> list[Token]:
         open_counts[name] -= 1
         return element
 
-    pieces = iter([*_MARKUP.split(page), None, None, None, None])
-    for text, _, closing, name, attributes in zip(*[pieces] * 5):
+    for text, _, closing, name, attributes in pieces:
         if text:
             inside = stack[-1]
             kind = "furniture" if inside.furniture else f"{inside.block} link" if inside.in_link else inside.block
@@ -103,14 +114,14 @@ def tokenize(page: str) -> list[Token]:
                 close("p")
             if name in CLOSED_BY_SIBLING and stack[-1].name == name:
                 close(name)
-            element = _child(stack[-1], name, attributes, one_article)
+            element = _child(stack[-1], name, attributes, articles == 1, wrappers)
             if name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
                 stack.append(element)
                 open_counts[name] += 1
         parent = stack[-2] if stack[-1] is element and not closing else stack[-1]
         if not (parent.furniture and element.furniture):
             tokens.append(Token(f"<{closing}{'furniture' if element.furniture else name}>", element, block, None))
-    return tokens
+    return _set_outside_apart(tokens) if articles <= 1 else tokens
 
 
 def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
@@ -120,13 +131,27 @@ def block_texts(tokens: Iterable[Token]) -> dict[int, str]:
     return {block: " ".join(words) for block, text in blocks if (words := text.split())}
 
 
-def _child(parent: Element, name: str, attributes: str, one_article: bool) -> Element:
-    names, hidden = _describe(attributes) if attributes and name not in ("html", "body") else ((), False)
+def _set_outside_apart(tokens: list[Token]) -> list[Token]:
+    runs = [place for place, token in enumerate(tokens) if token.text and not token.element.furniture]
+    if any(tokens[place].element.in_landmark and not tokens[place].text.isspace() for place in runs):
+        for place in runs:
+            if not (tokens[place].element.in_landmark or tokens[place].element.in_link):
+                tokens[place] = tokens[place]._replace(kind="outside")
+    return tokens
+
+
+def _child(parent: Element, name: str, attributes: str, one_article: bool, wrappers: frozenset[str]) -> Element:
+    names, hidden = (), False
+    if attributes and name not in ("html", "body"):
+        names, hidden = _describe(attributes, name in HEADINGS)
+    if parent.block == "pre" or parent.name == "code":
+        # In highlighted code, a class such as `comment` names a part of the code.
+        names = ()
     marks = FURNITURE_NAMES.intersection(names) | FURNITURE.intersection([name])
     if parent.in_landmark:
         # An article's own header holds its headline.
         marks -= {"header"}
-    surely = parent.surely or not marks <= WRAPPER_NAMES
+    surely = parent.surely or not marks <= wrappers
     is_main = name == "main" or names == ("main",) or (name == "article" and one_article and not surely)
     return Element(
         name,
@@ -140,12 +165,20 @@ def _child(parent: Element, name: str, attributes: str, one_article: bool) -> El
 
 
 @lru_cache(maxsize=4096)
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    names = _NOT_ITS_OWN_ROLE.sub("", " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return tuple(re.findall("[a-z]+", names)), hidden
+def _describe(attributes: str, of_heading: bool) -> tuple[tuple[str, ...], bool]:
+    """The words in an element's class, id and role, and whether it is hidden.
+
+    A name such as `sideBar` or `adSlot` counts both whole and by its parts.
+    """
+    values = {attribute.lower(): value for attribute, value in _ATTRIBUTE.findall(attributes)}
+    naming = ("class", "role") if of_heading else ("class", "id", "role")
+    words = []
+    for name in " ".join(values.get(attribute, "") for attribute in naming).split():
+        parted = _CAMEL_HUMP.sub("-", name).lower()
+        own = _NOT_ITS_OWN_ROLE.sub("", parted)
+        words += re.findall("[a-z]+", f"{own} {name.lower()}" if own == parted else own)
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
+    return tuple(dict.fromkeys(words)), hidden
 
 
 def _decode_references(text: str) -> str:

@@ -34,6 +34,16 @@ def test_the_scan_finds_the_best_region():
         f"<form><main><header><h1>{FIRST}</h1></header><p>{SECOND}</main></form>",
         f"<div class='page sidebar-right'><article><p>{FIRST}<p>{SECOND}</article><div>{OTHER}</div></div>",
         f"<p>{FIRST}<select><option>One</select><p>{SECOND}</p><aside><article>{OTHER}</article></aside>",
+        f"<div class='site header-fixed'><article><p>{FIRST}<p>{SECOND}</article></div>",
+        f"<article class='post comments-open'><p>{FIRST}<p>{SECOND}</article><article class=comment>{OTHER}</article>",
+        f"<div class='wrapper nav-open hasSidebar'><div class=content><p>{FIRST}<p>{SECOND}</div></div>",
+        f"<nav>{LINKS}<article><p>{FIRST}<p>{SECOND}</article><p>{OTHER}",
+        f"<div><p>{FIRST}<div class=adSlot>{OTHER}</div><p>{SECOND}</p><div ID=sideBar><p>{OTHER}</div></div>",
+        f"<article><p>{FIRST}<p style='Visibility: hidden'>{OTHER}<p>{SECOND}</article>",
+        f"<article><h2 id=related-work>{FIRST}</h2><p>{SECOND}</article>",
+        f"<article><p>{FIRST}<pre><code><span class=comment>{SECOND}</span></code></pre></article>",
+        f"<p>{FIRST}<!--><p><!-- {OTHER} --!>{SECOND}",
+        f"\ufeff<!DOCTYPE html><p>{FIRST}<script>x</script ignored><p>{SECOND}",
     ],
 )
 def test_the_article_is_found_even_without_labels(page):
@@ -58,6 +68,13 @@ def test_labelled_pages_teach_what_the_markup_does_not_tell(spark, container):
     assert all((weights.weight(kind, path) < 0) == kind.startswith("<") for kind, path in weights.counts)
 
 
+def test_what_lies_outside_the_marked_content_is_known_in_an_unseen_template(spark):
+    labelled = f"<div class=left><p>{OTHER}</div><article><p>{FIRST}<p>{SECOND}</article>"
+    unseen = f"<main><p>{FIRST}<p>{SECOND}</main><section><h2>Readers say</h2><p>{OTHER}</section>"
+    pages = spark.range(0, 60, 1, 2).select(F.col("id").alias("page_id"), F.lit(labelled).alias("html"))
+    assert fit_token_weights(pages).main_text(unseen) == f"{FIRST}\n{SECOND}"
+
+
 def test_very_long_and_deeply_nested_pages():
     assert TokenWeights().main_text("<div>" * 20_000 + f"<p><b>{FIRST}</i>" * 5000) == "\n".join([FIRST] * 5000)
 
