@@ -111,7 +111,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         rows, keys = rows.withColumn(WHOLE_TABLE, F.lit(True)), [WHOLE_TABLE]
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     # Sorting by content first makes a repeated task give its rows the same ids, however they arrive.
-    numbered = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(ROW_ID, F.monotonically_increasing_id())
+    by_content = rows.withColumn(ROW_ID, F.xxhash64(*rows.columns)).sortWithinPartitions(ROW_ID)
+    numbered = by_content.withColumn(ROW_ID, F.monotonically_increasing_id())
     opens_block = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS == 0
     ranged = numbered.repartitionByRange(*keys, *order, ROW_ID).sortWithinPartitions(*keys)
     ranged = ranged.withColumns({BLOCK: F.spark_partition_id(), "_opens_block": opens_block})
