@@ -8,6 +8,7 @@ Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from pitchmart.llm.ragged import Ragged, longest_first
 WORD_START = -1
 # Stepping through words side by side pays only while this many are left.
 FEWEST_IN_STEP = 8
+# A word that is read alone remembers this many entries of each table.
+REMEMBERED_ENTRIES = 2**16
 
 
 class Merge(NamedTuple):
@@ -60,14 +63,21 @@ class Automaton:
             nodes[:count] = self.reader.get(nodes[:count], words.values[sources[:count] + step])
             self._extend_paths(last_arc, first_slots[:count] + step, self.longest.take(nodes[:count]))
         for word, node in zip(order[words.lengths[order] > len(left)], nodes):
-            self._finish_path(last_arc, slots[word] + 1 + len(left), node, words[word][len(left) :])
+            self._finish_path(last_arc, int(slots[word]) + 1 + len(left), int(node), words[word][len(left) :])
+        return Ragged(last_arc, slots).where(self._trace_back(last_arc, slots[1:] - 1))
 
+    def _trace_back(self, last_arc: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which slots lie on the paths that stop at `ends`."""
         on_path = np.zeros(len(last_arc), bool)
-        ends = slots[1:] - 1
-        while len(ends := ends[last_arc[ends] != WORD_START]):
+        while len(ends := ends[last_arc[ends] != WORD_START]) >= FEWEST_IN_STEP:
             on_path[ends] = True
             ends -= self.label_length[last_arc[ends]]
-        return Ragged(last_arc, slots).where(on_path)
+        marks, tokens, label_length = map(memoryview, (on_path, last_arc, self.label_length))
+        for end in ends.tolist():
+            while tokens[end] != WORD_START:
+                marks[end] = True
+                end -= label_length[tokens[end]]
+        return on_path
 
     def _may_end_with(self, last_arc: np.ndarray, slots: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         states = self.target.take(last_arc[slots - self.label_length.take(tokens)])
@@ -80,12 +90,17 @@ class Automaton:
             slots, tokens = slots[refused], self.shorter.take(tokens[refused])
 
     def _finish_path(self, last_arc: np.ndarray, first_slot: int, node: int, rest: np.ndarray) -> None:
-        for slot, byte in enumerate(rest.tolist(), first_slot):
-            node = self.reader.get(node, byte)
-            token = self.longest[node]
-            while not self._may_end_with(last_arc, slot, token):
-                token = self.shorter[token]
-            last_arc[slot] = token
+        """The same steps for the rest of one long word, on plain integers, since NumPy is slow for single values."""
+        tables = last_arc, self.longest, self.shorter, self.label_length, self.target, self.column
+        tokens, longest, shorter, label_length, target, column = map(memoryview, tables)
+        next_node = lru_cache(REMEMBERED_ENTRIES)(lambda *entry: int(self.reader.get(*entry)))
+        has_arc = lru_cache(REMEMBERED_ENTRIES)(self.arcs.get)
+        for slot, byte in enumerate(rest.tobytes(), first_slot):
+            node = next_node(node, byte)
+            token = longest[node]
+            while not has_arc(target[tokens[slot - label_length[token]]], column[token]):
+                token = shorter[token]
+            tokens[slot] = token
 
 
 def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automaton:
