@@ -7,7 +7,7 @@ The merge table depends on the model alone and is broadcast. Nothing is shuffled
 
 import heapq
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -94,6 +94,12 @@ class MergeTable:
             surviving[owners] -= 1
         return surviving
 
+    @cached_property
+    def _merges_by_parts(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and result of each pair that merges, for looking up one pair at a time."""
+        entries = zip(self.pairs.tolist(), self.ranks.tolist(), self.results.tolist())
+        return {divmod(key, 2**32): (rank, result) for key, rank, result in entries if rank < NO_MERGE}
+
     def _merges_by_queue(self, symbols: list[int | None]) -> int:
         """How many merges one long pre-token takes. They happen in the same order as in `_merge_in_step`."""
         symbols.append(None)
@@ -102,14 +108,14 @@ class MergeTable:
 
         def offer(left: int, right: int) -> None:
             parts = symbols[left], symbols[right]
-            if None not in parts and _pair_key(*parts) in self.pairs:
-                pair = self.pairs.get_loc(_pair_key(*parts))
-                heapq.heappush(queue, (int(self.ranks[pair]), left, right, parts, int(self.results[pair])))
+            if merge := self._merges_by_parts.get(parts):
+                rank, result = merge
+                heapq.heappush(queue, (rank, left, right, parts, result))
 
         for neighbours in pairwise(range(len(symbols))):
             offer(*neighbours)
         merges = 0
-        while queue and queue[0][0] < NO_MERGE:
+        while queue:
             _, left, right, parts, result = heapq.heappop(queue)
             if (symbols[left], symbols[right]) == parts:
                 merges += 1
