@@ -20,7 +20,7 @@ from pitchmart.storage.scratch import spill
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 # How many code points may lie between two parts of one credential.
 REACH = 200
-SPANS_TYPE = "array<struct<kind: string, start: long, end: long, strong: boolean>>"
+SPANS_TYPE = "array<struct<kind: string, start: long, end: long, strong: boolean, match_start: long>>"
 
 
 class Detector(NamedTuple):
@@ -66,12 +66,13 @@ SCOPE_BREAK = Detector("break", None, False, r"(\n[\x20\t\r]*(?=\n|\[[^\]\n]{1,2
 def scan_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", reach: int = REACH) -> DataFrame:
     """Add the reported spans of each whole text, by start: `kind`, `start`, `end` and whether it is `strong`.
 
+    A span covers the value alone. Its whole match begins at `match_start`, which for an assignment is the name.
     Offsets count code points from 0, and the end is exclusive. A null or empty text has no spans. Every row is
     kept and scanned by itself, so ids may be null or repeat, and a column named `output` is replaced.
     """
 
     def listed(spans: DataFrame) -> DataFrame:
-        span = F.struct("kind", "start", "end", "strong").alias("span")
+        span = F.struct("kind", "start", "end", "strong", "match_start").alias("span")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span)))["span"]
         return spans.groupBy("serial").agg(in_order.alias("found"))
 
@@ -152,7 +153,8 @@ def _find_parts(suspects: DataFrame, content: Column) -> DataFrame:
     parts = matches.repartition("serial").withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     scope = F.count_if(F.isnull("role")).over(Window.partitionBy("serial").orderBy("start"))
     scoped = parts.where("passes").withColumn("scope", scope).where(F.isnotnull("role"))
-    return scoped.select("serial", "scope", "rank", "kind", "role", "strong", "start", "end")
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    return scoped.select("serial", "scope", "rank", "kind", "role", "strong", "start", "end", match_start)
 
 
 def _matches(detector: Detector, content: Column) -> Column:
@@ -167,6 +169,7 @@ def _matches(detector: Detector, content: Column) -> Column:
         lambda match: F.struct(
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
             F.length(match.value).alias("length"),
+            F.length(match.whole).alias("match_length"),
             match.value.rlike(detector.check).alias("passes"),
         ),
     )

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from pitchmart.llm import queries
 from pitchmart.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, tokenizer_file
 from tests.llm.test_jaccard_join import shingles_of
-from tests.llm.test_secret_scan import strong_spans
+from tests.llm.test_secret_scan import whole_matches
 
 CHARACTERS_PER_TEXT = 64
 
@@ -70,6 +70,6 @@ def test_only_texts_without_a_letter_have_no_language(rows_of, texts):
 
 
 def test_secret_findings(rows_of, texts):
-    listed = (",".join(":".join(map(str, span)) for span in strong_spans(text)) for text in texts)
+    listed = (",".join(":".join(map(str, span)) for span in whole_matches(text)) for text in texts)
     expected = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
     assert [row.base_sha256 for row in rows_of(queries.secret_findings)] == expected

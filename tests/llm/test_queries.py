@@ -16,7 +16,7 @@ from pitchmart.llm import queries
 from pitchmart.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, tokenizer_file
 from pitchmart.llm.shingles import Similarity
 from tests.llm.test_jaccard_join import by_brute_force
-from tests.llm.test_secret_scan import strong_spans
+from tests.llm.test_secret_scan import whole_matches
 from tests.llm.test_warc import digest
 from tests.support import tuples
 
@@ -92,7 +92,7 @@ def test_warc_round_trip(rows_of, pages):
 
 
 def test_secret_findings(rows_of, texts):
-    for row, spans in zip(rows_of(queries.secret_findings), map(strong_spans, texts), strict=True):
+    for row, spans in zip(rows_of(queries.secret_findings), map(whole_matches, texts), strict=True):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()) and set(listed) <= set(row.spans.split(","))
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))

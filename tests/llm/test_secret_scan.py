@@ -1,10 +1,12 @@
 """Every credential in this file is made up for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from pitchmart.llm.queries import secret_findings
 from pitchmart.llm.secret_scan import REACH, redact_secrets, scan_secrets
 from tests.llm.samples import documents, in_order
 from tests.support import bag, executed_plan, tuples
@@ -18,9 +20,9 @@ STRONG_PATTERNS = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in STRONG_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -28,6 +30,10 @@ def strong_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def whole_matches(text):
+    return strong_spans(text, group=0)
+
+
 def test_strong_spans_equal_a_plain_search(spark):
     chance = random.Random(1)
     fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "😀", "é", "abc", "0f" * 6]
@@ -73,3 +79,11 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert bag(counted) == {("serial", "doc", 1): 2, ("serial", "doc", 0): 1}
     assert bag(redact_secrets(docs, mask="#")) == bag(docs.replace(ACCESS_ID, "#"))
     assert tuples(scan_secrets(docs.limit(0))) == tuples(redact_secrets(docs.limit(0))) == []
+
+
+def test_the_finding_of_an_assignment_includes_its_name(spark, tmp_path):
+    docs = documents(spark, [f"😀 Token = '{'ab' * 12}' user=madeup apikey:{ACCESS_ID}"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    base = hashlib.sha256(b"assign:2:35,hex:11:35,assign:49:76,access:56:76").hexdigest()
+    spans = "assign:2:35,hex:11:35,user:42:48,assign:49:76,access:56:76"
+    assert tuples(secret_findings(spark, str(tmp_path))) == [(0, 2, 1, 1, base, spans)]
