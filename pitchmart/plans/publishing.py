@@ -9,11 +9,14 @@ from pitchmart.operators import paging
 from pitchmart.operators.paging import PAGE_SIZE
 from pitchmart.operators.profile import profile_tables
 from pitchmart.reports import olap
+from pitchmart.sources.landing import landed_files
 from pitchmart.storage.tables import Store
 
 # Date and teams, then every other column. Rows that still tie are equal, so every run gives the same pages.
 MATCH_ORDER = list(dict.fromkeys(["match_date", "home_team", "away_team", *RESOLVED_COLUMNS]))
 DEFAULT_PAGE = 3
+# JSON takes up to 60 times the room of the landed feed, so beyond this size of the feed it is written as `.json.gz`.
+PLAIN_JSON_FEED_BYTES = 16 * 2**20
 
 
 def matches_feed(resolved: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -35,7 +38,7 @@ def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export both facts, the resolved matches and the monthly aggregate as JSON, and profile the files.
 
     Each dataset has one object per line with all its fields, null ones too. Returns row, null and
-    distinct counts per column, read back from the files.
+    distinct counts per column, read back from the files. Those of a large feed are gzipped.
     """
     model = Model.from_landing(spark, data_dir)
     datasets = {
@@ -44,7 +47,7 @@ def export_model_json(spark: SparkSession, data_dir: str, output_dir: str | None
         "fb_matches_mapped": model.resolved_matches,
         "fb_agg_team_month": model.agg_team_month,
     }
-    return profile_tables(Store(spark, output_dir, "json").replace(datasets), "dataset")
+    return profile_tables(_json_store(spark, data_dir, output_dir).replace(datasets), "dataset")
 
 
 def publish_matches_collection(
@@ -94,6 +97,11 @@ def standings_collection_page(
     return paging.one_numbered_page(table.drop("dense_rank_pos"), "row_num_pos", page, page_size)
 
 
+def _json_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    feed_bytes = sum(file.size for file in landed_files(spark, data_dir, "match_feed"))
+    return Store(spark, output_dir, "json", gzip=feed_bytes > PLAIN_JSON_FEED_BYTES)
+
+
 def _publish(spark: SparkSession, name: str, pages: DataFrame, output_dir: str | None) -> DataFrame:
     """Write a collection as JSON, one page a line, and return its items as read back."""
     return paging.page_items(Store(spark, output_dir, "json").write(name, pages))
