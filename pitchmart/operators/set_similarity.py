@@ -4,11 +4,16 @@ Put every set in one global order, rarest trigram first. Two sets that must shar
 share two before their last n - 2 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 Candidates meet on such pairs of rare trigrams, which few texts have in common, and are then
 compared in full. A long text has too many such pairs, so long texts meet on single rare trigrams.
+
+Trigrams are few, so among many texts even rare pairs are common, and chance meetings grow with the square of the
+texts. Each key therefore carries a bitmap of its set, which rules those out where they meet, before any is shuffled
+(Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.joins import lookup_join
@@ -19,6 +24,11 @@ GRAM = 3
 TYPICAL_GRAMS_PER_TEXT = 20
 LONG_TEXT_GRAMS = 100
 ROUNDING_SLACK = 1e-9
+WORD_BITS = 64
+BITMAP_WORDS = 16
+# A set of up to this many trigrams carries its bitmap only folded into two words, which a larger one would fill up.
+FOLDED_UP_TO = 40
+FOLDED = ["even_bits", "odd_bits"]
 
 
 def similar_pairs(texts: DataFrame, threshold: float, long_above: int = LONG_TEXT_GRAMS) -> DataFrame:
@@ -34,9 +44,11 @@ def similar_pairs(texts: DataFrame, threshold: float, long_above: int = LONG_TEX
     # part of itself, so it needs fewer keys.
     smaller = _keys(sets.rows, "small", 2 * threshold / (1 + threshold), long_above, pairs_up_to=long_above)
     larger = _keys(sets.rows, "large", threshold, long_above, pairs_up_to=math.ceil(long_above / threshold))
-    needed = threshold / (1 + threshold) * (F.col("small_size") + F.col("large_size")) - ROUNDING_SLACK
+    sizes = F.col("small_size") + F.col("large_size")
+    needed = threshold / (1 + threshold) * sizes - ROUNDING_SLACK
     candidates = checkpoint(
         smaller.join(larger.hint("merge"), "key")
+        .where(sizes - _differing_bits() >= 2 * needed)
         .where(F.array("small_size", "small_id") < F.array("large_size", "large_id"))
         .where(F.least("small_room", "large_room") >= needed)
         .select("small_id", "large_id")
@@ -54,7 +66,7 @@ def similar_pairs(texts: DataFrame, threshold: float, long_above: int = LONG_TEX
 
 
 def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each distinct `text` with an `id` and its `grams` as 64-bit hashes, rarest first."""
+    """Each distinct `text` with an `id` and its `grams` as 64-bit hashes, rarest first, and their bitmaps."""
     distinct = texts.select("text").where(F.length("text") >= GRAM).distinct()
     numbered = spread(distinct.withColumn("id", F.monotonically_increasing_id()), TYPICAL_GRAMS_PER_TEXT, ["id"])
 
@@ -66,7 +78,24 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
 
     counted = lookup_join(grams, grams.groupBy("gram").count(), ["gram"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return counted.groupBy("id").agg(rarest_first.alias("grams")).join(numbered, "id")
+    return counted.groupBy("id").agg(rarest_first.alias("grams"), *_bitmaps()).join(numbered, "id")
+
+
+def _bitmaps() -> list[Column]:
+    """Aggregates for a bitmap in which each `gram` flips one bit: `FOLDED`, and for a large set the whole `bitmap`."""
+    word = F.floor(F.pmod("gram", F.lit(WORD_BITS * BITMAP_WORDS)) / WORD_BITS)
+    bit = F.expr(f"shiftleft(1L, int(pmod(gram, {WORD_BITS})))")
+    words = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)]
+    folded = (reduce(lambda a, b: a.bitwiseXOR(b), words[first::2]).alias(name) for first, name in enumerate(FOLDED))
+    return [*folded, F.when(F.count("*") > FOLDED_UP_TO, F.array(words)).alias("bitmap")]
+
+
+def _differing_bits() -> Column:
+    """A lower bound for the trigrams that only one set of a pair has, since the bits of shared ones cancel out."""
+    whole = ((F.get("small_bitmap", word), F.get("large_bitmap", word)) for word in range(BITMAP_WORDS))
+    folded = ((F.col(f"small_{name}"), F.col(f"large_{name}")) for name in FOLDED)
+    in_whole, in_folded = (sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words) for words in (whole, folded))
+    return F.when(F.isnotnull("small_bitmap") & F.isnotnull("large_bitmap"), in_whole).otherwise(in_folded)
 
 
 def _keys(sets: DataFrame, role: str, shared_part: float, singles_above: int, pairs_up_to: int) -> DataFrame:
@@ -88,5 +117,6 @@ def _keys(sets: DataFrame, role: str, shared_part: float, singles_above: int, pa
             F.col("id").alias(f"{role}_id"),
             size.alias(f"{role}_size"),
             (size - second + 1).alias(f"{role}_room"),
+            *(F.col(name).alias(f"{role}_{name}") for name in (*FOLDED, "bitmap")),
         )
     )
