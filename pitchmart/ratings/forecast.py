@@ -4,6 +4,7 @@ A side's expected goals are the mean for its venue, times its attack, times the
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from pitchmart.functions.names import normalize
 from pitchmart.functions.scores import AWAY_WIN, DRAW, HOME_WIN, both_sides, match_result
 from pitchmart.model.fixtures import is_scored
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import lookup_join, repeated_lookup
 from pitchmart.operators.sizing import Measured, table_bytes
-from pitchmart.storage.scratch import spill_and_measure
+from pitchmart.storage.scratch import spill, spill_and_measure
 
 HALF_LIFE_DAYS = 3 * 365
 # Every team starts with this many goals at average strength, which keeps rarely seen teams near it.
@@ -26,6 +27,8 @@ SETTLED = 0.01
 # Attacks and leaks both correct the same misfit, so whole steps would overshoot back and forth.
 STEP = 0.85
 MAX_REFITS = 1000
+# Every broadcast is gathered in one place first, so strengths are broadcast only if this many of them fit together.
+EXPECTED_REFITS = 20
 MIN_GOALS = 0.01
 MIN_CHANCE = 0.001
 OUTCOMES = {"p_home": HOME_WIN, "p_draw": DRAW, "p_away": AWAY_WIN}
@@ -119,42 +122,52 @@ class GoalModel:
         )
 
 
-def _with_strengths(rows: DataFrame, strengths: Measured | None, home: Column, away: Column) -> DataFrame:
+def _with_strengths(rows: DataFrame, strengths: Measured, home: Column, away: Column) -> DataFrame:
     average = {f"{side}_{name}": 1.0 for side in ("home", "away") for name in ("attack", "leak")}
-    if strengths is None:
-        return rows.withColumns({name: F.lit(value) for name, value in average.items()})
     return lookup_join(rows, strengths, ["team"], {"home_": [home], "away_": [away]}).fillna(average)
 
 
 def _settled_strengths(pairings: DataFrame, home_mean: float, away_mean: float) -> Measured:
-    strengths = None
-    for _ in range(MAX_REFITS):
-        refitted = _refit(pairings, strengths, home_mean, away_mean)
-        refitted, measured = spill_and_measure(refitted, moved=F.zeroifnull(F.max("moved")), size=table_bytes(refitted))
-        strengths = Measured(refitted.drop("moved"), measured["size"])
-        if measured["moved"] <= SETTLED:
-            return strengths
-    raise ArithmeticError(f"the strengths have not settled after {MAX_REFITS} refits")
-
-
-def _refit(pairings: DataFrame, strengths: Measured | None, home_mean: float, away_mean: float) -> DataFrame:
-    """Each team's goals scored and conceded, relative to an average team's against the same opponents."""
-    sides = _with_strengths(pairings, strengths, F.col("home"), F.col("away")).select(
-        "weight",
+    """Refit until nothing moves. Who met whom is arranged once, under 64-bit hashes of the names."""
+    at_home, away = (mean * F.col("weight") for mean in (home_mean, away_mean))
+    sides = pairings.select(
         both_sides(
             team=("home", "away"),
-            attack=("home_attack", "away_attack"),
-            leak=("home_leak", "away_leak"),
+            opponent=("away", "home"),
             scored=("ft_home", "ft_away"),
             conceded=("ft_away", "ft_home"),
-            par_scored=(home_mean * F.col("away_leak"), away_mean * F.col("home_leak")),
-            par_conceded=(away_mean * F.col("away_attack"), home_mean * F.col("home_attack")),
-        ),
+            par_scored=(at_home, away),
+            par_conceded=(away, at_home),
+        )
+    )
+    pairs = sides.groupBy(*(F.xxhash64(name).alias(f"{name}_key") for name in ("team", "opponent")))
+    meetings = spill(pairs.agg(*(F.sum(name).alias(name) for name in ("par_scored", "par_conceded"))))
+    teams = sides.groupBy("team").agg(*(F.sum(name).alias(name) for name in ("scored", "conceded")))
+    teams = teams.withColumns({"attack": F.lit(1.0), "leak": F.lit(1.0)})
+    strengths = ["team", "attack", "leak"]
+    teams, first = spill_and_measure(teams, size=table_bytes(teams.select(*strengths)))
+
+    with repeated_lookup(meetings, "opponent_key", EXPECTED_REFITS * first["size"]) as meetings_with:
+        for _ in range(MAX_REFITS):
+            teams, measured = spill_and_measure(_refit(teams, meetings_with), moved=F.zeroifnull(F.max("moved")))
+            if measured["moved"] <= SETTLED:
+                return Measured(teams.select(*strengths), first["size"])
+    raise ArithmeticError(f"the strengths have not settled after {MAX_REFITS} refits")
+
+
+def _refit(teams: DataFrame, meetings_with: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each team's goals scored and conceded, relative to an average team's against the same opponents."""
+    meetings = meetings_with(teams.select(F.xxhash64("team").alias("opponent_key"), "attack", "leak"))
+    pars = meetings.groupBy("team_key").agg(
+        F.sum(F.col("par_scored") * F.col("leak")).alias("par_scored"),
+        F.sum(F.col("par_conceded") * F.col("attack")).alias("par_conceded"),
     )
 
     def relative(goals: str) -> Column:
-        return (F.sum(goals) + PRIOR_GOALS) / (F.sum(F.col("weight") * F.col(f"par_{goals}")) + PRIOR_GOALS)
+        return (F.col(goals) + PRIOR_GOALS) / (F.col(f"par_{goals}") + PRIOR_GOALS)
 
-    moves = {"attack": relative("scored") - F.max("attack"), "leak": relative("conceded") - F.max("leak")}
-    stepped = ((F.max(name) + STEP * move).alias(name) for name, move in moves.items())
-    return sides.groupBy("team").agg(*stepped, F.greatest(*map(F.abs, moves.values())).alias("moved"))
+    moves = {"attack": relative("scored") - F.col("attack"), "leak": relative("conceded") - F.col("leak")}
+    stepped = ((F.col(name) + STEP * move).alias(name) for name, move in moves.items())
+    return teams.join(pars.hint("merge"), F.xxhash64("team") == F.col("team_key")).select(
+        "team", "scored", "conceded", *stepped, F.greatest(*map(F.abs, moves.values())).alias("moved")
+    )
