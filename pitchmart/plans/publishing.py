@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchmart.model.resolution import RESOLVED_COLUMNS
+from pitchmart.model.resolution import LINK_COLUMNS, RESOLVED_COLUMNS, resolve_matches
 from pitchmart.model.star import TEAM_MONTH
 from pitchmart.model.warehouse import Model
 from pitchmart.operators import paging
@@ -10,6 +10,7 @@ from pitchmart.operators.paging import PAGE_SIZE
 from pitchmart.operators.profile import profile_tables
 from pitchmart.reports import olap
 from pitchmart.sources.landing import landed_files
+from pitchmart.storage.scratch import checkpoint
 from pitchmart.storage.tables import Store
 
 # Date and teams, then every other column. Rows that still tie are equal, so every run gives the same pages.
@@ -77,8 +78,16 @@ def publish_standings_collection(
 def matches_collection_page(
     spark: SparkSession, data_dir: str, page: int = DEFAULT_PAGE, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """One page of the matches collection, fresh from the sources and without publishing the rest."""
-    return paging.one_page(Model.from_landing(spark, data_dir).resolved_matches, MATCH_ORDER, page, page_size)
+    """One page of the matches collection, fresh from the sources and without publishing the rest.
+
+    Every match gives at least one row and its clubs come last in the order, so the first n rows stem from the
+    first n matches. For an early page only those are resolved.
+    """
+    model, places = Model.from_landing(spark, data_dir), page * page_size
+    fact = model.fact_matches
+    if 0 < places <= paging.SHALLOW_ROWS:
+        fact = checkpoint(fact.orderBy(*(name for name in MATCH_ORDER if name not in LINK_COLUMNS)).limit(places))
+    return paging.one_page(resolve_matches(fact, model.records.aliases, model.dim_teams), MATCH_ORDER, page, page_size)
 
 
 def team_month_collection_page(
