@@ -56,7 +56,7 @@ def publish_matches_collection(
 ) -> DataFrame:
     """Publish all resolved matches in pages, by date and teams. Scheduled matches are included."""
     resolved = Model.from_landing(spark, data_dir).resolved_matches
-    return _publish(spark, "matches", matches_feed(resolved, page_size), output_dir)
+    return _publish(_json_store(spark, data_dir, output_dir), "matches", matches_feed(resolved, page_size))
 
 
 def publish_team_month_collection(
@@ -64,7 +64,7 @@ def publish_team_month_collection(
 ) -> DataFrame:
     """Publish the monthly aggregate in pages, by team and month."""
     team_month = Model.from_landing(spark, data_dir).agg_team_month
-    return _publish(spark, "team-month", team_month_feed(team_month, page_size), output_dir)
+    return _publish(_json_store(spark, data_dir, output_dir), "team-month", team_month_feed(team_month, page_size))
 
 
 def publish_standings_collection(
@@ -72,7 +72,7 @@ def publish_standings_collection(
 ) -> DataFrame:
     """Publish the league table in pages, by rank and team."""
     team_fact = Model.from_landing(spark, data_dir).fact_team_matches
-    return _publish(spark, "team-standings", standings_feed(team_fact, page_size), output_dir)
+    return _publish(_json_store(spark, data_dir, output_dir), "team-standings", standings_feed(team_fact, page_size))
 
 
 def matches_collection_page(
@@ -111,6 +111,6 @@ def _json_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> S
     return Store(spark, output_dir, "json", gzip=feed_bytes > PLAIN_JSON_FEED_BYTES)
 
 
-def _publish(spark: SparkSession, name: str, pages: DataFrame, output_dir: str | None) -> DataFrame:
+def _publish(store: Store, name: str, pages: DataFrame) -> DataFrame:
     """Write a collection as JSON, one page a line, and return its items as read back."""
-    return paging.page_items(Store(spark, output_dir, "json").write(name, pages))
+    return paging.page_items(store.write(name, pages))
