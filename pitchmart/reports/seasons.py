@@ -9,9 +9,13 @@ from pitchmart.model.fixtures import SEASON, fixture_sides
 from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.latest import top_per_key
 from pitchmart.operators.ranking import with_rank
+from pitchmart.operators.sizing import measure
+from pitchmart.reports.matchdays import tabulate_seasons
 from pitchmart.storage.scratch import checkpoint, spill
 
 TABLE_ORDER = ["points", "goal_diff"]
+# A season of up to this many matches is tabulated in one piece. Its tables have at most twice the square in rows.
+MOST_MATCHES_IN_ONE_PIECE = 1000
 
 
 def league_tables(results: DataFrame) -> DataFrame:
@@ -32,8 +36,23 @@ def league_tables(results: DataFrame) -> DataFrame:
 
 
 def tables_by_matchday(results: DataFrame) -> DataFrame:
-    """Every team's points, goal difference and rank after each numbered matchday, also one that it missed."""
-    sides = fixture_sides(results, *SEASON, round_number("round_label").alias("own_round")).dropna(subset="own_round")
+    """Every team's points, goal difference and rank after each numbered matchday, also one that it missed.
+
+    The tables have many times more rows than the results, so they are built where a season's matches have been
+    brought together, and not shuffled. Only a season that is too large for that is spread over tasks and ranked.
+    """
+    numbered = results.withColumn("own_round", round_number("round_label")).dropna(subset=[*SEASON, "own_round"])
+    matches = spill(numbered.select(*SEASON, "own_round", "home_team", "away_team", "ft_home", "ft_away"))
+    crowded = measure(matches.groupBy(*SEASON).count().where(F.col("count") > MOST_MATCHES_IN_ONE_PIECE))
+    if not crowded.size_bytes:
+        return tabulate_seasons(matches)
+    sized, is_crowded = lookup_join(matches, crowded, SEASON), F.isnotnull("count")
+    return tabulate_seasons(sized.where(~is_crowded)).unionByName(_spread_tables(sized.where(is_crowded)))
+
+
+def _spread_tables(matches: DataFrame) -> DataFrame:
+    """The result of `tabulate_seasons` for seasons of any size."""
+    sides = fixture_sides(matches, *SEASON, "own_round")
     gains = spill(
         sides.groupBy(*SEASON, "team_name", "own_round").agg(*(F.sum(name).alias(name) for name in TABLE_ORDER))
     )
