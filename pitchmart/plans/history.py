@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchmart.model.fixtures import read_results
+from pitchmart.model.fixtures import current_results
 from pitchmart.model.resolution import SPELLING, both_spellings
 from pitchmart.model.warehouse import Model
-from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.joins import KeysInUse
 from pitchmart.operators.latest import latest_per_key
 from pitchmart.operators.windows import cut_into_blocks
 from pitchmart.sources.landing import read_landed
@@ -40,11 +40,17 @@ def name_versions(team_loads: DataFrame) -> DataFrame:
     )
 
 
-def combine_histories(results: DataFrame, archive: DataFrame, club_directory: DataFrame) -> DataFrame:
-    """One match per day and pair of club ids. The feed beats the archive, and within each the latest row wins."""
+def combine_histories(
+    results: DataFrame, archive: DataFrame, club_directory: DataFrame, names: DataFrame | None = None
+) -> DataFrame:
+    """One match per day and pair of club ids. The feed beats the archive, and within each the latest row wins.
+
+    `names` is a table with at least every `home_team` and `away_team` of the results that is cheaper to read.
+    """
+    spellings = KeysInUse(results if names is None else names, both_spellings())
     columns = [*MATCH_KEY, "home_goals", "away_goals", "origin", "origin_id"]
     club_ids = club_directory.select(*SPELLING, F.col("team_api_id").alias("team_id"))
-    from_feed = lookup_join(results, club_ids, SPELLING, both_spellings()).select(
+    from_feed = spellings.lookup_join(results, club_ids, SPELLING).select(
         *MATCH_KEY, "ft_home", "ft_away", F.lit("feed"), "record_id", "received_at"
     )
     from_archive = archive.select(
@@ -71,9 +77,11 @@ def unified_match_history(spark: SparkSession, data_dir: str, output_dir: str |
     Where the two overlap, the feed's latest result wins. Feed matches with a name that finds no club
     cannot be keyed and are left out; `unresolved_team_names` lists those names.
     """
+    feed = read_landed(spark, data_dir, "match_feed")
     history = combine_histories(
-        read_results(spark, data_dir),
+        current_results(feed),
         read_landed(spark, data_dir, "match_archive"),
         Model.from_landing(spark, data_dir).club_directory,
+        names=feed.select(F.col("team1").alias("home_team"), F.col("team2").alias("away_team")),
     )
     return Store(spark, output_dir).write("match_history", history)
