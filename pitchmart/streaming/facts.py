@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchmart.model import star
 from pitchmart.model.fixtures import DELIVERY_COLUMNS
-from pitchmart.model.resolution import RESOLVED_COLUMNS, SPELLING, both_spellings, full_directory
+from pitchmart.model.resolution import RESOLVED_COLUMNS, SPELLING, both_spellings, full_directory, look_up_names
 from pitchmart.model.warehouse import Model
-from pitchmart.operators.joins import lookup_join
 from pitchmart.operators.sizing import measure
 from pitchmart.sources.feeds import FETCH_ORDER, documents_of, latest_fetches, read_feed
 from pitchmart.sources.landing import as_match_records, stream_landed
@@ -58,7 +57,7 @@ def stream_resolve_matches(
     def apply(batch: DataFrame, label: str) -> None:
         if not table.has(label):
             fact = star.fact_matches(as_match_records(batch), keep=["record_id"])
-            resolved = lookup_join(fact, directory, SPELLING, both_spellings())
+            resolved = look_up_names(fact, directory, SPELLING, both_spellings())
             table.append(resolved.select("record_id", *RESOLVED_COLUMNS), label)
 
     run_batches(stream_landed(spark, data_dir, "match_feed", pace.files_per_batch), apply, [table], pace)
