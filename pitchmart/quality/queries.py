@@ -10,6 +10,7 @@ from pitchmart.model.warehouse import Model
 from pitchmart.operators.constraints import count_violations
 from pitchmart.operators.profile import union_all
 from pitchmart.quality import documents, names, reconcile, records
+from pitchmart.session import using_settings
 from pitchmart.sources.feeds import latest_documents, read_feed
 from pitchmart.sources.landing import LandedRecords, read_landed
 from pitchmart.storage.tables import Store
@@ -45,7 +46,9 @@ def validate_match_feed(spark: SparkSession, data_dir: str, output_dir: str | No
     checked = records.with_broken_rules(read_landed(spark, data_dir, "match_feed"))
     verdict = F.when(F.array_size("broken_rules") == 0, "valid").otherwise("quarantined")
     table = Store(spark, output_dir).table("checked_records")
-    table.replace(checked.withColumn("status", verdict), partition_by=["status"])
+    # A task that may keep more files open than there are partitions need not sort its records by status.
+    with using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        table.replace(checked.withColumn("status", verdict), partition_by=["status"])
     quarantined = table.read().where(F.col("status") == "quarantined")
     return quarantined.select("record_id", "competition", F.explode("broken_rules").alias("rule"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchmart.functions.dates import parse_day
 from pitchmart.functions.scores import match_result
 from pitchmart.operators.joins import lookup_join
+from pitchmart.operators.sizing import fits_broadcast, measure
 from pitchmart.rules import MATCH_RULES
 
 
@@ -33,8 +34,7 @@ def with_broken_rules(feed: DataFrame) -> DataFrame:
         "bad_ht": malformed("score.ht"),
         "ht_exceeds_ft": shrinks(0) | shrinks(1),
     }
-    # A redelivery repeats the whole row.
-    return feed.distinct().withColumn("broken_rules", _names_of_true(rules))
+    return _without_redeliveries(feed).withColumn("broken_rules", _names_of_true(rules))
 
 
 def archive_issues(archive: DataFrame, teams: DataFrame) -> DataFrame:
@@ -66,5 +66,15 @@ def archive_issues(archive: DataFrame, teams: DataFrame) -> DataFrame:
     return rows.select("id", F.explode(_names_of_true(issues)).alias("issue"))
 
 
+def _without_redeliveries(feed: DataFrame) -> DataFrame:
+    """The distinct rows. A redelivery repeats the whole row, so only the rows of repeated ids need a shuffle."""
+    record = F.zeroifnull("record_id")
+    repeated, size_bytes = measure(feed.groupBy(record.alias("_repeated")).count().where("count > 1").drop("count"))
+    if not fits_broadcast(feed.sparkSession, size_bytes):
+        return feed.distinct()
+    once, again = (feed.join(F.broadcast(repeated), record == F.col("_repeated"), how) for how in ("anti", "semi"))
+    return once.union(again.distinct())
+
+
 def _names_of_true(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
