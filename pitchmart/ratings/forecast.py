@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,11 +148,14 @@ def _settled_strengths(pairings: DataFrame, home_mean: float, away_mean: float)
     strengths = ["team", "attack", "leak"]
     teams, first = spill_and_measure(teams, size=table_bytes(teams.select(*strengths)))
 
-    with repeated_lookup(meetings, "opponent_key", EXPECTED_REFITS * first["size"]) as meetings_with:
-        for _ in range(MAX_REFITS):
-            teams, measured = spill_and_measure(_refit(teams, meetings_with), moved=F.zeroifnull(F.max("moved")))
-            if measured["moved"] <= SETTLED:
-                return Measured(teams.select(*strengths), first["size"])
+    # A fit that takes longer than expected chooses its join anew, so that all its broadcasts together keep the limit.
+    refits = iter(range(MAX_REFITS))
+    for planned in (EXPECTED_REFITS, MAX_REFITS):
+        with repeated_lookup(meetings, "opponent_key", planned * first["size"]) as meetings_with:
+            for _ in islice(refits, planned):
+                teams, measured = spill_and_measure(_refit(teams, meetings_with), moved=F.zeroifnull(F.max("moved")))
+                if measured["moved"] <= SETTLED:
+                    return Measured(teams.select(*strengths), first["size"])
     raise ArithmeticError(f"the strengths have not settled after {MAX_REFITS} refits")
 
 
